@@ -1,0 +1,29 @@
+"""Repeating rows for each entry of a list of options, such as currencies or tax scenarios."""
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType
+
+MAX_INLINE_OPTIONS = 100
+
+
+def for_each_option(
+    rows: DataFrame, options: DataFrame, max_inline: int = MAX_INLINE_OPTIONS
+) -> DataFrame:
+    """Every row once per option, with the option's columns added.
+
+    A list that proves to be short becomes a literal that each task expands in place, with no join
+    or shuffle. A longer one stays distributed and meets the rows in an equi-join on a salt.
+    """
+    listed = options.limit(max_inline + 1).collect()
+    if len(listed) > max_inline:
+        return _join_on_salt(rows, options)
+    literal = F.array(*(F.struct(*map(F.lit, option)) for option in listed))
+    return rows.select("*", F.inline(literal.cast(ArrayType(options.schema))))
+
+
+def _join_on_salt(rows: DataFrame, options: DataFrame) -> DataFrame:
+    n_salts = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    salted = rows.withColumn("_salt", F.pmod(F.hash(*rows.columns), F.lit(n_salts)))
+    copies = options.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(n_salts - 1))))
+    return salted.join(copies, "_salt").drop("_salt")
