@@ -33,6 +33,6 @@ def is_positive(value: ColumnOrName) -> Column:
 
 def finite_or_null(value: ColumnOrName) -> Column:
     """The number, with NaN and the infinities turned into null."""
-    value = as_column(value)
-    # Infinity times zero is NaN. Unlike a `when`, this lets Spark compute a costly value once.
-    return F.nanvl(value + value * 0, F.lit(None))
+    # The remainder is the number itself if that is finite, else NaN. Unlike a `when`, this names
+    # the value once, so Spark does not repeat a costly parse.
+    return F.nanvl(as_column(value) % math.inf, F.lit(None))

@@ -6,10 +6,10 @@ from datetime import timedelta
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from troygram.functions.dates import period_end, period_label
+from troygram.functions.dates import period_end, period_label, to_day
 from troygram.functions.means import add_totals, count_of, mean_of, price_total
 from troygram.operators.closes import close_steps
-from troygram.operators.sequences import as_of_join
+from troygram.operators.sequences import values_in_force
 
 # 2 ** 14 registers give distinct counts a standard error of 0.8 percent.
 _SKETCH_BITS = 14
@@ -80,25 +80,15 @@ def benchmark_premium(
     A benchmark quote stays in force for ``max_age``, which bridges a long weekend.
     """
     quotes = usable.select("seq", "symbol", "ts", "close_usd", F.lit(benchmark).alias("benchmark"))
-    standards = quotes.where("symbol = benchmark").withColumn(
-        "partner", F.struct("ts", "seq", "close_usd")
-    )
-    paired = as_of_join(quotes.where("symbol != benchmark"), standards, "benchmark", "ts", "partner")
+    partner = F.expr("IF(symbol = benchmark, struct(ts, seq, close_usd), NULL)")
+    partners = values_in_force(quotes.withColumn("partner", partner), "benchmark", "ts", "partner")
+    paired = quotes.where("symbol != benchmark").distinct().join(partners.hint("merge"), "ts", "left")
     in_force = F.col("ts") - F.col("partner.ts") <= max_age
-    ratios = paired.select(
-        "seq",
-        "symbol",
-        period_end(F.to_date("ts"), "month").alias("month_end"),
-        F.when(in_force, F.try_divide("close_usd", "partner.close_usd")).alias("ratio"),
-    )
-    return (
-        ratios.distinct()
-        .groupBy("symbol", "month_end")
-        .agg(
-            F.count("*").alias("n_quotes"),
-            F.count("ratio").alias("n_paired"),
-            F.avg("ratio").alias("mean_ratio"),
-        )
+    ratio = F.when(in_force, F.try_divide("close_usd", "partner.close_usd"))
+    return paired.groupBy("symbol", period_end(to_day("ts"), "month").alias("month_end")).agg(
+        F.count("*").alias("n_quotes"),
+        F.count(ratio).alias("n_paired"),
+        F.avg(ratio).alias("mean_ratio"),
     )
 
 

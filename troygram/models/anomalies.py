@@ -63,7 +63,7 @@ def quote_signals(quotes: DataFrame, instruments: DataFrame) -> DataFrame:
     return (
         dated.drop("batch_id")
         .distinct()
-        .join(context, ["symbol", "price_date"], "left")
+        .join(context.hint("merge"), ["symbol", "price_date"], "left")
         .transform(with_instrument_label, instruments, "kind")
         .select("seq", "symbol", "kind", "ts", "close_usd", signals.alias("signals"))
     )
@@ -116,4 +116,5 @@ def score_signals(signals: DataFrame, normal: DataFrame, threshold: float = 6.0)
 def score_quotes(quotes: DataFrame, instruments: DataFrame, threshold: float = 6.0) -> DataFrame:
     """Learn what is normal for each kind of instrument from all quotes, and score each of them."""
     signals = materialize(quote_signals(quotes, instruments), "signals")
-    return score_signals(signals, learn_normal(signals), threshold)
+    # Written down, the model has a known size, so Spark need not shuffle all quotes by a few kinds.
+    return score_signals(signals, materialize(learn_normal(signals), "normal"), threshold)

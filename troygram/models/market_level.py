@@ -1,10 +1,11 @@
 """What the rest of the market says that a series should cost on a day."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from troygram.functions.windows import median_of, neighbours
 from troygram.operators.calendar import by_date
+from troygram.operators.medians import ranked_values
 
 # Log prices are counted in steps of half a basis point, far finer than series differ.
 _STEPS_PER_UNIT = 20_000
@@ -16,16 +17,12 @@ def with_market_level(closes: DataFrame) -> DataFrame:
     """Add ``market_level``: the median log close of the *other* series that day, if there are any.
 
     A day is reduced to a histogram before the shuffle, so its size does not grow with the number
-    of series. Leaving one close out moves the median to one of two neighbouring entries.
+    of series. Leaving one close out moves the median to one of two neighbouring entries, and only
+    those two are broadcast for each calendar day.
     """
     stepped = closes.withColumn("_step", F.floor(F.log("close_usd") * _STEPS_PER_UNIT))
-    day = Window.partitionBy("price_date")
     middles = (
-        stepped.groupBy("price_date", "_step")
-        .count()
-        .withColumns(
-            {"n": F.sum("count").over(day), "rank": F.sum("count").over(day.orderBy("_step"))}
-        )
+        ranked_values(stepped, "_step")
         .where("n > 1")
         .groupBy("price_date")
         .agg(
@@ -34,7 +31,7 @@ def with_market_level(closes: DataFrame) -> DataFrame:
         )
     )
     level = F.expr("IF(_step <= _lower, _upper, _lower)") / _STEPS_PER_UNIT
-    return stepped.join(middles, "price_date", "left").select(
+    return stepped.join(F.broadcast(middles), "price_date", "left").select(
         *closes.columns, level.alias("market_level")
     )
 

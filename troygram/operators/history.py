@@ -42,6 +42,7 @@ def drop_priceless_rows(rows: DataFrame, prices: Sequence[str] = PRICE_COLUMNS)
 
 
 def drop_future_rows(rows: DataFrame, as_of: date) -> DataFrame:
+    """Keep the rows that are dated through ``as_of``."""
     return rows.where(F.col("price_date") <= as_of)
 
 
@@ -68,13 +69,8 @@ def load_history(sheets: DataFrame) -> DataFrame:
 
 def valid_rows(sheets: DataFrame, as_of: date, prices: Sequence[str] = PRICE_COLUMNS) -> DataFrame:
     """The typed sheet rows that have a date through ``as_of`` and a price. Days may repeat."""
-    return (
-        type_dates(sheets)
-        .transform(type_prices, prices)
-        .transform(drop_invalid_dates)
-        .transform(drop_priceless_rows, prices)
-        .transform(drop_future_rows, as_of)
-    )
+    dated = drop_future_rows(type_dates(sheets), as_of)
+    return drop_priceless_rows(type_prices(dated, prices), prices)
 
 
 def clean_daily(sheets: DataFrame, as_of: date, prices: Sequence[str] = PRICE_COLUMNS) -> DataFrame:
@@ -82,7 +78,12 @@ def clean_daily(sheets: DataFrame, as_of: date, prices: Sequence[str] = PRICE_CO
 
     Prices are not rounded or checked for sign, gaps stay and extra columns are kept.
     """
-    return dedupe_by_date(valid_rows(sheets, as_of, prices), "row_id")
+    # Spark would push a filter below the parsing and so read the cells twice. Instead an invalid
+    # row loses its `row_id`, without which it cannot win its day.
+    typed = {name: coerce_numeric(name) for name in prices}
+    is_valid = F.coalesce(*typed.values()).isNotNull() & (F.col("price_date") <= as_of)
+    ranked = type_dates(sheets).withColumns({"row_id": F.when(is_valid, F.col("row_id")), **typed})
+    return dedupe_by_date(ranked, "row_id").where(F.isnotnull("row_id"))
 
 
 def standardize(

@@ -1,34 +1,39 @@
-"""Exact medians of groups that are too large to gather in one task."""
+"""Medians across all series of a day, whose number is too large to gather in one task.
 
-from collections.abc import Sequence
+The per-day tables here are broadcast, as the calendar bounds them whatever the size of the data.
+"""
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 
-def exact_median(
-    rows: DataFrame, keys: Sequence[str], value: str, accuracy: int = 10_000
-) -> DataFrame:
-    """The keys with ``n`` and the exact ``median`` of each group's non-null values.
+def ranked_values(rows: DataFrame, value: str) -> DataFrame:
+    """Each day's distinct values with ``rank``, the count up to and including each, out of ``n``."""
+    day = Window.partitionBy("price_date")
+    counts = rows.groupBy("price_date", value).count()
+    return counts.withColumns(
+        {"rank": F.sum("count").over(day.orderBy(value)), "n": F.sum("count").over(day)}
+    )
+
+
+def daily_medians(rows: DataFrame, value: str, accuracy: int = 10_000) -> DataFrame:
+    """Per ``price_date``, the number ``n`` of values, none of them null, and their exact ``median``.
 
-    A mergeable sketch brackets the middle of each group. A second pass clamps every value into
-    that bracket, which leaves the median as it is, and counts equal values before the shuffle.
-    Only the distinct values in the bracket, about ``8 / accuracy`` of a group, are ever sorted.
+    A mergeable sketch brackets the middle of each day. A second pass clamps every value into that
+    bracket, which leaves the median as it is, and counts equal values before the shuffle. Only the
+    distinct values in the bracket, at most ``8 / accuracy`` of a day's, are ever sorted.
     """
-    values = rows.select(*keys, F.col(value).alias("_value")).dropna(subset=["_value"])
-    # A percentile takes the lower of two middle values, so the upper end is found on the negation.
-    below_middle = 0.5 - 3 / accuracy
-    brackets = values.groupBy(*keys).agg(
-        F.percentile_approx("_value", below_middle, accuracy).alias("_low"),
-        (-F.percentile_approx(-F.col("_value"), below_middle, accuracy)).alias("_high"),
+    margin = 3 / accuracy
+    brackets = rows.groupBy("price_date").agg(
+        F.percentile_approx(value, [0.5 - margin, 0.5 + margin], accuracy).alias("bracket")
     )
-    clamped = F.least(F.greatest("_value", "_low"), "_high").alias("_value")
-    counts = values.join(brackets, list(keys)).groupBy(*keys, clamped).count()
-
-    group = Window.partitionBy(*keys)
-    ranked = counts.withColumns(
-        {"n": F.sum("count").over(group), "_rank": F.sum("count").over(group.orderBy("_value"))}
+    clamped = rows.join(F.broadcast(brackets), "price_date").withColumn(
+        "clamped", F.expr(f"least(greatest(`{value}`, bracket[0]), bracket[1])")
+    )
+    lower_middle = F.expr("min(clamped) FILTER (WHERE 2 * rank >= n)")
+    upper_middle = F.expr("min(clamped) FILTER (WHERE 2 * rank > n)")
+    return (
+        ranked_values(clamped, "clamped")
+        .groupBy("price_date", "n")
+        .agg((lower_middle / 2 + upper_middle / 2).alias("median"))
     )
-    lower_middle = F.expr("min(_value) FILTER (WHERE 2 * _rank >= n)")
-    upper_middle = F.expr("min(_value) FILTER (WHERE 2 * _rank > n)")
-    return ranked.groupBy(*keys, "n").agg(((lower_middle + upper_middle) / 2).alias("median"))

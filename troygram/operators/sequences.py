@@ -106,17 +106,25 @@ class Sequences:
         return self.rows.join(summarised.select(*block, *carried), block, "left")
 
 
-def as_of_join(probes: DataFrame, facts: DataFrame, key: str, at: str, value: str) -> DataFrame:
-    """Give each probe the greatest ``value`` among its key's facts at or before its time ``at``.
+def values_in_force(events: DataFrame, key: str, at: str, value: str) -> DataFrame:
+    """The greatest ``value`` of a key so far, at each moment ``at`` that has an event without one.
 
-    Both sides collapse into one timeline of distinct moments, so no probe is ever paired with
-    more than one row.
+    Events collapse into distinct moments first, so any number of them may share a time.
     """
-    events = facts.select(key, at, value).unionByName(probes.select(key, at), True)
     moments = (
         split_large_groups(events, [key], epoch_seconds(at))
         .groupBy(key, BLOCK, at)
-        .agg(F.max(value).alias("_fact"))
+        .agg(F.max(value).alias("_given"), F.bool_or(F.isnull(value)).alias("_asked"))
     )
-    timeline = Sequences(moments, [key], at).with_running_max({value: F.col("_fact")}, inclusive=True)
-    return probes.join(timeline.rows.select(key, at, value), [key, at], "left")
+    timeline = Sequences(moments, [key], at)
+    carried = timeline.with_running_max({value: F.col("_given")}, inclusive=True)
+    return carried.rows.where("_asked").select(key, at, value)
+
+
+def as_of_join(probes: DataFrame, facts: DataFrame, key: str, at: str, value: str) -> DataFrame:
+    """Give each probe the greatest ``value`` among its key's facts at or before its time ``at``.
+
+    Unlike a range join, this never pairs a probe with more than one row.
+    """
+    events = facts.select(key, at, value).unionByName(probes.select(key, at), True)
+    return probes.join(values_in_force(events, key, at, value), [key, at], "left")

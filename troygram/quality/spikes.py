@@ -9,7 +9,7 @@ from troygram.functions.pricing import relative_distance
 from troygram.functions.windows import median_of, neighbours
 from troygram.operators.calendar import by_date
 from troygram.operators.closes import with_previous_close
-from troygram.operators.medians import exact_median
+from troygram.operators.medians import daily_medians
 from troygram.operators.walks import clip_moves, walk_series
 from troygram.settings import JUMP_THRESHOLD
 
@@ -39,9 +39,9 @@ def consensus_outliers(
     closes: DataFrame, min_symbols: int = 3, threshold: float = JUMP_THRESHOLD
 ) -> DataFrame:
     """The closes that are far from the exact median of all series' closes on their day."""
-    market = exact_median(closes, ["price_date"], "close_usd").where(F.col("n") >= min_symbols)
+    market = daily_medians(closes, "close_usd").where(F.col("n") >= min_symbols)
     return (
-        closes.join(market, "price_date")
+        closes.join(F.broadcast(market), "price_date")
         .where(relative_distance("close_usd", "median") > threshold)
         .selectExpr("symbol", "price_date", "close_usd", "median AS market_median", "n AS n_symbols")
     )

@@ -141,8 +141,7 @@ class Store:
         if table.partition_by is None:
             rows.write.save(path, table.file_format, **options)
             return {folder: None}
-        # Rebalancing gives a small partition one file and spreads a large one over many tasks.
-        parted = rows.withColumn(_PART, F.expr(table.partition_by)).hint("rebalance", _PART)
+        parted = rows.withColumn(_PART, F.expr(table.partition_by))
         parted.write.save(path, table.file_format, partitionBy=_PART, **options)
         return {
             f"{folder}/{name}": int(name.removeprefix(f"{_PART}="))
