@@ -18,26 +18,25 @@ The functions take column names, and ``decimals`` sets what a "cent" is.
 from pyspark.sql import Column, WindowSpec
 from pyspark.sql import functions as F
 
-_PARTS = {
-    "n": "IF({price} IS NULL, 0, 1)",
-    "cents": "IF(abs({cents}) < 1e11, {cents}, 0)",
-    "dust": """IF(abs({cents}) < 1e11 AND {cents} / {scale} != {price},
-        rint(double(CAST({price} AS DECIMAL(26, 14)) * {scale}BD - bigint({cents})) * 1e12), 0)""",
-    "outsized": "IF(abs({cents}) >= 1e11, {cents}, 0)",
-}
-
-# An even number of cents is divided out first. That keeps the dust visible next to a large sum
-# and leaves the direction of a tie as it was.
-_MEAN = """IF({total}.n > 0,
-    (({total}.cents - {rest}) / {total}.n
-     + rint(({rest} + {total}.dust / 1e12 + {total}.outsized) / {total}.n)) / {scale},
-    NULL)"""
-
-
-def _parts(price: str, decimals: int) -> dict[str, str]:
-    scale = 10**decimals
-    terms = {"price": f"`{price}`", "scale": scale, "cents": f"rint(`{price}` * {scale})"}
-    return {name: template.format(**terms) for name, template in _PARTS.items()}
+_PARTS = ("n", "cents", "dust", "outsized")
+_DUST_PER_CENT = "1e12"
+_OUTSIZED_CENTS = "1e11"
+
+
+def _split(price: str, decimals: int) -> dict[str, str]:
+    """The SQL for each part of a price."""
+    price, scale = f"`{price}`", 10**decimals
+    cents = f"rint({price} * {scale})"
+    is_ordinary = f"abs({cents}) < {_OUTSIZED_CENTS}"
+    # Only the few prices with digits below a cent pay for the conversion to a decimal.
+    has_dust = f"{is_ordinary} AND {cents} / {scale} != {price}"
+    below_cent = f"CAST({price} AS DECIMAL(26, 14)) * {scale}BD - bigint({cents})"
+    return {
+        "n": f"IF({price} IS NULL, 0, 1)",
+        "cents": f"IF({is_ordinary}, {cents}, 0)",
+        "dust": f"IF({has_dust}, rint(double({below_cent}) * {_DUST_PER_CENT}), 0)",
+        "outsized": f"IF(NOT {is_ordinary}, {cents}, 0)",
+    }
 
 
 def _total(fields: dict[str, str]) -> Column:
@@ -46,12 +45,12 @@ def _total(fields: dict[str, str]) -> Column:
 
 def price_total(price: str, decimals: int = 2) -> Column:
     """Aggregate: the total of a price column. Nulls add nothing."""
-    return _total({name: f"sum({part})" for name, part in _parts(price, decimals).items()})
+    return _total({name: f"sum({part})" for name, part in _split(price, decimals).items()})
 
 
 def price_total_over(price: str, window: WindowSpec, decimals: int = 2) -> Column:
     """The total of a price column over a window frame."""
-    parts = _parts(price, decimals).items()
+    parts = _split(price, decimals).items()
     return F.struct(*(F.expr(f"sum({part})").over(window).alias(name) for name, part in parts))
 
 
@@ -72,6 +71,9 @@ def count_of(total: str) -> Column:
 
 def mean_of(total: str, decimals: int = 2) -> Column:
     """The mean of the prices in a total, rounded half to even; null if it has none."""
-    total = f"`{total}`"
-    rest = f"({total}.cents % (2 * {total}.n))"
-    return F.expr(_MEAN.format(total=total, rest=rest, scale=10**decimals))
+    n, cents, dust, outsized = (f"`{total}`.{name}" for name in _PARTS)
+    # An even number of cents is divided out first. That keeps the dust visible next to a large sum
+    # and leaves the direction of a tie as it was.
+    even_cents = f"2 * rint({cents} / (2 * {n}))"
+    rest = f"{cents} - {even_cents} * {n} + {dust} / {_DUST_PER_CENT} + {outsized}"
+    return F.expr(f"IF({n} > 0, ({even_cents} + rint(({rest}) / {n})) / {10**decimals}, NULL)")

@@ -53,7 +53,8 @@ def period_change(
     series = by_date(keys)
     next_end = period_end(day_after("price_date"), grain)
     is_adjacent = F.lag(next_end).over(series) == F.col("price_date")
-    return prices.withColumn("prev_price", F.when(is_adjacent, F.lag(price).over(series))).withColumns(
+    previous = F.when(is_adjacent, F.lag(price).over(series))
+    return prices.withColumn("prev_price", previous).withColumns(
         {
             "change_sar": F.col(price) - F.col("prev_price"),
             "change_pct": percent_change(price, "prev_price"),

@@ -9,18 +9,13 @@ from pyspark.sql import functions as F
 from troygram.functions.dates import period_end, period_label, to_day
 from troygram.functions.means import add_totals, count_of, mean_of, price_total
 from troygram.operators.closes import close_steps
+from troygram.operators.lookups import with_instrument_label
 from troygram.operators.sequences import values_in_force
 
 # 2 ** 14 registers give distinct counts a standard error of 0.8 percent.
 _SKETCH_BITS = 14
 
 
-def with_instrument_label(rows: DataFrame, instruments: DataFrame, label: str) -> DataFrame:
-    """Add the instrument's ``label`` column, 'unknown' if it is null or the symbol is unlisted."""
-    labelled = rows.join(instruments.select("symbol", label), "symbol", "left")
-    return labelled.fillna("unknown", [label])
-
-
 def _each_period(day: str, levels: Sequence[str]) -> Column:
     return F.explode(F.array(*(period_label(day, level) for level in levels)))
 
@@ -82,7 +77,9 @@ def benchmark_premium(
     quotes = usable.select("seq", "symbol", "ts", "close_usd", F.lit(benchmark).alias("benchmark"))
     partner = F.expr("IF(symbol = benchmark, struct(ts, seq, close_usd), NULL)")
     partners = values_in_force(quotes.withColumn("partner", partner), "benchmark", "ts", "partner")
-    paired = quotes.where("symbol != benchmark").distinct().join(partners.hint("merge"), "ts", "left")
+    others = quotes.where("symbol != benchmark").distinct()
+    # There can be a partner row for every tick, so they must not be broadcast.
+    paired = others.join(partners.hint("merge"), "ts", "left")
     in_force = F.col("ts") - F.col("partner.ts") <= max_age
     ratio = F.when(in_force, F.try_divide("close_usd", "partner.close_usd"))
     return paired.groupBy("symbol", period_end(to_day("ts"), "month").alias("month_end")).agg(
@@ -115,7 +112,10 @@ def series_counts(usable: DataFrame) -> DataFrame:
 
     Only monthly sketches are shuffled; the longer periods are their unions.
     """
-    counted = {"n_symbols": F.xxhash64("symbol"), "n_symbol_days": F.xxhash64("symbol", "price_date")}
+    counted = {
+        "n_symbols": F.xxhash64("symbol"),
+        "n_symbol_days": F.xxhash64("symbol", "price_date"),
+    }
     months = usable.groupBy(period_end("price_date", "month").alias("month_end")).agg(
         F.min("price_date").alias("first_date"),
         F.max("price_date").alias("last_date"),

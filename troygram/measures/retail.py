@@ -9,7 +9,7 @@ from troygram.functions.columns import is_finite, is_positive
 from troygram.functions.dates import to_day
 from troygram.functions.pricing import karat_price, price_per_gram, round_price
 from troygram.operators.closes import latest_quotes
-from troygram.operators.options import for_each_option
+from troygram.operators.lookups import for_each_option
 from troygram.operators.prices import by_karat
 from troygram.settings import KARATS, PURE_KARAT, price_column
 
@@ -37,7 +37,9 @@ def currency_view(history: DataFrame, pegs: DataFrame, karats: Sequence[int] = K
     return _per_currency(history, pegs).select("symbol", "price_date", "currency", *prices)
 
 
-def tax_scenarios(history: DataFrame, rates: DataFrame, karats: Sequence[int] = KARATS) -> DataFrame:
+def tax_scenarios(
+    history: DataFrame, rates: DataFrame, karats: Sequence[int] = KARATS
+) -> DataFrame:
     """Every day's gross prices under each scenario that has a finite rate."""
     prices = (_with_tax(price_column(karat)).alias(f"gross_{karat}k") for karat in karats)
     return _per_scenario(history, rates).select("symbol", "price_date", "scenario", "rate", *prices)
@@ -62,11 +64,12 @@ def price_board(
 
     As on a receipt, the net and the gross price are each rounded before the next step uses them.
     """
+    net = round_price(karat_price(price_per_gram("close_usd"), F.col("karat")))
     return (
         latest_quotes(usable)
         .join(instruments, "symbol", "left_semi")
         .transform(for_each_option, grades.select("karat"))
-        .withColumn("net_sar", round_price(karat_price(price_per_gram("close_usd"), F.col("karat"))))
+        .withColumn("net_sar", net)
         .transform(_per_scenario, rates)
         .withColumn("gross_sar", _with_tax("net_sar"))
         .transform(_per_currency, pegs)

@@ -19,7 +19,9 @@ from troygram.operators.walks import find_turns, smooth, thin, walk_series
 TRADING_DAYS_PER_YEAR = 252
 
 
-def price_ranges(closes: DataFrame, grains: Sequence[Grain] = ("week", "month", "year")) -> DataFrame:
+def price_ranges(
+    closes: DataFrame, grains: Sequence[Grain] = ("week", "month", "year")
+) -> DataFrame:
     """The first, highest, lowest and last 24K price of each period in which a series has closes."""
     periods = (
         F.struct(F.lit(grain).alias("grain"), period_end("price_date", grain).alias("period_end"))
@@ -127,7 +129,9 @@ def turning_points(closes: DataFrame, reversal: float = 0.1) -> DataFrame:
     """The peaks and troughs after which the price went at least ``reversal`` the other way."""
     walk = partial(find_turns, reversal=reversal)
     turns = walk_series(closes, walk, "turn_no int, turn_kind string, confirmed_date date")
-    return turns.select("symbol", "turn_no", "turn_kind", "price_date", "close_usd", "confirmed_date")
+    return turns.select(
+        "symbol", "turn_no", "turn_kind", "price_date", "close_usd", "confirmed_date"
+    )
 
 
 def simplify_chart(closes: DataFrame, tolerance: float = 0.02) -> DataFrame:

@@ -6,10 +6,10 @@ from pyspark.sql import functions as F
 from troygram.functions.columns import is_positive
 from troygram.functions.dates import to_day
 from troygram.functions.windows import median_of, neighbours
-from troygram.measures.market import with_instrument_label
 from troygram.models.market_level import with_premium
 from troygram.operators.calendar import by_date
-from troygram.session import materialize
+from troygram.operators.lookups import with_instrument_label
+from troygram.runtime import materialize
 
 # Each signal with the smallest spread that it is credited with, for feeds in which it never varies.
 _MIN_SPREAD = {"price_move": 1e-3, "market_gap": 1e-3, "volume": 0.25, "lateness": 0.5}
@@ -17,24 +17,26 @@ _MIN_SPREAD = {"price_move": 1e-3, "market_gap": 1e-3, "volume": 0.25, "lateness
 # The 1st and 99th percentile of a normal distribution lie this many deviations from its median.
 _TAIL, _TAIL_DEVIATIONS = 0.01, 2.326
 
+# How many of a series' quoted days make its recent price and its usual volume.
+_RECENT_DAYS, _VOLUME_DAYS = 3, 10
 
-def _daily_context(priced: DataFrame) -> DataFrame:
-    """Per series and day: the log price and log volume that its past and its peers suggest."""
+
+def _daily_context(dated: DataFrame, instruments: DataFrame) -> DataFrame:
+    """Per series and day: ``kind``, and the log price and volume that past and peers suggest."""
     series = by_date()
-    days = priced.groupBy("symbol", "price_date").agg(
-        F.max_by("close_usd", F.struct("ts", "seq")).alias("close_usd"),
-        F.max(F.log1p("volume")).alias("high_volume"),
-        F.min(F.log1p("volume")).alias("low_volume"),
+    priced_quote = F.when(is_positive("close_usd"), F.struct("ts", "seq", "close_usd"))
+    # The middle of the range, unlike a mean, is not moved by quotes that were delivered twice.
+    days = dated.groupBy("symbol", "price_date").agg(
+        F.max(priced_quote)["close_usd"].alias("close_usd"),
+        F.expr("(max(log1p(volume)) + min(log1p(volume))) / 2 AS log_volume"),
     )
-    volume = F.expr("(high_volume + low_volume) / 2")
-    return (
+    history = {
+        "recent": neighbours("close_usd", series, range(-_RECENT_DAYS, 0)),
+        "usual_volume": F.avg("log_volume").over(series.rowsBetween(-_VOLUME_DAYS, -1)),
+    }
+    context = (
         with_premium(days)
-        .withColumns(
-            {
-                "recent": neighbours("close_usd", series, range(-3, 0)),
-                "usual_volume": F.avg(volume).over(series.rowsBetween(-10, -1)),
-            }
-        )
+        .withColumns(history)
         .select(
             "symbol",
             "price_date",
@@ -43,6 +45,7 @@ def _daily_context(priced: DataFrame) -> DataFrame:
             "usual_volume",
         )
     )
+    return with_instrument_label(context, instruments, "kind")
 
 
 def quote_signals(quotes: DataFrame, instruments: DataFrame) -> DataFrame:
@@ -52,7 +55,7 @@ def quote_signals(quotes: DataFrame, instruments: DataFrame) -> DataFrame:
     series' usual volume, and the hours that it took to land, on a signed logarithmic scale.
     """
     dated = quotes.withColumn("price_date", to_day("ts"))
-    context = _daily_context(dated.where(is_positive("close_usd")))
+    context = _daily_context(dated, instruments)
     log_price = F.when(is_positive("close_usd"), F.log("close_usd"))
     signals = F.struct(
         (log_price - F.col("recent_level")).alias("price_move"),
@@ -64,7 +67,6 @@ def quote_signals(quotes: DataFrame, instruments: DataFrame) -> DataFrame:
         dated.drop("batch_id")
         .distinct()
         .join(context.hint("merge"), ["symbol", "price_date"], "left")
-        .transform(with_instrument_label, instruments, "kind")
         .select("seq", "symbol", "kind", "ts", "close_usd", signals.alias("signals"))
     )
 
@@ -78,7 +80,7 @@ def learn_normal(signals: DataFrame) -> DataFrame:
 
 
 def _deviations(name: str) -> Column:
-    """How many deviations a signal is from normal. Each side has its own, as delays are lopsided."""
+    """How many deviations a signal is from normal. Each side has its own: delays are lopsided."""
     low, median, high = (f"{name}[{index}]" for index in range(3))
     tail = f"IF(signals.{name} < {median}, {median} - {low}, {high} - {median})"
     spread = f"greatest({tail} / {_TAIL_DEVIATIONS}, {_MIN_SPREAD[name]})"

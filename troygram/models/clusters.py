@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from troygram.functions.pricing import relative_distance
 from troygram.operators.closes import with_previous_close
-from troygram.session import materialize
+from troygram.runtime import materialize
 
 
 def with_cluster(rows: DataFrame, features: Sequence[str], k: int, seed: int = 0) -> DataFrame:

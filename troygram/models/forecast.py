@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from troygram.functions.dates import day_after, period_end
 from troygram.models.regression import Backtest, fit_weights, judge, predict
 from troygram.operators.calendar import by_date
-from troygram.session import materialize
+from troygram.runtime import materialize
 
 # A larger log move within a month, or from one month to the next, is taken for a wrong price.
 _MAX_MOVE = 0.2

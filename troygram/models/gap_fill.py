@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from troygram.models.market_level import with_premium
 from troygram.models.regression import Backtest, clipped, fit_weights, judge, predict
 from troygram.operators.calendar import by_date
-from troygram.session import materialize
+from troygram.runtime import materialize
 from troygram.settings import JUMP_THRESHOLD
 
 _LONG_RUN_CLOSES = 20

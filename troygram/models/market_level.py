@@ -22,7 +22,7 @@ def with_market_level(closes: DataFrame) -> DataFrame:
     """
     stepped = closes.withColumn("_step", F.floor(F.log("close_usd") * _STEPS_PER_UNIT))
     middles = (
-        ranked_values(stepped, "_step")
+        ranked_values(stepped.where(F.isnotnull("_step")), "_step")
         .where("n > 1")
         .groupBy("price_date")
         .agg(

@@ -11,7 +11,7 @@ from troygram.measures.trends import TRADING_DAYS_PER_YEAR
 from troygram.models.clusters import with_cluster
 from troygram.operators.calendar import by_date, so_far
 from troygram.operators.closes import close_steps
-from troygram.session import materialize
+from troygram.runtime import materialize
 from troygram.settings import JUMP_THRESHOLD
 
 # A step over more days than a long weekend is not a daily move.

@@ -1,6 +1,6 @@
 """Putting series on a full calendar.
 
-Every operator here expects at most one row per series and ``price_date``.
+Every operator here expects at most one row per series and day.
 """
 
 from collections.abc import Sequence
@@ -51,8 +51,8 @@ def forward_fill(
     rows: DataFrame, columns: Sequence[str], keys: Sequence[str] = SERIES_KEYS
 ) -> DataFrame:
     """Replace each null by the column's latest earlier value. Leading nulls stay."""
-    earlier = so_far(keys)
-    return rows.withColumns({name: F.last(name, ignorenulls=True).over(earlier) for name in columns})
+    filled = {name: F.last(name, ignorenulls=True).over(so_far(keys)) for name in columns}
+    return rows.withColumns(filled)
 
 
 def fill_calendar(
@@ -117,3 +117,25 @@ def find_gaps(rows: DataFrame, keys: Sequence[str] = SERIES_KEYS) -> DataFrame:
     return gaps.withColumns(
         {"n_days": n_days, "weekend_only": (first_weekday >= 5) & ends_by_sunday}
     )
+
+
+def merge_ranges(
+    ranges: DataFrame, bridge_days: int = 0, keys: Sequence[str] = SERIES_KEYS
+) -> DataFrame:
+    """Join the ranges of a series that touch, or lie at most ``bridge_days`` apart.
+
+    Ranges run from ``start_date`` up to ``end_date``, which is excluded, and must not overlap.
+    ``n_days`` counts the days that they had before any were bridged.
+    """
+    in_order = Window.partitionBy(*keys).orderBy("start_date")
+    continues = F.datediff("start_date", F.lag("end_date").over(in_order)) <= bridge_days
+    return (
+        ranges.withColumn("_opens", F.when(continues, None).otherwise(F.col("start_date")))
+        .withColumn("_opened_on", F.max("_opens").over(in_order))
+        .groupBy(*keys, "_opened_on")
+        .agg(
+            F.max("end_date").alias("end_date"),
+            F.sum(F.datediff("end_date", "start_date")).alias("n_days"),
+        )
+        .withColumnRenamed("_opened_on", "start_date")
+    )

@@ -1,4 +1,4 @@
-"""Repeating rows for each entry of a list of options, such as currencies or tax scenarios."""
+"""Adding columns from lookup tables: instruments, currencies, tax scenarios and purities."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -7,6 +7,15 @@ from pyspark.sql.types import ArrayType
 MAX_INLINE_OPTIONS = 100
 
 
+def with_instrument_label(rows: DataFrame, instruments: DataFrame, label: str) -> DataFrame:
+    """Add the instrument's ``label`` column, 'unknown' if it is null or the symbol is unlisted.
+
+    The join is by symbol, so reduce ticks to days or periods first.
+    """
+    labelled = rows.join(instruments.select("symbol", label), "symbol", "left")
+    return labelled.fillna("unknown", [label])
+
+
 def for_each_option(
     rows: DataFrame, options: DataFrame, max_inline: int = MAX_INLINE_OPTIONS
 ) -> DataFrame:

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 
 def ranked_values(rows: DataFrame, value: str) -> DataFrame:
-    """Each day's distinct values with ``rank``, the count up to and including each, out of ``n``."""
+    """Each day's distinct values with ``rank``, the count through each, out of ``n``."""
     day = Window.partitionBy("price_date")
     counts = rows.groupBy("price_date", value).count()
     return counts.withColumns(
@@ -17,7 +17,7 @@ def ranked_values(rows: DataFrame, value: str) -> DataFrame:
 
 
 def daily_medians(rows: DataFrame, value: str, accuracy: int = 10_000) -> DataFrame:
-    """Per ``price_date``, the number ``n`` of values, none of them null, and their exact ``median``.
+    """Per ``price_date``, the number ``n`` of values, all non-null, and their exact ``median``.
 
     A mergeable sketch brackets the middle of each day. A second pass clamps every value into that
     bracket, which leaves the median as it is, and counts equal values before the shuffle. Only the

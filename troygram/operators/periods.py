@@ -3,9 +3,10 @@
 A period's row is dated on its last calendar day, even if that is still to come.
 """
 
+from collections.abc import Sequence
 from typing import Literal
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from troygram.functions.dates import period_end
@@ -23,14 +24,21 @@ def _total_columns(pricing: Pricing) -> dict[str, str]:
 
 
 def period_totals(
-    daily: DataFrame, grain: Period, pricing: Pricing = STANDARD_PRICING
+    daily: DataFrame,
+    grain: Period,
+    pricing: Pricing = STANDARD_PRICING,
+    also: Sequence[Column] = (),
 ) -> DataFrame:
-    """Per series and period with rows: ``n_days``, ``last_date`` and each price's exact total."""
+    """Per series and period with rows: ``n_days``, ``last_date`` and each price's exact total.
+
+    ``also`` are further aggregates over the period's days.
+    """
     totals = _total_columns(pricing).items()
     return daily.groupBy("symbol", period_end("price_date", grain).alias("price_date")).agg(
         F.count("*").alias("n_days"),
         F.max("price_date").alias("last_date"),
         *(price_total(price, pricing.decimals).alias(total) for price, total in totals),
+        *also,
     )
 
 
@@ -49,9 +57,14 @@ def with_means(totals: DataFrame, pricing: Pricing = STANDARD_PRICING) -> DataFr
     return totals.withColumns({price: mean_of(total, pricing.decimals) for price, total in columns})
 
 
-def period_means(daily: DataFrame, grain: Period, pricing: Pricing = STANDARD_PRICING) -> DataFrame:
+def period_means(
+    daily: DataFrame,
+    grain: Period,
+    pricing: Pricing = STANDARD_PRICING,
+    also: Sequence[Column] = (),
+) -> DataFrame:
     """``n_days`` and the mean of each price, for the periods in which a series has rows."""
-    means = with_means(period_totals(daily, grain, pricing), pricing)
+    means = with_means(period_totals(daily, grain, pricing, also), pricing)
     return means.drop("last_date", *_total_columns(pricing).values())
 
 
@@ -59,10 +72,9 @@ def complete_periods(periods: DataFrame, grain: Period) -> DataFrame:
     """Add a row with no days and null values for each empty period inside a series' span."""
     months = _MONTHS_IN[grain]
     month_no = F.year("price_date") * 12 + F.month("price_date")
-    months_to_next = F.lead(month_no).over(by_date()) - month_no
-    stepped = periods.withColumn("_reach", F.coalesce(months_to_next - months, F.lit(0))).withColumn(
-        "_offset", F.expr(f"explode(sequence(0, _reach, {months}))")
-    )
+    empty_months = F.coalesce(F.lead(month_no).over(by_date()) - month_no - months, F.lit(0))
+    offsets = F.expr(f"explode(sequence(0, _empty_months, {months}))")
+    stepped = periods.withColumn("_empty_months", empty_months).withColumn("_offset", offsets)
     values = [name for name in periods.columns if name not in ("symbol", "price_date", "n_days")]
     return stepped.selectExpr(
         "symbol",

@@ -1,18 +1,16 @@
-"""From closes per ounce to daily prices per gram, and the part of them that a store still lacks."""
+"""From closes per ounce to daily prices per gram."""
 
 from collections.abc import Sequence
-from datetime import date, timedelta
+from datetime import date
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from troygram.functions.columns import finite_or_null
-from troygram.functions.dates import day_after, format_iso_date, to_day
+from troygram.functions.dates import to_day
 from troygram.functions.pricing import karat_prices
 from troygram.operators.calendar import fill_calendar, is_carried
-from troygram.operators.closes import first_valid_date, usable_quotes
-from troygram.operators.history import clean_daily
-from troygram.settings import HISTORY_START, KARATS, STANDARD_PRICING, Pricing, price_column
+from troygram.settings import KARATS, STANDARD_PRICING, Pricing, price_column
 
 
 def with_prices(closes: DataFrame, pricing: Pricing = STANDARD_PRICING) -> DataFrame:
@@ -43,14 +41,21 @@ def convert_quotes(quotes: DataFrame, pricing: Pricing = STANDARD_PRICING) -> Da
 
 
 def build_daily_prices(
-    closes: DataFrame, as_of: date, pricing: Pricing = STANDARD_PRICING
+    closes: DataFrame,
+    as_of: date,
+    pricing: Pricing = STANDARD_PRICING,
+    *,
+    since: Column | None = None,
 ) -> DataFrame:
-    """Prices per gram for every day from each series' first close through ``as_of``."""
-    return fill_calendar(with_prices(closes, pricing), as_of)
+    """Prices per gram for every day from each series' first close through ``as_of``.
+
+    With ``since``, earlier days are left out although their closes still carry over.
+    """
+    return fill_calendar(with_prices(closes, pricing), as_of, since=since)
 
 
 def project_clean(daily: DataFrame, pricing: Pricing = STANDARD_PRICING) -> DataFrame:
-    """The columns of the clean layer: built daily prices with their close and a mark if carried."""
+    """The clean layer's columns: built daily prices with their close and a mark if carried."""
     return daily.select(
         "symbol",
         "price_date",
@@ -58,81 +63,3 @@ def project_clean(daily: DataFrame, pricing: Pricing = STANDARD_PRICING) -> Data
         is_carried().alias("is_filled"),
         *pricing.columns,
     )
-
-
-def last_stored_date(history: DataFrame, day: str = "price_date") -> DataFrame:
-    """Each series' cursor: ``last_date``, the latest day in its history."""
-    return history.groupBy("symbol").agg(F.max(day).alias("last_date"))
-
-
-def row_counts(history: DataFrame) -> DataFrame:
-    """Each series' cursor together with ``history_rows``, its number of rows."""
-    return history.groupBy("symbol").agg(
-        F.max("price_date").alias("last_date"), F.count("*").alias("history_rows")
-    )
-
-
-def resume_date(start: date = HISTORY_START) -> Column:
-    """The first day to fetch: the day after ``last_date``, or ``start`` without any history."""
-    return F.coalesce(day_after("last_date"), F.lit(start))
-
-
-def pending_quotes(
-    quotes: DataFrame, cursors: DataFrame, as_of: date, start: date = HISTORY_START
-) -> DataFrame:
-    """The usable quotes that lie after their series' cursor."""
-    # A history can end before `start`, so the lower bound differs by series.
-    usable = usable_quotes(quotes, as_of, start=date.min)
-    with_cursors = usable.join(cursors.select("symbol", "last_date"), "symbol", "left")
-    return with_cursors.where(F.col("price_date") >= resume_date(start)).drop("last_date")
-
-
-def refresh_ranges(
-    series: DataFrame, history: DataFrame, as_of: date, start: date = HISTORY_START
-) -> DataFrame:
-    """For each series, the half-open range of days to request from the vendor."""
-    first, end = resume_date(start), F.lit(as_of + timedelta(days=1))
-    return series.join(last_stored_date(history), "symbol", "left").select(
-        "symbol",
-        "last_date",
-        format_iso_date(first).alias("start_text"),
-        format_iso_date(end).alias("end_text"),
-        F.greatest(F.datediff(end, first), F.lit(0)).cast("bigint").alias("n_days"),
-        (first > as_of).alias("up_to_date"),
-    )
-
-
-def resume_points(series: DataFrame, history: DataFrame, start: date = HISTORY_START) -> DataFrame:
-    """For each series, how much history it has and the day on which a refresh would start."""
-    return series.join(row_counts(history), "symbol", "left").select(
-        "symbol",
-        F.coalesce("history_rows", F.lit(0)).alias("history_rows"),
-        resume_date(start).alias("start_date"),
-    )
-
-
-def refresh_report(
-    series: DataFrame,
-    sheets: DataFrame,
-    quotes: DataFrame,
-    as_of: date,
-    start: date = HISTORY_START,
-) -> DataFrame:
-    """How a refresh would end for every known symbol: 'up_to_date', 'no_data' or 'updated'."""
-    stored = row_counts(clean_daily(sheets, as_of))
-    fetched = first_valid_date(pending_quotes(quotes, stored, as_of, start))
-    symbols = series.select("symbol").union(sheets.select("symbol")).union(quotes.select("symbol"))
-    added = F.coalesce(F.datediff(F.lit(as_of), "first_date") + 1, F.lit(0)).cast("bigint")
-    status = F.when(resume_date(start) > as_of, "up_to_date").when(added == 0, "no_data")
-    return (
-        symbols.distinct()
-        .join(stored, "symbol", "left")
-        .join(fetched, "symbol", "left")
-        .select(
-            "symbol",
-            resume_date(start).alias("start_date"),
-            status.otherwise("updated").alias("status"),
-            added.alias("rows_added"),
-            (added + F.coalesce("history_rows", F.lit(0))).alias("total_rows"),
-        )
-    )

@@ -23,12 +23,17 @@ _BLOCKS_PER_PARTITION = 4
 _MAX_BLOCKS = 20_000
 
 
-def split_large_groups(rows: DataFrame, keys: Sequence[str], position: Column) -> DataFrame:
+def split_large_groups(
+    rows: DataFrame, keys: Sequence[str], position: Column, *, may_drop_copies: bool = False
+) -> DataFrame:
     """Add a block column that cuts each group too large for a shuffle partition by ``position``.
 
     One sketching pass finds evenly spaced quantiles of the key's hash and of the position. A hash
     that is hit twice belongs to a large group, and the position quantiles are the cuts. The
     sketch only decides where work runs: results are exact for any cuts. Null positions come first.
+
+    No cut can part the copies of one row. With ``may_drop_copies``, repeated rows are therefore
+    collapsed if a position is hit twice; otherwise that shuffle is saved.
     """
     partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     n_blocks = min(_BLOCKS_PER_PARTITION * partitions, _MAX_BLOCKS)
@@ -36,9 +41,11 @@ def split_large_groups(rows: DataFrame, keys: Sequence[str], position: Column) -
     hashes, cuts = marked.approxQuantile(
         ["_group", "_position"], [i / n_blocks for i in range(1, n_blocks)], 0.25 / n_blocks
     )
-    large = [int(value) for value, hits in Counter(hashes).items() if hits > 1]
+    large = [int(value) for value in _repeated(hashes)]
     if not large or not cuts:
         return rows.withColumn(BLOCK, F.lit(None).cast("int"))
+    if may_drop_copies and _repeated(cuts):
+        marked = marked.distinct()
 
     splits = [-math.inf, *sorted(set(cuts)), math.inf]
     cut = Bucketizer(splits=splits, inputCol="_position", outputCol=BLOCK).transform(marked)
@@ -46,6 +53,10 @@ def split_large_groups(rows: DataFrame, keys: Sequence[str], position: Column) -
     return cut.withColumn(BLOCK, block).drop("_group", "_position")
 
 
+def _repeated(values: Sequence[float]) -> list[float]:
+    return [value for value, hits in Counter(values).items() if hits > 1]
+
+
 @dataclass(frozen=True)
 class Sequences:
     """Rows from :func:`split_large_groups`, seen as one ordered sequence per group."""
@@ -56,8 +67,8 @@ class Sequences:
 
     @classmethod
     def of(cls, rows: DataFrame, keys: Sequence[str], order: str) -> "Sequences":
-        """Arrange the rows of each group by a numeric column."""
-        return cls(split_large_groups(rows, keys, F.col(order)), keys, order)
+        """Arrange each group by a numeric column. A row's copies may or may not be kept."""
+        return cls(split_large_groups(rows, keys, F.col(order), may_drop_copies=True), keys, order)
 
     def where(self, condition: Column) -> "Sequences":
         return replace(self, rows=self.rows.where(condition))
@@ -71,7 +82,7 @@ class Sequences:
             [F.max(value).alias(name) for name, value in values.items()],
             [F.max(name).over(self._earlier_blocks()).alias(name) for name in values],
         )
-        maxima = {name: F.greatest(name, F.max(value).over(frame)) for name, value in values.items()}
+        maxima = {name: F.greatest(name, F.max(values[name]).over(frame)) for name in values}
         return replace(self, rows=rows.withColumns(maxima))
 
     def with_number_and_next(self, number: str, value: str, next_value: str) -> "Sequences":
@@ -126,5 +137,6 @@ def as_of_join(probes: DataFrame, facts: DataFrame, key: str, at: str, value: st
 
     Unlike a range join, this never pairs a probe with more than one row.
     """
-    events = facts.select(key, at, value).unionByName(probes.select(key, at), True)
+    asked = probes.select(key, at)
+    events = facts.select(key, at, value).unionByName(asked, allowMissingColumns=True)
     return probes.join(values_in_force(events, key, at, value), [key, at], "left")

@@ -1,20 +1,23 @@
 """Walks along one series' closes in which each step depends on the outcome of the one before.
 
-Windows cannot state these. Spark shuffles the daily closes by series and hands each series, which
-the calendar bounds, to a small NumPy function.
+Windows cannot state these. Spark shuffles and sorts the daily closes, and a small NumPy function
+walks along each series, whose length the calendar bounds.
 """
 
 import sys
-from collections.abc import Callable, Sequence
-from itertools import accumulate
+from collections.abc import Callable, Iterable, Iterator, Sequence
+from itertools import accumulate, pairwise
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from troygram.operators.calendar import sort_by_date
+
 # The walks travel with their tasks, so executors do not need this package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
@@ -25,19 +28,43 @@ Walk = Callable[[np.ndarray, np.ndarray], Sequence[Sequence]]
 
 def walk_series(closes: DataFrame, walk: Walk, added_columns: str) -> DataFrame:
     """The closes that ``walk`` picks from each series, with the columns that it adds."""
-    schema = StructType.fromDDL(f"symbol string, price_date date, close_usd double, {added_columns}")
-    added_fields = list(to_arrow_schema(schema))[3:]
-
-    def apply(series: pa.Table) -> pa.Table:
-        series = series.sort_by("price_date")
-        days = series["price_date"].cast(pa.int32()).to_numpy()
-        positions, *columns = walk(days, series["close_usd"].to_numpy())
-        picked = series.take(pa.array(positions, pa.int64()))
-        for field, values in zip(added_fields, columns, strict=True):
-            picked = picked.append_column(field, pa.array(values, field.type))
+    closes = closes.select("symbol", "price_date", "close_usd")
+    added = StructType.fromDDL(added_columns)
+    added_fields = to_arrow_schema(added)
+
+    def walk_batch(rows: pa.RecordBatch) -> pa.RecordBatch:
+        days, prices = rows["price_date"].cast(pa.int32()).to_numpy(), rows["close_usd"].to_numpy()
+        bounds = _series_bounds(rows)
+        positions, *columns = zip(*(walk(days[a:b], prices[a:b]) for a, b in pairwise(bounds)))
+        in_batch = [np.asarray(picks, np.int64) + first for picks, first in zip(positions, bounds)]
+        picked = rows.take(np.concatenate(in_batch))
+        for field, parts in zip(added_fields, columns, strict=True):
+            values = pa.concat_arrays([pa.array(part, field.type) for part in parts])
+            picked = picked.append_column(field, values)
         return picked
 
-    return closes.select(*schema.names[:3]).groupBy("symbol").applyInArrow(apply, schema)
+    # Most series are short, so handing them over one by one would cost more than walking them.
+    return sort_by_date(closes).mapInArrow(
+        lambda batches: map(walk_batch, _whole_series(batches)),
+        StructType([*closes.schema, *added]),
+    )
+
+
+def _series_bounds(rows: pa.RecordBatch) -> list[int]:
+    """The position at which each series starts, followed by the number of rows."""
+    return [0, *pc.run_end_encode(rows["symbol"]).run_ends.to_pylist()]
+
+
+def _whole_series(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The same sorted rows in batches that cut no series in two."""
+    unfinished = []
+    for batch in batches:
+        rows = pa.concat_batches([*unfinished, batch])
+        last_start = _series_bounds(rows)[-2]
+        unfinished = [rows.slice(last_start)]
+        if last_start:
+            yield rows.slice(0, last_start)
+    yield from unfinished
 
 
 def smooth(days: np.ndarray, closes: np.ndarray, weights: Sequence[float]) -> list[Sequence]:
@@ -46,7 +73,7 @@ def smooth(days: np.ndarray, closes: np.ndarray, weights: Sequence[float]) -> li
     def trend(weight: float) -> list[float]:
         return list(accumulate(closes.tolist(), lambda old, new: old + weight * (new - old)))
 
-    return [range(len(days)), *map(trend, weights)]
+    return [np.arange(len(days)), *map(trend, weights)]
 
 
 def find_turns(days: np.ndarray, closes: np.ndarray, reversal: float) -> list[Sequence]:
@@ -56,9 +83,13 @@ def find_turns(days: np.ndarray, closes: np.ndarray, reversal: float) -> list[Se
     extreme, rising = 0, True
     for position, price in enumerate(prices):
         record = prices[extreme]
-        if price > record if rising else price < record:
+        if rising:
+            is_record, has_turned = price > record, price <= (1 - reversal) * record
+        else:
+            is_record, has_turned = price < record, price >= (1 + reversal) * record
+        if is_record:
             extreme = position
-        elif price <= (1 - reversal) * record if rising else price >= (1 + reversal) * record:
+        elif has_turned:
             extremes.append(extreme)
             kinds.append("peak" if rising else "trough")
             confirmed.append(int(days[position]))
@@ -88,7 +119,7 @@ def thin(days: np.ndarray, closes: np.ndarray, tolerance: float) -> list[Sequenc
                 break
         corner = furthest
         kept[corner] = True
-    return [range(len(x)), kept]
+    return [np.arange(len(x)), kept]
 
 
 def clip_moves(days: np.ndarray, closes: np.ndarray, deviations: float) -> list[Sequence]:

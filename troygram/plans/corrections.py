@@ -1,14 +1,16 @@
 """Jobs that take late and revised quotes into tables that are already published."""
 
+from collections.abc import Sequence
 from datetime import date, timedelta
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from troygram.operators.calendar import fill_calendar
+from troygram.functions.dates import day_before
 from troygram.operators.closes import CLOSE_COLUMNS, close_series, first_valid_date, usable_quotes
 from troygram.operators.periods import period_means
-from troygram.operators.prices import build_daily_prices, with_prices
+from troygram.operators.prices import build_daily_prices
+from troygram.operators.resume import Cursors
 from troygram.settings import STANDARD_PRICING, Pricing, as_of_date
 from troygram.sources.store import BY_YEAR, Store, Table
 
@@ -60,7 +62,7 @@ def publish_monthly_means(
     as_of = as_of_date(as_of)
     daily = build_daily_prices(close_series(quotes, as_of), as_of, pricing)
     store = Store(quotes.sparkSession, root)
-    means = store.replace(MONTHLY_MEANS, period_means(daily, "month", pricing))
+    means = store.replace(MONTHLY_MEANS, _monthly_rows(daily, pricing))
     store.publish(as_of=as_of.isoformat())
     return means
 
@@ -75,8 +77,9 @@ def restate_months(
     """Update the stored monthly means after ``arrivals``, the newest part of ``quotes``, landed.
 
     A series is restated from the month of its earliest arrival, since a close is carried into the
-    months after it, or else from the month in which the stored table ends. Returns the months
-    whose means are new or changed, each price as ``old_<price>`` and ``new_<price>``.
+    months after it, or else from the first month that the stored table has not finished. Older
+    quotes are not read again. Returns the months whose means are new or changed, each price as
+    ``old_<price>`` and ``new_<price>``.
     """
     as_of = as_of_date(as_of)
     store = Store(quotes.sparkSession, root)
@@ -85,18 +88,32 @@ def restate_months(
     if as_of < stored_through:
         raise ValueError(f"the stored means already reach {stored_through}")
 
-    touched = first_valid_date(usable_quotes(arrivals, as_of))
+    touched = Cursors(first_valid_date(usable_quotes(arrivals, as_of)))
     since = F.trunc(F.least("first_date", F.lit(stored_through + timedelta(days=1))), "month")
-    closes = with_prices(close_series(quotes, as_of), pricing).join(touched, "symbol", "left")
-    restated = period_means(fill_calendar(closes, as_of, since=since), "month", pricing)
-    month = ["symbol", "price_date"]
-    after = store.upsert(MONTHLY_MEANS, restated, month)
+    (earliest,) = touched.rows.agg(F.min("first_date").alias("first_date")).select(since).first()
+    recent = touched.closes_from(usable_quotes(quotes, as_of, start=earliest), since)
+    carried_in = before.join(touched.rows, "symbol", "left").where(
+        F.col("price_date") == day_before(since)
+    )
+    closes = recent.drop("seq", "ts").join(touched.rows, "symbol", "left")
+    closes = closes.unionByName(carried_in.select(*closes.columns))
+
+    restated = _monthly_rows(build_daily_prices(closes, as_of, pricing, since=since), pricing)
+    after = store.upsert(MONTHLY_MEANS, restated, ["symbol", "price_date"])
     store.publish(as_of=as_of.isoformat())
+    return _changed_months(before, after, pricing.columns)
+
+
+def _monthly_rows(daily: DataFrame, pricing: Pricing) -> DataFrame:
+    """Monthly means, each with the ``close_usd`` that its month hands on to the next."""
+    handed_on = F.max_by("close_usd", "price_date").alias("close_usd")
+    return period_means(daily, "month", pricing, also=[handed_on])
+
 
-    prices = pricing.columns
+def _changed_months(before: DataFrame, after: DataFrame, prices: Sequence[str]) -> DataFrame:
     return (
         after.alias("new")
-        .join(before.alias("old"), month, "left")
+        .join(before.alias("old"), ["symbol", "price_date"], "left")
         .where(" OR ".join(f"new.{price} IS DISTINCT FROM old.{price}" for price in prices))
         .selectExpr(
             "symbol",

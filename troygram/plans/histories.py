@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame
 from troygram.measures.time_intelligence import relate_grains
 from troygram.operators.history import merge_increment
 from troygram.quality.history import failing_rows, require_positive
-from troygram.session import cached
+from troygram.runtime import cached, run_together
 from troygram.sources.store import Store, Table
 
 MERGED_HISTORY = Table("merged_history")
@@ -36,7 +36,10 @@ def quarantine_nonpositive(history: DataFrame, root: str) -> tuple[DataFrame, Da
     """Store the rows whose prices are all above zero apart from the others, and return both."""
     store = Store(history.sparkSession, root)
     with cached(history):
-        accepted = store.replace(ACCEPTED_PRICES, require_positive(history))
-        quarantined = store.replace(QUARANTINED_PRICES, failing_rows(history))
+        accepted, quarantined = run_together(
+            store.spark,
+            lambda: store.replace(ACCEPTED_PRICES, require_positive(history)),
+            lambda: store.replace(QUARANTINED_PRICES, failing_rows(history)),
+        )
     store.publish()
     return accepted, quarantined

@@ -6,10 +6,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from troygram.functions.dates import day_after
-from troygram.operators.calendar import fill_calendar
 from troygram.operators.closes import close_series, daily_closes, usable_quotes
-from troygram.operators.prices import build_daily_prices, project_clean, with_prices
-from troygram.session import cached, materialize
+from troygram.operators.prices import build_daily_prices, project_clean
+from troygram.operators.resume import Cursors
+from troygram.runtime import cached, materialize, run_together
 from troygram.settings import HISTORY_START, STANDARD_PRICING, Pricing, as_of_date
 from troygram.sources.feed_lines import accepted_quotes, parse_lines, rejected_lines
 from troygram.sources.store import BY_YEAR, Store, Table
@@ -29,11 +29,17 @@ def land_raw(quotes: DataFrame, root: str) -> DataFrame:
 
 
 def ingest_lines(lines: DataFrame, root: str) -> tuple[DataFrame, DataFrame]:
-    """Add a drop's usable lines to the typed quotes and the rest to a quarantine; return both."""
+    """Add a drop's usable lines to the typed quotes and the rest to a quarantine.
+
+    Returns what was added to each. Lines that an earlier run took in are skipped.
+    """
     store = Store(lines.sparkSession, root)
     with cached(parse_lines(lines)) as parsed:
-        accepted = store.append(FEED_QUOTES, accepted_quotes(parsed))
-        rejected = store.append(REJECTED_LINES, rejected_lines(parsed))
+        accepted, rejected = run_together(
+            store.spark,
+            lambda: store.append_new(FEED_QUOTES, accepted_quotes(parsed), ["line_id"]),
+            lambda: store.append_new(REJECTED_LINES, rejected_lines(parsed), ["line_id"]),
+        )
     store.publish()
     return accepted, rejected
 
@@ -74,7 +80,7 @@ def extend_clean(
     store = Store(quotes.sparkSession, root)
     usable = usable_quotes(quotes, as_of, start=start, positive=positive)
     if store.has(CLEAN_PRICES):
-        changes = _changed_tails(usable, store.read(CLEAN_PRICES), as_of, pricing)
+        changes = _new_tails(usable, store.read(CLEAN_PRICES), as_of, pricing)
         if changes.isEmpty():
             return store.read(CLEAN_PRICES)
     else:
@@ -84,18 +90,20 @@ def extend_clean(
     return store.read(CLEAN_PRICES)
 
 
-def _changed_tails(usable: DataFrame, stored: DataFrame, as_of: date, pricing: Pricing) -> DataFrame:
+def _new_tails(usable: DataFrame, stored: DataFrame, as_of: date, pricing: Pricing) -> DataFrame:
     """The rows from each series' resume day on, except those that are stored just so already."""
     quoted_day = F.when(~F.col("is_filled"), F.col("price_date"))
-    tails = stored.groupBy("symbol").agg(
-        F.max(quoted_day).alias("resume_date"),
-        F.max_by("usd_ounce", quoted_day).alias("resume_close"),
-        F.max("price_date").alias("last_date"),
+    cursors = Cursors(
+        stored.groupBy("symbol").agg(
+            F.max(quoted_day).alias("resume_date"),
+            F.max_by("usd_ounce", quoted_day).alias("resume_close"),
+            F.max("price_date").alias("last_date"),
+        )
     )
-    with cached(tails):
-        recent = usable.join(tails, "symbol", "left").where("(price_date < resume_date) IS NOT TRUE")
-        closes = with_prices(daily_closes(recent), pricing).join(tails, "symbol", "left")
-        # Without this, a series that expired years ago would rewrite those years on every run.
-        is_stored = F.expr("price_date = resume_date AND close_usd = resume_close")
-        daily = fill_calendar(closes, as_of, since=F.when(is_stored, day_after("last_date")))
-        return materialize(project_clean(daily, pricing), "tails")
+    recent = cursors.closes_from(usable, F.coalesce("resume_date", "price_date"))
+    # Without this, a series that expired years ago would rewrite those years on every run.
+    is_stored = F.expr("price_date = resume_date AND close_usd = resume_close")
+    since = F.when(is_stored, day_after("last_date"))
+    closes = recent.join(cursors.rows, "symbol", "left")
+    daily = build_daily_prices(closes, as_of, pricing, since=since)
+    return materialize(project_clean(daily, pricing), "tails")

@@ -6,10 +6,21 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from troygram.functions.dates import day_after, day_before, is_weekday, period_end
-from troygram.operators.calendar import calendar_spine, find_gaps, interpolate_gaps, is_carried
+from troygram.functions.means import count_of, mean_of, price_total
+from troygram.functions.pricing import round_price
+from troygram.operators.calendar import (
+    calendar_spine,
+    fill_calendar,
+    find_gaps,
+    interpolate_gaps,
+    is_carried,
+    merge_ranges,
+)
 
 
-def missing_market_days(closes: DataFrame, instruments: DataFrame, holidays: DataFrame) -> DataFrame:
+def missing_market_days(
+    closes: DataFrame, instruments: DataFrame, holidays: DataFrame
+) -> DataFrame:
     """The weekdays inside a series' span that have no close although its venue was open."""
     gaps = find_gaps(closes).where("NOT weekend_only").join(instruments, "symbol", "left")
     bounds = gaps.select(
@@ -29,8 +40,19 @@ def missing_market_days(closes: DataFrame, instruments: DataFrame, holidays: Dat
     )
 
 
+def refetch_requests(missing: DataFrame, bridge_days: int = 7) -> DataFrame:
+    """The vendor requests, each a half-open range, that cover the :func:`missing_market_days`.
+
+    A request runs on over as many as ``bridge_days`` days that are not missing, which costs less
+    than starting another.
+    """
+    days = missing.withColumnRenamed("missing_date", "start_date")
+    days = days.withColumn("end_date", day_after("start_date"))
+    return merge_ranges(days, bridge_days).withColumnRenamed("n_days", "n_missing")
+
+
 def compare_fill_methods(closes: DataFrame, as_of: date) -> DataFrame:
-    """Each month's mean close over quoted days only, with gaps carried and with gaps interpolated."""
+    """Each month's mean close with gaps skipped, with gaps carried and with gaps interpolated."""
     observed = F.when(~is_carried(), F.col("close_usd"))
     return (
         interpolate_gaps(closes, as_of)
@@ -43,3 +65,28 @@ def compare_fill_methods(closes: DataFrame, as_of: date) -> DataFrame:
             F.avg("usd_ounce").alias("interpolated_mean"),
         )
     )
+
+
+def skipped_day_bias(history: DataFrame, price: str = "sar_24k") -> DataFrame:
+    """For each month with holes: its stored mean beside the mean with prices carried into them.
+
+    Daily runs never write the weekends between them, while a backfill does. ``bias_sar`` is how
+    much a published mean owes to the schedule rather than to the market.
+    """
+    priced = history.select("symbol", "price_date", price).dropna(subset=[price])
+    months = (
+        fill_calendar(priced, end=F.col("price_date"))
+        .withColumn("stored", F.when(~is_carried(), F.col(price)))
+        .groupBy("symbol", period_end("price_date", "month").alias("month_end"))
+        .agg(price_total("stored").alias("stored"), price_total(price).alias("filled"))
+    )
+    means = months.select(
+        "symbol",
+        "month_end",
+        count_of("stored").alias("n_stored"),
+        (count_of("filled") - count_of("stored")).alias("n_skipped"),
+        mean_of("stored").alias("stored_mean"),
+        mean_of("filled").alias("filled_mean"),
+    )
+    bias = round_price(F.col("stored_mean") - F.col("filled_mean"))
+    return means.where("n_skipped > 0").withColumn("bias_sar", bias)

@@ -7,11 +7,10 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from troygram.functions.columns import any_of, is_positive
-from troygram.functions.pricing import karat_price, price_per_gram, round_price
+from troygram.functions.pricing import price_per_gram, round_price
 from troygram.operators.calendar import fill_calendar, forward_fill, is_carried
 from troygram.operators.history import append_history, type_dates, type_prices
-from troygram.operators.prices import by_karat
-from troygram.settings import KARATS, PRICE_COLUMNS, PURE_KARAT
+from troygram.settings import PRICE_COLUMNS
 
 
 def _failed_columns(prices: Sequence[str]) -> Column:
@@ -25,7 +24,8 @@ def require_positive(history: DataFrame, prices: Sequence[str] = PRICE_COLUMNS)
 
 def failing_rows(history: DataFrame, prices: Sequence[str] = PRICE_COLUMNS) -> DataFrame:
     """The rows that :func:`require_positive` drops, with the names of their ``failed_columns``."""
-    return history.withColumn("failed_columns", _failed_columns(prices)).where("failed_columns != ''")
+    checked = history.withColumn("failed_columns", _failed_columns(prices))
+    return checked.where("failed_columns != ''")
 
 
 def quality_report(
@@ -58,19 +58,25 @@ def quality_report(
     )
 
 
-def karat_mismatches(
-    history: DataFrame, karats: Sequence[int] = KARATS, tolerance: float = 0.01
-) -> DataFrame:
-    """The prices that are further from their share of the day's 24K price than rounding explains."""
-    alloys = [karat for karat in karats if karat != PURE_KARAT]
-    compared = by_karat(history, alloys).select(
-        "symbol",
-        "price_date",
-        "karat",
-        F.col("price").alias("stored_price"),
-        karat_price("sar_24k", F.col("karat")).alias("expected_price"),
+def conflicting_days(valid: DataFrame, prices: Sequence[str] = PRICE_COLUMNS) -> DataFrame:
+    """The days whose valid sheet rows disagree, so that the row cleaning keeps is only a guess.
+
+    ``disputed_columns`` names the prices that differ, a missing one against a given one included.
+    """
+
+    def is_disputed(price: str) -> Column:
+        return F.expr(f"min({price}) < max({price}) OR count({price}) NOT IN (0, count(*))")
+
+    disputed = F.concat_ws(",", *(F.when(is_disputed(price), price) for price in prices))
+    spreads = F.array(*(F.max(price) - F.min(price) for price in prices))
+    days = valid.groupBy("symbol", "price_date").agg(
+        F.count("*").alias("n_rows"),
+        F.min("row_id").alias("kept_row_id"),
+        F.max("row_id").alias("last_row_id"),
+        disputed.alias("disputed_columns"),
+        F.array_max(spreads).alias("spread_sar"),
     )
-    return compared.where(F.expr("abs(stored_price - expected_price)") > tolerance)
+    return days.where("disputed_columns != ''")
 
 
 def reconcile(history: DataFrame, closes: DataFrame, tolerance: float = 0.01) -> DataFrame:

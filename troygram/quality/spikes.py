@@ -43,7 +43,7 @@ def consensus_outliers(
     return (
         closes.join(F.broadcast(market), "price_date")
         .where(relative_distance("close_usd", "median") > threshold)
-        .selectExpr("symbol", "price_date", "close_usd", "median AS market_median", "n AS n_symbols")
+        .selectExpr(*closes.columns, "median AS market_median", "n AS n_symbols")
     )
 
 

@@ -18,8 +18,8 @@ def convert_quotes_per_gram(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 CONVERT_QUOTES_PER_GRAM_SQL = f"""
-    SELECT seq, symbol, ts::DATE AS price_date, {sql.gram_prices("finite_close")}
-    FROM (SELECT DISTINCT *, if(isfinite(close_usd), close_usd, NULL) AS finite_close FROM quotes)"""
+    SELECT seq, symbol, ts::DATE AS price_date, {sql.gram_prices("real_close")}
+    FROM (SELECT DISTINCT *, if(isfinite(close_usd), close_usd, NULL) AS real_close FROM quotes)"""
 
 
 def daily_closes(spark: SparkSession, data_dir: str, as_of: date = REPORT_DATE) -> DataFrame:
@@ -54,7 +54,7 @@ FILL_CALENDAR_SQL = f"""
 
 
 def interpolate_gaps(spark: SparkSession, data_dir: str, as_of: date = REPORT_DATE) -> DataFrame:
-    """Each series on a full calendar, with straight lines between its closes for smoother charts."""
+    """Each series on a full calendar, with straight lines between closes for smoother charts."""
     days = calendar.interpolate_gaps(read_closes(spark, data_dir, as_of), as_of)
     return days.select("symbol", "price_date", "usd_ounce", "fill_kind")
 

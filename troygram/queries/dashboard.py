@@ -9,11 +9,13 @@ from troygram.operators.periods import period_means, yearly_averages
 from troygram.plans.histories import publish_dashboard_model
 from troygram.queries import sql
 from troygram.queries.inputs import ONLY_24K, REPORT_DATE, read_history
-from troygram.session import scratch_folder
+from troygram.runtime import scratch_folder
 from troygram.sources.tables import read_table
 
 
-def build_dashboard_model(spark: SparkSession, data_dir: str, as_of: date = REPORT_DATE) -> DataFrame:
+def build_dashboard_model(
+    spark: SparkSession, data_dir: str, as_of: date = REPORT_DATE
+) -> DataFrame:
     """The table that the dashboard loads: each day with its month, its year and its instrument."""
     return publish_dashboard_model(
         read_history(spark, data_dir, as_of),
@@ -93,7 +95,8 @@ PERIOD_CHANGE_SQL = f"""
     SELECT p.grain, p.symbol, p.period_end, p.price, b.price AS prev_price,
            p.price - b.price AS change_sar, {sql.percent_change("p.price", "b.price")} AS change_pct
     FROM periods p
-    LEFT JOIN periods b ON b.grain = p.grain AND b.symbol = p.symbol AND b.period_end = p.prev_end"""
+    LEFT JOIN periods b
+        ON b.grain = p.grain AND b.symbol = p.symbol AND b.period_end = p.prev_end"""
 
 
 def rolling_trend(spark: SparkSession, data_dir: str, as_of: date = REPORT_DATE) -> DataFrame:

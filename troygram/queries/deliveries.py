@@ -1,4 +1,4 @@
-"""Vendor deliveries: dropped files and responses to requests."""
+"""Vendor deliveries, which are dropped files and responses to requests, and their audits."""
 
 import logging
 from datetime import date
@@ -7,14 +7,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from troygram.measures.growth import period_change
+from troygram.operators.closes import close_series
 from troygram.plans.dashboard import land_downloads, rebuild_from_downloads
 from troygram.plans.layers import ingest_lines
+from troygram.quality import deliveries as audits
 from troygram.queries import sql
-from troygram.queries.inputs import REPORT_DATE
-from troygram.session import scratch_folder
+from troygram.queries.inputs import REPORT_DATE, read_closes, read_usable
+from troygram.runtime import scratch_folder
 from troygram.settings import PRICE_COLUMNS
 from troygram.sources import downloads
-from troygram.sources.feed_lines import QUOTE_FIELDS
+from troygram.sources.feed_lines import QUOTE_FIELDS, accepted_quotes, parse_lines
 from troygram.sources.tables import read_table
 
 logger = logging.getLogger(__name__)
@@ -109,7 +111,8 @@ VALIDATE_DOWNLOADS_SQL = f"WITH {_BARS}, {_CHECKED} SELECT * FROM checked"
 def downloads_to_daily_prices(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each sound vendor response as gap-free daily prices per gram. Rejections are logged."""
     responses = read_table(spark, data_dir, "downloads")
-    for status, count in downloads.rejected_downloads(responses).groupBy("status").count().collect():
+    rejections = downloads.rejected_downloads(responses).groupBy("status").count()
+    for status, count in rejections.collect():
         logger.warning("%d downloads rejected as %s", count, status)
     return downloads.download_prices(responses)
 
@@ -125,7 +128,9 @@ DOWNLOADS_TO_DAILY_PRICES_SQL = f"""
     ASOF JOIN closes c ON d.download_id = c.download_id AND d.price_date >= c.price_date"""
 
 
-def downloads_to_dashboard(spark: SparkSession, data_dir: str, as_of: date = REPORT_DATE) -> DataFrame:
+def downloads_to_dashboard(
+    spark: SparkSession, data_dir: str, as_of: date = REPORT_DATE
+) -> DataFrame:
     """Every stage at once: responses to raw layer, clean layer, price tables and yearly growth."""
     root = scratch_folder(spark, "dashboard")
     land_downloads(read_table(spark, data_dir, "downloads"), root)
@@ -146,3 +151,66 @@ DOWNLOADS_TO_DASHBOARD_SQL = f"""
     SELECT symbol, price_date AS year_end, {sql.PRICES},
            {sql.percent_change("sar_24k", f"lag(sar_24k) OVER ({sql.SERIES})")} AS growth_pct
     FROM ({sql.averages("daily", "year")})"""
+
+
+def unanswered_ranges(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ranges to request again: asked for, but covered only by failed or unusable responses."""
+    return audits.unanswered_ranges(read_table(spark, data_dir, "downloads"))
+
+
+UNANSWERED_RANGES_SQL = f"""
+    WITH {_BARS}, {_CHECKED}, unanswered AS (
+        SELECT symbol, price_date, price_date - row_number() OVER ({sql.SERIES})::INT AS island
+        FROM (SELECT symbol, status, {sql.days("start_date", "end_date - 1")} AS price_date
+              FROM downloads JOIN checked USING (download_id, symbol))
+        GROUP BY symbol, price_date HAVING NOT bool_or(status IN ('ok', 'empty')))
+    SELECT symbol, min(price_date) AS start_date, max(price_date) + 1 AS end_date,
+           count(*) AS n_days
+    FROM unanswered GROUP BY symbol, island"""
+
+
+def lateness_profile(spark: SparkSession, data_dir: str, as_of: date = REPORT_DATE) -> DataFrame:
+    """The share of quotes, per kind of instrument, that is lost by waiting only so many days."""
+    instruments = read_table(spark, data_dir, "instruments")
+    return audits.lateness_profile(read_usable(spark, data_dir, as_of), instruments)
+
+
+LATENESS_PROFILE_SQL = f"""
+    WITH {sql.COUNTED}
+    SELECT kind, wait_days, count(*) AS n_quotes,
+           count(*) FILTER (landed_at::DATE > price_date + wait_days) AS n_lost,
+           n_lost / n_quotes AS lost_share
+    FROM (SELECT price_date, landed_at, coalesce(kind, 'unknown') AS kind,
+                 unnest([0, 1, 3, 7, 30, 90, 365]) AS wait_days
+          FROM counted LEFT JOIN instruments USING (symbol))
+    GROUP BY kind, wait_days"""
+
+
+def delivery_agreement(spark: SparkSession, data_dir: str, as_of: date = REPORT_DATE) -> DataFrame:
+    """Per series, how the closes in responses and in dropped files agree with the raw layer's."""
+    dropped = accepted_quotes(parse_lines(read_table(spark, data_dir, "feed_lines")))
+    dropped = dropped.withColumnRenamed("line_id", "seq")
+    others = {
+        "downloads": downloads.latest_closes(read_table(spark, data_dir, "downloads"), as_of),
+        "feed_lines": close_series(dropped, as_of, positive=True),
+    }
+    return audits.delivery_agreement(read_closes(spark, data_dir, as_of, positive=True), others)
+
+
+DELIVERY_AGREEMENT_SQL = f"""
+    WITH {_BARS}, {PARSED_LINES}, {sql.POSITIVE_CLOSES}, delivered AS (
+        SELECT 'downloads' AS source, symbol, price_date, close_usd,
+               fetched_at AS sent_at, download_id AS id, position
+        FROM read_bars
+        UNION ALL
+        SELECT 'feed_lines', symbol, ts::DATE, close_usd, ts, line_id, 0
+        FROM lines WHERE status = 'ok')
+    SELECT source, symbol, count(*) AS n_days, count(*) - count(own) AS n_new,
+           count(*) FILTER (abs(close_usd / own - 1) <= 0.01) AS n_agreeing,
+           count(*) FILTER (abs(close_usd / own - 1) > 0.01) AS n_differing,
+           max(abs(close_usd / own - 1)) AS worst_distance
+    FROM (FROM delivered WHERE close_usd > 0 AND price_date BETWEEN {sql.START} AND {sql.TODAY}
+          QUALIFY row_number() OVER (PARTITION BY source, symbol, price_date
+                                     ORDER BY sent_at DESC, id DESC, position DESC) = 1)
+    LEFT JOIN (SELECT symbol, price_date, close_usd AS own FROM closes) USING (symbol, price_date)
+    GROUP BY source, symbol"""

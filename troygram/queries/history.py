@@ -12,8 +12,8 @@ from troygram.plans.dashboard import export_sheets, read_export
 from troygram.plans.histories import publish_merged_history
 from troygram.queries import sql
 from troygram.queries.inputs import REPORT_DATE, read_closes, read_history
-from troygram.session import scratch_folder
-from troygram.sources.database import PriceDatabase, embedded_database
+from troygram.runtime import cached, scratch_folder
+from troygram.sources.database import file_database, open_table
 from troygram.sources.tables import read_table
 
 
@@ -34,7 +34,8 @@ def clean_history(spark: SparkSession, data_dir: str, as_of: date = REPORT_DATE)
     return read_history(spark, data_dir, as_of).drop("note")
 
 
-CLEAN_HISTORY_SQL = f"WITH {sql.HISTORY} SELECT symbol, price_date, row_id, {sql.PRICES} FROM history"
+CLEAN_HISTORY_SQL = f"""
+    WITH {sql.HISTORY} SELECT symbol, price_date, row_id, {sql.PRICES} FROM history"""
 
 
 def standardize_history(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -55,7 +56,9 @@ STANDARDIZE_HISTORY_SQL = rf"""
     FROM respelled"""
 
 
-def forward_fill_history(spark: SparkSession, data_dir: str, as_of: date = REPORT_DATE) -> DataFrame:
+def forward_fill_history(
+    spark: SparkSession, data_dir: str, as_of: date = REPORT_DATE
+) -> DataFrame:
     """The histories with skipped days added and each karat's last price carried into its holes."""
     return history.repair_history(read_history(spark, data_dir, as_of), as_of)
 
@@ -86,7 +89,9 @@ MERGE_INCREMENT_SQL = f"""
     FROM closes ANTI JOIN history USING (symbol, price_date)"""
 
 
-def history_monthly_averages(spark: SparkSession, data_dir: str, as_of: date = REPORT_DATE) -> DataFrame:
+def history_monthly_averages(
+    spark: SparkSession, data_dir: str, as_of: date = REPORT_DATE
+) -> DataFrame:
     """The histories' monthly means, with an empty row for each month without data."""
     monthly = monthly_averages(read_history(spark, data_dir, as_of))
     return monthly.withColumnRenamed("price_date", "month_end")
@@ -97,7 +102,9 @@ HISTORY_MONTHLY_AVERAGES_SQL = f"""
     SELECT * RENAME (price_date AS month_end) FROM ({sql.averages("history", "month")})"""
 
 
-def history_yearly_averages(spark: SparkSession, data_dir: str, as_of: date = REPORT_DATE) -> DataFrame:
+def history_yearly_averages(
+    spark: SparkSession, data_dir: str, as_of: date = REPORT_DATE
+) -> DataFrame:
     """The histories' yearly means over days, with an empty row for each year without data."""
     yearly = yearly_averages(read_history(spark, data_dir, as_of))
     return yearly.withColumnRenamed("price_date", "year_end")
@@ -126,17 +133,18 @@ EXPORT_SHEETS_CSV_SQL = f"""
 
 
 def publish_to_database(
-    spark: SparkSession, data_dir: str, as_of: date = REPORT_DATE, url: str | None = None
+    spark: SparkSession, data_dir: str, as_of: date = REPORT_DATE, address: str | None = None
 ) -> DataFrame:
     """A database table after two loads of the history that overlap in last December.
 
-    Without a JDBC ``url`` the database is an embedded one, which only a local session can use.
+    Without an ``address`` the database is a SQLite file in the shared scratch folder.
     """
-    database = PriceDatabase(spark, url or embedded_database(spark, scratch_folder(spark, "database")))
-    stored, day = read_history(spark, data_dir, as_of), F.col("price_date")
-    database.publish(stored.where(day <= date(as_of.year - 1, 12, 31)))
-    database.publish(stored.where(day >= date(as_of.year - 1, 12, 1)))
-    return database.read()
+    table = open_table(spark, address or file_database(spark, scratch_folder(spark, "database")))
+    day = F.col("price_date")
+    with cached(project_daily(read_history(spark, data_dir, as_of))) as stored:
+        table.upsert(stored.where(day <= date(as_of.year - 1, 12, 31)))
+        table.upsert(stored.where(day >= date(as_of.year - 1, 12, 1)))
+    return table.read()
 
 
 PUBLISH_TO_DATABASE_SQL = f"WITH {sql.HISTORY} SELECT symbol, price_date, {sql.PRICES} FROM history"

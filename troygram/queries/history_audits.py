@@ -5,16 +5,21 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from troygram.operators import calendar
+from troygram.operators.history import valid_rows
 from troygram.operators.prices import project_daily
 from troygram.plans.histories import quarantine_nonpositive
-from troygram.quality.history import karat_mismatches, quality_report, reconcile
+from troygram.quality import gaps
+from troygram.quality.history import conflicting_days, quality_report, reconcile
+from troygram.quality.karats import karat_mismatches, karat_repairs
 from troygram.queries import sql
 from troygram.queries.inputs import REPORT_DATE, read_closes, read_history
-from troygram.session import scratch_folder
+from troygram.runtime import scratch_folder
 from troygram.sources.tables import read_table
 
 
-def history_quality_report(spark: SparkSession, data_dir: str, as_of: date = REPORT_DATE) -> DataFrame:
+def history_quality_report(
+    spark: SparkSession, data_dir: str, as_of: date = REPORT_DATE
+) -> DataFrame:
     """Per sheet, how many rows cleaning drops and why, and how many kept rows look wrong."""
     return quality_report(read_table(spark, data_dir, "stored_daily"), as_of)
 
@@ -38,7 +43,28 @@ HISTORY_QUALITY_REPORT_SQL = f"""
     FROM classed GROUP BY symbol"""
 
 
-def quarantine_nonpositive_prices(spark: SparkSession, data_dir: str, as_of: date = REPORT_DATE) -> DataFrame:
+def sheet_conflicts(spark: SparkSession, data_dir: str, as_of: date = REPORT_DATE) -> DataFrame:
+    """The days that a sheet holds more than once with different prices, for someone to settle."""
+    return conflicting_days(valid_rows(read_table(spark, data_dir, "stored_daily"), as_of))
+
+
+def _disputed(karat: int) -> str:
+    return f"if(count(DISTINCT [sar_{karat}k]) > 1, 'sar_{karat}k', NULL)"
+
+
+SHEET_CONFLICTS_SQL = f"""
+    WITH {sql.TYPED}
+    SELECT symbol, price_date, count(*) AS n_rows, min(row_id) AS kept_row_id,
+           max(row_id) AS last_row_id,
+           concat_ws(',', {sql.per_karat(_disputed)}) AS disputed_columns,
+           greatest({sql.per_karat(lambda k: f"max(sar_{k}k) - min(sar_{k}k)")}) AS spread_sar
+    FROM typed WHERE price_date <= {sql.TODAY} AND coalesce({sql.PRICES}) IS NOT NULL
+    GROUP BY symbol, price_date HAVING disputed_columns <> ''"""
+
+
+def quarantine_nonpositive_prices(
+    spark: SparkSession, data_dir: str, as_of: date = REPORT_DATE
+) -> DataFrame:
     """The history split into accepted rows and those quarantined for a price at or below zero."""
     stored = project_daily(read_history(spark, data_dir, as_of))
     accepted, quarantined = quarantine_nonpositive(stored, scratch_folder(spark, "quarantine"))
@@ -71,7 +97,26 @@ FIND_GAPS_SQL = f"""
     FROM missing GROUP BY symbol, island"""
 
 
-def karat_consistency_audit(spark: SparkSession, data_dir: str, as_of: date = REPORT_DATE) -> DataFrame:
+def skipped_day_bias(spark: SparkSession, data_dir: str, as_of: date = REPORT_DATE) -> DataFrame:
+    """How far the days that daily runs skipped have moved each stored month's mean 24K price."""
+    return gaps.skipped_day_bias(read_history(spark, data_dir, as_of))
+
+
+SKIPPED_DAY_BIAS_SQL = f"""
+    WITH {sql.HISTORY},
+    priced AS (SELECT symbol, price_date, sar_24k AS close_usd FROM history WHERE sar_24k NOTNULL),
+    filled AS (SELECT *, if(price_date = close_date, close_usd, NULL) AS own
+               FROM ({sql.carried("priced", "max(price_date)")}))
+    SELECT symbol, last_day(price_date) AS month_end, count(own) AS n_stored,
+           count(*) - count(own) AS n_skipped, {sql.exact_mean("own")} AS stored_mean,
+           {sql.exact_mean("close_usd")} AS filled_mean,
+           {sql.to_cents("(stored_mean - filled_mean)")} AS bias_sar
+    FROM filled GROUP BY symbol, month_end HAVING n_skipped > 0"""
+
+
+def karat_consistency_audit(
+    spark: SparkSession, data_dir: str, as_of: date = REPORT_DATE
+) -> DataFrame:
     """The stored karat prices that do not match their share of the same day's 24K price."""
     return karat_mismatches(read_history(spark, data_dir, as_of))
 
@@ -83,8 +128,30 @@ KARAT_CONSISTENCY_AUDIT_SQL = f"""
     FROM ({sql.by_karat("history")}) WHERE abs(price - expected_price) > 0.01"""
 
 
-def reconcile_history_with_quotes(spark: SparkSession, data_dir: str, as_of: date = REPORT_DATE) -> DataFrame:
-    """The stored 24K prices checked against the raw quotes, for stale, mistyped and missing days."""
+def repair_karat_prices(spark: SparkSession, data_dir: str, as_of: date = REPORT_DATE) -> DataFrame:
+    """A repair for each missing, mistyped or swapped karat price, from its day's other karats."""
+    return karat_repairs(read_history(spark, data_dir, as_of))
+
+
+REPAIR_KARAT_PRICES_SQL = f"""
+    WITH {sql.HISTORY},
+    cells AS (SELECT row_id, symbol, price_date, karat, price, price / (karat / 24) AS pure
+              FROM ({sql.by_karat("history")})),
+    ballots AS (SELECT row_id, a.karat, a.pure, count(*) AS votes
+                FROM cells a JOIN cells b USING (row_id)
+                WHERE a.price > 0 AND b.price > 0 AND abs(a.pure - b.pure) <= 0.02 GROUP BY ALL),
+    sources AS (SELECT row_id, max(karat) AS source_karat, arg_max(pure, karat) AS source_pure
+                FROM (FROM ballots QUALIFY votes = max(votes) OVER (PARTITION BY row_id))
+                GROUP BY row_id HAVING count(*) <= max(votes))
+    SELECT symbol, price_date, karat, price AS stored_price,
+           {sql.to_cents("source_pure * (karat / 24)")} AS repaired_price, source_karat
+    FROM cells JOIN sources USING (row_id) WHERE (abs(pure - source_pure) <= 0.02) IS NOT TRUE"""
+
+
+def reconcile_history_with_quotes(
+    spark: SparkSession, data_dir: str, as_of: date = REPORT_DATE
+) -> DataFrame:
+    """Stored 24K prices checked against the raw quotes, for stale, mistyped and missing days."""
     return reconcile(read_history(spark, data_dir, as_of), read_closes(spark, data_dir, as_of))
 
 

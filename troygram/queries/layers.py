@@ -10,7 +10,7 @@ from troygram.plans.corrections import merge_closes, publish_monthly_means, rest
 from troygram.plans.layers import land_raw, rebuild_clean
 from troygram.queries import sql
 from troygram.queries.inputs import ONLY_24K, REPORT_DATE
-from troygram.session import scratch_folder
+from troygram.runtime import scratch_folder
 from troygram.sources.tables import read_table
 
 _LANDED_LAST_YEAR = "landed_at < TIMESTAMP '2026-01-01'"
@@ -28,8 +28,9 @@ LAND_RAW_QUOTES_SQL = "SELECT seq, symbol, ts, close_usd, volume, batch_id, land
 
 
 def rebuild_clean_layer(spark: SparkSession, data_dir: str, as_of: date = REPORT_DATE) -> DataFrame:
-    """The clean layer built anew from the raw one: validated, gap-free and with filled days marked."""
-    return rebuild_clean(read_table(spark, data_dir, "quotes"), scratch_folder(spark, "clean"), as_of)
+    """The clean layer built anew from the raw one: validated, gap-free, filled days marked."""
+    quotes = read_table(spark, data_dir, "quotes")
+    return rebuild_clean(quotes, scratch_folder(spark, "clean"), as_of)
 
 
 REBUILD_CLEAN_LAYER_SQL = f"""
@@ -40,7 +41,7 @@ REBUILD_CLEAN_LAYER_SQL = f"""
 
 
 def upsert_late_quotes(spark: SparkSession, data_dir: str, as_of: date = REPORT_DATE) -> DataFrame:
-    """The closes stored at last year's end after merging in what landed since, with each outcome."""
+    """The closes of last year's end after merging in what landed since, with each outcome."""
     quotes, root = read_table(spark, data_dir, "quotes"), scratch_folder(spark, "closes")
     is_old = landed_by(date(as_of.year - 1, 12, 31))
     merge_closes(quotes.where(is_old), root, as_of)
@@ -55,7 +56,9 @@ UPSERT_LATE_QUOTES_SQL = f"""
     FROM closes c LEFT JOIN stored s USING (symbol, price_date)"""
 
 
-def restate_touched_months(spark: SparkSession, data_dir: str, as_of: date = REPORT_DATE) -> DataFrame:
+def restate_touched_months(
+    spark: SparkSession, data_dir: str, as_of: date = REPORT_DATE
+) -> DataFrame:
     """The months whose 24K mean is new or has changed since the table of last year's end."""
     quotes, root = read_table(spark, data_dir, "quotes"), scratch_folder(spark, "restate")
     year_end = date(as_of.year - 1, 12, 31)

@@ -34,7 +34,9 @@ BENCHMARK_PREMIUM_SQL = f"""
     FROM paired GROUP BY ALL"""
 
 
-def yearly_growth_leaders(spark: SparkSession, data_dir: str, as_of: date = REPORT_DATE) -> DataFrame:
+def yearly_growth_leaders(
+    spark: SparkSession, data_dir: str, as_of: date = REPORT_DATE
+) -> DataFrame:
     """The ten series with the highest growth in each year."""
     closes = read_closes(spark, data_dir, as_of, positive=True)
     return growth_leaders(closes, read_table(spark, data_dir, "instruments"))
@@ -57,16 +59,20 @@ YEARLY_GROWTH_LEADERS_SQL = f"""
 
 
 def approx_price_bands(spark: SparkSession, data_dir: str, as_of: date = REPORT_DATE) -> DataFrame:
-    """Typical yearly price bands over all ticks, per series and market-wide, within 0.2% in rank."""
+    """Yearly price bands over all ticks, per series and market-wide, within 0.2% in rank."""
     return market.price_bands(read_usable(spark, data_dir, as_of, positive=True))
 
 
-def approx_series_counts(spark: SparkSession, data_dir: str, as_of: date = REPORT_DATE) -> DataFrame:
-    """About how many series and series-days the raw layer covers per month, per year and overall."""
+def approx_series_counts(
+    spark: SparkSession, data_dir: str, as_of: date = REPORT_DATE
+) -> DataFrame:
+    """About how many series and series-days the raw layer covers per month, year and overall."""
     return market.series_counts(read_usable(spark, data_dir, as_of))
 
 
-def approx_jump_thresholds(spark: SparkSession, data_dir: str, as_of: date = REPORT_DATE) -> DataFrame:
-    """How large usual and extreme daily moves are per kind and year, to calibrate jump detection."""
+def approx_jump_thresholds(
+    spark: SparkSession, data_dir: str, as_of: date = REPORT_DATE
+) -> DataFrame:
+    """How large usual and extreme daily moves are per kind and year, to tune jump detection."""
     closes = read_closes(spark, data_dir, as_of, positive=True)
     return market.jump_thresholds(closes, read_table(spark, data_dir, "instruments"))

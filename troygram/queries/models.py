@@ -13,7 +13,9 @@ from troygram.queries.inputs import REPORT_DATE, read_closes
 from troygram.sources.tables import read_table
 
 
-def forecast_monthly_price(spark: SparkSession, data_dir: str, as_of: date = REPORT_DATE) -> DataFrame:
+def forecast_monthly_price(
+    spark: SparkSession, data_dir: str, as_of: date = REPORT_DATE
+) -> DataFrame:
     """Month-ahead forecasts for the last four full years, from a model fitted on the years before.
 
     The errors of the model and of simply repeating the last month are logged.
@@ -24,7 +26,7 @@ def forecast_monthly_price(spark: SparkSession, data_dir: str, as_of: date = REP
 
 
 def learned_gap_fill(spark: SparkSession, data_dir: str, as_of: date = REPORT_DATE) -> DataFrame:
-    """Each close since July of last year, estimated from the rest of the market as if it were missing.
+    """Each close since July of last year, estimated from the market as if it were missing.
 
     The errors of the model and of carrying the last close forward are logged.
     """
@@ -43,7 +45,9 @@ def score_quote_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
     return score_quotes(read_table(spark, data_dir, "quotes"), instruments)
 
 
-def detect_market_regimes(spark: SparkSession, data_dir: str, as_of: date = REPORT_DATE) -> DataFrame:
-    """Each series' history cut into the market's calm and turbulent spells, with its growth in each."""
+def detect_market_regimes(
+    spark: SparkSession, data_dir: str, as_of: date = REPORT_DATE
+) -> DataFrame:
+    """Each series cut into the market's calm and turbulent spells, with its growth in each."""
     closes = read_closes(spark, data_dir, as_of, positive=True)
     return regime_stretches(closes, regime_calendar(closes))

@@ -48,7 +48,9 @@ BATCH_QUALITY_REPORT_SQL = """
     FROM marked FULL JOIN load_batches USING (batch_id) GROUP BY batch_id, opened_at"""
 
 
-def close_revision_history(spark: SparkSession, data_dir: str, as_of: date = REPORT_DATE) -> DataFrame:
+def close_revision_history(
+    spark: SparkSession, data_dir: str, as_of: date = REPORT_DATE
+) -> DataFrame:
     """The audit trail of the closes: every value that each has had, and when it was in force."""
     return quotes.close_revisions(read_usable(spark, data_dir, as_of))
 
@@ -100,7 +102,26 @@ MISSING_MARKET_DAYS_SQL = f"""
                       WHERE h.venue = m.venue AND h.holiday_date = m.missing_date)"""
 
 
-def fill_method_comparison(spark: SparkSession, data_dir: str, as_of: date = REPORT_DATE) -> DataFrame:
+def refetch_requests(spark: SparkSession, data_dir: str, as_of: date = REPORT_DATE) -> DataFrame:
+    """The vendor requests that would fill the missing market days, nearby days sharing one."""
+    return gaps.refetch_requests(missing_market_days(spark, data_dir, as_of))
+
+
+REFETCH_REQUESTS_SQL = f"""
+    WITH steps AS (SELECT *, missing_date - lag(missing_date) OVER in_order AS step
+                   FROM ({MISSING_MARKET_DAYS_SQL})
+                   WINDOW in_order AS (PARTITION BY symbol ORDER BY missing_date))
+    SELECT symbol, min(missing_date) AS start_date, max(missing_date) + 1 AS end_date,
+           count(*) AS n_missing
+    FROM (SELECT *, count(*) FILTER (step > 8) OVER (PARTITION BY symbol ORDER BY missing_date)
+              AS request_no
+          FROM steps)
+    GROUP BY symbol, request_no"""
+
+
+def fill_method_comparison(
+    spark: SparkSession, data_dir: str, as_of: date = REPORT_DATE
+) -> DataFrame:
     """How much each monthly mean depends on whether gaps are skipped, carried or interpolated."""
     return gaps.compare_fill_methods(read_closes(spark, data_dir, as_of, positive=True), as_of)
 
@@ -141,7 +162,9 @@ LOCAL_MEDIAN_SPIKES_SQL = f"""
           FROM closes)"""
 
 
-def market_consensus_outliers(spark: SparkSession, data_dir: str, as_of: date = REPORT_DATE) -> DataFrame:
+def market_consensus_outliers(
+    spark: SparkSession, data_dir: str, as_of: date = REPORT_DATE
+) -> DataFrame:
     """The closes that disagree with the rest of the market that day, as a true jump would not."""
     return spikes.consensus_outliers(read_closes(spark, data_dir, as_of, positive=True))
 
@@ -154,6 +177,8 @@ MARKET_CONSENSUS_OUTLIERS_SQL = f"""
     FROM closes QUALIFY n_symbols >= 3 AND abs(close_usd / market_median - 1) > 0.10"""
 
 
-def iterative_spike_clipping(spark: SparkSession, data_dir: str, as_of: date = REPORT_DATE) -> DataFrame:
-    """The moves beyond four deviations of their own series, found by clipping until none is left."""
+def iterative_spike_clipping(
+    spark: SparkSession, data_dir: str, as_of: date = REPORT_DATE
+) -> DataFrame:
+    """The moves beyond four deviations of their own series, clipped in turn until none is left."""
     return spikes.clip_spikes(read_closes(spark, data_dir, as_of, positive=True))

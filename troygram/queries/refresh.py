@@ -6,23 +6,26 @@ from datetime import date, timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from troygram.operators import prices
+from troygram.operators import resume
 from troygram.operators.closes import landed_by
 from troygram.operators.history import valid_rows
 from troygram.operators.periods import period_means
+from troygram.operators.prices import build_daily_prices
 from troygram.plans.layers import extend_clean
 from troygram.plans.price_tables import PriceTables
 from troygram.plans.refresh import backfill, refresh, refresh_on_schedule
 from troygram.queries import sql
 from troygram.queries.inputs import REPORT_DATE, read_closes
-from troygram.session import scratch_folder
+from troygram.runtime import scratch_folder
 from troygram.sources.store import Store
 from troygram.sources.tables import read_sheets, read_table
 
 
-def monthly_karat_averages(spark: SparkSession, data_dir: str, as_of: date = REPORT_DATE) -> DataFrame:
+def monthly_karat_averages(
+    spark: SparkSession, data_dir: str, as_of: date = REPORT_DATE
+) -> DataFrame:
     """Each series' monthly mean price per gram at each karat, straight from the raw quotes."""
-    daily = prices.build_daily_prices(read_closes(spark, data_dir, as_of), as_of)
+    daily = build_daily_prices(read_closes(spark, data_dir, as_of), as_of)
     return period_means(daily, "month").withColumnRenamed("price_date", "month_end")
 
 
@@ -32,7 +35,9 @@ MONTHLY_KARAT_AVERAGES_SQL = f"""
     FROM daily GROUP BY symbol, month_end"""
 
 
-def backfill_price_tables(spark: SparkSession, data_dir: str, as_of: date = REPORT_DATE) -> DataFrame:
+def backfill_price_tables(
+    spark: SparkSession, data_dir: str, as_of: date = REPORT_DATE
+) -> DataFrame:
     """A first run: publish the three price tables from all raw quotes and read them back."""
     quotes = read_table(spark, data_dir, "quotes")
     return backfill(quotes, scratch_folder(spark, "backfill"), as_of).stacked()
@@ -41,8 +46,10 @@ def backfill_price_tables(spark: SparkSession, data_dir: str, as_of: date = REPO
 BACKFILL_PRICE_TABLES_SQL = f"WITH {sql.CLOSES}, {sql.DAILY} {sql.all_grains('daily')}"
 
 
-def refresh_price_tables(spark: SparkSession, data_dir: str, as_of: date = REPORT_DATE) -> DataFrame:
-    """The main job: clean the stored sheets, append the missing days and publish all three tables."""
+def refresh_price_tables(
+    spark: SparkSession, data_dir: str, as_of: date = REPORT_DATE
+) -> DataFrame:
+    """The main job: clean the stored sheets, append the missing days and publish the tables."""
     quotes = read_table(spark, data_dir, "quotes")
     sheets = read_sheets(spark, f"{data_dir}/stored_daily.parquet")
     return refresh(quotes, scratch_folder(spark, "refresh"), as_of, sheets=sheets).tables.stacked()
@@ -63,7 +70,7 @@ REFRESH_PRICE_TABLES_SQL = f"""
 def refresh_ranges(spark: SparkSession, data_dir: str, as_of: date = REPORT_DATE) -> DataFrame:
     """The next vendor requests: the range of days that each instrument's history still lacks."""
     stored = valid_rows(read_table(spark, data_dir, "stored_daily"), as_of)
-    return prices.refresh_ranges(read_table(spark, data_dir, "instruments"), stored, as_of)
+    return resume.refresh_ranges(read_table(spark, data_dir, "instruments"), stored, as_of)
 
 
 REFRESH_RANGES_SQL = f"""
@@ -75,9 +82,11 @@ REFRESH_RANGES_SQL = f"""
           FROM instruments LEFT JOIN cursors USING (symbol))"""
 
 
-def refresh_outcome_report(spark: SparkSession, data_dir: str, as_of: date = REPORT_DATE) -> DataFrame:
+def refresh_outcome_report(
+    spark: SparkSession, data_dir: str, as_of: date = REPORT_DATE
+) -> DataFrame:
     """How today's refresh ends for each series: nothing to add, nothing fetched or updated."""
-    return prices.refresh_report(
+    return resume.refresh_report(
         read_table(spark, data_dir, "instruments"),
         read_table(spark, data_dir, "stored_daily"),
         read_table(spark, data_dir, "quotes"),
@@ -97,12 +106,14 @@ REFRESH_OUTCOME_REPORT_SQL = f"""
     FROM symbols LEFT JOIN cursors USING (symbol) LEFT JOIN added USING (symbol)"""
 
 
-def scheduled_refresh_runs(spark: SparkSession, data_dir: str, as_of: date = REPORT_DATE) -> DataFrame:
-    """The daily table after append-only runs on this week's Thursday to Saturday and next Monday."""
+def scheduled_refresh_runs(
+    spark: SparkSession, data_dir: str, as_of: date = REPORT_DATE
+) -> DataFrame:
+    """The daily table after append-only runs on Thursday, Friday, Saturday and the next Monday."""
     monday = as_of - timedelta(days=as_of.weekday())
     run_dates = [monday + timedelta(days=days) for days in (3, 4, 5, 7)]
-    quotes = read_table(spark, data_dir, "quotes")
-    return refresh_on_schedule(quotes, scratch_folder(spark, "schedule"), run_dates)[-1].tables.daily
+    quotes, root = read_table(spark, data_dir, "quotes"), scratch_folder(spark, "schedule")
+    return refresh_on_schedule(quotes, root, run_dates)[-1].tables.daily
 
 
 def _append_only_run(before: str, after: str, run_date: str) -> str:
@@ -130,7 +141,7 @@ SCHEDULED_REFRESH_RUNS_SQL = f"""
 
 
 def refresh_continuous(spark: SparkSession, data_dir: str, as_of: date = REPORT_DATE) -> DataFrame:
-    """The clean layer after two runs four weeks apart, the second replacing the first's carried tail."""
+    """The clean layer after two runs four weeks apart, the second replacing carried days."""
     quotes, root = read_table(spark, data_dir, "quotes"), scratch_folder(spark, "continuous")
     earlier = as_of - timedelta(weeks=4)
     extend_clean(quotes.where(landed_by(earlier)), root, earlier)
@@ -160,7 +171,9 @@ def _stop_run(daily: DataFrame) -> None:
     raise _RunStopped
 
 
-def refresh_restart_after_stop(spark: SparkSession, data_dir: str, as_of: date = REPORT_DATE) -> DataFrame:
+def refresh_restart_after_stop(
+    spark: SparkSession, data_dir: str, as_of: date = REPORT_DATE
+) -> DataFrame:
     """A recovery drill: what readers see after a rebuild stops halfway, and after it is run again.
 
     The tables of last year's end are published first. Today's rebuild is then stopped between its
@@ -169,7 +182,8 @@ def refresh_restart_after_stop(spark: SparkSession, data_dir: str, as_of: date =
     quotes, root = read_table(spark, data_dir, "quotes"), scratch_folder(spark, "restart")
 
     def published(moment: str) -> DataFrame:
-        return PriceTables.read(Store(spark, root)).summary().select(F.lit(moment).alias("moment"), "*")
+        tables = PriceTables.read(Store(spark, root))
+        return tables.summary().select(F.lit(moment).alias("moment"), "*")
 
     backfill(quotes, root, date(as_of.year - 1, 12, 31))
     with suppress(_RunStopped):

@@ -46,7 +46,7 @@ TAX_SCENARIOS_SQL = f"""
 
 
 def compare_karats(spark: SparkSession, data_dir: str, as_of: date = REPORT_DATE) -> DataFrame:
-    """The purities side by side: each karat's price, its share of gold and its saving against 24K."""
+    """The purities side by side: each karat's price, share of gold and saving against 24K."""
     return retail.compare_karats(read_history(spark, data_dir, as_of))
 
 

@@ -81,7 +81,8 @@ def counted(where: str = "true", through: str = TODAY) -> str:
 def last_of_day(quotes: str) -> str:
     return f"""
         SELECT * FROM ({quotes})
-        QUALIFY row_number() OVER (PARTITION BY symbol, price_date ORDER BY ts DESC, seq DESC) = 1"""
+        QUALIFY row_number() OVER (PARTITION BY symbol, price_date
+                                   ORDER BY ts DESC, seq DESC) = 1"""
 
 
 def carried(closes: str = "closes", through: str = TODAY) -> str:
@@ -127,7 +128,7 @@ def all_grains(daily: str) -> str:
 
 
 def by_karat(table: str) -> str:
-    selects = (f"SELECT *, {karat} AS karat, sar_{karat}k AS price FROM {table}" for karat in KARATS)
+    selects = (f"SELECT *, {k} AS karat, sar_{k}k AS price FROM {table}" for k in KARATS)
     return " UNION ALL ".join(selects)
 
 

@@ -22,7 +22,9 @@ from troygram.streaming.runner import replay
 _EARLIER = "PARTITION BY symbol ORDER BY seq ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
 
 
-def _replay_quotes(spark: SparkSession, data_dir: str, job: Callable[..., None], as_of: date) -> Store:
+def _replay_quotes(
+    spark: SparkSession, data_dir: str, job: Callable[..., None], as_of: date
+) -> Store:
     return replay(read_table(spark, data_dir, "quotes"), "seq", partial(job, as_of=as_of))
 
 
@@ -54,7 +56,9 @@ STREAM_DAILY_BARS_SQL = f"""
     FROM counted GROUP BY symbol, price_date"""
 
 
-def stream_latest_prices(spark: SparkSession, data_dir: str, as_of: date = REPORT_DATE) -> DataFrame:
+def stream_latest_prices(
+    spark: SparkSession, data_dir: str, as_of: date = REPORT_DATE
+) -> DataFrame:
     """The dashboard's board of current prices per gram, kept up to date from the quote stream."""
     job = partial(tables.keep_latest_prices, instruments=read_table(spark, data_dir, "instruments"))
     return _replay_quotes(spark, data_dir, job, as_of).read(tables.LATEST_PRICES)
@@ -79,15 +83,18 @@ STREAM_INGEST_LINES_SQL = f"""
     SELECT symbol, ts::DATE AS price_date, line_id, close_usd, {sql.gram_prices()}
     FROM lines
     WHERE status = 'ok' AND close_usd > 0 AND price_date BETWEEN {sql.START} AND {sql.TODAY}
-    QUALIFY row_number() OVER (PARTITION BY symbol, price_date ORDER BY ts DESC, line_id DESC) = 1"""
+    QUALIFY row_number() OVER (PARTITION BY symbol, price_date
+                               ORDER BY ts DESC, line_id DESC) = 1"""
 
 
 def stream_forward_fill(spark: SparkSession, data_dir: str, as_of: date = REPORT_DATE) -> DataFrame:
     """A gap-free daily series from a live stream, each day closed when a later one is quoted."""
-    return _replay_quotes(spark, data_dir, cursors.emit_filled_days, as_of).read(cursors.FILLED_DAYS)
+    store = _replay_quotes(spark, data_dir, cursors.emit_filled_days, as_of)
+    return store.read(cursors.FILLED_DAYS)
 
 
-_IN_TIME = f"SELECT * FROM counted QUALIFY (price_date < max(price_date) OVER ({_EARLIER})) IS NOT TRUE"
+_IN_TIME = f"""
+    SELECT * FROM counted QUALIFY (price_date < max(price_date) OVER ({_EARLIER})) IS NOT TRUE"""
 
 STREAM_FORWARD_FILL_SQL = f"""
     WITH {sql.COUNTED}, closes AS ({sql.last_of_day(_IN_TIME)})
@@ -110,8 +117,9 @@ STREAM_JUMP_FLAGS_SQL = f"""
 
 
 def stream_late_quotes(spark: SparkSession, data_dir: str, as_of: date = REPORT_DATE) -> DataFrame:
-    """The quotes that arrive behind their series' cursor, which an append-only refresh would lose."""
-    return _replay_quotes(spark, data_dir, cursors.emit_late_quotes, as_of).read(cursors.LATE_QUOTES)
+    """The quotes that arrive behind their series' cursor, which an append-only refresh loses."""
+    store = _replay_quotes(spark, data_dir, cursors.emit_late_quotes, as_of)
+    return store.read(cursors.LATE_QUOTES)
 
 
 STREAM_LATE_QUOTES_SQL = f"""

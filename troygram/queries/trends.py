@@ -137,11 +137,15 @@ def exponential_trend(spark: SparkSession, data_dir: str, as_of: date = REPORT_D
     return trends.exponential_trend(read_closes(spark, data_dir, as_of, positive=True))
 
 
-def trend_turning_points(spark: SparkSession, data_dir: str, as_of: date = REPORT_DATE) -> DataFrame:
-    """Each series' long rises and falls: the peaks and troughs that a ten percent reversal confirms."""
+def trend_turning_points(
+    spark: SparkSession, data_dir: str, as_of: date = REPORT_DATE
+) -> DataFrame:
+    """Each series' long rises and falls, between turns that a ten percent reversal confirms."""
     return trends.turning_points(read_closes(spark, data_dir, as_of, positive=True))
 
 
-def simplify_trend_chart(spark: SparkSession, data_dir: str, as_of: date = REPORT_DATE) -> DataFrame:
+def simplify_trend_chart(
+    spark: SparkSession, data_dir: str, as_of: date = REPORT_DATE
+) -> DataFrame:
     """Every close, marked if a chart needs it to stay within two percent of them all."""
     return trends.simplify_chart(read_closes(spark, data_dir, as_of, positive=True))

@@ -1,65 +1,26 @@
-"""The Spark session and the shared folder that holds intermediate results."""
+"""The Spark session that the command line and the tests run in."""
 
-import tempfile
-import uuid
-from collections.abc import Iterator, Mapping
-from contextlib import contextmanager
+from collections.abc import Mapping
 
-from pyspark.sql import DataFrame, SparkSession
-
-from troygram.sources.files import FileSystem
-
-CHECKPOINT_SETTING = "spark.checkpoint.dir"
+from pyspark.sql import SparkSession
 
 _DEFAULT_SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
     # Recording the Python call site of every column expression triples the time to build a plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # Scheduled runs and restarted streams repeat their plans. These two let them reuse the code
+    # that was compiled the first time.
+    "spark.sql.artifact.isolation.enabled": "false",
+    "spark.sql.codegen.cache.maxEntries": "1000",
 }
 
 
 def build_session(
     master: str | None = None, settings: Mapping[str, str] | None = None
 ) -> SparkSession:
-    """A session for this library's jobs. Any other session gives the same results."""
+    """A session tuned for this library's jobs. Any other session gives the same results."""
     builder = SparkSession.builder.appName("troygram")
     if master:
         builder = builder.master(master)
     return builder.config(map={**_DEFAULT_SETTINGS, **(settings or {})}).getOrCreate()
-
-
-def is_local(spark: SparkSession) -> bool:
-    """Whether all tasks run inside this machine's one JVM."""
-    master = spark.sparkContext.master
-    return master == "local" or master.startswith("local[")
-
-
-def scratch_folder(spark: SparkSession, label: str) -> str:
-    """Make a new folder under ``spark.checkpoint.dir`` that lasts until the application ends."""
-    shared = spark.conf.get(CHECKPOINT_SETTING, None) or spark.sparkContext.getCheckpointDir()
-    if not shared:
-        if not is_local(spark):
-            raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder that all executors share")
-        spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="troygram-"))
-        shared = spark.sparkContext.getCheckpointDir()
-    folder = f"{shared.rstrip('/')}/{label}-{uuid.uuid4().hex}"
-    FileSystem(spark, folder).make_temporary_folder(folder)
-    return folder
-
-
-def materialize(rows: DataFrame, label: str) -> DataFrame:
-    """Compute the rows once, into the shared folder, where losing an executor cannot lose them."""
-    path = f"{scratch_folder(rows.sparkSession, label)}/rows"
-    rows.write.parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
-
-
-@contextmanager
-def cached(rows: DataFrame) -> Iterator[DataFrame]:
-    """Keep the rows for several actions. Lineage stays, so lost blocks are recomputed."""
-    rows.persist()
-    try:
-        yield rows
-    finally:
-        rows.unpersist()

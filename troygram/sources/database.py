@@ -1,118 +1,52 @@
-"""Keeping daily prices in a SQL database over JDBC."""
+"""Keeping daily prices in a SQL database, given its address."""
 
-import uuid
-from collections.abc import Iterator, Mapping, Sequence
-from contextlib import contextmanager
-from dataclasses import dataclass, field
+from collections.abc import Mapping, Sequence
+from typing import Protocol
 
-from py4j.java_gateway import JavaObject
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from troygram.session import is_local
 from troygram.settings import PRICE_COLUMNS
+from troygram.sources.files import FileSystem
+from troygram.sources.jdbc import JdbcTable
+from troygram.sources.sqlite import SqliteTable
 
-# Many databases ignore case or trailing spaces when they compare text. A hash of the exact symbol
-# in the key keeps such symbols apart, and spreads parallel reads evenly.
-_KEY_TYPES = {"symbol_hash": "INTEGER", "price_date": "DATE", "symbol": "VARCHAR(512)"}
-_PRICE_TYPE = "DOUBLE PRECISION"
 
+class DatabaseTable(Protocol):
+    """A database table with one row per symbol and day. Symbols compare exactly."""
 
-def embedded_database(spark: SparkSession, folder: str) -> str:
-    """Address of a Derby database in ``folder`` that runs inside Spark's JVM, with no server.
-
-    Only that JVM sees it, so it serves local runs and tests. A cluster needs a real address.
-    """
-    if not is_local(spark):
-        raise RuntimeError("executors cannot reach an embedded database; pass a JDBC address")
-    folder = folder.removeprefix("file:")
-    spark._jvm.System.setProperty("derby.stream.error.file", f"{folder}/derby.log")
-    return f"jdbc:derby:{folder}/prices;create=true"
-
-
-def _quoted(names: Sequence[str]) -> str:
-    return ", ".join(f'"{name}"' for name in names)
-
-
-@dataclass(frozen=True)
-class PriceDatabase:
-    """A table of daily prices at a JDBC address. ``properties`` carries user, password and such."""
-
-    spark: SparkSession
-    url: str = field(repr=False)
-    table: str = "daily_prices"
-    properties: Mapping[str, str] = field(default_factory=dict, repr=False)
-    prices: Sequence[str] = PRICE_COLUMNS
-    max_connections: int = 4
-
-    def __post_init__(self) -> None:
-        if not self.table.isidentifier():
-            raise ValueError(f"not a plain table name: {self.table!r}")
-
-    def publish(self, daily: DataFrame) -> None:
-        """Upsert rows that are unique by symbol and day, creating the table if it is missing.
-
-        Executors fill a staging table in parallel, and one transaction then moves its rows. So
-        readers never see half a load, and neither a retried task nor a repeated load adds a row.
-        """
-        staging = f"{self.table}_load_{uuid.uuid4().hex[:12]}"
-        types = {name: f"{sql_type} NOT NULL" for name, sql_type in _KEY_TYPES.items()}
-        types |= dict.fromkeys(self.prices, _PRICE_TYPE)
-        declared = ", ".join(f'"{name}" {sql_type}' for name, sql_type in types.items())
-        key, columns = _quoted(list(_KEY_TYPES)), _quoted(list(types))
-        same_key = " AND ".join(f'{staging}."{name}" = {self.table}."{name}"' for name in _KEY_TYPES)
-
-        if not self._exists():
-            self._transact(f"CREATE TABLE {self.table} ({declared}, PRIMARY KEY ({key}))")
-        self._transact(f"CREATE TABLE {staging} ({declared})")
-        try:
-            rows = daily.withColumn("symbol_hash", F.hash("symbol")).select(*types)
-            writer = rows.write.options(numPartitions=self.max_connections, batchsize=10_000)
-            writer.jdbc(self.url, staging, "append", dict(self.properties))
-            self._transact(f"CREATE INDEX {staging}_key ON {staging} ({key})")
-            self._transact(
-                f"DELETE FROM {self.table} WHERE EXISTS (SELECT 1 FROM {staging} WHERE {same_key})",
-                f"INSERT INTO {self.table} ({columns}) SELECT DISTINCT {columns} FROM {staging}",
-            )
-        finally:
-            self._transact(f"DROP TABLE {staging}")
+    def upsert(self, daily: DataFrame) -> None:
+        """Insert or replace rows that are unique by symbol and day; create the table if need be."""
 
     def read(self) -> DataFrame:
-        """The table's rows, fetched over several connections."""
-        rows = self.spark.read.jdbc(
-            self.url,
-            self.table,
-            column="symbol_hash",
-            lowerBound=-(2**31),
-            upperBound=2**31,
-            numPartitions=self.max_connections,
-            properties={"fetchsize": "10000", **self.properties},
-        )
-        return rows.select("symbol", "price_date", *self.prices)
+        """The table's rows, fetched in parallel."""
 
-    def _exists(self) -> bool:
-        with self._connect() as connection:
-            catalog = connection.getMetaData()
-            name = self.table.upper() if catalog.storesUpperCaseIdentifiers() else self.table
-            name = name.lower() if catalog.storesLowerCaseIdentifiers() else name
-            return catalog.getTables(None, connection.getSchema(), name, None).next()
 
-    def _transact(self, *statements: str) -> None:
-        with self._connect() as connection:
-            for statement in statements:
-                connection.createStatement().executeUpdate(statement)
-            connection.commit()
+def open_table(
+    spark: SparkSession,
+    address: str,
+    name: str = "daily_prices",
+    *,
+    prices: Sequence[str] = PRICE_COLUMNS,
+    properties: Mapping[str, str] | None = None,
+) -> DatabaseTable:
+    """The table ``name`` at a ``jdbc:...`` or ``sqlite:<file>`` address.
 
-    @contextmanager
-    def _connect(self) -> Iterator[JavaObject]:
-        java = self.spark._jvm.java
-        properties = java.util.Properties()
-        for name, value in self.properties.items():
-            properties.setProperty(name, value)
-        connection = java.sql.DriverManager.getConnection(self.url, properties)
-        try:
-            connection.setAutoCommit(False)
-            yield connection
-        finally:
-            connection.rollback()
-            connection.close()
+    ``properties`` are passed on to JDBC connections.
+    """
+    for identifier in (name, *prices):
+        if not identifier.isidentifier():
+            raise ValueError(f"not a plain SQL name: {identifier!r}")
+    match address.split(":", 1):
+        case ["jdbc", _]:
+            return JdbcTable(spark, address, name, prices, properties or {})
+        case ["sqlite", path]:
+            return SqliteTable(spark, path, name, prices)
+    raise ValueError("a database address starts with 'jdbc:' or 'sqlite:'")
+
+
+def file_database(spark: SparkSession, folder: str) -> str:
+    """The address of a SQLite file in a folder that all executors share."""
+    path = FileSystem(spark, folder).mounted_path(folder)
+    if path is None:
+        raise ValueError(f"{folder} cannot hold a database file; give a JDBC address instead")
+    return f"sqlite:{path}/prices.db"

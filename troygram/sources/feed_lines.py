@@ -1,10 +1,13 @@
 """Parsing the lines of vendor CSV and JSON drops. No line, however broken, fails the job."""
 
-from pyspark.sql import Column, DataFrame
+import uuid
+
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
 from troygram.functions.parsing import coerce_count, coerce_numeric, coerce_timestamp
+from troygram.operators.filters import keep_where
 from troygram.schemas import FEED_FIELDS
 
 QUOTE_FIELDS = ("symbol", "ts", "close_usd", "volume")
@@ -13,21 +16,25 @@ _CSV_HEADER = ",".join(FEED_FIELDS.names)
 _STANDARD_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 
-def _csv_fields(line: Column) -> Column:
-    """The fields of an unquoted CSV line; null unless it has exactly the declared number."""
-    cells = F.split(line, ",")
-    fields = [F.get(cells, index).alias(name) for index, name in enumerate(FEED_FIELDS.names)]
-    return F.when(F.size(cells) == len(fields), F.struct(*fields))
-
+def _with_fields(lines: DataFrame) -> DataFrame:
+    """Add ``_fields``: the declared fields of each line as text, or null if it is malformed.
 
-def _json_fields(line: Column) -> Column:
-    """The declared top-level values of a JSON line as text; null unless it is just one object."""
+    A CSV line must have exactly those fields, unquoted. A JSON line must be just one object.
+    """
+    line, file_format = F.col("line_text"), F.col("file_format")
     # `from_json` ignores whatever follows the first value. So the line goes into an array ahead of
     # a marker that it cannot contain, and is whole only if the marker is parsed right after it.
-    marker = F.md5(line)
-    wrapped = F.concat(F.lit("["), line, F.lit(',{"symbol":"'), marker, F.lit('"}]'))
+    marker = uuid.uuid4().hex
+    wrapped = F.concat(F.lit("["), line, F.lit(f',{{"symbol":"{marker}"}}]'))
     objects = F.from_json(wrapped, ArrayType(FEED_FIELDS), _STANDARD_JSON)
-    return F.when(F.get(objects, 1)["symbol"] == marker, F.get(objects, 0))
+    parts = {
+        "_cells": F.when(file_format == "csv", F.split(line, ",")),
+        "_objects": F.when(file_format == "json", objects),
+    }
+    cells = [F.get("_cells", index).alias(name) for index, name in enumerate(FEED_FIELDS.names)]
+    from_csv = F.when(F.size("_cells") == len(cells), F.struct(*cells))
+    from_json = F.when(F.get("_objects", 1)["symbol"] == marker, F.get("_objects", 0))
+    return lines.withColumns(parts).withColumn("_fields", F.coalesce(from_csv, from_json))
 
 
 def parse_lines(lines: DataFrame) -> DataFrame:
@@ -36,11 +43,7 @@ def parse_lines(lines: DataFrame) -> DataFrame:
     The other statuses are 'header', 'malformed', 'no_symbol', 'bad_time' and 'no_close'; the first
     that applies is given. A line of an unknown format is malformed.
     """
-    line, file_format = F.col("line_text"), F.col("file_format")
-    fields = F.when(file_format == "csv", _csv_fields(line)).when(
-        file_format == "json", _json_fields(line)
-    )
-    typed = lines.withColumn("_fields", fields).withColumns(
+    typed = _with_fields(lines).withColumns(
         {
             "symbol": F.trim("_fields.symbol"),
             "ts": coerce_timestamp("_fields.ts"),
@@ -49,7 +52,7 @@ def parse_lines(lines: DataFrame) -> DataFrame:
         }
     )
     status = (
-        F.when((file_format == "csv") & (line == _CSV_HEADER), "header")
+        F.when((F.col("file_format") == "csv") & (F.col("line_text") == _CSV_HEADER), "header")
         .when(F.isnull("_fields"), "malformed")
         .when(F.coalesce("symbol", F.lit("")) == "", "no_symbol")
         .when(F.isnull("ts"), "bad_time")
@@ -64,7 +67,9 @@ def parse_lines(lines: DataFrame) -> DataFrame:
 
 
 def accepted_quotes(parsed: DataFrame) -> DataFrame:
-    return parsed.where("status = 'ok'").select("line_id", *QUOTE_FIELDS)
+    """The typed quotes of the usable lines."""
+    quotes = parsed.select("line_id", *QUOTE_FIELDS, "status")
+    return keep_where(quotes, F.col("status") == "ok").drop("status")
 
 
 def rejected_lines(parsed: DataFrame) -> DataFrame:

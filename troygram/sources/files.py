@@ -15,6 +15,14 @@ class FileSystem:
     def exists(self, path: str) -> bool:
         return self._hadoop.exists(self._path(path))
 
+    def size(self, path: str) -> int:
+        return self._hadoop.getFileStatus(self._path(path)).getLen()
+
+    def mounted_path(self, path: str) -> str | None:
+        """The path as the operating system knows it; None on HDFS or an object store."""
+        is_mounted = self._hadoop.getUri().getScheme() == "file"
+        return self._path(path).toUri().getPath() if is_mounted else None
+
     def list_names(self, folder: str) -> list[str]:
         """Sorted names of the folder's entries; none if the folder is missing."""
         if not self.exists(folder):

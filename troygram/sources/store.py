@@ -3,13 +3,14 @@
 Spark writes every change into a new folder, ``<root>/<table>/<write id>``. Readers learn which
 folders make up each table from the newest small file in ``<root>/_published``, and a job adds that
 file last. So a stopped job shows nothing and can simply be run again, and a job can read the very
-table that it is replacing. Nothing is overwritten or deleted. One job writes to a root at a time.
+table that it is replacing. Nothing is overwritten or deleted. One job writes to a root at a time;
+a job that finds that another has published since it started fails.
 """
 
 import json
 import uuid
 from collections.abc import Callable, Collection, Sequence
-from dataclasses import dataclass
+from dataclasses import asdict, dataclass
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
@@ -25,13 +26,17 @@ BY_YEAR = "year(price_date)"
 _PUBLISHED = "_published"
 _PART = "part"
 
+# Folders relative to the root, each with its partition, which is None in an unpartitioned table.
+Folders = dict[str, int | None]
+
 
 @dataclass(frozen=True)
 class Table:
     """A table of a store.
 
     ``partition_by`` is a SQL expression with few, whole-number, non-null values, such as the year.
-    A change then rewrites only the partitions that it touches.
+    A change then rewrites only the partitions that it touches. A table that is only appended to or
+    replaced whole needs none, and has fewer and larger files without.
     """
 
     name: str
@@ -45,6 +50,23 @@ class Table:
         return {row[0] for row in rows.selectExpr(self.partition_by).distinct().collect()}
 
 
+@dataclass(frozen=True)
+class _Entry:
+    """What a publication says about one table."""
+
+    table: Table
+    schema: StructType
+    folders: Folders
+
+    @classmethod
+    def from_json(cls, entry: dict[str, Any]) -> "_Entry":
+        return cls(Table(**entry["table"]), StructType.fromJson(entry["schema"]), entry["folders"])
+
+    def to_json(self) -> dict[str, Any]:
+        schema = self.schema.jsonValue()
+        return {"table": asdict(self.table), "schema": schema, "folders": self.folders}
+
+
 class Store:
     """The tables last published under ``root``, plus this object's own unpublished changes.
 
@@ -60,41 +82,63 @@ class Store:
         self.version = max(versions, default=0)
         listing = json.loads(self._files.read_text(self._listing(self.version))) if versions else {}
         self.notes: dict[str, Any] = listing.get("notes", {})
-        self._schemas: dict[str, dict] = listing.get("schemas", {})
-        self._folders: dict[str, dict[str, int | None]] = listing.get("folders", {})
+        entries = map(_Entry.from_json, listing.get("tables", []))
+        self._entries = {entry.table.name: entry for entry in entries}
+
+    def tables(self) -> dict[str, Table]:
+        """The store's tables by name."""
+        return {name: entry.table for name, entry in self._entries.items()}
 
     def has(self, table: Table) -> bool:
-        return table.name in self._schemas
+        return table.name in self._entries
 
     def folders(self, table: Table, partitions: Collection[int] | None = None) -> list[str]:
         """The folders that hold the table's files, or those of some of its partitions."""
         return [
             f"{self.root}/{folder}"
-            for folder, partition in self._folders.get(table.name, {}).items()
+            for folder, partition in self._entry(table).folders.items()
             if partitions is None or partition in partitions
         ]
 
+    def unlisted_folders(self, table: Table) -> list[str]:
+        """The table's folders that later or stopped runs left behind, for a clean-up to remove."""
+        listed, base = set(self.folders(table)), f"{self.root}/{table.name}"
+        unlisted = []
+        for write in (f"{base}/{name}" for name in self._files.list_names(base)):
+            parts = [f"{write}/{name}" for name in self._partition_names(write)]
+            candidates = parts if listed.intersection(parts) else [write]
+            unlisted += [folder for folder in candidates if folder not in listed]
+        return unlisted
+
     def read(self, table: Table, partitions: Collection[int] | None = None) -> DataFrame:
         """The table, or some of its partitions, under the schema that it was written with."""
-        if not self.has(table):
-            raise LookupError(f"{self.root} has no table {table.name}")
-        schema = StructType.fromJson(self._schemas[table.name])
-        return self._load(table, self.folders(table, partitions), schema)
+        return self._load(table, self.folders(table, partitions), self._entry(table).schema)
 
     def append(self, table: Table, rows: DataFrame) -> DataFrame:
         """Add rows. Columns that only the stored or only the new rows have read as null."""
-        return self._record(table, rows, self._write(table, rows), replaced=())
+        return self._record(table, rows.schema, self._write(table, rows), replaced=())
+
+    def append_new(self, table: Table, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+        """Add the rows whose keys the table does not hold yet.
+
+        The first key should grow over time, because its range lets the scan skip older files.
+        """
+        if self.has(table):
+            low, high = rows.agg(F.min(keys[0]), F.max(keys[0])).first()
+            rivals = self.read(table).where(F.col(keys[0]).between(low, high))
+            rows = rows.join(rivals, list(keys), "left_anti").select(*rows.columns)
+        return self.append(table, rows)
 
     def replace(
         self, table: Table, rows: DataFrame, partitions: Collection[int] | None = None
     ) -> DataFrame:
         """Put the rows in place of the whole table, or of the given partitions."""
-        return self._record(table, rows, self._write(table, rows), replaced=partitions)
+        return self._record(table, rows.schema, self._write(table, rows), replaced=partitions)
 
     def replace_partitions(self, table: Table, rows: DataFrame) -> DataFrame:
         """Put the rows in place of the partitions that they belong in."""
         written = self._write(table, rows)
-        return self._record(table, rows, written, replaced=set(written.values()))
+        return self._record(table, rows.schema, written, replaced=set(written.values()))
 
     def merge(
         self, table: Table, rows: DataFrame, reduce: Callable[[DataFrame], DataFrame]
@@ -114,28 +158,37 @@ class Store:
         written = self._write(table, rows)
         touched = set(written.values())
         rivals = self.read(table, touched)
-        added = self._record(table, rows, written, replaced=touched)
+        added = self._record(table, rows.schema, written, replaced=touched)
         self.append(table, rivals.join(added, list(keys), "left_anti"))
         return added
 
     def publish(self, **notes: Any) -> None:
         """Show all changes to readers at once. ``notes`` are kept for later runs to look at."""
         self.notes.update(notes)
-        listing = {"notes": self.notes, "schemas": self._schemas, "folders": self._folders}
-        self._files.write_new_text(self._listing(self.version + 1), json.dumps(listing))
+        tables = [entry.to_json() for entry in self._entries.values()]
+        listing = json.dumps({"notes": self.notes, "tables": tables})
+        self._files.write_new_text(self._listing(self.version + 1), listing)
         self.version += 1
 
     def _listing(self, version: int) -> str:
         return f"{self.root}/{_PUBLISHED}/{version:010d}.json"
 
+    def _entry(self, table: Table) -> _Entry:
+        if not self.has(table):
+            raise LookupError(f"{self.root} has no table {table.name}")
+        return self._entries[table.name]
+
+    def _partition_names(self, folder: str) -> list[str]:
+        return [name for name in self._files.list_names(folder) if name.startswith(f"{_PART}=")]
+
     def _load(self, table: Table, folders: list[str], schema: StructType) -> DataFrame:
         if not folders:
             return empty_table(self.spark, schema)
         options = READ_OPTIONS[table.file_format]
         return self.spark.read.load(folders, table.file_format, schema, **options)
 
-    def _write(self, table: Table, rows: DataFrame) -> dict[str, int | None]:
-        """Write the rows somewhere new and return each resulting folder with its partition."""
+    def _write(self, table: Table, rows: DataFrame) -> Folders:
+        """Write the rows somewhere new."""
         folder = f"{table.name}/{self.version + 1}-{uuid.uuid4().hex[:12]}"
         path, options = f"{self.root}/{folder}", WRITE_OPTIONS[table.file_format]
         if table.partition_by is None:
@@ -145,24 +198,24 @@ class Store:
         parted.write.save(path, table.file_format, partitionBy=_PART, **options)
         return {
             f"{folder}/{name}": int(name.removeprefix(f"{_PART}="))
-            for name in self._files.list_names(path)
-            if name.startswith(f"{_PART}=")
+            for name in self._partition_names(path)
         }
 
     def _record(
         self,
         table: Table,
-        rows: DataFrame,
-        written: dict[str, int | None],
+        schema: StructType,
+        written: Folders,
         replaced: Collection[int | None] | None,
     ) -> DataFrame:
         """List the written folders instead of the ``replaced`` partitions, or of all if None."""
-        kept, fields = {}, []
+        folders, fields = written, schema.toNullable().fields
         if replaced is not None and self.has(table):
-            stored = self._folders[table.name].items()
-            kept = {folder: partition for folder, partition in stored if partition not in replaced}
-            fields = StructType.fromJson(self._schemas[table.name]).fields
-        columns = {field.name: field for field in [*fields, *rows.schema.toNullable()]}
-        self._schemas[table.name] = StructType(list(columns.values())).jsonValue()
-        self._folders[table.name] = kept | written
-        return self._load(table, [f"{self.root}/{folder}" for folder in written], rows.schema)
+            stored = self._entry(table)
+            if stored.table != table:
+                raise ValueError(f"{self.root} holds {stored.table}, not {table}")
+            kept = {name: part for name, part in stored.folders.items() if part not in replaced}
+            folders = kept | written
+            fields = list({field.name: field for field in [*stored.schema, *fields]}.values())
+        self._entries[table.name] = _Entry(table, StructType(fields), folders)
+        return self._load(table, [f"{self.root}/{folder}" for folder in written], schema)

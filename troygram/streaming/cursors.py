@@ -15,11 +15,11 @@ from troygram.functions.pricing import relative_distance
 from troygram.operators.calendar import fill_calendar, is_carried
 from troygram.operators.closes import CLOSE_COLUMNS, daily_closes, usable_quotes
 from troygram.operators.sequences import Sequences
+from troygram.runtime import run_together
 from troygram.settings import JUMP_THRESHOLD, as_of_date
 from troygram.sources.store import Store, Table
 from troygram.streaming.runner import run_stream
 
-CURSORS = Table("cursors")
 FILLED_DAYS = Table("filled_days")
 JUMPS = Table("jumps")
 LATE_QUOTES = Table("late_quotes")
@@ -37,16 +37,23 @@ def _follow(
     ``emit`` gets the batch's quotes with each mark and, as ``prior_<mark>``, its greatest value
     among the series' earlier quotes. It also gets the state rows, which have marks but no ``seq``.
     """
+    state = Table(f"{output.name}_cursors")
+
+    def append_findings(rows: DataFrame, store: Store) -> None:
+        priors = {f"prior_{name}": F.col(name) for name in marks}
+        arrivals = Sequences.of(rows, ["symbol"], "seq").with_running_max(priors)
+        store.append(output, emit(arrivals.rows))
 
     def update(batch: DataFrame, store: Store) -> None:
         rows = batch.withColumns(marks)
-        if store.has(CURSORS):
-            rows = rows.unionByName(store.read(CURSORS), allowMissingColumns=True)
-        priors = {f"prior_{name}": F.col(name) for name in marks}
-        store.append(output, emit(Sequences.of(rows, ["symbol"], "seq").with_running_max(priors).rows))
-        store.replace(CURSORS, rows.groupBy("symbol").agg(*(F.max(name).alias(name) for name in marks)))
+        if store.has(state):
+            rows = rows.unionByName(store.read(state), allowMissingColumns=True)
+        cursors = rows.groupBy("symbol").agg(*(F.max(name).alias(name) for name in marks))
+        run_together(
+            store.spark, lambda: append_findings(rows, store), lambda: store.replace(state, cursors)
+        )
 
-    run_stream(usable.select(*CLOSE_COLUMNS), root, update)
+    run_stream(usable.select(*CLOSE_COLUMNS), root, output.name, update)
 
 
 def emit_filled_days(stream: DataFrame, root: str, as_of: date | None = None) -> None:

@@ -4,21 +4,25 @@ Unlike the append-only refresh, this takes in late and revised quotes, so the ta
 backfill over everything received. To that end each daily row keeps the quote that it carries.
 """
 
+from dataclasses import replace
 from datetime import date, timedelta
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from troygram.functions.dates import to_day
-from troygram.operators.calendar import fill_calendar
 from troygram.operators.closes import CLOSE_COLUMNS, daily_closes, usable_quotes
-from troygram.operators.prices import with_prices
+from troygram.operators.periods import period_totals
+from troygram.operators.prices import build_daily_prices
 from troygram.plans.layers import RAW_QUOTES
 from troygram.plans.price_tables import DAILY, MONTHLY, write_averages
 from troygram.settings import HISTORY_START, STANDARD_PRICING, Pricing, as_of_date
-from troygram.sources.store import Store
+from troygram.sources.store import BY_YEAR, Store
 from troygram.streaming.runner import run_stream
 
+# Corrections rewrite only the years that they reach back to.
+DAILY_BY_YEAR = replace(DAILY, partition_by=BY_YEAR)
+
 
 def keep_price_tables(
     stream: DataFrame,
@@ -33,23 +37,27 @@ def keep_price_tables(
 
     def update(batch: DataFrame, store: Store) -> None:
         arrivals = usable_quotes(store.append(RAW_QUOTES, batch), as_of, start=start)
-        if store.has(DAILY):
-            _restate(store, arrivals, as_of, pricing)
+        if store.has(DAILY_BY_YEAR):
+            months = _restate(store, arrivals, as_of, pricing)
         else:
-            daily = store.replace(DAILY, _daily_rows(arrivals, start, as_of, pricing))
-            write_averages(store, daily, pricing)
+            daily = store.replace(DAILY_BY_YEAR, _daily_rows(arrivals, start, as_of, pricing))
+            months = period_totals(daily, "month", pricing)
+        write_averages(store, months, pricing)
         store.notes["as_of"] = as_of.isoformat()
 
-    run_stream(stream, root, update)
+    run_stream(stream, root, "price_tables", update)
 
 
 def _daily_rows(usable: DataFrame, first: date, last: date, pricing: Pricing) -> DataFrame:
-    closes = with_prices(daily_closes(usable), pricing)
-    return fill_calendar(closes, last, since=F.lit(first)).select(*CLOSE_COLUMNS, *pricing.columns)
+    daily = build_daily_prices(daily_closes(usable), last, pricing, since=F.lit(first))
+    return daily.select(*CLOSE_COLUMNS, *pricing.columns)
+
 
+def _restate(store: Store, arrivals: DataFrame, as_of: date, pricing: Pricing) -> DataFrame:
+    """Rewrite the daily table from the first year that the arrivals or the passing days affect.
 
-def _restate(store: Store, arrivals: DataFrame, as_of: date, pricing: Pricing) -> None:
-    """Rewrite the tables from the first year that the arrivals or the passing of days affect."""
+    Returns the totals of all months, rewritten or not.
+    """
     stored_through = date.fromisoformat(store.notes["as_of"])
     if as_of < stored_through:
         raise ValueError(f"the price tables already reach {stored_through}")
@@ -58,15 +66,16 @@ def _restate(store: Store, arrivals: DataFrame, as_of: date, pricing: Pricing) -
         due = usable_quotes(store.read(RAW_QUOTES), as_of, start=stored_through + timedelta(days=1))
         arrivals = arrivals.unionByName(due)
 
-    first = date(min([stored_through.year, *DAILY.partitions_of(arrivals)]), 1, 1)
+    first = date(min([stored_through.year, *DAILY_BY_YEAR.partitions_of(arrivals)]), 1, 1)
     years = range(first.year, as_of.year + 1)
     # The row of the first day brings in the close that is carried over from the years before.
     stored_closes = (
-        store.read(DAILY, years)
+        store.read(DAILY_BY_YEAR, years)
         .where((F.col("price_date") == to_day("ts")) | (F.col("price_date") == first))
         .withColumn("price_date", to_day("ts"))
     )
     quotes = stored_closes.select(*CLOSE_COLUMNS).unionByName(arrivals.select(*CLOSE_COLUMNS))
-    earlier_months = store.read(MONTHLY).where(F.col("price_date") < first)
-    daily = store.replace(DAILY, _daily_rows(quotes, first, as_of, pricing), years)
-    write_averages(store, daily, pricing, earlier_months)
+    daily = store.replace(DAILY_BY_YEAR, _daily_rows(quotes, first, as_of, pricing), years)
+    rewritten = period_totals(daily, "month", pricing)
+    earlier = store.read(MONTHLY).where(F.col("price_date") < first)
+    return rewritten.unionByName(earlier.select(*rewritten.columns))

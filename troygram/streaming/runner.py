@@ -6,39 +6,43 @@ a busy symbol's ticks to one task. Inside ``foreachBatch`` the skew-proof batch
 """
 
 from collections.abc import Callable
-from itertools import pairwise
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from troygram.session import scratch_folder
+from troygram.runtime import scratch_folder
+from troygram.sources.files import FileSystem
 from troygram.sources.store import Store
 
 
 def watch_folder(
     spark: SparkSession, folder: str, schema: StructType, files_per_batch: int | None = None
 ) -> DataFrame:
-    """The Parquet files that arrive in a folder, as a stream, oldest first."""
-    options = {"maxFilesPerTrigger": files_per_batch} if files_per_batch else {}
-    return spark.readStream.schema(schema).options(**options).parquet(folder)
+    """The Parquet files that arrive in a folder or its subfolders, as a stream, oldest first."""
+    limit = {"maxFilesPerTrigger": files_per_batch} if files_per_batch else {}
+    return spark.readStream.load(folder, "parquet", schema, recursiveFileLookup=True, **limit)
 
 
-def run_stream(stream: DataFrame, root: str, update: Callable[[DataFrame, Store], None]) -> None:
+def run_stream(
+    stream: DataFrame, root: str, name: str, update: Callable[[DataFrame, Store], None]
+) -> None:
     """Call ``update`` for each new batch and publish its changes; stop when no data is left.
 
     A batch's number is published with its changes. So if Spark replays a batch after a failure,
-    the batch has either left no trace or is recognised and skipped.
+    the batch has either left no trace or is recognised and skipped. ``name`` keeps the progress of
+    jobs apart that take turns on one root.
     """
+    progress = f"{name}_batch_no"
 
     def take_batch(batch: DataFrame, batch_no: int) -> None:
         store = Store(batch.sparkSession, root)
-        if batch_no > store.notes.get("batch_no", -1):
+        if batch_no > store.notes.get(progress, -1):
             update(batch, store)
-            store.publish(batch_no=batch_no)
+            store.publish(**{progress: batch_no})
 
     writer = stream.writeStream.foreachBatch(take_batch).trigger(availableNow=True)
-    writer.start(checkpointLocation=f"{root}/_checkpoint").awaitTermination()
+    writer.start(checkpointLocation=f"{root}/_checkpoints/{name}").awaitTermination()
 
 
 def replay(
@@ -46,16 +50,24 @@ def replay(
 ) -> Store:
     """Run a streaming job over a stored table and return the scratch store that it filled.
 
-    The rows arrive in about equal deliveries, ascending by the whole number ``order``. The job is
+    The rows arrive in about equal deliveries, ascending by the numeric column ``order``. The job is
     started anew, as ``job(stream, root)``, for each, the way that a scheduler would start it.
     """
     spark = rows.sparkSession
     folder = scratch_folder(spark, "replay")
-    inbox, root = f"{folder}/inbox", f"{folder}/store"
-    quantiles = rows.approxQuantile(order, [i / n_deliveries for i in range(1, n_deliveries)], 0.01)
-    for low, high in pairwise([None, *sorted({int(value) for value in quantiles}), None]):
-        delivery = rows if low is None else rows.where(F.col(order) > low)
-        delivery = delivery if high is None else delivery.where(F.col(order) <= high)
-        delivery.write.parquet(inbox, mode="append")
-        job(watch_folder(spark, inbox, rows.schema), root)
+    waiting, inbox, root = f"{folder}/waiting", f"{folder}/inbox", f"{folder}/store"
+    files = FileSystem(spark, folder)
+
+    cuts = rows.approxQuantile(order, [i / n_deliveries for i in range(1, n_deliveries)], 0.01)
+    if cuts:
+        delivery_no = sum((F.col(order) > cut).cast("int") for cut in cuts)
+        rows.withColumn("delivery", delivery_no).write.parquet(waiting, partitionBy="delivery")
+    else:
+        rows.write.parquet(f"{waiting}/delivery=0")
+
+    files.make_folder(inbox)
+    for number in range(n_deliveries):
+        if files.exists(delivery := f"{waiting}/delivery={number}"):
+            files.move(delivery, f"{inbox}/{number}")
+            job(watch_folder(spark, inbox, rows.schema), root)
     return Store(spark, root)

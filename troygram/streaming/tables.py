@@ -9,7 +9,7 @@ from troygram.functions.dates import to_day
 from troygram.operators.closes import CLOSE_COLUMNS, daily_closes, latest_quotes, usable_quotes
 from troygram.operators.prices import with_prices
 from troygram.plans.layers import REJECTED_LINES
-from troygram.session import cached
+from troygram.runtime import cached, run_together
 from troygram.settings import HISTORY_START, STANDARD_PRICING, Pricing, as_of_date
 from troygram.sources.feed_lines import parse_lines, rejected_lines
 from troygram.sources.store import BY_YEAR, Store, Table
@@ -22,23 +22,14 @@ LATEST_PRICES = Table("latest_prices")
 FEED_PRICES = Table("feed_prices", BY_YEAR)
 
 
-def _unseen(rows: DataFrame, batch: DataFrame, store: Store, table: Table, *keys: str) -> DataFrame:
-    """The rows, made from ``batch``, whose keys the table does not hold yet."""
-    if not store.has(table):
-        return rows
-    # Bounds on the first key let the scan skip the files of batches that lie further back.
-    low, high = batch.agg(F.min(keys[0]), F.max(keys[0])).first()
-    return rows.join(store.read(table).where(F.col(keys[0]).between(low, high)), [*keys], "left_anti")
-
-
 def dedupe_quotes(stream: DataFrame, root: str, as_of: date | None = None) -> None:
     """Append one quote per series and day to ``UNIQUE_QUOTES``, however late the day turns up."""
 
     def update(batch: DataFrame, store: Store) -> None:
-        new = _unseen(daily_closes(batch), batch, store, UNIQUE_QUOTES, "price_date", "symbol")
-        store.append(UNIQUE_QUOTES, new.select(*CLOSE_COLUMNS))
+        store.append_new(UNIQUE_QUOTES, daily_closes(batch), ["price_date", "symbol"])
 
-    run_stream(usable_quotes(stream, as_of_date(as_of)).select(*CLOSE_COLUMNS), root, update)
+    usable = usable_quotes(stream, as_of_date(as_of))
+    run_stream(usable.select(*CLOSE_COLUMNS), root, UNIQUE_QUOTES.name, update)
 
 
 def dedupe_within(usable: DataFrame, lateness: str) -> DataFrame:
@@ -57,8 +48,7 @@ def keep_daily_bars(stream: DataFrame, root: str, as_of: date | None = None) ->
     """Keep open, high, low, close and volume per series and day current in ``DAILY_BARS``."""
 
     def update(batch: DataFrame, store: Store) -> None:
-        new = _unseen(batch.distinct(), batch, store, COUNTED_TICKS, "seq")
-        one_tick_bars = store.append(COUNTED_TICKS, new).selectExpr(
+        one_tick_bars = store.append_new(COUNTED_TICKS, batch.distinct(), ["seq"]).selectExpr(
             "symbol",
             "price_date",
             *(f"close_usd AS {field}_usd" for field in ("open", "high", "low", "close")),
@@ -70,7 +60,7 @@ def keep_daily_bars(stream: DataFrame, root: str, as_of: date | None = None) ->
         store.merge(DAILY_BARS, one_tick_bars, _combine_bars)
 
     usable = usable_quotes(stream, as_of_date(as_of), positive=True)
-    run_stream(usable.select(*CLOSE_COLUMNS, "volume"), root, update)
+    run_stream(usable.select(*CLOSE_COLUMNS, "volume"), root, DAILY_BARS.name, update)
 
 
 def _combine_bars(bars: DataFrame) -> DataFrame:
@@ -103,7 +93,7 @@ def keep_latest_prices(
         store.merge(LATEST_PRICES, batch, board)
 
     usable = usable_quotes(stream, as_of_date(as_of), positive=True)
-    run_stream(usable.select("symbol", "seq", "ts", "close_usd"), root, update)
+    run_stream(usable.select("symbol", "seq", "ts", "close_usd"), root, LATEST_PRICES.name, update)
 
 
 def keep_feed_prices(
@@ -130,8 +120,11 @@ def keep_feed_prices(
 
     def update(batch: DataFrame, store: Store) -> None:
         with cached(batch):
-            store.append(REJECTED_LINES, rejected_lines(batch))
-            store.merge(FEED_PRICES, batch.where("status = 'ok'"), daily_prices)
+            run_together(
+                store.spark,
+                lambda: store.append_new(REJECTED_LINES, rejected_lines(batch), ["line_id"]),
+                lambda: store.merge(FEED_PRICES, batch.where("status = 'ok'"), daily_prices),
+            )
 
     parsed = parse_lines(stream).withColumn("price_date", to_day("ts")).withColumn("status", status)
-    run_stream(parsed, root, update)
+    run_stream(parsed, root, FEED_PRICES.name, update)
