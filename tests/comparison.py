@@ -2,14 +2,18 @@
 
 import duckdb
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
+from troygram.queries import sql
 from troygram.schemas import INPUT_TABLES
 
 # Unrounded sums and medians, whose last digits depend on the order of the arithmetic. Every other
 # column must be equal to the bit.
 INEXACT_COLUMNS = {
+    "actual_usd",
+    "baseline_usd",
     "carried_mean",
     "interpolated_mean",
     "local_median",
@@ -21,6 +25,7 @@ INEXACT_COLUMNS = {
     "repaired_close",
     "season_index",
     "trend_close",
+    "typical_move",
     "volatility",
 }
 
@@ -32,6 +37,13 @@ def run_sql(statement: str, data_dir: str) -> pa.Table:
         return database.sql(statement).to_arrow_table()
 
 
+def positive_closes(data_dir: str) -> pd.DataFrame:
+    """The daily closes above zero, by symbol and day, worked out without Spark."""
+    columns = "symbol, price_date, close_usd"
+    statement = f"WITH {sql.POSITIVE_CLOSES} SELECT {columns} FROM closes ORDER BY ALL"
+    return run_sql(statement, data_dir).to_pandas()
+
+
 def _ordered(table: pa.Table) -> pa.Table:
     names = sorted(table.column_names, key=lambda name: pa.types.is_floating(table[name].type))
     return table.sort_by([(name, "ascending") for name in names])

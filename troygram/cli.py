@@ -55,10 +55,13 @@ def refresh(
     root: str,
     sheets: str | None = None,
     as_of: date | None = None,
+    by_arrival: bool = False,
 ) -> None:
     """Append the days that each series lacks, and update the monthly and yearly means."""
     stored = read_sheets(spark, sheets) if sheets else None
-    result = refresh_plans.refresh(_read_quotes(spark, quotes), root, as_of, sheets=stored)
+    result = refresh_plans.refresh(
+        _read_quotes(spark, quotes), root, as_of, sheets=stored, by_arrival=by_arrival
+    )
     print(f"{result.outcome}; {result.daily_rows} daily rows")
 
 
@@ -176,6 +179,7 @@ _OPTIONS = {
     "address": {"help": "jdbc:... or sqlite:<file>"},
     "as_of": {"help": "the day to treat as today, as yyyy-mm-dd", "type": date.fromisoformat},
     "since": {"help": "the first day to load, as yyyy-mm-dd", "type": date.fromisoformat},
+    "by_arrival": {"help": "scan only what landed since the last such run", "action": "store_true"},
     "job": {"choices": list(_STREAM_JOBS)},
     "name": {"help": "see the list command", "choices": list(named_queries()), "metavar": "NAME"},
 }

@@ -36,3 +36,8 @@ def finite_or_null(value: ColumnOrName) -> Column:
     # The remainder is the number itself if that is finite, else NaN. Unlike a `when`, this names
     # the value once, so Spark does not repeat a costly parse.
     return F.nanvl(as_column(value) % math.inf, F.lit(None))
+
+
+def clipped(value: ColumnOrName, limit: Column | float) -> Column:
+    """The value held within ``limit`` of zero; zero if it is null."""
+    return F.least(F.greatest(F.coalesce(value, F.lit(0.0)), F.lit(-limit)), F.lit(limit))

@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from troygram.functions.dates import Grain, day_after, period_end
@@ -10,7 +10,7 @@ from troygram.functions.means import count_of, mean_of, price_total
 from troygram.functions.pricing import percent_change
 from troygram.operators.calendar import by_date
 from troygram.operators.prices import by_karat
-from troygram.settings import KARATS, SERIES_KEYS
+from troygram.settings import KARATS, SERIES_KEYS, price_column
 
 DAYS_PER_YEAR = 365.25
 
@@ -20,26 +20,42 @@ def price_kpis(history: DataFrame, karats: Sequence[int] = KARATS) -> DataFrame:
 
     An extreme that occurs more than once is dated on its earliest day.
     """
-    prices = by_karat(history.repartition("symbol"), karats).where(F.isnotnull("price"))
-    cards = prices.groupBy("symbol", "karat").agg(
-        price_total("price").alias("total"),
-        F.expr("min(struct(price_date, price)) AS first"),
-        F.expr("max(struct(price_date, price)) AS latest"),
-        F.expr("min(struct(price, price_date)) AS low"),
-        F.expr("min(struct(-price AS negated, price_date, price)) AS high"),
+    cards = (
+        history.repartition("symbol")
+        .groupBy("symbol")
+        .agg(F.array(*map(_karat_card, karats)).alias("cards"))
+        .select("symbol", F.inline("cards"))
     )
-    landmarks = [
-        F.col(f"{name}.{field}").alias(f"{name}_{suffix}")
-        for name in ("first", "latest", "low", "high")
-        for field, suffix in (("price_date", "date"), ("price", "price"))
-    ]
-    return cards.select(
+    return cards.where(count_of("total") > 0).select(
         "symbol",
         "karat",
         count_of("total").alias("n_days"),
-        *landmarks,
+        "first_date",
+        "first_price",
+        "latest_date",
+        "latest_price",
+        F.col("low.price_date").alias("low_date"),
+        F.col("low.price").alias("low_price"),
+        F.col("high.price_date").alias("high_date"),
+        (-F.col("high.negated")).alias("high_price"),
         mean_of("total").alias("mean_price"),
-        percent_change("latest.price", "first.price").alias("growth_pct"),
+        percent_change("latest_price", "first_price").alias("growth_pct"),
+    )
+
+
+def _karat_card(karat: int) -> Column:
+    """Aggregate: the total, the two ends and the two extremes of one karat's prices."""
+    price = price_column(karat)
+    day = f"IF({price} IS NULL, NULL, price_date)"
+    return F.struct(
+        F.lit(karat).alias("karat"),
+        price_total(price).alias("total"),
+        F.expr(f"min({day}) AS first_date"),
+        F.expr(f"min_by({price}, {day}) AS first_price"),
+        F.expr(f"max({day}) AS latest_date"),
+        F.expr(f"max_by({price}, {day}) AS latest_price"),
+        F.expr(f"min(IF({price} IS NULL, NULL, struct({price} AS price, price_date))) AS low"),
+        F.expr(f"min(IF({price} IS NULL, NULL, struct(-{price} AS negated, price_date))) AS high"),
     )
 
 

@@ -11,6 +11,7 @@ from troygram.functions.means import add_totals, count_of, mean_of, price_total
 from troygram.operators.closes import close_steps
 from troygram.operators.lookups import with_instrument_label
 from troygram.operators.sequences import values_in_force
+from troygram.operators.skew import salted_join
 
 # 2 ** 14 registers give distinct counts a standard error of 0.8 percent.
 _SKETCH_BITS = 14
@@ -74,12 +75,18 @@ def benchmark_premium(
 
     A benchmark quote stays in force for ``max_age``, which bridges a long weekend.
     """
-    quotes = usable.select("seq", "symbol", "ts", "close_usd", F.lit(benchmark).alias("benchmark"))
-    partner = F.expr("IF(symbol = benchmark, struct(ts, seq, close_usd), NULL)")
-    partners = values_in_force(quotes.withColumn("partner", partner), "benchmark", "ts", "partner")
-    others = quotes.where("symbol != benchmark").distinct()
+    is_benchmark = F.col("symbol") == benchmark
+    others = usable.where(~is_benchmark).select("seq", "symbol", "ts", "close_usd")
+    # A benchmark quote serves each year that it is in force in, so the years are independent.
+    standards = usable.where(is_benchmark).select(
+        F.explode(F.sequence(F.year("ts"), F.year(F.col("ts") + max_age))).alias("year"),
+        "ts",
+        F.struct("ts", "seq", "close_usd").alias("partner"),
+    )
+    asked = others.select(F.year("ts").alias("year"), "ts")
+    partners = values_in_force(asked, standards, "year", "ts", "partner")
     # There can be a partner row for every tick, so they must not be broadcast.
-    paired = others.join(partners.hint("merge"), "ts", "left")
+    paired = salted_join(others.distinct(), partners.hint("merge"), ["ts"], like=others)
     in_force = F.col("ts") - F.col("partner.ts") <= max_age
     ratio = F.when(in_force, F.try_divide("close_usd", "partner.close_usd"))
     return paired.groupBy("symbol", period_end(to_day("ts"), "month").alias("month_end")).agg(

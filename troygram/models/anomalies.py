@@ -3,13 +3,15 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from troygram.functions.columns import is_positive
+from troygram.functions.columns import clipped, is_positive
 from troygram.functions.dates import to_day
 from troygram.functions.windows import median_of, neighbours
 from troygram.models.market_level import with_premium
 from troygram.operators.calendar import by_date
-from troygram.operators.lookups import with_instrument_label
+from troygram.operators.lookups import lookup_join, with_instrument_label
+from troygram.operators.skew import salted_join
 from troygram.runtime import materialize
+from troygram.settings import JUMP_THRESHOLD
 
 # Each signal with the smallest spread that it is credited with, for feeds in which it never varies.
 _MIN_SPREAD = {"price_move": 1e-3, "market_gap": 1e-3, "volume": 0.25, "lateness": 0.5}
@@ -34,14 +36,17 @@ def _daily_context(dated: DataFrame, instruments: DataFrame) -> DataFrame:
         "recent": neighbours("close_usd", series, range(-_RECENT_DAYS, 0)),
         "usual_volume": F.avg("log_volume").over(series.rowsBetween(-_VOLUME_DAYS, -1)),
     }
+    # A new series may trade at any ordinary premium.
+    slack = F.when(F.isnull("usual_premium"), JUMP_THRESHOLD).otherwise(F.col("market_doubt"))
     context = (
-        with_premium(days)
+        with_premium(materialize(days, "days"))
         .withColumns(history)
         .select(
             "symbol",
             "price_date",
             F.log(median_of("recent")).alias("recent_level"),
             F.expr("market_level + coalesce(usual_premium, 0) AS fair_level"),
+            F.least(slack, F.lit(JUMP_THRESHOLD)).alias("fair_slack"),
             "usual_volume",
         )
     )
@@ -57,17 +62,17 @@ def quote_signals(quotes: DataFrame, instruments: DataFrame) -> DataFrame:
     dated = quotes.withColumn("price_date", to_day("ts"))
     context = _daily_context(dated, instruments)
     log_price = F.when(is_positive("close_usd"), F.log("close_usd"))
+    gap = log_price - F.col("fair_level")
     signals = F.struct(
         (log_price - F.col("recent_level")).alias("price_move"),
-        (log_price - F.col("fair_level")).alias("market_gap"),
+        (gap - clipped(gap, F.col("fair_slack"))).alias("market_gap"),
         (F.log1p("volume") - F.col("usual_volume")).alias("volume"),
         F.expr("asinh(bigint(landed_at - ts) / 3600) AS lateness"),
     )
-    return (
-        dated.drop("batch_id")
-        .distinct()
-        .join(context.hint("merge"), ["symbol", "price_date"], "left")
-        .select("seq", "symbol", "kind", "ts", "close_usd", signals.alias("signals"))
+    # The context has a row for nearly every quote, so it must not be broadcast.
+    distinct, day = dated.drop("batch_id").distinct(), ["symbol", "price_date"]
+    return salted_join(distinct, context.hint("merge"), day, like=dated).select(
+        "seq", "symbol", "kind", "ts", "close_usd", signals.alias("signals")
     )
 
 
@@ -97,7 +102,7 @@ def score_signals(signals: DataFrame, normal: DataFrame, threshold: float = 6.0)
     ranked = ", ".join(f"struct(abs({name}_z) AS size, '{name}' AS name)" for name in _MIN_SPREAD)
     is_priced = F.coalesce(is_positive("close_usd"), F.lit(False))
     return (
-        signals.join(normal, "kind", "left")
+        lookup_join(signals, normal, ["kind"])
         .withColumns({f"{name}_z": _deviations(name) for name in _MIN_SPREAD})
         .select(
             "seq",
@@ -118,5 +123,4 @@ def score_signals(signals: DataFrame, normal: DataFrame, threshold: float = 6.0)
 def score_quotes(quotes: DataFrame, instruments: DataFrame, threshold: float = 6.0) -> DataFrame:
     """Learn what is normal for each kind of instrument from all quotes, and score each of them."""
     signals = materialize(quote_signals(quotes, instruments), "signals")
-    # Written down, the model has a known size, so Spark need not shuffle all quotes by a few kinds.
-    return score_signals(signals, materialize(learn_normal(signals), "normal"), threshold)
+    return score_signals(signals, learn_normal(signals), threshold)

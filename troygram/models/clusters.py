@@ -1,10 +1,11 @@
 """Grouping series by how often they are quoted and how much they move."""
 
 from collections.abc import Sequence
+from typing import NamedTuple
 
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from troygram.functions.pricing import relative_distance
@@ -12,27 +13,40 @@ from troygram.operators.closes import with_previous_close
 from troygram.runtime import materialize
 
 
-def with_cluster(rows: DataFrame, features: Sequence[str], k: int, seed: int = 0) -> DataFrame:
-    """Add ``cluster_no`` by k-means over the standardised features.
+class Clusters(NamedTuple):
+    """Centres in the features' own units, ascending, and the deviation that scales each feature."""
 
-    Clusters are numbered from 0 in the order of their centres. The rows are read several times.
-    """
-    statistics = rows.selectExpr(
-        *(
-            f"struct(avg({name}), IF(min({name}) < max({name}), 1 / stddev_pop({name}), 0))"
-            for name in features
-        )
-    ).first()
-    if any(mean is None for mean, _ in statistics) or not any(scale for _, scale in statistics):
-        return rows.withColumn("cluster_no", F.lit(0))
+    centres: list[tuple[float, ...]]
+    deviations: dict[str, float]
+
+    @classmethod
+    def fit(cls, rows: DataFrame, features: Sequence[str], k: int, seed: int = 0) -> "Clusters":
+        """Find up to ``k`` centres by k-means over the standardised features.
+
+        The rows are read several times.
+        """
+        moments = rows.selectExpr(
+            *(f"struct(avg({x}), IF(min({x}) < max({x}), stddev_pop({x}), 1))" for x in features)
+        ).first()
+        means, deviations = zip(*moments)
+        if None in means:
+            return cls([(0.0,) * len(features)], dict.fromkeys(features, 1.0))
+
+        scaled = ((F.col(x) - mean) / deviation for x, (mean, deviation) in zip(features, moments))
+        points = rows.select(array_to_vector(F.array(*scaled)).alias("features"))
+        found = KMeans(k=k, seed=seed, maxIter=100, tol=1e-3).fit(points).clusterCenters()
+        centres = sorted(tuple((centre * deviations + means).tolist()) for centre in found)
+        return cls(centres, dict(zip(features, deviations)))
+
+    def nearest(self) -> Column:
+        """The number, from 0, of the centre that is nearest to a row."""
+
+        def distance(centre: tuple[float, ...]) -> Column:
+            axes = zip(self.deviations.items(), centre)
+            return sum(((F.col(x) - value) / deviation) ** 2 for (x, deviation), value in axes)
 
-    scaled = ((F.col(name) - mean) * scale for name, (mean, scale) in zip(features, statistics))
-    points = rows.withColumn("features", array_to_vector(F.array(*scaled)))
-    model = KMeans(k=k, seed=seed, maxIter=100, tol=1e-3).fit(points)
-    centres = [tuple(centre) for centre in model.clusterCenters()]
-    numbers = F.lit([sorted(centres).index(centre) for centre in centres])
-    cluster_no = numbers[F.col("prediction")].alias("cluster_no")
-    return model.transform(points).select(*rows.columns, cluster_no)
+        distances = F.array(*map(distance, self.centres))
+        return (F.array_position(distances, F.array_min(distances)) - 1).cast("int")
 
 
 def series_profiles(closes: DataFrame, min_closes: int = 30) -> DataFrame:
@@ -54,4 +68,5 @@ def series_profiles(closes: DataFrame, min_closes: int = 30) -> DataFrame:
 def cluster_series(closes: DataFrame, k: int = 4, min_closes: int = 30) -> DataFrame:
     """Each series' profile with its cluster, numbered from the most thinly quoted one."""
     profiles = materialize(series_profiles(closes, min_closes), "profiles")
-    return with_cluster(profiles, ["coverage", "typical_move"], k)
+    clusters = Clusters.fit(profiles, ["coverage", "typical_move"], k)
+    return profiles.withColumn("cluster_no", clusters.nearest())

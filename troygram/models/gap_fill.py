@@ -5,8 +5,9 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from troygram.functions.columns import clipped
 from troygram.models.market_level import with_premium
-from troygram.models.regression import Backtest, clipped, fit_weights, judge, predict
+from troygram.models.regression import Backtest, fit_weights, judge, predict
 from troygram.operators.calendar import by_date
 from troygram.runtime import materialize
 from troygram.settings import JUMP_THRESHOLD

@@ -18,9 +18,12 @@ def with_market_level(closes: DataFrame) -> DataFrame:
 
     A day is reduced to a histogram before the shuffle, so its size does not grow with the number
     of series. Leaving one close out moves the median to one of two neighbouring entries, and only
-    those two are broadcast for each calendar day.
+    those two are broadcast for each calendar day. ``market_doubt`` is the distance between them,
+    and so about how far one wrong or missing close moves the level.
     """
-    stepped = closes.withColumn("_step", F.floor(F.log("close_usd") * _STEPS_PER_UNIT))
+    # The join below implies this filter on one side. With it on both, they share their shuffles.
+    dated = closes.where(F.isnotnull("price_date"))
+    stepped = dated.withColumn("_step", F.floor(F.log("close_usd") * _STEPS_PER_UNIT))
     middles = (
         ranked_values(stepped.where(F.isnotnull("_step")), "_step")
         .where("n > 1")
@@ -31,8 +34,9 @@ def with_market_level(closes: DataFrame) -> DataFrame:
         )
     )
     level = F.expr("IF(_step <= _lower, _upper, _lower)") / _STEPS_PER_UNIT
+    doubt = F.expr("_upper - _lower") / _STEPS_PER_UNIT
     return stepped.join(F.broadcast(middles), "price_date", "left").select(
-        *closes.columns, level.alias("market_level")
+        *closes.columns, level.alias("market_level"), doubt.alias("market_doubt")
     )
 
 

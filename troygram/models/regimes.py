@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from troygram.functions.dates import is_weekday
 from troygram.functions.pricing import percent_change
 from troygram.measures.trends import TRADING_DAYS_PER_YEAR
-from troygram.models.clusters import with_cluster
+from troygram.models.clusters import Clusters
 from troygram.operators.calendar import by_date, so_far
 from troygram.operators.closes import close_steps
 from troygram.runtime import materialize
@@ -42,22 +42,35 @@ def market_volatility(closes: DataFrame, reach_days: int = 30) -> DataFrame:
 
 
 def regime_calendar(closes: DataFrame, reach_days: int = 30) -> DataFrame:
-    """Each day's market ``volatility`` and ``regime``, learned as two clusters of volatility."""
+    """Each day's market ``volatility`` and ``regime``, learned as two clusters of volatility.
+
+    A day ``is_clear`` unless it lies in the middle half between the two clusters' centres.
+    """
     days = materialize(market_volatility(closes, reach_days), "volatility")
-    return with_cluster(days, ["volatility"], k=2).selectExpr(
-        "price_date", "volatility", "IF(cluster_no = 0, 'calm', 'turbulent') AS regime"
+    levels = [level for (level,) in Clusters.fit(days, ["volatility"], k=2).centres]
+    calm, turbulent = min(levels), max(levels)
+    above_middle = F.col("volatility") - (calm + turbulent) / 2
+    return days.withColumns(
+        {
+            "regime": F.when(above_middle > 0, "turbulent").otherwise("calm"),
+            "is_clear": F.abs(above_middle) >= (turbulent - calm) / 4,
+        }
     )
 
 
 def regime_stretches(closes: DataFrame, calendar: DataFrame) -> DataFrame:
     """Cut each series' history where the market's regime changes, with its growth in each stretch.
 
-    Closes on days that the calendar does not cover have the regime 'unknown'.
+    Only a clear day ends a stretch, so a market near the boundary does not flicker. A series starts
+    in the regime 'unknown' if the calendar does not cover its first closes.
     """
+    last_clear = F.last(F.when(F.col("is_clear"), F.col("regime")), ignorenulls=True)
+    first_known = F.first("regime", ignorenulls=True)
+    regime = F.coalesce(last_clear.over(so_far()), first_known.over(so_far()), F.lit("unknown"))
     changes = ~F.col("regime").eqNullSafe(F.lag("regime").over(by_date()))
     return (
         closes.join(calendar, "price_date", "left")
-        .fillna("unknown", ["regime"])
+        .withColumn("regime", regime)
         .withColumn("changes", changes)
         .withColumn("stretch_no", F.count_if("changes").over(so_far()).cast("int"))
         .groupBy("symbol", "stretch_no", "regime")

@@ -8,7 +8,7 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from troygram.functions.columns import ColumnOrName, as_column
+from troygram.functions.columns import ColumnOrName, as_column, clipped
 
 logger = logging.getLogger(__name__)
 
@@ -22,11 +22,6 @@ class Backtest(NamedTuple):
     baseline_error: float | None
 
 
-def clipped(value: ColumnOrName, limit: float) -> Column:
-    """The value held within ``limit`` of zero; zero if it is null."""
-    return F.least(F.greatest(F.coalesce(value, F.lit(0.0)), F.lit(-limit)), F.lit(limit))
-
-
 def fit_weights(rows: DataFrame, features: Sequence[str], target: ColumnOrName) -> dict[str, float]:
     """Least-squares weights from one pass that adds up the normal equations.
 

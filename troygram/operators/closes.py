@@ -45,6 +45,11 @@ def landed_by(day: date) -> Column:
     return F.col("landed_at") < midnight(day + timedelta(days=1))
 
 
+def quoted_by(day: date) -> Column:
+    """True for the quotes whose market time is on or before this day."""
+    return F.col("ts") < midnight(day + timedelta(days=1))
+
+
 def usable_quotes(
     quotes: DataFrame, as_of: date, *, start: date = HISTORY_START, positive: bool = False
 ) -> DataFrame:
@@ -53,9 +58,8 @@ def usable_quotes(
     With ``positive``, zero and negative prices are set aside as well.
     """
     priced = quotes.where(is_positive("close_usd")) if positive else drop_null_closes(quotes)
-    ts = F.col("ts")
-    in_range = (ts >= midnight(start)) & (ts < midnight(as_of + timedelta(days=1)))
-    return priced.where(in_range).withColumn("price_date", to_day(ts))
+    in_range = (F.col("ts") >= midnight(start)) & quoted_by(as_of)
+    return priced.where(in_range).withColumn("price_date", to_day("ts"))
 
 
 def first_valid_date(usable: DataFrame) -> DataFrame:

@@ -1,12 +1,30 @@
 """Adding columns from lookup tables: instruments, currencies, tax scenarios and purities."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
+from troygram.operators.skew import salted_join
+from troygram.runtime import fits_broadcast, materialize
+
 MAX_INLINE_OPTIONS = 100
 
 
+def lookup_join(
+    ticks: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "left"
+) -> DataFrame:
+    """Join on keys of which one may hold most of the ticks.
+
+    The lookup is written down first, broadcast if it then proves small, and salted otherwise.
+    """
+    lookup = materialize(lookup, "lookup")
+    if fits_broadcast(lookup):
+        return ticks.join(F.broadcast(lookup), list(keys), how)
+    return salted_join(ticks, lookup, keys, how)
+
+
 def with_instrument_label(rows: DataFrame, instruments: DataFrame, label: str) -> DataFrame:
     """Add the instrument's ``label`` column, 'unknown' if it is null or the symbol is unlisted.
 

@@ -6,7 +6,6 @@ blocks, and a one-row summary of each block carries what the other blocks need t
 """
 
 import math
-from collections import Counter
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, replace
 
@@ -15,46 +14,33 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from troygram.functions.dates import epoch_seconds
+from troygram.operators.skew import even_cuts, hot_values, salted_join
+from troygram.runtime import materialize
 
 # Number of the row's block, ascending with the order; null in groups that were left whole.
 BLOCK = "_block"
 
-_BLOCKS_PER_PARTITION = 4
-_MAX_BLOCKS = 20_000
-
 
 def split_large_groups(
     rows: DataFrame, keys: Sequence[str], position: Column, *, may_drop_copies: bool = False
 ) -> DataFrame:
-    """Add a block column that cuts each group too large for a shuffle partition by ``position``.
-
-    One sketching pass finds evenly spaced quantiles of the key's hash and of the position. A hash
-    that is hit twice belongs to a large group, and the position quantiles are the cuts. The
-    sketch only decides where work runs: results are exact for any cuts. Null positions come first.
+    """Add a block column that cuts each hot group at quantiles of ``position``, nulls first.
 
     No cut can part the copies of one row. With ``may_drop_copies``, repeated rows are therefore
-    collapsed if a position is hit twice; otherwise that shuffle is saved.
+    collapsed if a single position is hot; otherwise that shuffle is saved.
     """
-    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    n_blocks = min(_BLOCKS_PER_PARTITION * partitions, _MAX_BLOCKS)
-    marked = rows.withColumns({"_group": F.hash(*keys), "_position": position.cast("double")})
-    hashes, cuts = marked.approxQuantile(
-        ["_group", "_position"], [i / n_blocks for i in range(1, n_blocks)], 0.25 / n_blocks
-    )
-    large = [int(value) for value in _repeated(hashes)]
+    hashes, cuts = even_cuts(rows, F.hash(*keys), position)
+    large = [int(value) for value in hot_values(hashes)]
     if not large or not cuts:
         return rows.withColumn(BLOCK, F.lit(None).cast("int"))
-    if may_drop_copies and _repeated(cuts):
-        marked = marked.distinct()
+    if may_drop_copies and hot_values(cuts):
+        rows = rows.distinct()
 
     splits = [-math.inf, *sorted(set(cuts)), math.inf]
-    cut = Bucketizer(splits=splits, inputCol="_position", outputCol=BLOCK).transform(marked)
-    block = F.when(F.col("_group").isin(large), F.coalesce(BLOCK, F.lit(0)).cast("int"))
-    return cut.withColumn(BLOCK, block).drop("_group", "_position")
-
-
-def _repeated(values: Sequence[float]) -> list[float]:
-    return [value for value, hits in Counter(values).items() if hits > 1]
+    placed = rows.withColumn("_position", position.cast("double"))
+    cut = Bucketizer(splits=splits, inputCol="_position", outputCol=BLOCK).transform(placed)
+    block = F.when(F.hash(*keys).isin(large), F.coalesce(BLOCK, F.lit(0)).cast("int"))
+    return cut.withColumn(BLOCK, block).drop("_position")
 
 
 @dataclass(frozen=True)
@@ -117,17 +103,22 @@ class Sequences:
         return self.rows.join(summarised.select(*block, *carried), block, "left")
 
 
-def values_in_force(events: DataFrame, key: str, at: str, value: str) -> DataFrame:
-    """The greatest ``value`` of a key so far, at each moment ``at`` that has an event without one.
+def values_in_force(
+    probes: DataFrame, facts: DataFrame, key: str, at: str, value: str
+) -> DataFrame:
+    """For each distinct key and time ``at`` of the probes, the facts' greatest ``value`` by then.
 
-    Events collapse into distinct moments first, so any number of them may share a time.
+    Both sides collapse into distinct moments first, so any number of rows may share a time.
     """
-    moments = (
-        split_large_groups(events, [key], epoch_seconds(at))
-        .groupBy(key, BLOCK, at)
-        .agg(F.max(value).alias("_given"), F.bool_or(F.isnull(value)).alias("_asked"))
+    asked = probes.select(key, at)
+    events = facts.select(key, at, value).unionByName(asked, allowMissingColumns=True)
+    moments = materialize(
+        events.groupBy(key, at).agg(
+            F.max(value).alias("_given"), F.bool_or(F.isnull(value)).alias("_asked")
+        ),
+        "moments",
     )
-    timeline = Sequences(moments, [key], at)
+    timeline = Sequences(split_large_groups(moments, [key], epoch_seconds(at)), [key], at)
     carried = timeline.with_running_max({value: F.col("_given")}, inclusive=True)
     return carried.rows.where("_asked").select(key, at, value)
 
@@ -137,6 +128,4 @@ def as_of_join(probes: DataFrame, facts: DataFrame, key: str, at: str, value: st
 
     Unlike a range join, this never pairs a probe with more than one row.
     """
-    asked = probes.select(key, at)
-    events = facts.select(key, at, value).unionByName(asked, allowMissingColumns=True)
-    return probes.join(values_in_force(events, key, at, value), [key, at], "left")
+    return salted_join(probes, values_in_force(probes, facts, key, at, value), [key, at])

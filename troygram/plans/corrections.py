@@ -63,7 +63,7 @@ def publish_monthly_means(
     daily = build_daily_prices(close_series(quotes, as_of), as_of, pricing)
     store = Store(quotes.sparkSession, root)
     means = store.replace(MONTHLY_MEANS, _monthly_rows(daily, pricing))
-    store.publish(as_of=as_of.isoformat())
+    store.publish(monthly_means_through=as_of.isoformat())
     return means
 
 
@@ -78,13 +78,13 @@ def restate_months(
 
     A series is restated from the month of its earliest arrival, since a close is carried into the
     months after it, or else from the first month that the stored table has not finished. Older
-    quotes are not read again. Returns the months whose means are new or changed, each price as
-    ``old_<price>`` and ``new_<price>``.
+    quotes are dropped before any shuffle. Returns the months whose means are new or changed, each
+    price as ``old_<price>`` and ``new_<price>``.
     """
     as_of = as_of_date(as_of)
     store = Store(quotes.sparkSession, root)
     before = store.read(MONTHLY_MEANS)
-    stored_through = date.fromisoformat(store.notes["as_of"])
+    stored_through = date.fromisoformat(store.notes["monthly_means_through"])
     if as_of < stored_through:
         raise ValueError(f"the stored means already reach {stored_through}")
 
@@ -100,7 +100,7 @@ def restate_months(
 
     restated = _monthly_rows(build_daily_prices(closes, as_of, pricing, since=since), pricing)
     after = store.upsert(MONTHLY_MEANS, restated, ["symbol", "price_date"])
-    store.publish(as_of=as_of.isoformat())
+    store.publish(monthly_means_through=as_of.isoformat())
     return _changed_months(before, after, pricing.columns)
 
 

@@ -57,7 +57,7 @@ def rebuild_clean(
     daily = build_daily_prices(close_series(raw, as_of, start=start, positive=True), as_of, pricing)
     store = Store(raw.sparkSession, root)
     clean = store.replace(CLEAN_PRICES, project_clean(daily, pricing))
-    store.publish(as_of=as_of.isoformat())
+    store.publish()
     return clean
 
 
@@ -86,7 +86,7 @@ def extend_clean(
     else:
         changes = project_clean(build_daily_prices(daily_closes(usable), as_of, pricing), pricing)
     store.upsert(CLEAN_PRICES, changes, ["symbol", "price_date"])
-    store.publish(as_of=as_of.isoformat())
+    store.publish()
     return store.read(CLEAN_PRICES)
 
 

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from troygram import schemas
 from troygram.functions.columns import finite_or_null
 from troygram.functions.dates import midnight
+from troygram.operators.lookups import lookup_join
 from troygram.sources.formats import READ_OPTIONS, WRITE_OPTIONS, FileFormat
 
 
@@ -44,5 +45,6 @@ def scan_quotes(
         .withColumn("close_usd", finite_or_null("close_usd"))
     )
     if isinstance(symbols, DataFrame):
-        return quotes.join(symbols, "symbol", "left_semi").select(*quotes.columns)
+        wanted = lookup_join(quotes, symbols.select("symbol"), ["symbol"], "left_semi")
+        return wanted.select(*quotes.columns)
     return quotes.where(F.col("symbol").isin(*symbols))

@@ -16,6 +16,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from troygram.operators.calendar import sort_by_date
+
 # The task functions travel with their tasks, so executors do not need this package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
@@ -42,16 +44,9 @@ class SqliteTable:
                     symbol TEXT NOT NULL, price_date DATE NOT NULL, {declared},
                     PRIMARY KEY (symbol, price_date))"""
             )
-        statement = f"""
-            INSERT INTO {self.name} (symbol, price_date, {", ".join(self.prices)})
-            VALUES (?, ?{", ?" * len(self.prices)})
-            ON CONFLICT (symbol, price_date) DO UPDATE
-            SET {", ".join(f"{price} = excluded.{price}" for price in self.prices)}"""
         # In key order, a transaction touches few pages of the index.
-        rows = daily.sortWithinPartitions("symbol", "price_date").selectExpr(
-            "symbol", "string(price_date)", *self.prices
-        )
-        counts = rows.mapInArrow(partial(_write, self.path, statement), "n_rows bigint")
+        rows = sort_by_date(daily).selectExpr("symbol", "string(price_date)", *self.prices)
+        counts = rows.mapInArrow(partial(_upsert, self.path, self.name, self.prices), "n bigint")
         counts.write.save(format="noop", mode="append")
 
     def read(self) -> DataFrame:
@@ -66,18 +61,28 @@ class SqliteTable:
 
 
 def _connect(path: str) -> closing[sqlite3.Connection]:
-    return closing(sqlite3.connect(path, timeout=_LOCK_WAIT_SECONDS, isolation_level="IMMEDIATE"))
+    return closing(sqlite3.connect(path, timeout=_LOCK_WAIT_SECONDS))
 
 
-def _write(
-    path: str, statement: str, batches: Iterable[pa.RecordBatch]
+def _upsert(
+    path: str, table: str, prices: Sequence[str], batches: Iterable[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
+    """Stage a task's rows privately, so that the database is locked only while they are moved."""
+    columns, slots = ", ".join(["symbol", "price_date", *prices]), "?, ?" + ", ?" * len(prices)
+    updates = ", ".join(f"{price} = excluded.{price}" for price in prices)
     with _connect(path) as connection:
-        for batch in batches:
-            columns = [column.to_pylist() for column in batch.columns]
-            with connection:
-                connection.executemany(statement, zip(*columns))
-            yield pa.record_batch({"n_rows": [batch.num_rows]})
+        connection.execute(f"CREATE TEMP TABLE staged ({columns})")
+        with connection:
+            for batch in batches:
+                rows = zip(*(column.to_pylist() for column in batch.columns))
+                connection.executemany(f"INSERT INTO temp.staged VALUES ({slots})", rows)
+        with connection:
+            connection.execute("BEGIN IMMEDIATE")
+            moved = connection.execute(
+                f"""INSERT INTO main.{table} ({columns}) SELECT * FROM temp.staged WHERE true
+                    ON CONFLICT (symbol, price_date) DO UPDATE SET {updates}"""
+            )
+        yield pa.record_batch({"n": [moved.rowcount]})
 
 
 def _fetch(

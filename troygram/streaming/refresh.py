@@ -5,23 +5,30 @@ backfill over everything received. To that end each daily row keeps the quote th
 """
 
 from dataclasses import replace
-from datetime import date, timedelta
+from datetime import date
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from troygram.functions.dates import to_day
-from troygram.operators.closes import CLOSE_COLUMNS, daily_closes, usable_quotes
+from troygram.operators.closes import CLOSE_COLUMNS, daily_closes, quoted_by, usable_quotes
 from troygram.operators.periods import period_totals
 from troygram.operators.prices import build_daily_prices
 from troygram.plans.layers import RAW_QUOTES
 from troygram.plans.price_tables import DAILY, MONTHLY, write_averages
+from troygram.runtime import run_together
 from troygram.settings import HISTORY_START, STANDARD_PRICING, Pricing, as_of_date
-from troygram.sources.store import BY_YEAR, Store
+from troygram.sources.store import BY_YEAR, Store, Table
+from troygram.sources.tables import empty_table
 from troygram.streaming.runner import run_stream
 
 # Corrections rewrite only the years that they reach back to.
 DAILY_BY_YEAR = replace(DAILY, partition_by=BY_YEAR)
+# Quotes dated after today wait here, so no run has to search the raw layer for those come due.
+FUTURE_QUOTES = Table("future_quotes")
+
+# The store's note of the last day that the tables hold.
+_REACH = "price_tables_through"
 
 
 def keep_price_tables(
@@ -32,23 +39,48 @@ def keep_price_tables(
     start: date = HISTORY_START,
     pricing: Pricing = STANDARD_PRICING,
 ) -> None:
-    """Land each batch in the raw layer and publish it together with the three price tables."""
+    """Land each batch in the raw layer and publish it together with the three price tables.
+
+    A run that finds no new quotes, as on a weekend, still carries the tables on to ``as_of``.
+    """
     as_of = as_of_date(as_of)
 
-    def update(batch: DataFrame, store: Store) -> None:
-        arrivals = usable_quotes(store.append(RAW_QUOTES, batch), as_of, start=start)
-        if store.has(DAILY_BY_YEAR):
-            months = _restate(store, arrivals, as_of, pricing)
-        else:
-            daily = store.replace(DAILY_BY_YEAR, _daily_rows(arrivals, start, as_of, pricing))
-            months = period_totals(daily, "month", pricing)
-        write_averages(store, months, pricing)
-        store.notes["as_of"] = as_of.isoformat()
+    def take_in(quotes: DataFrame, store: Store) -> None:
+        if store.has(FUTURE_QUOTES):
+            quotes = quotes.unionByName(store.read(FUTURE_QUOTES))
+        run_together(
+            store.spark,
+            lambda: _update(store, usable_quotes(quotes, as_of, start=start), as_of, pricing),
+            lambda: store.replace(FUTURE_QUOTES, quotes.where(~quoted_by(as_of))),
+        )
+
+    def take_batch(batch: DataFrame, store: Store) -> None:
+        take_in(store.append(RAW_QUOTES, batch), store)
+
+    run_stream(stream, root, "price_tables", take_batch)
+    store = Store(stream.sparkSession, root)
+    if _REACH in store.notes and _stored_through(store) < as_of:
+        take_in(empty_table(store.spark, stream.schema), store)
+        store.publish()
+
+
+def _stored_through(store: Store) -> date:
+    return date.fromisoformat(store.notes[_REACH])
+
 
-    run_stream(stream, root, "price_tables", update)
+def _update(store: Store, arrivals: DataFrame, as_of: date, pricing: Pricing) -> None:
+    if _REACH in store.notes:
+        months = _restate(store, arrivals, as_of, pricing)
+    elif store.has(DAILY):
+        raise ValueError(f"the price tables under {store.root} belong to a batch job")
+    else:
+        daily = store.replace(DAILY_BY_YEAR, _daily_rows(arrivals, None, as_of, pricing))
+        months = period_totals(daily, "month", pricing)
+    write_averages(store, months, pricing)
+    store.notes[_REACH] = as_of.isoformat()
 
 
-def _daily_rows(usable: DataFrame, first: date, last: date, pricing: Pricing) -> DataFrame:
+def _daily_rows(usable: DataFrame, first: date | None, last: date, pricing: Pricing) -> DataFrame:
     daily = build_daily_prices(daily_closes(usable), last, pricing, since=F.lit(first))
     return daily.select(*CLOSE_COLUMNS, *pricing.columns)
 
@@ -58,13 +90,9 @@ def _restate(store: Store, arrivals: DataFrame, as_of: date, pricing: Pricing) -
 
     Returns the totals of all months, rewritten or not.
     """
-    stored_through = date.fromisoformat(store.notes["as_of"])
+    stored_through = _stored_through(store)
     if as_of < stored_through:
         raise ValueError(f"the price tables already reach {stored_through}")
-    if as_of > stored_through:
-        # Quotes that lay in the future when they landed may have come due.
-        due = usable_quotes(store.read(RAW_QUOTES), as_of, start=stored_through + timedelta(days=1))
-        arrivals = arrivals.unionByName(due)
 
     first = date(min([stored_through.year, *DAILY_BY_YEAR.partitions_of(arrivals)]), 1, 1)
     years = range(first.year, as_of.year + 1)

@@ -58,9 +58,9 @@ def replay(
     waiting, inbox, root = f"{folder}/waiting", f"{folder}/inbox", f"{folder}/store"
     files = FileSystem(spark, folder)
 
-    cuts = rows.approxQuantile(order, [i / n_deliveries for i in range(1, n_deliveries)], 0.01)
-    if cuts:
-        delivery_no = sum((F.col(order) > cut).cast("int") for cut in cuts)
+    shares = [number / n_deliveries for number in range(1, n_deliveries + 1)]
+    if ends := rows.approxQuantile(order, shares, 0.01):
+        delivery_no = sum((F.col(order) > end).cast("int") for end in ends)
         rows.withColumn("delivery", delivery_no).write.parquet(waiting, partitionBy="delivery")
     else:
         rows.write.parquet(f"{waiting}/delivery=0")
