@@ -1,8 +1,7 @@
 """The Spark session that tests run in."""
 
 from collections.abc import Iterator, Mapping
-from contextlib import contextmanager, redirect_stdout
-from io import StringIO
+from contextlib import contextmanager
 from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,9 +10,6 @@ from troygram import build_session
 
 NO_BROADCAST = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
 
-# On tiny tables the JVM's optimising compiler costs more than it saves.
-_QUICK_COMPILER = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m"
-
 
 def start_session(folder: Path) -> SparkSession:
     settings = {
@@ -23,7 +19,7 @@ def start_session(folder: Path) -> SparkSession:
         "spark.checkpoint.dir": str(folder / "shared"),
         "spark.sql.warehouse.dir": str(folder / "warehouse"),
         "spark.driver.memory": "4g",
-        "spark.driver.extraJavaOptions": f"{_QUICK_COMPILER} -Dderby.system.home={folder}",
+        "spark.driver.extraJavaOptions": f"-XX:+UseParallelGC -Dderby.system.home={folder}",
         "spark.ui.showConsoleProgress": "false",
         "spark.log.level": "FATAL",
     }
@@ -43,6 +39,5 @@ def settings_changed(spark: SparkSession, settings: Mapping[str, str]) -> Iterat
 
 
 def plan_of(rows: DataFrame, mode: str = "formatted") -> str:
-    with redirect_stdout(StringIO()) as printed:
-        rows.explain(mode)
-    return printed.getvalue()
+    """What ``rows.explain(mode)`` prints."""
+    return rows.sparkSession._jvm.PythonSQLUtils.explainString(rows._jdf.queryExecution(), mode)

@@ -128,6 +128,8 @@ def test_means_equal_those_of_exact_fractions(spark, decimals):
 
     groups = [group(digits) for digits in (decimals, decimals + 1, 9) for _ in range(400)]
     groups += [["225.73", "225.74"], ["0.01", "0.000000000001"], ["4e12", "-4e12", "0.03"]]
+    groups += [["1e11", *group(9)] for _ in range(400)]
+    groups += [[f"{random.uniform(4e10, 9e10):.4f}" for _ in range(2000)] for _ in range(9)]
     rows = [(number, float(cell)) for number, cells in enumerate(groups) for cell in cells]
     prices = table(spark, "number int, price double", rows).repartition(5)
     totals = prices.groupBy("number").agg(means.price_total("price", decimals).alias("total"))

@@ -1,9 +1,12 @@
 """Every named query over the awkward tables: its rows against its SQL, and its plan."""
 
+import re
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from tests.comparison import assert_matches_sql
-from tests.sessions import plan_of
+from tests.sessions import plan_of, settings_changed
 from troygram.queries.catalog import named_queries
 
 QUERIES = named_queries()
@@ -12,14 +15,30 @@ QUERIES = named_queries()
 UNSCALABLE_STEPS = ("CartesianProduct", "NestedLoopJoin", "SinglePartition", "BatchEvalPython")
 
 
-@pytest.mark.parametrize("name", QUERIES)
-def test_query_has_a_scalable_plan_and_matches_its_sql(spark, odd_dir, name):
+def check_query(spark, data_dir, name):
     query = QUERIES[name]
-    result = query.run(spark, odd_dir)
+    result = query.run(spark, data_dir)
     plan = plan_of(result)
     assert [step for step in UNSCALABLE_STEPS if step in plan] == []
     if query.sql:
-        assert_matches_sql(result, query.sql, odd_dir)
+        assert_matches_sql(result, query.sql, data_dir)
+
+
+@pytest.fixture(scope="module")
+def checks(request, spark, odd_dir):
+    """The outcome of each selected query's check. On small tables several can run at a time."""
+    selected = [
+        item.callspec.params["name"]
+        for item in request.session.items
+        if request.fixturename in item.fixturenames
+    ]
+    with ThreadPoolExecutor(4) as pool:
+        return {name: pool.submit(check_query, spark, odd_dir, name) for name in selected}
+
+
+@pytest.mark.parametrize("name", QUERIES)
+def test_query_has_a_scalable_plan_and_matches_its_sql(checks, name):
+    checks[name].result()
 
 
 @pytest.mark.parametrize(
@@ -45,6 +64,13 @@ def test_query_shuffles_no_more_than_it_needs(spark, odd_dir, name, shuffles):
     assert plan_of(QUERIES[name].run(spark, odd_dir), "simple").count("Exchange ") == shuffles
 
 
+@pytest.mark.parametrize("name", ["monthly_karat_averages", "yoy_growth", "rolling_trend"])
+def test_exact_means_generate_methods_small_enough_for_the_jvm_to_compile(spark, odd_dir, name):
+    with settings_changed(spark, {"spark.sql.adaptive.enabled": "false"}):
+        code = plan_of(QUERIES[name].run(spark, odd_dir), "codegen")
+    assert max(map(int, re.findall(r"maxMethodCodeSize:(\d+)", code))) < 8000
+
+
 def test_quote_scans_get_the_time_range_and_read_only_what_they_use(spark, odd_dir):
     plan = plan_of(QUERIES["monthly_karat_averages"].run(spark, odd_dir))
     assert "GreaterThanOrEqual(ts,2000-01-01T00:00)" in plan

@@ -5,9 +5,10 @@ rows were partitioned. Decimal sums avoid that but are several times slower. Her
 split into parts that doubles add up without error:
 
 * ``n``: 1 if there is a price;
-* ``cents``: the price in whole cents;
-* ``dust``: what is left below a cent, in whole trillionths of a cent;
-* ``outsized``: an absurdly large price, kept apart so that it cannot swamp the others.
+* ``lots``: whole lots of 2 ** 36 cents, which only an absurdly large price has. Kept apart, such a
+  price cannot swamp the others;
+* ``cents``: the remaining whole cents;
+* ``dust``: what is left below a cent, in whole trillionths of a cent.
 
 A *total* is the struct of the parts' sums. Totals can be added and subtracted, so years follow
 from months and moving means from running totals, exactly as they would from the days.
@@ -18,24 +19,24 @@ The functions take column names, and ``decimals`` sets what a "cent" is.
 from pyspark.sql import Column, WindowSpec
 from pyspark.sql import functions as F
 
-_PARTS = ("n", "cents", "dust", "outsized")
-_DUST_PER_CENT = "1e12"
-_OUTSIZED_CENTS = "1e11"
+_PARTS = ("n", "lots", "cents", "dust")
+_CENTS_PER_LOT = 2**36
+_DUST_PER_CENT = 10**12
 
 
 def _split(price: str, decimals: int) -> dict[str, str]:
     """The SQL for each part of a price."""
     price, scale = f"`{price}`", 10**decimals
-    cents = f"rint({price} * {scale})"
-    is_ordinary = f"abs({cents}) < {_OUTSIZED_CENTS}"
+    all_cents = f"rint({price} * {scale})"
+    lots = f"rint({all_cents} / {_CENTS_PER_LOT})"
     # Only the few prices with digits below a cent pay for the conversion to a decimal.
-    has_dust = f"{is_ordinary} AND {cents} / {scale} != {price}"
-    below_cent = f"CAST({price} AS DECIMAL(26, 14)) * {scale}BD - bigint({cents})"
+    has_dust = f"{all_cents} / {scale} != {price} AND abs({all_cents}) < 1e15"
+    below_cent = f"CAST({price} AS DECIMAL(29, 14)) * {scale}BD - bigint({all_cents})"
     return {
         "n": f"IF({price} IS NULL, 0, 1)",
-        "cents": f"IF({is_ordinary}, {cents}, 0)",
+        "lots": lots,
+        "cents": f"{all_cents} - {lots} * {_CENTS_PER_LOT}",
         "dust": f"IF({has_dust}, rint(double({below_cent}) * {_DUST_PER_CENT}), 0)",
-        "outsized": f"IF(NOT {is_ordinary}, {cents}, 0)",
     }
 
 
@@ -71,9 +72,13 @@ def count_of(total: str) -> Column:
 
 def mean_of(total: str, decimals: int = 2) -> Column:
     """The mean of the prices in a total, rounded half to even; null if it has none."""
-    n, cents, dust, outsized = (f"`{total}`.{name}" for name in _PARTS)
-    # An even number of cents is divided out first. That keeps the dust visible next to a large sum
-    # and leaves the direction of a tie as it was.
-    even_cents = f"2 * rint({cents} / (2 * {n}))"
-    rest = f"{cents} - {even_cents} * {n} + {dust} / {_DUST_PER_CENT} + {outsized}"
-    return F.expr(f"IF({n} > 0, ({even_cents} + rint(({rest}) / {n})) / {10**decimals}, NULL)")
+    count, lots, cents, dust = (f"`{total}`.{name}" for name in _PARTS)
+    # Inside a condition on the count, Spark would not share the terms that repeat below.
+    n = f"IF({count} > 0, double({count}), NULL)"
+    # Long division keeps the dust visible next to a large sum. Each price's share is first taken
+    # in lots and then in pairs of cents, which leaves the direction of a tie as it was.
+    lot_share = f"rint({lots} / {n})"
+    cents_left = f"(({lots} - {lot_share} * {n}) * {_CENTS_PER_LOT} + {cents})"
+    cent_share = f"2 * rint({cents_left} / (2 * {n}))"
+    last_cent = f"rint(({cents_left} - {cent_share} * {n} + {dust} / {_DUST_PER_CENT}) / {n})"
+    return F.expr(f"({lot_share} * {_CENTS_PER_LOT} + {cent_share} + {last_cent}) / {10**decimals}")

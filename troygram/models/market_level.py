@@ -17,9 +17,9 @@ def with_market_level(closes: DataFrame) -> DataFrame:
     """Add ``market_level``: the median log close of the *other* series that day, if there are any.
 
     A day is reduced to a histogram before the shuffle, so its size does not grow with the number
-    of series. Leaving one close out moves the median to one of two neighbouring entries, and only
-    those two are broadcast for each calendar day. ``market_doubt`` is the distance between them,
-    and so about how far one wrong or missing close moves the level.
+    of series. Leaving one close out moves the median to one of two neighbouring entries, and one
+    wrong close moves it an entry further. Only those four entries are broadcast for each calendar
+    day. ``market_doubt`` is the distance between the outer two.
     """
     # The join below implies this filter on one side. With it on both, they share their shuffles.
     dated = closes.where(F.isnotnull("price_date"))
@@ -31,10 +31,12 @@ def with_market_level(closes: DataFrame) -> DataFrame:
         .agg(
             F.expr("min(_step) FILTER (WHERE rank >= n DIV 2) AS _lower"),
             F.expr("min(_step) FILTER (WHERE rank > n DIV 2) AS _upper"),
+            F.expr("min(_step) FILTER (WHERE rank >= n DIV 2 - 1) AS _lowest"),
+            F.expr("min(_step) FILTER (WHERE rank >= least(n DIV 2 + 2, n)) AS _highest"),
         )
     )
     level = F.expr("IF(_step <= _lower, _upper, _lower)") / _STEPS_PER_UNIT
-    doubt = F.expr("_upper - _lower") / _STEPS_PER_UNIT
+    doubt = F.expr("_highest - _lowest") / _STEPS_PER_UNIT
     return stepped.join(F.broadcast(middles), "price_date", "left").select(
         *closes.columns, level.alias("market_level"), doubt.alias("market_doubt")
     )

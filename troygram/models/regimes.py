@@ -2,7 +2,7 @@
 
 import math
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from troygram.functions.dates import is_weekday
@@ -58,21 +58,29 @@ def regime_calendar(closes: DataFrame, reach_days: int = 30) -> DataFrame:
     )
 
 
+def _number_stretches(days: DataFrame) -> DataFrame:
+    """Set ``stretch_no``, which rises whenever a series' ``regime`` changes."""
+    changes = ~F.col("regime").eqNullSafe(F.lag("regime").over(by_date()))
+    number = F.count_if("changes").over(so_far()).cast("int")
+    return days.withColumn("changes", changes).withColumn("stretch_no", number)
+
+
 def regime_stretches(closes: DataFrame, calendar: DataFrame) -> DataFrame:
     """Cut each series' history where the market's regime changes, with its growth in each stretch.
 
-    Only a clear day ends a stretch, so a market near the boundary does not flicker. A series starts
-    in the regime 'unknown' if the calendar does not cover its first closes.
+    A stretch without a clear day joins the one before, so a market near the boundary does not
+    flicker. A series starts in the regime 'unknown' if the calendar lacks its first days.
+    Having one row per day, the calendar is small enough to broadcast.
     """
-    last_clear = F.last(F.when(F.col("is_clear"), F.col("regime")), ignorenulls=True)
-    first_known = F.first("regime", ignorenulls=True)
-    regime = F.coalesce(last_clear.over(so_far()), first_known.over(so_far()), F.lit("unknown"))
-    changes = ~F.col("regime").eqNullSafe(F.lag("regime").over(by_date()))
+    is_confirmed = F.bool_or("is_clear").over(Window.partitionBy("symbol", "stretch_no"))
+    last_confirmed = F.last("confirmed", ignorenulls=True).over(so_far())
+    first_known = F.first("regime", ignorenulls=True).over(so_far())
     return (
-        closes.join(calendar, "price_date", "left")
-        .withColumn("regime", regime)
-        .withColumn("changes", changes)
-        .withColumn("stretch_no", F.count_if("changes").over(so_far()).cast("int"))
+        closes.join(F.broadcast(calendar), "price_date", "left")
+        .transform(_number_stretches)
+        .withColumn("confirmed", F.when(is_confirmed, F.col("regime")))
+        .withColumn("regime", F.coalesce(last_confirmed, first_known, F.lit("unknown")))
+        .transform(_number_stretches)
         .groupBy("symbol", "stretch_no", "regime")
         .agg(
             F.min("price_date").alias("start_date"),
