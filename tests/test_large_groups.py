@@ -3,6 +3,7 @@
 import statistics
 from collections import defaultdict
 from datetime import datetime, timedelta
+from itertools import pairwise
 from random import Random
 
 import pytest
@@ -14,7 +15,7 @@ from troygram.operators.lookups import for_each_option, lookup_join
 from troygram.operators.medians import daily_medians
 from troygram.operators.resume import Cursors
 from troygram.operators.sequences import BLOCK, Sequences, as_of_join
-from troygram.operators.skew import salted_join
+from troygram.operators.skew import even_cuts, salted_join
 
 TICKS = "key string, seq bigint, value int"
 
@@ -37,6 +38,13 @@ def test_only_the_hot_group_is_cut_and_its_blocks_are_small(spark, ticks):
     assert largest_block(sequences) < len(ticks) / 16
 
 
+def test_cuts_for_many_tasks_stay_even_although_they_come_from_a_sample(spark):
+    with settings_changed(spark, {"spark.sql.shuffle.partitions": "250"}):
+        (cuts,) = even_cuts(spark.range(10**6), F.col("id"))
+    sizes = [end - start for start, end in pairwise([0, *cuts, 10**6])]
+    assert sizes == pytest.approx([1000] * 1000, rel=0.8)
+
+
 def test_a_flood_of_copies_does_not_make_a_large_block(spark, ticks):
     flooded = table(spark, TICKS, ticks + [ticks[77]] * 1500)
     assert largest_block(Sequences.of(flooded, ["key"], "seq")) < len(ticks) / 8

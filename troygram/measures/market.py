@@ -139,7 +139,7 @@ def series_counts(usable: DataFrame) -> DataFrame:
     )
 
 
-def jump_thresholds(closes: DataFrame, instruments: DataFrame, accuracy: int = 10_000) -> DataFrame:
+def jump_thresholds(closes: DataFrame, instruments: DataFrame, accuracy: int = 5000) -> DataFrame:
     """The usual, rare and extreme size of a daily move, per kind of instrument and year."""
     moves = close_steps(closes).selectExpr(
         "symbol", "year(price_date) AS price_year", "abs(close_usd / prev_close - 1) AS move"

@@ -10,7 +10,7 @@ from troygram.models.market_level import with_premium
 from troygram.operators.calendar import by_date
 from troygram.operators.lookups import lookup_join, with_instrument_label
 from troygram.operators.skew import salted_join
-from troygram.runtime import materialize
+from troygram.runtime import for_sketching, materialize
 from troygram.settings import JUMP_THRESHOLD
 
 # Each signal with the smallest spread that it is credited with, for feeds in which it never varies.
@@ -79,9 +79,8 @@ def quote_signals(quotes: DataFrame, instruments: DataFrame) -> DataFrame:
 def learn_normal(signals: DataFrame) -> DataFrame:
     """Per kind of instrument, the low tail, median and high tail of each signal."""
     shares = [_TAIL, 0.5, 1 - _TAIL]
-    return signals.groupBy("kind").agg(
-        *(F.percentile_approx(f"signals.{name}", shares, 2000).alias(name) for name in _MIN_SPREAD)
-    )
+    sketches = (F.percentile_approx(f"signals.{x}", shares, 1000).alias(x) for x in _MIN_SPREAD)
+    return for_sketching(signals).groupBy("kind").agg(*sketches)
 
 
 def _deviations(name: str) -> Column:

@@ -50,7 +50,8 @@ def _with_market(months: DataFrame) -> DataFrame:
     market = months.groupBy("month_end").agg(
         (F.sum(freshness * F.col("own_drift")) / F.sum(freshness)).alias("market_drift")
     )
-    return months.join(market, "month_end").withColumns(
+    # The market has one row per calendar month, however many series there are.
+    return months.join(F.broadcast(market), "month_end").withColumns(
         {"constant": F.lit(1.0), "unseen_drift": F.expr("staleness * market_drift")}
     )
 

@@ -30,7 +30,7 @@ def market_volatility(closes: DataFrame, reach_days: int = 30) -> DataFrame:
     daily_steps = close_steps(closes).where(
         is_weekday("price_date") & (F.datediff("price_date", "prev_date") <= _MAX_STEP_DAYS)
     )
-    move = F.percentile_approx(F.expr("ln(close_usd) - ln(prev_close)"), 0.5)
+    move = F.percentile_approx(F.expr("ln(close_usd) - ln(prev_close)"), 0.5, 500)
     weight = reach_days + 1 - F.abs("offset")
     return (
         daily_steps.groupBy("price_date")

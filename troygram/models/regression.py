@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from troygram.functions.columns import ColumnOrName, as_column, clipped
+from troygram.runtime import for_sketching
 
 logger = logging.getLogger(__name__)
 
@@ -44,7 +45,8 @@ def judge(
     predictions: DataFrame, weights: dict[str, float], model: str, baseline: str
 ) -> Backtest:
     """Measure and log how far the ``model`` and ``baseline`` columns are from ``actual_usd``."""
-    errors = (f"percentile_approx(abs(ln({name} / actual_usd)), 0.5)" for name in (model, baseline))
-    model_error, baseline_error = predictions.selectExpr(*errors).first()
+    errors = (F.abs(F.log(F.col(name) / F.col("actual_usd"))) for name in (model, baseline))
+    medians = (F.percentile_approx(error, 0.5, 1000) for error in errors)
+    model_error, baseline_error = for_sketching(predictions).agg(*medians).first()
     logger.info("median log error: %s %s, %s %s", model, model_error, baseline, baseline_error)
     return Backtest(predictions, weights, model_error, baseline_error)

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
 from troygram.operators.skew import salted_join
-from troygram.runtime import fits_broadcast, materialize
+from troygram.runtime import fits_broadcast, materialize, shuffle_partitions
 
 MAX_INLINE_OPTIONS = 100
 
@@ -50,7 +50,7 @@ def for_each_option(
 
 
 def _join_on_salt(rows: DataFrame, options: DataFrame) -> DataFrame:
-    n_salts = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    n_salts = shuffle_partitions(rows.sparkSession)
     salted = rows.withColumn("_salt", F.pmod(F.hash(*rows.columns), F.lit(n_salts)))
     copies = options.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(n_salts - 1))))
     return salted.join(copies, "_salt").drop("_salt")

@@ -16,7 +16,7 @@ def ranked_values(rows: DataFrame, value: str) -> DataFrame:
     )
 
 
-def daily_medians(rows: DataFrame, value: str, accuracy: int = 10_000) -> DataFrame:
+def daily_medians(rows: DataFrame, value: str, accuracy: int = 1000) -> DataFrame:
     """Per ``price_date``, the number ``n`` of values, all non-null, and their exact ``median``.
 
     A mergeable sketch brackets the middle of each day. A second pass clamps every value into that

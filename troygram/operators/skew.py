@@ -1,7 +1,7 @@
 """Finding keys that hold too many rows for one task, and joining on such keys.
 
-A key is hot if several evenly spaced quantiles of the keys' hashes fall on it. The quantiles come
-from one sketching pass without a shuffle. They only decide where work runs, never its result.
+A key is hot if several evenly spaced quantiles of the keys' hashes fall on it. The quantiles are
+estimates. They only decide where work runs: every row is processed, and results are exact.
 """
 
 from collections import Counter
@@ -10,17 +10,29 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from troygram.runtime import for_sketching, shuffle_partitions
+
 _SLICES_PER_PARTITION = 4
 _MAX_SLICES = 20_000
 
+# Sketches fine enough for more slices would be too large to merge, so a sample stands in.
+_MAX_SLICES_FROM_ALL_ROWS = 256
+_SAMPLED_PER_SLICE = 100
+_SAMPLE_TASKS = 16
+
 
 def even_cuts(rows: DataFrame, *values: Column) -> list[list[float]]:
     """For each numeric value, the quantiles that cut the rows into slices smaller than a task."""
-    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    n_slices = min(_SLICES_PER_PARTITION * partitions, _MAX_SLICES)
+    n_slices = min(_SLICES_PER_PARTITION * shuffle_partitions(rows.sparkSession), _MAX_SLICES)
     named = rows.select(*(value.alias(f"value_{index}") for index, value in enumerate(values)))
+    if n_slices <= _MAX_SLICES_FROM_ALL_ROWS:
+        sketched = for_sketching(named)
+    else:
+        wanted = _SAMPLED_PER_SLICE * n_slices
+        sample = named.sample(wanted / max(wanted, named.count()), seed=0)
+        sketched = sample.repartition(_SAMPLE_TASKS)
     shares = [number / n_slices for number in range(1, n_slices)]
-    return named.approxQuantile(named.columns, shares, 0.25 / n_slices)
+    return sketched.approxQuantile(named.columns, shares, 0.25 / n_slices)
 
 
 def hot_values(cuts: Sequence[float]) -> dict[float, int]:

@@ -47,6 +47,16 @@ def materialize(rows: DataFrame, label: str) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
+def shuffle_partitions(spark: SparkSession) -> int:
+    """How many tasks the session splits a shuffle into, which should follow the data's size."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
+def for_sketching(rows: DataFrame) -> DataFrame:
+    """A scan's rows in fewer tasks. Each makes its own sketch, and one task must merge them all."""
+    return rows.coalesce(shuffle_partitions(rows.sparkSession))
+
+
 def fits_broadcast(written: DataFrame) -> bool:
     """Whether the files of a materialized table are within the session's broadcast threshold."""
     spark = written.sparkSession

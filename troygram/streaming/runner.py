@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from troygram.runtime import scratch_folder
+from troygram.runtime import for_sketching, scratch_folder
 from troygram.sources.files import FileSystem
 from troygram.sources.store import Store
 
@@ -59,7 +59,7 @@ def replay(
     files = FileSystem(spark, folder)
 
     shares = [number / n_deliveries for number in range(1, n_deliveries + 1)]
-    if ends := rows.approxQuantile(order, shares, 0.01):
+    if ends := for_sketching(rows).approxQuantile(order, shares, 0.01):
         delivery_no = sum((F.col(order) > end).cast("int") for end in ends)
         rows.withColumn("delivery", delivery_no).write.parquet(waiting, partitionBy="delivery")
     else:
