@@ -16,7 +16,7 @@ from troygram.plans.corrections import (
     restate_months,
 )
 from troygram.plans.dashboard import export_sheets, read_export
-from troygram.plans.price_tables import PriceTables
+from troygram.plans.price_tables import MONTHLY, PriceTables
 from troygram.plans.refresh import backfill, refresh, refresh_on_schedule
 from troygram.settings import PRICE_COLUMNS
 from troygram.sources.store import Store
@@ -69,6 +69,18 @@ def test_append_only_runs_leave_out_the_weekend_between_them(spark, root, either
     ]
 
 
+def test_means_kept_up_by_refreshes_equal_those_of_the_daily_table(spark, root):
+    halted = [("2021-12-30", 1800, "HALTED"), ("2024-01-31", 2100, "HALTED")]
+    ticks = quotes(spark, [("2021-11-29", 1790), ("2021-12-31", 1810), *halted, *WEEK])
+    backfill(ticks, root, day("2021-12-30"))
+    refresh(ticks, root, day("2022-01-02"))
+    finished_months = Store(spark, root).folders(MONTHLY, [0])
+    tables = refresh(ticks, root, NEXT_SUNDAY).tables
+
+    assert rows_of(tables.stacked()) == rows_of(PriceTables.of(tables.daily).stacked())
+    assert set(finished_months) < set(Store(spark, root).folders(MONTHLY))
+
+
 def test_a_refresh_by_arrival_looks_only_at_new_and_waiting_quotes(spark, root):
     on_friday = [Quote("2024-01-26", 2000), Quote("2024-01-29", 2030, "AHEAD", landed="2024-01-20")]
     after_the_run = Quote("2024-01-25", 2000, "LATE", landed="2024-01-26 23:00:00")
@@ -123,6 +135,14 @@ def test_extending_the_clean_layer_replaces_carried_days_but_no_earlier_one(
     assert files_under(root) == before
 
 
+def test_extending_in_steps_equals_one_rebuild_if_no_quote_is_late(spark, root, tmp_path):
+    ticks = quotes(spark, [("2023-12-29", 1990, "EXPIRED"), *WEEK])
+    for run_date in (day("2023-12-30"), SUNDAY, NEXT_SUNDAY):
+        clean = layers.extend_clean(ticks, root, run_date)
+    rebuilt = layers.rebuild_clean(ticks, str(tmp_path / "anew"), NEXT_SUNDAY)
+    assert rows_of(clean) == rows_of(rebuilt)
+
+
 def test_rebuilding_replaces_the_clean_layer_and_leaves_the_raw_one(spark, root):
     ticks = quotes(spark, [("2024-01-26 10:00:00", 2000), ("2024-01-26 16:00:00", -1)])
     raw = layers.land_raw(ticks, root)

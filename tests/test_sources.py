@@ -113,6 +113,11 @@ def test_a_vendor_frame_gives_the_close_of_its_first_ticker(spark, columns, clos
     assert rows_of(result.drop("seq")) == [("AU", "2024-01-02 00:00:00", 2000)]
 
 
+def test_a_vendor_frame_may_spell_out_a_missing_close(spark):
+    frame = table(spark, "Date string, Close string", [("2024-01-02", "null"), ("2024-01-03", "5")])
+    assert rows_of(vendor_quotes(frame, "AU"), "close_usd") == [(None,), (5,)]
+
+
 @pytest.mark.parametrize("line_end", ["\n", "\r\n"])
 def test_a_sheet_saved_as_csv_can_be_cleaned(spark, tmp_path, line_end):
     header = "Date,Checked by,SAR_18K,SAR_21K,SAR_22K,SAR_24K"

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from troygram.functions.dates import day_after, period_end
-from troygram.models.regression import Backtest, fit_weights, judge, predict
+from troygram.models.regression import Backtest, evaluate, fit_weights, predict
 from troygram.operators.calendar import by_date
 from troygram.runtime import materialize
 
@@ -71,4 +71,4 @@ def backtest_forecast(closes: DataFrame, test_from: date, test_through: date) ->
     predictions = rows.where(month_end.between(test_from, test_through)).select(
         "symbol", "month_end", "actual_usd", "baseline_usd", forecast.alias("forecast_usd")
     )
-    return judge(predictions, weights, "forecast_usd", "baseline_usd")
+    return evaluate(predictions, weights, "forecast_usd", "baseline_usd")

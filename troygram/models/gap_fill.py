@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from troygram.functions.columns import clipped
 from troygram.models.market_level import with_premium
-from troygram.models.regression import Backtest, fit_weights, judge, predict
+from troygram.models.regression import Backtest, evaluate, fit_weights, predict
 from troygram.operators.calendar import by_date
 from troygram.runtime import materialize
 from troygram.settings import JUMP_THRESHOLD
@@ -58,4 +58,4 @@ def backtest_gap_fill(closes: DataFrame, test_from: date) -> Backtest:
     predictions = rows.where(is_held_out).select(
         "symbol", "price_date", "actual_usd", "carried_usd", estimate.alias("estimate_usd")
     )
-    return judge(predictions, weights, "estimate_usd", "carried_usd")
+    return evaluate(predictions, weights, "estimate_usd", "carried_usd")

@@ -1,4 +1,4 @@
-"""Fitting and judging small linear models of log prices."""
+"""Fitting and evaluating small linear models of log prices."""
 
 import logging
 from collections.abc import Sequence
@@ -41,7 +41,7 @@ def predict(weights: dict[str, float], limit: float) -> Column:
     return clipped(sum(F.col(name) * weight for name, weight in weights.items()), limit)
 
 
-def judge(
+def evaluate(
     predictions: DataFrame, weights: dict[str, float], model: str, baseline: str
 ) -> Backtest:
     """Measure and log how far the ``model`` and ``baseline`` columns are from ``actual_usd``."""

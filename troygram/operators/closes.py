@@ -24,6 +24,7 @@ def select_close(vendor_rows: DataFrame, field: str) -> DataFrame:
     """Replace the vendor's close field by ``close_usd``.
 
     A multi-level field, which is a struct or array with one entry per ticker, gives its first.
+    Text that is no number, as vendors write for a day without a price, becomes null.
     """
     close = F.col(f"`{field}`")
     field_type = vendor_rows.schema[field].dataType
@@ -31,7 +32,7 @@ def select_close(vendor_rows: DataFrame, field: str) -> DataFrame:
         close = close.getField(field_type.names[0])
     elif isinstance(field_type, ArrayType):
         close = F.get(close, 0)
-    replaced = vendor_rows.withColumn(field, close.cast("double"))
+    replaced = vendor_rows.withColumn(field, close.try_cast("double"))
     return replaced.withColumnRenamed(field, "close_usd")
 
 

@@ -12,9 +12,9 @@ from troygram.runtime import fits_broadcast, materialize
 from troygram.settings import HISTORY_START
 
 
-def last_stored_date(history: DataFrame, day: str = "price_date") -> DataFrame:
+def last_stored_date(history: DataFrame) -> DataFrame:
     """Each series' cursor: ``last_date``, the latest day in its history."""
-    return history.groupBy("symbol").agg(F.max(day).alias("last_date"))
+    return history.groupBy("symbol").agg(F.max("price_date").alias("last_date"))
 
 
 def row_counts(history: DataFrame) -> DataFrame:

@@ -39,6 +39,7 @@ def consensus_outliers(
     closes: DataFrame, min_symbols: int = 3, threshold: float = JUMP_THRESHOLD
 ) -> DataFrame:
     """The closes that are far from the exact median of all series' closes on their day."""
+    # One row per calendar day, so it can be broadcast however many series there are.
     market = daily_medians(closes, "close_usd").where(F.col("n") >= min_symbols)
     return (
         closes.join(F.broadcast(market), "price_date")

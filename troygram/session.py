@@ -9,6 +9,8 @@ _DEFAULT_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     # Recording the Python call site of every column expression triples the time to build a plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # Without this, a small table that is cached is written as one file per shuffle partition.
+    "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
     # Scheduled runs and restarted streams repeat their plans. These two let them reuse the code
     # that was compiled the first time.
     "spark.sql.artifact.isolation.enabled": "false",

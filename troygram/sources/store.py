@@ -132,7 +132,10 @@ class Store:
     def replace(
         self, table: Table, rows: DataFrame, partitions: Collection[int] | None = None
     ) -> DataFrame:
-        """Put the rows in place of the whole table, or of the given partitions."""
+        """Put the rows in place of the whole table, or of the given partitions.
+
+        Rows that belong in other partitions than those are added to them.
+        """
         return self._record(table, rows.schema, self._write(table, rows), replaced=partitions)
 
     def replace_partitions(self, table: Table, rows: DataFrame) -> DataFrame:

@@ -76,7 +76,7 @@ def _update(store: Store, arrivals: DataFrame, as_of: date, pricing: Pricing) ->
     else:
         daily = store.replace(DAILY_BY_YEAR, _daily_rows(arrivals, None, as_of, pricing))
         months = period_totals(daily, "month", pricing)
-    write_averages(store, months, pricing)
+    write_averages(store, months, as_of, pricing)
     store.notes[_REACH] = as_of.isoformat()
 
 
