@@ -7,8 +7,10 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from tests.builders import Quote, closes, day, history, quotes, rows_of, table
+from troygram import schemas
 from troygram.operators import calendar
 from troygram.operators.closes import closes_with_counts, first_valid_date, usable_quotes
+from troygram.operators.market_days import on_market_days
 from troygram.operators.periods import monthly_averages, yearly_averages
 
 
@@ -63,6 +65,19 @@ def test_gaps_are_interpolated_by_days_and_the_tail_is_carried(spark):
     ]
 
 
+def test_a_trading_calendar_drops_closed_days_and_carries_nothing_from_them(spark):
+    from_sunday = closes(spark, {"AU": [1, None, 2, 3, None, 4]}, first="2024-01-07")
+    instruments = table(spark, schemas.INSTRUMENTS, [("AU", "Bar", "VNA")])
+    holidays = table(spark, schemas.MARKET_HOLIDAYS, [("VNA", "2024-01-10")] * 2)
+    result = on_market_days(from_sunday, instruments, holidays)
+    assert rows_of(result, "price_date", "close_usd", "is_filled") == [
+        ("2024-01-08", None, True),
+        ("2024-01-09", 2, False),
+        ("2024-01-11", 2, True),
+        ("2024-01-12", 4, False),
+    ]
+
+
 def test_only_gaps_within_one_weekend_are_weekend_holes(spark):
     days = history(spark, [("2024-01-05",), ("2024-01-08",), ("2024-01-12",), ("2024-01-22",)])
     assert rows_of(calendar.find_gaps(days)) == [

@@ -44,6 +44,11 @@ def test_strict_validation_fails_only_on_a_rejected_response(one_of_each_status)
     downloads.validate_downloads(one_of_each_status.where("download_id NOT IN (2, 3)"), strict=True)
 
 
+def test_only_the_priced_bars_of_sound_responses_become_closes(one_of_each_status):
+    flat = downloads.download_closes(one_of_each_status)
+    assert rows_of(flat) == [(5, "AU", "2024-01-02 00:00:00", 1)]
+
+
 def test_bars_outside_the_requested_range_seed_nothing(spark):
     response = responses(spark, (2, 7, [(7, 1), (5, 2030), (3, 2000), (1, 1)]))
     assert rows_of(downloads.download_prices(response), "price_date", "sar_24k") == [

@@ -141,6 +141,8 @@ def test_extending_in_steps_equals_one_rebuild_if_no_quote_is_late(spark, root,
         clean = layers.extend_clean(ticks, root, run_date)
     rebuilt = layers.rebuild_clean(ticks, str(tmp_path / "anew"), NEXT_SUNDAY)
     assert rows_of(clean) == rows_of(rebuilt)
+    with pytest.raises(ValueError, match="already reach"):
+        layers.extend_clean(ticks, root, SUNDAY)
 
 
 def test_rebuilding_replaces_the_clean_layer_and_leaves_the_raw_one(spark, root):

@@ -46,6 +46,7 @@ def test_query_has_a_scalable_plan_and_matches_its_sql(checks, name):
     [
         ("standardize_history", 0),
         ("validate_downloads", 0),
+        ("download_closes", 0),
         ("downloads_to_daily_prices", 0),
         ("clean_history", 1),
         ("tax_scenarios", 1),

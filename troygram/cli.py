@@ -77,7 +77,7 @@ def rebuild_clean(spark: SparkSession, quotes: str, root: str, as_of: date | Non
 
 def extend_clean(spark: SparkSession, quotes: str, root: str, as_of: date | None = None) -> None:
     """Bring the clean layer up to date, replacing its carried days with newer prices."""
-    layers.extend_clean(_read_quotes(spark, quotes), root, as_of, positive=True)
+    layers.extend_clean(_read_quotes(spark, quotes), root, as_of)
 
 
 def ingest(spark: SparkSession, lines: str, root: str) -> None:

@@ -11,6 +11,7 @@ from troygram.operators.closes import CLOSE_COLUMNS, close_series, first_valid_d
 from troygram.operators.periods import period_means
 from troygram.operators.prices import build_daily_prices
 from troygram.operators.resume import Cursors
+from troygram.plans.reach import advance_reach, set_reach
 from troygram.settings import STANDARD_PRICING, Pricing, as_of_date
 from troygram.sources.store import BY_YEAR, Store, Table
 
@@ -63,7 +64,8 @@ def publish_monthly_means(
     daily = build_daily_prices(close_series(quotes, as_of), as_of, pricing)
     store = Store(quotes.sparkSession, root)
     means = store.replace(MONTHLY_MEANS, _monthly_rows(daily, pricing))
-    store.publish(monthly_means_through=as_of.isoformat())
+    set_reach(store, MONTHLY_MEANS, as_of)
+    store.publish()
     return means
 
 
@@ -84,9 +86,7 @@ def restate_months(
     as_of = as_of_date(as_of)
     store = Store(quotes.sparkSession, root)
     before = store.read(MONTHLY_MEANS)
-    stored_through = date.fromisoformat(store.notes["monthly_means_through"])
-    if as_of < stored_through:
-        raise ValueError(f"the stored means already reach {stored_through}")
+    stored_through = advance_reach(store, MONTHLY_MEANS, as_of)
 
     touched = Cursors(first_valid_date(usable_quotes(arrivals, as_of)))
     since = F.trunc(F.least("first_date", F.lit(stored_through + timedelta(days=1))), "month")
@@ -100,7 +100,7 @@ def restate_months(
 
     restated = _monthly_rows(build_daily_prices(closes, as_of, pricing, since=since), pricing)
     after = store.upsert(MONTHLY_MEANS, restated, ["symbol", "price_date"])
-    store.publish(monthly_means_through=as_of.isoformat())
+    store.publish()
     return _changed_months(before, after, pricing.columns)
 
 

@@ -9,6 +9,7 @@ from troygram.functions.dates import day_after
 from troygram.operators.closes import close_series, daily_closes, usable_quotes
 from troygram.operators.prices import build_daily_prices, project_clean
 from troygram.operators.resume import Cursors
+from troygram.plans.reach import advance_reach, set_reach
 from troygram.runtime import cached, materialize, run_together
 from troygram.settings import HISTORY_START, STANDARD_PRICING, Pricing, as_of_date
 from troygram.sources.feed_lines import accepted_quotes, parse_lines, rejected_lines
@@ -57,6 +58,7 @@ def rebuild_clean(
     daily = build_daily_prices(close_series(raw, as_of, start=start, positive=True), as_of, pricing)
     store = Store(raw.sparkSession, root)
     clean = store.replace(CLEAN_PRICES, project_clean(daily, pricing))
+    set_reach(store, CLEAN_PRICES, as_of)
     store.publish()
     return clean
 
@@ -67,17 +69,18 @@ def extend_clean(
     as_of: date | None = None,
     *,
     start: date = HISTORY_START,
-    positive: bool = False,
+    positive: bool = True,
     pricing: Pricing = STANDARD_PRICING,
 ) -> DataFrame:
     """Bring the clean layer up to ``as_of`` without leaving holes, and return it.
 
     Each series resumes *at* its last day with a real quote, so newer prices replace the carried
     tail. Earlier days stay as they are; :func:`rebuild_clean` takes in quotes that late. A run that
-    would change no row writes nothing.
+    would change no row writes nothing. With ``positive=False``, zero and negative prices count.
     """
     as_of = as_of_date(as_of)
     store = Store(quotes.sparkSession, root)
+    advance_reach(store, CLEAN_PRICES, as_of)
     usable = usable_quotes(quotes, as_of, start=start, positive=positive)
     if store.has(CLEAN_PRICES):
         changes = _new_tails(usable, store.read(CLEAN_PRICES), as_of, pricing)

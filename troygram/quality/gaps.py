@@ -5,38 +5,33 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from troygram.functions.dates import day_after, day_before, is_weekday, period_end
+from troygram.functions.dates import day_after, day_before, period_end
 from troygram.functions.means import count_of, mean_of, price_total
 from troygram.functions.pricing import round_price
 from troygram.operators.calendar import (
-    calendar_spine,
     fill_calendar,
     find_gaps,
     interpolate_gaps,
     is_carried,
     merge_ranges,
 )
+from troygram.operators.market_days import market_days
 
 
 def missing_market_days(
     closes: DataFrame, instruments: DataFrame, holidays: DataFrame
 ) -> DataFrame:
     """The weekdays inside a series' span that have no close although its venue was open."""
-    gaps = find_gaps(closes).where("NOT weekend_only").join(instruments, "symbol", "left")
+    gaps = find_gaps(closes).where("NOT weekend_only")
     bounds = gaps.select(
         "symbol",
-        "venue",
         F.col("gap_start").alias("first_date"),
         F.col("gap_end").alias("last_date"),
         day_before("gap_start").alias("prev_date"),
         day_after("gap_end").alias("next_date"),
     )
-    closed = holidays.selectExpr("venue", "holiday_date AS price_date")
-    return (
-        calendar_spine(bounds)
-        .where(is_weekday("price_date"))
-        .join(closed, ["venue", "price_date"], "left_anti")
-        .selectExpr("symbol", "price_date AS missing_date", "venue", "prev_date", "next_date")
+    return market_days(bounds, instruments, holidays).selectExpr(
+        "symbol", "price_date AS missing_date", "venue", "prev_date", "next_date"
     )
 
 

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from troygram.operators import calendar
 from troygram.operators.closes import closes_with_counts
+from troygram.operators.market_days import on_market_days
 from troygram.operators.prices import convert_quotes
 from troygram.queries import sql
 from troygram.queries.inputs import REPORT_DATE, read_closes, read_usable
@@ -61,3 +62,25 @@ def interpolate_gaps(spark: SparkSession, data_dir: str, as_of: date = REPORT_DA
 
 INTERPOLATE_GAPS_SQL = f"""
     WITH {sql.CLOSES} SELECT symbol, price_date, usd_ounce, fill_kind FROM ({sql.interpolated()})"""
+
+
+def market_day_closes(spark: SparkSession, data_dir: str, as_of: date = REPORT_DATE) -> DataFrame:
+    """Each series on its venue's trading calendar, for figures that weekends would dilute."""
+    return on_market_days(
+        read_closes(spark, data_dir, as_of),
+        read_table(spark, data_dir, "instruments"),
+        read_table(spark, data_dir, "market_holidays"),
+    )
+
+
+MARKET_DAY_CLOSES_SQL = f"""
+    WITH {sql.CLOSES}
+    SELECT symbol, price_date, venue,
+           last(c.close_usd IGNORE NULLS) OVER ({sql.SERIES}) AS close_usd,
+           c.close_usd IS NULL AS is_filled
+    FROM (SELECT symbol, {sql.days("min(price_date)", "max(price_date)")} AS price_date
+          FROM closes GROUP BY symbol) d
+    LEFT JOIN instruments i USING (symbol) LEFT JOIN closes c USING (symbol, price_date)
+    WHERE isodow(price_date) <= 5
+      AND NOT EXISTS (SELECT 1 FROM market_holidays h
+                      WHERE h.venue = i.venue AND h.holiday_date = d.price_date)"""

@@ -86,7 +86,7 @@ def validate_downloads(spark: SparkSession, data_dir: str) -> DataFrame:
 
 _BARS = f"""read_bars AS (
     SELECT download_id, symbol, fetched_at, start_date, end_date, position,
-           {sql.moment("bar.ts")}::DATE AS price_date,
+           {sql.moment("bar.ts")} AS ts, ts::DATE AS price_date,
            if(multi_level, bar.close_levels[1], bar.close_usd) AS given,
            if(isfinite(given), given, NULL) AS close_usd
     FROM (SELECT * EXCLUDE (bars), unnest(bars) AS bar, generate_subscripts(bars, 1) AS position
@@ -108,6 +108,18 @@ _CHECKED = """checked AS (
 VALIDATE_DOWNLOADS_SQL = f"WITH {_BARS}, {_CHECKED} SELECT * FROM checked"
 
 
+def download_closes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The closes in each sound vendor response, flat or multi-level, as typed rows."""
+    return downloads.download_closes(read_table(spark, data_dir, "downloads"))
+
+
+DOWNLOAD_CLOSES_SQL = f"""
+    WITH {_BARS}, {_CHECKED}
+    SELECT download_id, symbol, ts, close_usd
+    FROM read_bars JOIN checked USING (download_id, symbol)
+    WHERE status = 'ok' AND close_usd IS NOT NULL"""
+
+
 def downloads_to_daily_prices(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each sound vendor response as gap-free daily prices per gram. Rejections are logged."""
     responses = read_table(spark, data_dir, "downloads")

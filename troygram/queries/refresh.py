@@ -144,8 +144,8 @@ def refresh_continuous(spark: SparkSession, data_dir: str, as_of: date = REPORT_
     """The clean layer after two runs four weeks apart, the second replacing carried days."""
     quotes, root = read_table(spark, data_dir, "quotes"), scratch_folder(spark, "continuous")
     earlier = as_of - timedelta(weeks=4)
-    extend_clean(quotes.where(landed_by(earlier)), root, earlier)
-    return extend_clean(quotes.where(landed_by(as_of)), root, as_of)
+    extend_clean(quotes.where(landed_by(earlier)), root, earlier, positive=False)
+    return extend_clean(quotes.where(landed_by(as_of)), root, as_of, positive=False)
 
 
 _EARLIER = "DATE '2025-12-28'"

@@ -16,6 +16,7 @@ from troygram.operators.periods import period_totals
 from troygram.operators.prices import build_daily_prices
 from troygram.plans.layers import RAW_QUOTES
 from troygram.plans.price_tables import DAILY, MONTHLY, write_averages
+from troygram.plans.reach import advance_reach, reach_of
 from troygram.runtime import run_together
 from troygram.settings import HISTORY_START, STANDARD_PRICING, Pricing, as_of_date
 from troygram.sources.store import BY_YEAR, Store, Table
@@ -27,9 +28,6 @@ DAILY_BY_YEAR = replace(DAILY, partition_by=BY_YEAR)
 # Quotes dated after today wait here, so no run has to search the raw layer for those come due.
 FUTURE_QUOTES = Table("future_quotes")
 
-# The store's note of the last day that the tables hold.
-_REACH = "price_tables_through"
-
 
 def keep_price_tables(
     stream: DataFrame,
@@ -59,25 +57,20 @@ def keep_price_tables(
 
     run_stream(stream, root, "price_tables", take_batch)
     store = Store(stream.sparkSession, root)
-    if _REACH in store.notes and _stored_through(store) < as_of:
+    if (reach := reach_of(store, DAILY_BY_YEAR)) and reach < as_of:
         take_in(empty_table(store.spark, stream.schema), store)
         store.publish()
 
 
-def _stored_through(store: Store) -> date:
-    return date.fromisoformat(store.notes[_REACH])
-
-
 def _update(store: Store, arrivals: DataFrame, as_of: date, pricing: Pricing) -> None:
-    if _REACH in store.notes:
-        months = _restate(store, arrivals, as_of, pricing)
+    if stored_through := advance_reach(store, DAILY_BY_YEAR, as_of):
+        months = _restate(store, arrivals, stored_through, as_of, pricing)
     elif store.has(DAILY):
         raise ValueError(f"the price tables under {store.root} belong to a batch job")
     else:
         daily = store.replace(DAILY_BY_YEAR, _daily_rows(arrivals, None, as_of, pricing))
         months = period_totals(daily, "month", pricing)
     write_averages(store, months, as_of, pricing)
-    store.notes[_REACH] = as_of.isoformat()
 
 
 def _daily_rows(usable: DataFrame, first: date | None, last: date, pricing: Pricing) -> DataFrame:
@@ -85,15 +78,13 @@ def _daily_rows(usable: DataFrame, first: date | None, last: date, pricing: Pric
     return daily.select(*CLOSE_COLUMNS, *pricing.columns)
 
 
-def _restate(store: Store, arrivals: DataFrame, as_of: date, pricing: Pricing) -> DataFrame:
+def _restate(
+    store: Store, arrivals: DataFrame, stored_through: date, as_of: date, pricing: Pricing
+) -> DataFrame:
     """Rewrite the daily table from the first year that the arrivals or the passing days affect.
 
     Returns the totals of all months, rewritten or not.
     """
-    stored_through = _stored_through(store)
-    if as_of < stored_through:
-        raise ValueError(f"the price tables already reach {stored_through}")
-
     first = date(min([stored_through.year, *DAILY_BY_YEAR.partitions_of(arrivals)]), 1, 1)
     years = range(first.year, as_of.year + 1)
     # The row of the first day brings in the close that is carried over from the years before.
