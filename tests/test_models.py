@@ -158,6 +158,19 @@ def test_a_planted_turbulent_spell_is_found(spark):
     assert sum(stretch.n_closes for stretch in found) == 800
 
 
+def test_a_stretch_counts_from_its_first_day_but_only_if_it_has_a_clear_one(spark):
+    days = [("calm", True), ("turbulent", False), ("calm", False)]
+    days += [("turbulent", False), ("turbulent", True)]
+    rows = [(f"2024-01-0{on}", 0.1, *labels) for on, labels in enumerate(days, start=2)]
+    columns = "price_date date, volatility double, regime string, is_clear boolean"
+    stretches = regime_stretches(closes(spark, {"AU": range(1, 8)}), table(spark, columns, rows))
+    assert rows_of(stretches, "stretch_no", "regime", "start_close", "end_close") == [
+        (1, "unknown", 1, 1),
+        (2, "calm", 2, 4),
+        (3, "turbulent", 5, 7),
+    ]
+
+
 def test_planted_anomalies_score_highest_and_name_their_cause(spark):
     times = [datetime(2024, 1, 1, 16) + timedelta(days=offset) for offset in range(150)]
     ticks = [

@@ -2,7 +2,7 @@
 
 import math
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from troygram.functions.dates import is_weekday
@@ -58,37 +58,48 @@ def regime_calendar(closes: DataFrame, reach_days: int = 30) -> DataFrame:
     )
 
 
-def _number_stretches(days: DataFrame) -> DataFrame:
-    """Set ``stretch_no``, which rises whenever a series' ``regime`` changes."""
-    changes = ~F.col("regime").eqNullSafe(F.lag("regime").over(by_date()))
-    number = F.count_if("changes").over(so_far()).cast("int")
-    return days.withColumn("changes", changes).withColumn("stretch_no", number)
-
-
 def regime_stretches(closes: DataFrame, calendar: DataFrame) -> DataFrame:
     """Cut each series' history where the market's regime changes, with its growth in each stretch.
 
     A stretch without a clear day joins the one before, so a market near the boundary does not
     flicker. A series starts in the regime 'unknown' if the calendar lacks its first days.
-    Having one row per day, the calendar is small enough to broadcast.
     """
-    is_confirmed = F.bool_or("is_clear").over(Window.partitionBy("symbol", "stretch_no"))
-    last_confirmed = F.last("confirmed", ignorenulls=True).over(so_far())
-    first_known = F.first("regime", ignorenulls=True).over(so_far())
+    # Having one row per day, the calendar can be broadcast however many series there are.
+    single_days = closes.join(F.broadcast(calendar), "price_date", "left").selectExpr(
+        "*",
+        "price_date AS end_date",
+        "1L AS n_closes",
+        "close_usd AS start_close",
+        "close_usd AS end_close",
+    )
+    last_clear = F.last(F.when(F.col("is_clear"), F.col("regime")), ignorenulls=True)
+    first_known = F.first("regime", ignorenulls=True)
+    settled = F.coalesce(last_clear.over(so_far()), first_known.over(so_far()), F.lit("unknown"))
     return (
-        closes.join(F.broadcast(calendar), "price_date", "left")
-        .transform(_number_stretches)
-        .withColumn("confirmed", F.when(is_confirmed, F.col("regime")))
-        .withColumn("regime", F.coalesce(last_confirmed, first_known, F.lit("unknown")))
-        .transform(_number_stretches)
+        single_days.transform(_merge_neighbours)
+        .withColumn("regime", settled)
+        .transform(_merge_neighbours)
+        .drop("is_clear")
+        .withColumnsRenamed({"price_date": "start_date", "volatility": "market_volatility"})
+        .withColumn("growth_pct", percent_change("end_close", "start_close"))
+    )
+
+
+def _merge_neighbours(stretches: DataFrame) -> DataFrame:
+    """Merge a series' successive stretches of one regime. Each starts on its ``price_date``."""
+    changes = ~F.col("regime").eqNullSafe(F.lag("regime").over(by_date()))
+    n_measured = "sum(n_closes) FILTER (WHERE volatility IS NOT NULL)"
+    return (
+        stretches.withColumn("changes", changes)
+        .withColumn("stretch_no", F.count_if("changes").over(so_far()).cast("int"))
         .groupBy("symbol", "stretch_no", "regime")
         .agg(
-            F.min("price_date").alias("start_date"),
-            F.max("price_date").alias("end_date"),
-            F.count("*").alias("n_closes"),
-            F.avg("volatility").alias("market_volatility"),
-            F.min_by("close_usd", "price_date").alias("start_close"),
-            F.max_by("close_usd", "price_date").alias("end_close"),
+            F.min("price_date").alias("price_date"),
+            F.max("end_date").alias("end_date"),
+            F.sum("n_closes").alias("n_closes"),
+            F.expr(f"sum(volatility * n_closes) / {n_measured} AS volatility"),
+            F.min_by("start_close", "price_date").alias("start_close"),
+            F.max_by("end_close", "price_date").alias("end_close"),
+            F.bool_or("is_clear").alias("is_clear"),
         )
-        .withColumn("growth_pct", percent_change("end_close", "start_close"))
     )

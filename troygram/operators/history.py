@@ -113,8 +113,19 @@ def append_history(stored: DataFrame, new: DataFrame) -> DataFrame:
 def merge_increment(
     stored: DataFrame, new: DataFrame, prefer: Literal["stored", "new"] = "stored"
 ) -> DataFrame:
-    """One row per series and day of either history; ``origin`` tells which side it came from."""
-    both = append_history(
-        stored.withColumn("origin", F.lit("stored")), new.withColumn("origin", F.lit("new"))
-    )
-    return dedupe_by_date(both, F.col("origin") != prefer)
+    """One row per series and day of either history; ``origin`` tells which side it came from.
+
+    Where both have a day, the preferred side's row wins whole. A column that it lacks is null.
+    """
+    day = ["symbol", "price_date"]
+    columns = append_history(stored, new).drop(*day).schema
+
+    def packed(rows: DataFrame, origin: str) -> DataFrame:
+        absent = [field for field in columns if field.name not in rows.columns]
+        nulls = {field.name: F.lit(None).cast(field.dataType) for field in absent}
+        row = F.struct(*columns.names, F.lit(origin).alias("origin"))
+        return rows.withColumns(nulls).select(*day, row.alias(origin))
+
+    # Both sides come out of an aggregate by series and day, so this join needs no new shuffle.
+    both = packed(stored, "stored").join(packed(new, "new"), day, "full")
+    return both.withColumn("winner", F.coalesce(prefer, "stored", "new")).select(*day, "winner.*")

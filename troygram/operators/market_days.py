@@ -5,16 +5,18 @@ from pyspark.sql import functions as F
 
 from troygram.functions.dates import is_weekday
 from troygram.operators.calendar import align_to_calendar, calendar_spine, forward_fill
+from troygram.runtime import shuffle_partitions
 
 
-def market_days(bounds: DataFrame, instruments: DataFrame, holidays: DataFrame) -> DataFrame:
-    """Like :func:`calendar_spine`, but only the weekdays that are no holiday at the ``venue``.
+def with_venue(rows: DataFrame, instruments: DataFrame) -> DataFrame:
+    """Add the series' ``venue``, null if it is unlisted."""
+    return rows.join(instruments.select("symbol", "venue"), "symbol", "left")
 
-    A series that is unlisted or has no venue has no holidays.
-    """
-    located = bounds.join(instruments.select("symbol", "venue"), "symbol", "left")
+
+def market_days(bounds: DataFrame, holidays: DataFrame) -> DataFrame:
+    """Like :func:`calendar_spine`, but only the weekdays that are no holiday at the ``venue``."""
     closed = holidays.selectExpr("venue", "holiday_date AS price_date")
-    weekdays = calendar_spine(located).where(is_weekday("price_date"))
+    weekdays = calendar_spine(bounds).where(is_weekday("price_date"))
     return weekdays.join(closed, ["venue", "price_date"], "left_anti")
 
 
@@ -27,5 +29,7 @@ def on_market_days(closes: DataFrame, instruments: DataFrame, holidays: DataFram
     spans = closes.groupBy("symbol").agg(
         F.min("price_date").alias("first_date"), F.max("price_date").alias("last_date")
     )
-    aligned = align_to_calendar(closes, market_days(spans, instruments, holidays))
+    # Spark sizes tasks by what they read, and would leave few of them to generate all the days.
+    spread = with_venue(spans, instruments).repartition(shuffle_partitions(closes.sparkSession))
+    aligned = align_to_calendar(closes, market_days(spread, holidays))
     return forward_fill(aligned.withColumn("is_filled", F.isnull("close_usd")), ["close_usd"])

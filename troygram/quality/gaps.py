@@ -15,7 +15,7 @@ from troygram.operators.calendar import (
     is_carried,
     merge_ranges,
 )
-from troygram.operators.market_days import market_days
+from troygram.operators.market_days import market_days, with_venue
 
 
 def missing_market_days(
@@ -30,7 +30,7 @@ def missing_market_days(
         day_before("gap_start").alias("prev_date"),
         day_after("gap_end").alias("next_date"),
     )
-    return market_days(bounds, instruments, holidays).selectExpr(
+    return market_days(with_venue(bounds, instruments), holidays).selectExpr(
         "symbol", "price_date AS missing_date", "venue", "prev_date", "next_date"
     )
 
