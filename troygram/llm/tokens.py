@@ -1,6 +1,8 @@
-"""Token ids of many texts at once, from a vocabulary file of the ``tokenizers`` library."""
+"""Token ids of many texts at once, from a BPE vocabulary file of the ``tokenizers`` library."""
 
+import json
 import os
+import string
 from collections.abc import Callable
 from pathlib import Path
 
@@ -10,7 +12,8 @@ import pyarrow.compute as pc
 from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 
-from troygram.llm.arrays import Ragged, objects, slices_up_to
+from troygram.llm.arrays import Ragged, objects, text_slices
+from troygram.llm.merges import Merges
 from troygram.llm.steps import per_worker
 
 # Operators hand out token ids as binary values, in this type.
@@ -20,10 +23,11 @@ ENCODED_AT_ONCE = 2**22
 
 # The first bytes, in UTF-8, of all white space outside ASCII.
 _WIDE_SPACE_LEADS = [0xC2, 0xE1, 0xE2, 0xE3]
-_PROBE = "It's  two words,\n\n3 lines   and\tmore. ".encode()
-_CACHE_BYTES = 2**26
-_BYTES_PER_ENTRY = 120
-_LEARNED_AT_ONCE = 2**14
+# Latin, Greek and Cyrillic end here. None of their letters combines with a neighbouring letter.
+_PLAIN_CHARACTERS = 0x530
+_LONGEST_PLAIN_WORD = 48
+_PROBE = "It's  two Words,\n\n3 ÉtéLines   and\tmore. Привет ".encode()
+_PASSED_ON_AT_ONCE = 2**14
 
 
 def vocabulary_file(name: str, folder: str | None = None) -> str:
@@ -37,9 +41,10 @@ def ship_codec(spark: SparkSession, path: str) -> Callable[[], "Codec"]:
 
 
 class Codec:
-    """Gives the ids that the tokenizer would, but runs its merges once per distinct word.
+    """Gives the ids that the tokenizer would, but merges once per distinct word of a batch.
 
-    That holds for tokenizers that split text at white space before merging; others are refused.
+    Plain words, a blank and letters, are merged in NumPy; the tokenizer takes the others. This needs
+    a tokenizer that splits before blanks and punctuation, and one that fails a probe is refused.
     """
 
     def __init__(self, definition: str):
@@ -49,21 +54,34 @@ class Codec:
         size = self._tokenizer.get_vocab_size()
         self.narrow_type = np.min_scalar_type(size)
         self._tokens = pa.array(map(self._tokenizer.id_to_token, range(size)), pa.string())
-        self._known, self._known_bytes = {}, 0
 
-        added = self._tokenizer.get_added_tokens_decoder().values()
+        model = json.loads(definition)["model"]
+        ids, suffix = model["vocab"], model["end_of_word_suffix"] or ""
+        pairs = (pair.split(" ") if isinstance(pair, str) else pair for pair in model["merges"])
+        self._merges = Merges(np.array([(ids[a], ids[b], ids[a + b]) for a, b in pairs]))
+        self._at_word_end = np.array([ids.get(f"{t}{suffix}", -1) for t in objects(self._tokens)])
+        spellings = [self._spelling(chr(code), ids) for code in range(_PLAIN_CHARACTERS)]
+        self._spellings = pa.array([*spellings, None], pa.binary())
+
+        added = [t.content.encode() for t in self._tokenizer.get_added_tokens_decoder().values()]
         self._starts_word = np.arange(256) > 32
-        self._starts_word[_WIDE_SPACE_LEADS + [token.content.encode()[0] for token in added]] = False
+        self._starts_word[_WIDE_SPACE_LEADS + [token[0] for token in added]] = False
+        marks = set(string.punctuation.encode()).difference(*added)
+        self._is_mark = np.isin(np.arange(256), list(marks))
+
         expected = self._tokenizer.encode(_PROBE.decode(), add_special_tokens=False).ids
         if self.encode(Ragged.of_bytes(pa.array([_PROBE]))).values.tolist() != expected:
             raise ValueError("the tokenizer does not encode words independently of each other")
 
     def word_bounds(self, texts: Ragged) -> np.ndarray:
-        """Places that no token crosses: the ends of texts and the last blank before a word."""
+        """Places that no token crosses: text ends, the blank before a word, the mark after one."""
         values = texts.values
-        blanks = np.flatnonzero((values[:-1] == 32) | (values[:-1] == 10))
+        is_letter = (values | 32) - np.uint8(ord("a")) < 26
         is_bound = np.zeros(len(values) + 1, bool)
-        is_bound[blanks] = self._starts_word[values[1:][blanks]]
+        after_letter = np.flatnonzero(is_letter[:-1] & ~is_letter[1:] & (values[1:] != 32)) + 1
+        is_bound[after_letter] = self._is_mark.take(values.take(after_letter))
+        blanks = np.flatnonzero((values[:-1] == 32) | (values[:-1] == 10))
+        is_bound[blanks] = self._starts_word.take(values[1:].take(blanks))
         is_bound[texts.offsets] = True
         return np.flatnonzero(is_bound)
 
@@ -71,12 +89,8 @@ class Codec:
         """The ids of UTF-8 texts, in the narrowest type that holds the vocabulary."""
         bounds = self.word_bounds(texts)
         words = Ragged(texts.values, bounds).to_binary().dictionary_encode()
-        distinct = objects(words.dictionary)
-        encoded = list(map(self._known.get, distinct))
-        unknown = [index for index, ids in enumerate(encoded) if ids is None]
-        for index, ids in zip(unknown, self._learn([distinct[index] for index in unknown])):
-            encoded[index] = ids
-        ids = Ragged.of_bytes(pa.array(encoded, pa.binary()).take(words.indices), self.narrow_type)
+        encoded = self._encode_words(words.dictionary).take(words.indices)
+        ids = Ragged.of_bytes(encoded, self.narrow_type)
         return Ragged(ids.values, ids.offsets[np.searchsorted(bounds, texts.offsets)])
 
     def decode(self, ids: Ragged) -> pa.Array:
@@ -87,16 +101,44 @@ class Codec:
         tokens = pa.LargeListArray.from_arrays(ids.offsets, self._tokens.take(ids.values))
         return pc.binary_join(tokens, " ")
 
-    def _learn(self, words: list[bytes]) -> list[bytes]:
-        sizes, learned = np.fromiter(map(len, words), np.int64, len(words)), []
-        for part in slices_up_to(sizes, _LEARNED_AT_ONCE):
-            some = [word.decode(errors="replace") for word in words[part]]
-            found = self._tokenizer.encode(some, is_pretokenized=True, add_special_tokens=False)
-            counts = np.bincount(np.array(found.word_ids, np.int64), minlength=len(some))
-            ids = Ragged.of_lengths(np.array(found.ids, self.narrow_type), counts)
-            learned += objects(ids.to_binary())
-        if self._known_bytes > _CACHE_BYTES:
-            self._known, self._known_bytes = {}, 0
-        self._known.update(zip(words, learned))
-        self._known_bytes += 2 * sizes.sum() + _BYTES_PER_ENTRY * len(words)
-        return learned
+    def _spelling(self, character: str, ids: dict[str, int]) -> bytes | None:
+        """The ids that a letter or blank starts as; None for any other character."""
+        normalizer, splitter = self._tokenizer.normalizer, self._tokenizer.pre_tokenizer
+        text = normalizer.normalize_str(character) if normalizer is not None else character
+        if not (character.isalpha() and text.isalpha() or character == " "):
+            return None
+        if splitter is not None:
+            text = "".join(piece for piece, _ in splitter.pre_tokenize_str(text))
+        if any(symbol not in ids or self._at_word_end[ids[symbol]] < 0 for symbol in text):
+            return None
+        return np.array([ids[symbol] for symbol in text], np.int32).tobytes()
+
+    def _encode_words(self, words: pa.Array) -> pa.Array:
+        try:
+            words = words.cast(pa.string())
+        except pa.ArrowInvalid:
+            words = pa.array([word.decode(errors="replace") for word in objects(words)])
+        text = Ragged.of_bytes(words).values.tobytes().decode().encode("utf-32-le")
+        codes = Ragged.of_lengths(np.frombuffer(text, np.uint32), pc.utf8_length(words).to_numpy())
+        spelled = self._spellings.take(np.minimum(codes.values, _PLAIN_CHARACTERS))
+        inner_blank = codes.values == 32
+        inner_blank[codes.offsets[:-1]] = False
+        is_odd = spelled.is_null().to_numpy(zero_copy_only=False) | inner_blank
+        is_plain = codes.lengths <= _LONGEST_PLAIN_WORD
+        is_plain[codes.row_at(np.flatnonzero(is_odd))] = False
+
+        symbols = Ragged.of_bytes(spelled, np.int32)
+        plain = Ragged(symbols.values, symbols.offsets[codes.offsets]).take(np.flatnonzero(is_plain))
+        plain, last = plain.astype(np.int32), plain.offsets[1:][plain.lengths > 0] - 1
+        plain.values[last] = self._at_word_end[plain.values[last]]
+        merged = self._merges.apply(plain).astype(self.narrow_type).to_binary()
+
+        others = words.filter(~is_plain)
+        passed_on = [self._pass_on(others[part]) for part in text_slices(others, _PASSED_ON_AT_ONCE)]
+        order = np.where(is_plain, np.cumsum(is_plain), len(merged) + np.cumsum(~is_plain)) - 1
+        return pa.concat_arrays([merged, *passed_on]).take(order)
+
+    def _pass_on(self, words: pa.Array) -> pa.Array:
+        found = self._tokenizer.encode(objects(words), None, True, add_special_tokens=False)
+        counts = np.bincount(np.array(found.word_ids, np.int64), minlength=len(words))
+        return Ragged.of_lengths(np.array(found.ids, self.narrow_type), counts).to_binary()
