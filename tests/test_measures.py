@@ -50,6 +50,21 @@ def test_trailing_means_span_days_and_forget_an_absurd_price(spark):
     assert rows_of(result, "n_days_3", "mean_3d") == [(1, 0.01), (2, 0.02)]
 
 
+@pytest.mark.parametrize(("absurd", "price"), [(1e307, 240.1), (1e30, 500_000_000), (1e30, 3e9)])
+def test_no_price_outside_the_span_leaks_into_a_trailing_mean(spark, absurd, price):
+    days = history(spark, [("2020-01-01", absurd), ("2020-01-02", None), ("2024-01-01", price)])
+    result = time_intelligence.rolling_trend(days)
+    assert rows_of(result, "mean_7d", "mean_365d") == [(price, price)] + [(absurd, absurd)] * 2
+
+
+def test_running_and_whole_period_means_start_anew_each_month_and_year(spark):
+    days = [("2023-12-31", 100), ("2024-01-30", 1), ("2024-01-31", 2), ("2024-02-01", 6)]
+    to_date = time_intelligence.period_to_date(history(spark, days))
+    assert rows_of(to_date, "mtd_mean", "ytd_mean") == [(1, 1), (1.5, 1.5), (6, 3), (100, 100)]
+    whole = time_intelligence.relate_grains(history(spark, days))
+    assert rows_of(whole, "month_mean", "year_mean") == [(1.5, 3), (1.5, 3), (6, 3), (100, 100)]
+
+
 def test_a_leap_day_is_compared_with_the_day_before_it(spark):
     days = [("2023-02-28", 1), ("2024-02-28", 2), ("2024-02-29", 3), ("2025-02-28", 4)]
     result = time_intelligence.same_day_last_year(history(spark, days))
@@ -99,3 +114,54 @@ def test_the_shop_list_rounds_at_each_step_and_shows_only_listed_series(spark):
         table(spark, schemas.CURRENCY_PEGS, [("CENT", 0.01), ("VOID", 0)]),
     )
     assert rows_of(board) == [("AU", 22, "taxed", "CENT", "2024-01-02", 222.03, 255.33, 25533)]
+
+
+def test_a_rollup_counts_a_series_once_and_weighs_its_days(spark):
+    days = history(spark, [("2024-01-31", 1), ("2024-02-01", 2), ("2024-02-02", 0)]).union(
+        history(spark, [("2024-01-05", 9)], "UNLISTED")
+    )
+    rollup = market.venue_rollup(days, table(spark, schemas.INSTRUMENTS, [("AU", "Gold", "VNA")]))
+    quarter = rollup.where("period_label = '2024-Q1'")
+    assert rows_of(quarter, "venue", "n_rows", "n_symbols", "mean_price") == [
+        ("VNA", 2, 1, 1.5),
+        ("all", 3, 2, 4),
+        ("unknown", 1, 1, 9),
+    ]
+
+
+def test_a_week_of_prices_runs_from_monday_to_sunday(spark):
+    ounces = [31.1034768 * dollars for dollars in (8, 12, 4, 4, 4, 4, 6, 20)]
+    weeks = trends.price_ranges(closes(spark, {"AU": ounces}), ["week"])
+    assert rows_of(weeks.drop("grain", "symbol")) == [
+        ("2024-01-07", 7, 30, 45, 15, 22.5),
+        ("2024-01-14", 1, 75, 75, 75, 75),
+    ]
+
+
+def test_a_move_counts_for_the_volatility_of_the_year_in_which_it_ends(spark):
+    years = trends.yearly_volatility(closes(spark, {"AU": [1, 2, 1]}, first="2023-12-31"))
+    assert rows_of(years) == [("AU", 2024, 2, 2, 0.5, pytest.approx(math.log(2) * 504**0.5))]
+
+
+def test_seasonality_uses_only_whole_years(spark):
+    prices = [13] * 31 + [1] * 334 + [500] * 31
+    index = trends.month_seasonality(closes(spark, {"AU": prices}, first="2023-01-01"))
+    assert rows_of(index, "n_years", "season_index") == [(1, 0.5)] * 11 + [(1, 6.5)]
+
+
+def test_growth_leaders_need_the_year_before_and_tie_by_symbol(spark):
+    series = {"B": [1, 9, 2], "A": [3, 6], "SLOW": [4, 5], "NEW": [None, 1, 99]}
+    leaders = growth.growth_leaders(
+        closes(spark, series, first="2023-12-31"), table(spark, schemas.INSTRUMENTS, []), k=2
+    )
+    assert rows_of(leaders, "growth_rank", "symbol", "growth_factor") == [(1, "A", 2), (2, "B", 2)]
+
+
+def test_each_karat_is_set_against_pure_gold(spark):
+    karats = retail.compare_karats(history(spark, [("2024-01-01", 240, None, 210, 180)]))
+    assert rows_of(karats, "karat", "purity", "spread_to_24k") == [
+        (18, 0.75, 60),
+        (21, 0.875, 30),
+        (22, 11 / 12, None),
+        (24, 1, 0),
+    ]

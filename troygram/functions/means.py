@@ -5,48 +5,65 @@ rows were partitioned. Decimal sums avoid that but are several times slower. Her
 split into parts that doubles add up without error:
 
 * ``n``: 1 if there is a price;
-* ``lots``: whole lots of 2 ** 36 cents, which only an absurdly large price has. Kept apart, such a
-  price cannot swamp the others;
+* ``lots``: whole lots of 2 ** 30, which only an absurdly large price has. Kept apart, such a price
+  can neither overflow nor swamp the others;
 * ``cents``: the remaining whole cents;
-* ``dust``: what is left below a cent, in whole trillionths of a cent.
+* ``dust``: what is left below a cent, in whole trillionths of a cent;
+* ``specks``: all digits below those, in trillionths of the dust.
 
-A *total* is the struct of the parts' sums. Totals can be added and subtracted, so years follow
-from months and moving means from running totals, exactly as they would from the days.
+A *total* is the struct of the parts' sums. Totals can be added, so years follow from months exactly
+as they would from the days. A mean too large for a double to hold its cents is as exact as a double.
 
 The functions take column names, and ``decimals`` sets what a "cent" is.
 """
 
-from pyspark.sql import Column, WindowSpec
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-_PARTS = ("n", "lots", "cents", "dust")
-_CENTS_PER_LOT = 2**36
-_DUST_PER_CENT = 10**12
+_PARTS = ("n", "lots", "cents", "dust", "specks")
+_LOT = 2**30
+_STEP_DIGITS = 12
+_STEP = f"1e{_STEP_DIGITS}"
 
 
-def _split(price: str, decimals: int) -> dict[str, str]:
+def _split(price: str, decimals: int, is_rounded: bool = False) -> dict[str, str]:
     """The SQL for each part of a price."""
     price, scale = f"`{price}`", 10**decimals
-    all_cents = f"rint({price} * {scale})"
-    lots = f"rint({all_cents} / {_CENTS_PER_LOT})"
-    # Only the few prices with digits below a cent pay for the conversion to a decimal.
-    has_dust = f"{all_cents} / {scale} != {price} AND abs({all_cents}) < 1e15"
-    below_cent = f"CAST({price} AS DECIMAL(29, 14)) * {scale}BD - bigint({all_cents})"
-    return {
-        "n": f"IF({price} IS NULL, 0, 1)",
-        "lots": lots,
-        "cents": f"{all_cents} - {lots} * {_CENTS_PER_LOT}",
-        "dust": f"IF({has_dust}, rint(double({below_cent}) * {_DUST_PER_CENT}), 0)",
+    lots = f"rint({price} / {_LOT})"
+    rest = f"({price} - {lots} * {_LOT}) * {scale}"
+    whole = {"n": f"IF({price} IS NULL, 0, 1)", "lots": lots, "cents": f"rint({rest})"}
+    if is_rounded:
+        return whole
+
+    # A price too large for one of these types has no digits at that type's end, so null means zero.
+    dust_digits, speck_digits = decimals + _STEP_DIGITS, decimals + 2 * _STEP_DIGITS
+    to_dust = f"try_cast({price} AS DECIMAL(38, {dust_digits}))"
+    to_specks = f"try_cast({price} AS DECIMAL(36, {speck_digits}))"
+    below_cent = f"rint(double({to_dust} % {1 / scale:.{decimals}f}BD) * 1e{dust_digits})"
+    least = f"rint(({rest} - rint({rest}) - 0.5D) * {_STEP})"
+    below_dust = f"rint(double({to_specks} - round({to_specks}, {dust_digits})) * 1e{speck_digits})"
+    fine = {
+        "dust": f"pmod({below_cent} - {least}, {_STEP}) + {least}",
+        "specks": f"{below_dust} + ({price} - double({to_specks})) * 1e{speck_digits}",
     }
+    # Only the few prices with digits below a cent pay for the conversion to a decimal.
+    is_plain = f"rint({price} * {scale}) / {scale} = {price}"
+    return whole | {name: f"IF({is_plain}, 0, coalesce({sql}, 0))" for name, sql in fine.items()}
 
 
 def _total(fields: dict[str, str]) -> Column:
-    return F.expr(f"struct({', '.join(f'{sql} AS {name}' for name, sql in fields.items())})")
+    return F.expr(f"struct({', '.join(f'{fields.get(name, "0D")} AS {name}' for name in _PARTS)})")
 
 
-def price_total(price: str, decimals: int = 2) -> Column:
-    """Aggregate: the total of a price column. Nulls add nothing."""
-    return _total({name: f"sum({part})" for name, part in _split(price, decimals).items()})
+def price_total(price: str, decimals: int = 2, is_rounded: bool = False) -> Column:
+    """Aggregate: the total of a price column. Nulls add nothing.
+
+    ``is_rounded`` promises whole cents, which saves planning and compiling the finer parts.
+    """
+    parts = _split(price, decimals, is_rounded).items()
+    return _total({name: f"sum({part})" for name, part in parts})
 
 
 def price_total_over(price: str, window: WindowSpec, decimals: int = 2) -> Column:
@@ -55,16 +72,50 @@ def price_total_over(price: str, window: WindowSpec, decimals: int = 2) -> Colum
     return F.struct(*(F.expr(f"sum({part})").over(window).alias(name) for name, part in parts))
 
 
+def with_trailing_totals(
+    rows: DataFrame, price: str, key: str, position: str, spans: Sequence[int], decimals: int = 2
+) -> DataFrame:
+    """Add ``last_<span>``: the total over so many positions of the ``key``, ending at the row's.
+
+    Spark adds up a sliding frame anew for every row. Parts that are small whole numbers are instead
+    the difference of two running sums, which is exact. The others have no bound, so a value outside
+    the span would leak into a difference. They do slide, but only in the rare series that have any.
+    """
+    parts = {f"_{name}": F.expr(sql) for name, sql in _split(price, decimals).items()}
+    in_order = Window.partitionBy(key).orderBy(position)
+    entire = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    is_unusual = F.bool_or(F.expr("_lots != 0 OR _specks != 0")).over(entire)
+    sliding = Window.partitionBy(key, "_alone").orderBy(position)
+
+    def part_sum(name: str, span: int) -> Column:
+        if name in ("lots", "specks"):
+            return F.coalesce(F.sum(f"_{name}").over(sliding.rangeBetween(1 - span, 0)), F.lit(0.0))
+        return F.col(f"_{name}_0") - F.coalesce(f"_{name}_{span}", F.lit(0))
+
+    running = {
+        f"_{name}_{span}": F.sum(F.col(f"_{name}").cast("bigint")).over(
+            in_order.rangeBetween(Window.unboundedPreceding, -span)
+        )
+        for name in ("n", "cents", "dust")
+        for span in (0, *spans)
+    }
+    totals = {
+        f"last_{span}": F.struct(*(part_sum(name, span).alias(name) for name in _PARTS))
+        for span in spans
+    }
+    return (
+        rows.withColumns(parts)
+        .withColumns(running | {"_alone": F.when(~is_unusual, F.col(position))})
+        .withColumns(totals)
+        .select(*rows.columns, *totals)
+    )
+
+
 def add_totals(total: str) -> Column:
     """Aggregate: the sum of a column of totals."""
     return _total({name: f"sum(`{total}`.{name})" for name in _PARTS})
 
 
-def subtract_totals(total: str, other: str) -> Column:
-    """``total`` without the prices in ``other``, which may be that of an empty frame."""
-    return _total({name: f"`{total}`.{name} - coalesce(`{other}`.{name}, 0)" for name in _PARTS})
-
-
 def count_of(total: str) -> Column:
     """The number of prices in a total."""
     return F.col(f"`{total}`.n")
@@ -72,13 +123,16 @@ def count_of(total: str) -> Column:
 
 def mean_of(total: str, decimals: int = 2) -> Column:
     """The mean of the prices in a total, rounded half to even; null if it has none."""
-    count, lots, cents, dust = (f"`{total}`.{name}" for name in _PARTS)
+    count, lots, cents, dust, specks = (f"`{total}`.{name}" for name in _PARTS)
+    scale = 10**decimals
     # Inside a condition on the count, Spark would not share the terms that repeat below.
     n = f"IF({count} > 0, double({count}), NULL)"
-    # Long division keeps the dust visible next to a large sum. Each price's share is first taken
-    # in lots and then in pairs of cents, which leaves the direction of a tie as it was.
+    # Long division keeps the dust visible next to a large sum.
     lot_share = f"rint({lots} / {n})"
-    cents_left = f"(({lots} - {lot_share} * {n}) * {_CENTS_PER_LOT} + {cents})"
-    cent_share = f"2 * rint({cents_left} / (2 * {n}))"
-    last_cent = f"rint(({cents_left} - {cent_share} * {n} + {dust} / {_DUST_PER_CENT}) / {n})"
-    return F.expr(f"({lot_share} * {_CENTS_PER_LOT} + {cent_share} + {last_cent}) / {10**decimals}")
+    cents_left = f"(({lots} - {lot_share} * {n}) * {_LOT * scale} + {cents})"
+    # The nearest half cent is found roughly, and on which side of it the mean lies exactly.
+    half = f"(rint(2 * ({cents_left} + {dust} / {_STEP}) / {n}) / 2)"
+    side = f"signum((({cents_left} - {half} * {n}) * {_STEP} + {dust}) * {_STEP} + {specks})"
+    vast = f"IF(abs({lot_share}) < {2**53 // (_LOT * scale)}, 0, {lot_share})"
+    mean_cents = f"({lot_share} - {vast}) * {_LOT * scale} + rint({half} + {side} / 4)"
+    return F.expr(f"{vast} * {_LOT} + ({mean_cents}) / {scale}")

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from troygram.functions.dates import period_end
-from troygram.functions.means import count_of, mean_of, price_total_over, subtract_totals
+from troygram.functions.means import count_of, mean_of, price_total_over, with_trailing_totals
 from troygram.functions.pricing import percent_change
 from troygram.operators.calendar import so_far
 
@@ -30,27 +30,14 @@ def _days_between(first: int, last: int) -> WindowSpec:
 def rolling_trend(
     history: DataFrame, price: str = "sar_24k", spans: Sequence[int] = (7, 30, 365)
 ) -> DataFrame:
-    """The trailing mean over each span of calendar days, and the number of prices behind it.
-
-    Spark adds up a sliding frame anew for every row. The difference of two running totals gives the
-    same exact result at a cost that does not grow with the span.
-    """
-    running = {
-        f"until_{days}": price_total_over(price, _days_between(Window.unboundedPreceding, -days))
-        for days in (0, *spans)
-    }
-    trailing = {f"last_{days}": subtract_totals("until_0", f"until_{days}") for days in spans}
-    return (
-        _with_calendar(history)
-        .withColumns(running)
-        .withColumns(trailing)
-        .select(
-            "symbol",
-            "price_date",
-            price,
-            *(mean_of(f"last_{days}").alias(f"mean_{days}d") for days in spans),
-            *(count_of(f"last_{days}").alias(f"n_days_{days}") for days in spans),
-        )
+    """The trailing mean over each span of calendar days, and the number of prices behind it."""
+    dated = _with_calendar(history).select("symbol", "price_date", "day_no", price)
+    return with_trailing_totals(dated, price, "symbol", "day_no", spans).select(
+        "symbol",
+        "price_date",
+        price,
+        *(mean_of(f"last_{days}").alias(f"mean_{days}d") for days in spans),
+        *(count_of(f"last_{days}").alias(f"n_days_{days}") for days in spans),
     )
 
 

@@ -28,16 +28,19 @@ def period_totals(
     grain: Period,
     pricing: Pricing = STANDARD_PRICING,
     also: Sequence[Column] = (),
+    *,
+    rounded: bool = False,
 ) -> DataFrame:
     """Per series and period with rows: ``n_days``, ``last_date`` and each price's exact total.
 
-    ``also`` are further aggregates over the period's days.
+    ``also`` are further aggregates over the period's days. ``rounded`` promises prices in whole
+    cents, as all are that were built from quotes.
     """
     totals = _total_columns(pricing).items()
     return daily.groupBy("symbol", period_end("price_date", grain).alias("price_date")).agg(
         F.count("*").alias("n_days"),
         F.max("price_date").alias("last_date"),
-        *(price_total(price, pricing.decimals).alias(total) for price, total in totals),
+        *(price_total(price, pricing.decimals, rounded).alias(total) for price, total in totals),
         *also,
     )
 
@@ -62,9 +65,11 @@ def period_means(
     grain: Period,
     pricing: Pricing = STANDARD_PRICING,
     also: Sequence[Column] = (),
+    *,
+    rounded: bool = False,
 ) -> DataFrame:
     """``n_days`` and the mean of each price, for the periods in which a series has rows."""
-    means = with_means(period_totals(daily, grain, pricing, also), pricing)
+    means = with_means(period_totals(daily, grain, pricing, also, rounded=rounded), pricing)
     return means.drop("last_date", *_total_columns(pricing).values())
 
 
