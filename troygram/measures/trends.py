@@ -121,8 +121,7 @@ def month_seasonality(closes: DataFrame) -> DataFrame:
 
 def exponential_trend(closes: DataFrame, fast: float = 0.2, slow: float = 0.02) -> DataFrame:
     """Two exponentially weighted trend lines. ``fast`` and ``slow`` weigh the newest close."""
-    walk = partial(smooth, weights=(fast, slow))
-    return walk_series(closes, walk, "fast_trend double, slow_trend double")
+    return smooth(closes, {"fast_trend": fast, "slow_trend": slow})
 
 
 def turning_points(closes: DataFrame, reversal: float = 0.1) -> DataFrame:

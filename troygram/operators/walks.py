@@ -5,8 +5,8 @@ walks along each series, whose length the calendar bounds.
 """
 
 import sys
-from collections.abc import Callable, Iterable, Iterator, Sequence
-from itertools import accumulate, pairwise
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -67,13 +67,22 @@ def _whole_series(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
     yield from unfinished
 
 
-def smooth(days: np.ndarray, closes: np.ndarray, weights: Sequence[float]) -> list[Sequence]:
-    """One exponentially weighted trend per weight, each starting at the first close."""
+def smooth(closes: DataFrame, weights: Mapping[str, float]) -> DataFrame:
+    """Add one exponentially weighted trend per weight, each starting at a series' first close."""
+    closes = closes.select("symbol", "price_date", "close_usd")
 
-    def trend(weight: float) -> list[float]:
-        return list(accumulate(closes.tolist(), lambda old, new: old + weight * (new - old)))
+    def smooth_batch(rows: pa.RecordBatch) -> pa.RecordBatch:
+        lengths = np.diff(_series_bounds(rows))
+        series = rows["close_usd"].to_pandas().groupby(np.repeat(np.arange(len(lengths)), lengths))
+        for name, weight in weights.items():
+            trend = series.ewm(alpha=weight, adjust=False).mean()
+            rows = rows.append_column(name, pa.array(trend.to_numpy()))
+        return rows
 
-    return [np.arange(len(days)), *map(trend, weights)]
+    columns = ", ".join([closes.schema.toDDL(), *(f"{name} double" for name in weights)])
+    return sort_by_date(closes).mapInArrow(
+        lambda batches: map(smooth_batch, _whole_series(batches)), columns
+    )
 
 
 def find_turns(days: np.ndarray, closes: np.ndarray, reversal: float) -> list[Sequence]:
