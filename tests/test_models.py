@@ -18,6 +18,7 @@ from troygram.models.market_level import with_market_level
 from troygram.models.regimes import regime_calendar, regime_stretches
 from troygram.models.regression import fit_weights
 from troygram.queries import models, sql
+from troygram.queries.inputs import REPORT_DATE, read_closes
 
 
 @pytest.fixture(params=["sf0.01", "sf0.1"])
@@ -48,6 +49,8 @@ def test_least_squares_recovers_weights_and_ignores_an_idle_feature(spark):
     points = table(spark, "a double, b double, idle double, y double", rows)
     expected = {"a": 2, "b": -3, "idle": 0}
     assert fit_weights(points, list(expected), "y") == pytest.approx(expected)
+    spoiled = points.union(table(spark, points.schema, [(1, 1, 0, 5000)]))
+    assert fit_weights(spoiled, list(expected), "y", 20) == pytest.approx(expected)
     assert fit_weights(points.limit(0), ["a"], "y") == {"a": 0}
 
 
@@ -158,6 +161,16 @@ def test_a_planted_turbulent_spell_is_found(spark):
     assert sum(stretch.n_closes for stretch in found) == 800
 
 
+def test_two_halves_of_the_market_agree_on_its_regimes(spark, data_root):
+    series = read_closes(spark, str(data_root / "sf0.1"), REPORT_DATE, positive=True)
+    one, other = (regime_calendar(series.where(f"crc32(symbol) % 2 = {half}")) for half in (0, 1))
+    well_covered = series.groupBy("price_date").count().where("count >= 20")
+    both = well_covered.join(one, "price_date").join(other, "price_date")
+    labels = both.select(one.regime, other.regime).collect()
+    assert 0.1 < np.mean([first == "turbulent" for first, _ in labels]) < 0.6
+    assert np.mean([first == second for first, second in labels]) >= 0.85
+
+
 def test_a_stretch_counts_from_its_first_day_but_only_if_it_has_a_clear_one(spark):
     days = [("calm", True), ("turbulent", False), ("calm", False)]
     days += [("turbulent", False), ("turbulent", True)]
@@ -191,6 +204,16 @@ def test_planted_anomalies_score_highest_and_name_their_cause(spark):
     ]
 
 
+def test_a_very_late_quote_stands_out_in_a_feed_with_many_late_ones(spark):
+    times = [datetime(2023, 1, 1) + timedelta(days=offset) for offset in range(300)]
+    delays = [timedelta(days=1), timedelta(days=365)] * 9 + [timedelta(minutes=30)] * 282
+    ticks = [Quote(ts, 2000, landed=ts + delay) for ts, delay in zip(times, delays)]
+    scores = score_quotes(quotes(spark, ticks), table(spark, schemas.INSTRUMENTS, []))
+    a_day, a_year = scores.orderBy("seq").take(2)
+    assert a_year.anomaly_score > 2 * a_day.anomaly_score
+    assert (a_day.needs_review, a_year.needs_review) == (False, True)
+
+
 def test_every_quote_is_scored_once_however_odd(spark, odd_dir):
     scores = models.score_quote_anomalies(spark, odd_dir)
     assert_matches_sql(scores.select("seq"), "SELECT DISTINCT seq FROM quotes", odd_dir)

@@ -1,5 +1,7 @@
 """Scoring how unusual each raw quote is, so that people review the right ones first."""
 
+from statistics import NormalDist
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -14,10 +16,11 @@ from troygram.runtime import for_sketching, materialize
 from troygram.settings import JUMP_THRESHOLD
 
 # Each signal with the smallest spread that it is credited with, for feeds in which it never varies.
-_MIN_SPREAD = {"price_move": 1e-3, "market_gap": 1e-3, "volume": 0.25, "lateness": 0.5}
+_MIN_SPREAD = {"price_move": 1e-3, "market_gap": 1e-3, "volume": 0.25, "lateness": 0.9}
 
-# The 1st and 99th percentile of a normal distribution lie this many deviations from its median.
-_TAIL, _TAIL_DEVIATIONS = 0.01, 2.326
+# The share of quotes at either end that may be abnormal without widening what counts as normal.
+# Wrong prices are rare, but a feed can well deliver a tenth of its quotes late.
+_TAILS = dict.fromkeys(_MIN_SPREAD, 0.01) | {"lateness": 0.25}
 
 # How many of a series' quoted days make its recent price and its usual volume.
 _RECENT_DAYS, _VOLUME_DAYS = 3, 10
@@ -78,8 +81,10 @@ def quote_signals(quotes: DataFrame, instruments: DataFrame) -> DataFrame:
 
 def learn_normal(signals: DataFrame) -> DataFrame:
     """Per kind of instrument, the low tail, median and high tail of each signal."""
-    shares = [_TAIL, 0.5, 1 - _TAIL]
-    sketches = (F.percentile_approx(f"signals.{x}", shares, 1000).alias(x) for x in _MIN_SPREAD)
+    sketches = (
+        F.percentile_approx(f"signals.{name}", [tail, 0.5, 1 - tail], 1000).alias(name)
+        for name, tail in _TAILS.items()
+    )
     return for_sketching(signals).groupBy("kind").agg(*sketches)
 
 
@@ -87,7 +92,7 @@ def _deviations(name: str) -> Column:
     """How many deviations a signal is from normal. Each side has its own: delays are lopsided."""
     low, median, high = (f"{name}[{index}]" for index in range(3))
     tail = f"IF(signals.{name} < {median}, {median} - {low}, {high} - {median})"
-    spread = f"greatest({tail} / {_TAIL_DEVIATIONS}, {_MIN_SPREAD[name]})"
+    spread = f"greatest({tail} / {NormalDist().inv_cdf(1 - _TAILS[name])}, {_MIN_SPREAD[name]})"
     return F.expr(f"coalesce((signals.{name} - {median}) / {spread}, 0)")
 
 

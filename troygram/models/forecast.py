@@ -6,17 +6,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from troygram.functions.dates import day_after, period_end
-from troygram.models.regression import Backtest, evaluate, fit_weights, predict
+from troygram.models.regression import Backtest, evaluate, fit_weights, predict, trust
 from troygram.operators.calendar import by_date
 from troygram.runtime import materialize
 
-# A larger log move within a month, or from one month to the next, is taken for a wrong price.
-_MAX_MOVE = 0.2
-
 _FEATURES = ("constant", "own_drift", "market_drift", "unseen_drift")
 
 
-def _months(closes: DataFrame) -> DataFrame:
+def _months(closes: DataFrame, plausible_move: float) -> DataFrame:
     """Per series and month: its median close, how far its last close is from that, and what came.
 
     ``staleness`` is the share of the month that remained after the last close.
@@ -38,7 +35,7 @@ def _months(closes: DataFrame) -> DataFrame:
             next_end.alias("month_end"),
             next_level.alias("actual_usd"),
             F.col("level").alias("baseline_usd"),
-            F.when(F.abs(drift) < _MAX_MOVE, drift).otherwise(0.0).alias("own_drift"),
+            (drift * trust(drift, plausible_move)).alias("own_drift"),
             F.expr("1 - last_day / day(price_date) AS staleness"),
         )
     )
@@ -56,18 +53,21 @@ def _with_market(months: DataFrame) -> DataFrame:
     )
 
 
-def backtest_forecast(closes: DataFrame, test_from: date, test_through: date) -> Backtest:
+def backtest_forecast(
+    closes: DataFrame, test_from: date, test_through: date, plausible_move: float = 0.2
+) -> Backtest:
     """Forecast each month's median close from the month before, for months ending in a range.
 
     Gold moves much like a random walk, so where a month *ended* says more about the next one than
     its median does. The model learns, from the months before ``test_from``, how far to trust the
-    series' own last close and how far the whole market's.
+    series' own last close and how far the whole market's. Log moves beyond ``plausible_move`` are
+    probably wrong prices, so they count for less, and no larger move is forecast.
     """
-    rows = _with_market(materialize(_months(closes), "forecast")).where(F.isnotnull("actual_usd"))
+    months = materialize(_months(closes, plausible_move), "forecast")
+    rows = _with_market(months).where(F.isnotnull("actual_usd"))
     month_end, move = F.col("month_end"), F.expr("ln(actual_usd) - ln(baseline_usd)")
-    training = rows.where((month_end < test_from) & (F.abs(move) < _MAX_MOVE))
-    weights = fit_weights(training, _FEATURES, move)
-    forecast = F.col("baseline_usd") * F.exp(predict(weights, _MAX_MOVE))
+    weights = fit_weights(rows.where(month_end < test_from), _FEATURES, move, plausible_move)
+    forecast = F.col("baseline_usd") * F.exp(predict(weights, plausible_move))
     predictions = rows.where(month_end.between(test_from, test_through)).select(
         "symbol", "month_end", "actual_usd", "baseline_usd", forecast.alias("forecast_usd")
     )

@@ -43,18 +43,20 @@ def _features(closes: DataFrame) -> DataFrame:
     )
 
 
-def backtest_gap_fill(closes: DataFrame, test_from: date) -> Backtest:
+def backtest_gap_fill(
+    closes: DataFrame, test_from: date, plausible_miss: float = JUMP_THRESHOLD
+) -> Backtest:
     """Estimate each positive close from ``test_from`` on as if it were missing.
 
     The estimate starts from the day's market level plus the series' usual premium. Weights fitted
     on the earlier closes then pull it towards the carried price and other views of the premium.
+    A close further than ``plausible_miss`` from that start is probably wrong and counts for less.
     """
     rows = materialize(_features(closes), "gap-fill")
     is_held_out, miss = F.col("price_date") >= test_from, F.expr("ln(actual_usd) - guess")
-    training = rows.where(~is_held_out & (F.abs(miss) < JUMP_THRESHOLD))
-    weights = fit_weights(training, _FEATURES, miss)
+    weights = fit_weights(rows.where(~is_held_out), _FEATURES, miss, plausible_miss)
     # Beyond this log price, `exp` would leave the positive finite doubles.
-    estimate = F.exp(clipped(F.col("guess") + predict(weights, JUMP_THRESHOLD), 700.0))
+    estimate = F.exp(clipped(F.col("guess") + predict(weights, plausible_miss), 700.0))
     predictions = rows.where(is_held_out).select(
         "symbol", "price_date", "actual_usd", "carried_usd", estimate.alias("estimate_usd")
     )

@@ -2,45 +2,53 @@
 
 import math
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from troygram.functions.dates import is_weekday
 from troygram.functions.pricing import percent_change
 from troygram.measures.trends import TRADING_DAYS_PER_YEAR
 from troygram.models.clusters import Clusters
+from troygram.models.regression import trust
 from troygram.operators.calendar import by_date, so_far
 from troygram.operators.closes import close_steps
 from troygram.runtime import materialize
-from troygram.settings import JUMP_THRESHOLD
-
-# A step over more days than a long weekend is not a daily move.
-_MAX_STEP_DAYS = 4
 
 # Turns the mean size of normally distributed daily moves into a yearly standard deviation.
 _ANNUALISED = math.sqrt(math.pi / 2 * TRADING_DAYS_PER_YEAR)
 
 
-def market_volatility(closes: DataFrame, reach_days: int = 30) -> DataFrame:
+def market_volatility(
+    closes: DataFrame, reach_days: int = 30, plausible_move: float = 0.08
+) -> DataFrame:
     """The annualised ``volatility`` of the market around each day.
 
-    The market's move on a weekday is the median move of all series, which ignores their own noise
-    and wrong prices. Its size counts for the days within ``reach_days``, fading with distance.
+    Every step of every series counts, divided by the root of the weekdays that it spans; weekend
+    steps count for Monday. The market's move is the median of a day's steps, which ignores the
+    series' own noise. Its size counts for the days within ``reach_days``, fading with distance, and
+    the more the more series it rests on. Beyond ``plausible_move`` it is probably one wrong price.
     """
-    daily_steps = close_steps(closes).where(
-        is_weekday("price_date") & (F.datediff("price_date", "prev_date") <= _MAX_STEP_DAYS)
-    )
-    move = F.percentile_approx(F.expr("ln(close_usd) - ln(prev_close)"), 0.5, 500)
-    weight = reach_days + 1 - F.abs("offset")
+    weekday = F.weekday("price_date")
+    market_day = F.date_add("price_date", F.when(weekday < 5, 0).otherwise(7 - weekday))
+    span = F.greatest(_weekdays_through("price_date") - _weekdays_through("prev_date"), F.lit(1))
+    move = F.percentile_approx(F.expr("ln(close_usd) - ln(prev_close)") / F.sqrt(span), 0.5, 500)
+    support = F.count("*") * trust(move, plausible_move)
+    weight = (reach_days + 1 - F.abs("offset")) * F.col("support")
     return (
-        daily_steps.groupBy("price_date")
-        .agg(F.least(F.abs(move), F.lit(JUMP_THRESHOLD)).alias("size"))
+        close_steps(closes)
+        .groupBy(market_day.alias("price_date"))
+        .agg(F.abs(move).alias("size"), support.alias("support"))
         .withColumn("offset", F.explode(F.sequence(F.lit(-reach_days), F.lit(reach_days))))
         .groupBy(F.date_add("price_date", "offset").alias("price_date"))
         .agg((F.sum(weight * F.col("size")) / F.sum(weight) * _ANNUALISED).alias("volatility"))
     )
 
 
+def _weekdays_through(day: str) -> Column:
+    """A running count of Mondays to Fridays."""
+    weeks = F.floor((F.unix_date(day) - F.weekday(day)) / 7)
+    return 5 * weeks + F.least(F.weekday(day), F.lit(4))
+
+
 def regime_calendar(closes: DataFrame, reach_days: int = 30) -> DataFrame:
     """Each day's market ``volatility`` and ``regime``, learned as two clusters of volatility.
 

@@ -23,14 +23,23 @@ class Backtest(NamedTuple):
     baseline_error: float | None
 
 
-def fit_weights(rows: DataFrame, features: Sequence[str], target: ColumnOrName) -> dict[str, float]:
-    """Least-squares weights from one pass that adds up the normal equations.
+def trust(value: Column, outlier_scale: float) -> Column:
+    """Nearly 1 for a small value, a half at ``outlier_scale`` from zero, and soon nearly nothing."""
+    return 1 / (1 + F.pow(value / outlier_scale, 6))
 
-    A feature that says nothing gets weight zero, so even no rows at all give a usable model.
+
+def fit_weights(
+    rows: DataFrame, features: Sequence[str], target: ColumnOrName, outlier_scale: float = np.inf
+) -> dict[str, float]:
+    """Robust least-squares weights from one pass that adds up the normal equations.
+
+    Every row counts by the :func:`trust` in its target. A feature that says nothing gets weight
+    zero, so even no rows at all give a usable model.
     """
-    columns = [*features, "_target"]
-    products = [f"coalesce(sum({left} * {right}), 0)" for left in features for right in columns]
-    sums = rows.withColumn("_target", as_column(target)).selectExpr(*products).first()
+    columns, target = [*features, "_target"], as_column(target)
+    products = [f"coalesce(sum(_trust * {a} * {b}), 0)" for a in features for b in columns]
+    weighted = rows.withColumns({"_target": target, "_trust": trust(target, outlier_scale)})
+    sums = weighted.selectExpr(*products).first()
     equations = np.array(sums, dtype=float).reshape(len(features), len(columns))
     weights = np.linalg.lstsq(equations[:, :-1], equations[:, -1], rcond=1e-10)[0]
     return dict(zip(features, weights.tolist()))
