@@ -28,17 +28,18 @@ def open_table(
     *,
     prices: Sequence[str] = PRICE_COLUMNS,
     properties: Mapping[str, str] | None = None,
+    connections: int = 4,
 ) -> DatabaseTable:
     """The table ``name`` at a ``jdbc:...`` or ``sqlite:<file>`` address.
 
-    ``properties`` are passed on to JDBC connections.
+    Up to ``connections`` JDBC connections work side by side, each with the ``properties``.
     """
     for identifier in (name, *prices):
         if not identifier.isidentifier():
             raise ValueError(f"not a plain SQL name: {identifier!r}")
     match address.split(":", 1):
         case ["jdbc", _]:
-            return JdbcTable(spark, address, name, prices, properties or {})
+            return JdbcTable(spark, address, name, prices, properties or {}, connections)
         case ["sqlite", path]:
             return SqliteTable(spark, path, name, prices)
     raise ValueError("a database address starts with 'jdbc:' or 'sqlite:'")

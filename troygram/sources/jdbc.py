@@ -2,17 +2,25 @@
 
 import uuid
 from collections.abc import Iterable, Iterator, Mapping, Sequence
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from dataclasses import dataclass, field
+from itertools import pairwise
 
 from py4j.java_gateway import JavaObject
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from troygram.runtime import cached
+
 # Many databases ignore case or trailing spaces when they compare text. A hash of the exact symbol
-# in the key keeps such symbols apart, and spreads parallel reads evenly.
-_KEY_TYPES = {"symbol_hash": "INTEGER", "price_date": "DATE", "symbol": "VARCHAR(512)"}
+# in the key keeps such symbols apart, and spreads parallel reads and merges evenly.
+_KEY = ("symbol_hash", "price_date", "symbol")
 _PRICE_TYPE = "DOUBLE PRECISION"
+# The class of SQL states for a transaction that lost a deadlock and can be tried again.
+_ROLLED_BACK = "40"
+_ATTEMPTS = 5
 
 
 def _quoted(names: Iterable[str]) -> str:
@@ -28,34 +36,28 @@ class JdbcTable:
     name: str
     prices: Sequence[str]
     properties: Mapping[str, str] = field(default_factory=dict, repr=False)
-    max_connections: int = 4
+    connections: int = 4
+    rows_per_merge: int = 1_000_000
 
     def upsert(self, daily: DataFrame) -> None:
-        """Executors fill a staging table in parallel, and one transaction then moves its rows.
+        """Executors fill a staging table, and the database then merges it by ranges of symbols.
 
-        So readers never see half a load, and neither a retried task nor a repeated load adds a row.
+        Each range is one transaction, so readers never see half of a series' load, and neither a
+        retried task nor a repeated load adds a row. The symbol column grows to fit the symbols.
         """
         staging = f"{self.name}_load_{uuid.uuid4().hex[:12]}"
-        types = {column: f"{sql_type} NOT NULL" for column, sql_type in _KEY_TYPES.items()}
-        types |= dict.fromkeys(self.prices, _PRICE_TYPE)
-        declared = ", ".join(f'"{column}" {sql_type}' for column, sql_type in types.items())
-        key, columns = _quoted(_KEY_TYPES), _quoted(types)
-        same_key = " AND ".join(f'{staging}."{part}" = {self.name}."{part}"' for part in _KEY_TYPES)
-
-        if not self._exists():
-            self._transact(f"CREATE TABLE {self.name} ({declared}, PRIMARY KEY ({key}))")
-        self._transact(f"CREATE TABLE {staging} ({declared})")
-        try:
-            rows = daily.withColumn("symbol_hash", F.hash("symbol")).select(*types)
-            writer = rows.repartition(self.max_connections, "symbol_hash", "price_date").write
-            writer.jdbc(self.url, staging, "append", {"batchsize": "10000", **self.properties})
-            self._transact(f"CREATE INDEX {staging}_key ON {staging} ({key})")
-            self._transact(
-                f"DELETE FROM {self.name} WHERE EXISTS (SELECT 1 FROM {staging} WHERE {same_key})",
-                f"INSERT INTO {self.name} ({columns}) SELECT DISTINCT {columns} FROM {staging}",
-            )
-        finally:
-            self._transact(f"DROP TABLE {staging}")
+        hashed = daily.withColumn("symbol_hash", F.hash("symbol")).select(*_KEY, *self.prices)
+        with cached(hashed.repartition(self.connections, "symbol_hash", "price_date")) as rows:
+            n_rows, longest = rows.agg(F.count("*"), F.max(F.octet_length("symbol"))).first()
+            declared = self._prepare(2 ** (longest or 1).bit_length())
+            self._transact(f"CREATE TABLE {staging} ({declared})")
+            try:
+                options = {"batchsize": "10000", **self.properties}
+                rows.write.jdbc(self.url, staging, "append", options)
+                self._transact(f"CREATE INDEX {staging}_key ON {staging} ({_quoted(_KEY)})")
+                self._merge(staging, n_rows // self.rows_per_merge + 1)
+            finally:
+                self._transact(f"DROP TABLE {staging}")
 
     def read(self) -> DataFrame:
         """Each connection fetches one range of the symbol hashes."""
@@ -65,23 +67,63 @@ class JdbcTable:
             column="symbol_hash",
             lowerBound=-(2**31),
             upperBound=2**31,
-            numPartitions=self.max_connections,
+            numPartitions=self.connections,
             properties={"fetchsize": "10000", **self.properties},
         )
         return rows.select("symbol", "price_date", *self.prices)
 
-    def _exists(self) -> bool:
+    def _prepare(self, width: int) -> str:
+        """Create the table or widen its symbols as needed, and return its column declarations."""
+        symbol_type = f"VARCHAR({width})"
+        keys = zip(_KEY, ("INTEGER", "DATE", symbol_type))
+        declared = ", ".join(
+            [f'"{column}" {sql_type} NOT NULL' for column, sql_type in keys]
+            + [f'"{price}" {_PRICE_TYPE}' for price in self.prices]
+        )
+        stored_width = self._symbol_width()
+        if stored_width is None:
+            self._transact(f"CREATE TABLE {self.name} ({declared}, PRIMARY KEY ({_quoted(_KEY)}))")
+        elif stored_width < width:
+            self._transact(f'ALTER TABLE {self.name} ALTER "symbol" SET DATA TYPE {symbol_type}')
+        return declared
+
+    def _merge(self, staging: str, n_ranges: int) -> None:
+        columns = _quoted([*_KEY, *self.prices])
+        same_key = " AND ".join(f'{staging}."{part}" = {self.name}."{part}"' for part in _KEY)
+        is_staged = f"EXISTS (SELECT 1 FROM {staging} WHERE {same_key})"
+
+        def merge_range(bounds: tuple[int, int]) -> None:
+            in_range = f'"symbol_hash" BETWEEN {bounds[0]} AND {bounds[1] - 1}'
+            self._transact(
+                f"DELETE FROM {self.name} WHERE {in_range} AND {is_staged}",
+                f"INSERT INTO {self.name} ({columns}) "
+                f"SELECT DISTINCT {columns} FROM {staging} WHERE {in_range}",
+            )
+
+        edges = (2**32 * number // n_ranges - 2**31 for number in range(n_ranges + 1))
+        with ThreadPoolExecutor(self.connections) as pool:
+            list(pool.map(merge_range, pairwise(edges)))
+
+    def _symbol_width(self) -> int | None:
+        """The length of the symbol column; None if there is no table."""
         with self._connect() as connection:
             catalog = connection.getMetaData()
             name = self.name.upper() if catalog.storesUpperCaseIdentifiers() else self.name
             name = name.lower() if catalog.storesLowerCaseIdentifiers() else name
-            return catalog.getTables(None, connection.getSchema(), name, None).next()
+            found = catalog.getColumns(None, connection.getSchema(), name, "symbol")
+            return found.getInt("COLUMN_SIZE") if found.next() else None
 
     def _transact(self, *statements: str) -> None:
-        with self._connect() as connection:
-            for statement in statements:
-                connection.createStatement().executeUpdate(statement)
-            connection.commit()
+        for attempts_left in reversed(range(_ATTEMPTS)):
+            try:
+                with self._connect() as connection:
+                    for statement in statements:
+                        connection.createStatement().executeUpdate(statement)
+                    return connection.commit()
+            except Py4JJavaError as error:
+                state = error.java_exception.getSQLState() or ""
+                if not (attempts_left and state.startswith(_ROLLED_BACK)):
+                    raise
 
     @contextmanager
     def _connect(self) -> Iterator[JavaObject]:
