@@ -15,6 +15,13 @@ QUOTE_FIELDS = ("symbol", "ts", "close_usd", "volume")
 _CSV_HEADER = ",".join(FEED_FIELDS.names)
 _STANDARD_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
+# A declared key, whose letters JSON may also spell as escapes, with a bare number as its value.
+_KEYS = "|".join(
+    "".join(rf"(?:{letter}|\\u(?i:{ord(letter):04x}))" for letter in name)
+    for name in FEED_FIELDS.names
+)
+_BARE_NUMBER = rf'("(?:{_KEYS})"\s*:\s*)(-?(?:0|[1-9]\d*)(?:\.\d+)?(?:[eE][+-]?\d+)?)(?=\s*[,}}])'
+
 
 def _with_fields(lines: DataFrame) -> DataFrame:
     """Add ``_fields``: the declared fields of each line as text, or null if it is malformed.
@@ -25,7 +32,9 @@ def _with_fields(lines: DataFrame) -> DataFrame:
     # `from_json` ignores whatever follows the first value. So the line goes into an array ahead of
     # a marker that it cannot contain, and is whole only if the marker is parsed right after it.
     marker = uuid.uuid4().hex
-    wrapped = F.concat(F.lit("["), line, F.lit(f',{{"symbol":"{marker}"}}]'))
+    # It also respells bare numbers, as 1.50 to 1.5. In quotes they keep their text.
+    quoted = F.regexp_replace(line, _BARE_NUMBER, '$1"$2"')
+    wrapped = F.concat(F.lit("["), quoted, F.lit(f',{{"symbol":"{marker}"}}]'))
     objects = F.from_json(wrapped, ArrayType(FEED_FIELDS), _STANDARD_JSON)
     parts = {
         "_cells": F.when(file_format == "csv", F.split(line, ",")),

@@ -1,9 +1,9 @@
 """Quotes as landed CSV, JSON or Parquet files."""
 
 from collections.abc import Sequence
-from datetime import date
+from datetime import date, timedelta
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from troygram import schemas
@@ -12,18 +12,27 @@ from troygram.functions.dates import midnight
 from troygram.operators.lookups import lookup_join
 from troygram.sources.formats import READ_OPTIONS, WRITE_OPTIONS, FileFormat
 
+# Spark skips no Parquet data by a time without a zone, and no text by anything. Folders it does.
+_MONTH = "month"
+
 
 def land_quote_files(quotes: DataFrame, path: str, file_format: FileFormat) -> None:
-    """Write the quotes unchanged into a new folder."""
-    writer = quotes.select(*schemas.QUOTES.names).write
-    writer.options(**WRITE_OPTIONS[file_format]).save(path, file_format)
+    """Write the quotes unchanged into a new folder, with a subfolder per month, as yyyyMM."""
+    months = quotes.select(*schemas.QUOTES.names, _month_of(F.col("ts")).alias(_MONTH))
+    writer = months.hint("rebalance", _MONTH).write
+    writer.save(path, file_format, partitionBy=_MONTH, **WRITE_OPTIONS[file_format])
 
 
 def read_quote_files(
     spark: SparkSession, path: str, file_format: FileFormat = "parquet"
 ) -> DataFrame:
-    """All landed quotes, under the one schema that every format shares."""
-    return spark.read.load(path, file_format, schemas.QUOTES, **READ_OPTIONS[file_format])
+    """All landed quotes under one schema, with the ``month`` of their folder."""
+    schema = f"{schemas.QUOTES.toDDL()}, {_MONTH} int"
+    return spark.read.load(path, file_format, schema, **READ_OPTIONS[file_format])
+
+
+def _month_of(moment: Column) -> Column:
+    return F.year(moment) * 100 + F.month(moment)
 
 
 def scan_quotes(
@@ -36,11 +45,15 @@ def scan_quotes(
 ) -> DataFrame:
     """The unadjusted quotes of some symbols in a half-open range; an unreal price becomes null.
 
-    ``symbols`` is a list, or a table of any size with a ``symbol`` column.
+    ``symbols`` is a list, or a table of any size with a ``symbol`` column. Only the folders of
+    the range's months are opened.
     """
     ts = F.col("ts")
+    months = (_month_of(F.lit(day)) for day in (start, end_exclusive - timedelta(days=1)))
     quotes = (
         read_quote_files(spark, path, file_format)
+        .where(F.col(_MONTH).between(*months) | F.isnull(_MONTH))
+        .drop(_MONTH)
         .where((ts >= midnight(start)) & (ts < midnight(end_exclusive)))
         .withColumn("close_usd", finite_or_null("close_usd"))
     )
