@@ -9,6 +9,7 @@ from tests.builders import quotes, rows_of
 from troygram.cli import main
 from troygram.plans.layers import CLEAN_PRICES
 from troygram.sources.store import Store
+from troygram.sources.tables import UnreadableTableError
 from troygram.streaming.tables import LATEST_PRICES
 
 
@@ -42,6 +43,20 @@ def test_quotes_are_landed_refreshed_and_handed_on(run, drop, root, tmp_path):
     assert loaded == [("2024-01-30", 244.75)]
 
 
+def test_a_wrong_sheets_path_stops_the_run_before_anything_is_published(run, drop, root, tmp_path):
+    with pytest.raises(UnreadableTableError):
+        run("refresh", quotes=drop, root=root, sheets=tmp_path / "mistyped")
+    assert run("folders", root=root) == ""
+
+
+def test_live_tables_are_updated_corrected_and_compacted(run, drop, root):
+    run("land", quotes=drop, root=root)
+    assert run("update", quotes=root, root=root, as_of="2024-01-30") == "5 daily rows"
+    assert run("withdraw", root=root, batch_id=1) == "7 rows changed"
+    assert run("compact", root=root).startswith("compacted: daily_prices")
+    assert run("backfill", quotes=root, root=root) == "published; 0 daily rows"
+
+
 def test_the_clean_layer_is_rebuilt_and_extended(spark, run, drop, root):
     run("rebuild-clean", quotes=drop, root=root, as_of="2024-01-27")
     run("extend-clean", quotes=drop, root=root, as_of="2024-01-29")

@@ -1,21 +1,20 @@
 """The batch jobs that publish tables: what they store, and that running them again is safe."""
 
-import csv
 from pathlib import Path
 
 import pytest
 
-from tests.builders import Quote, day, history, quotes, rows_of, sheets, table
+from tests.builders import Quote, day, quotes, rows_of, sheets, table
 from troygram import schemas
 from troygram.operators.closes import landed_by
 from troygram.plans import layers
+from troygram.plans.arrivals import Arrivals
 from troygram.plans.corrections import (
     MONTHLY_MEANS,
     merge_closes,
     publish_monthly_means,
     restate_months,
 )
-from troygram.plans.dashboard import export_sheets, read_export
 from troygram.plans.price_tables import MONTHLY, PriceTables
 from troygram.plans.refresh import backfill, refresh, refresh_on_schedule
 from troygram.settings import PRICE_COLUMNS
@@ -108,6 +107,30 @@ def test_a_refresh_imports_the_sheets_once_and_a_second_run_writes_nothing(spark
     assert (second.published, second.daily_rows, files_under(root)) == (False, 2, before)
 
 
+def test_sheets_that_come_after_a_run_without_them_are_not_ignored(spark, root):
+    refresh(quotes(spark, WEEK), root, FRIDAY, sheets=sheets(spark, []))
+    with pytest.raises(ValueError, match="without these sheets"):
+        refresh(quotes(spark, WEEK), root, MONDAY, sheets=sheets(spark, [("2023-11-30", "240")]))
+
+
+@pytest.mark.parametrize(("job", "name"), [(refresh, "refresh"), (layers.extend_clean, "extend")])
+def test_a_run_opens_only_the_raw_files_that_landed_since_the_last(spark, root, job, name):
+    ahead = Quote("2024-01-29", 2030, landed="2024-01-20")
+    old_files = layers.land_raw(quotes(spark, [("2024-01-26", 2000), ahead]), root).inputFiles()
+    job(Store(spark, root), root, FRIDAY)
+    layers.land_raw(quotes(spark, [Quote("2024-01-27", 9, "NEW", seq=-5)]), root, whole_loads=False)
+
+    store = Store(spark, root)
+    unread = Arrivals(store, store, name, MONDAY, by_arrival=False).quotes
+    assert rows_of(unread, "close_usd") == [(9,), (2030,)]
+    assert not set(old_files) & set(unread.inputFiles())
+
+    job(store, root, MONDAY)
+    before = files_under(root)
+    job(Store(spark, root), root, MONDAY)
+    assert files_under(root) == before
+
+
 def test_a_first_refresh_with_nothing_new_writes_nothing(spark, root):
     result = refresh(quotes(spark, WEEK), root, SUNDAY, sheets=sheets(spark, [("2024-01-26", "1")]))
     assert (result.published, result.daily_rows, Path(root).exists()) == (False, 1, False)
@@ -212,16 +235,3 @@ def test_restated_months_equal_a_full_recomputation(spark, root, tmp_path, eithe
     ]
     with pytest.raises(ValueError, match="already reach"):
         restate_months(ticks, ticks, root, stored_through)
-
-
-def test_an_export_replaces_the_last_with_ordered_csv_files(spark, root):
-    export_sheets(history(spark, [("2020-01-01", 9)], "OLD"), root)
-    days = [(f"2024-01-{number:02}", 1.5) for number in range(1, 21)]
-    folders = export_sheets(history(spark, days[::-1], 'A,"U" ').repartition(4), root)
-
-    assert list(folders) == ["Daily_Prices", "Monthly_Averages", "Yearly_Averages"]
-    assert rows_of(read_export(spark, root).select("symbol").distinct()) == [('A,"U" ',)]
-    largest = max(Path(folders["Daily_Prices"]).glob("*.csv"), key=lambda path: path.stat().st_size)
-    header, *lines = csv.reader(largest.read_text().splitlines())
-    assert header == ["symbol", "price_date", *PRICE_COLUMNS]
-    assert lines == [['A,"U" ', when, "1.5", "", "", ""] for when, _ in days]

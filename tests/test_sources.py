@@ -2,6 +2,7 @@
 
 import math
 import uuid
+from dataclasses import replace
 
 import pytest
 from py4j.protocol import Py4JJavaError
@@ -19,12 +20,14 @@ from troygram.sources.quote_files import land_quote_files, scan_quotes
 from troygram.sources.tables import UnreadableTableError, read_or_empty, read_sheets
 
 
-def test_missing_empty_and_corrupt_sheets_read_as_no_history(spark, tmp_path):
+def test_missing_empty_and_corrupt_sheets_read_as_no_history_only_if_tolerated(spark, tmp_path):
     (tmp_path / "empty").mkdir()
     (tmp_path / "corrupt").mkdir()
     (tmp_path / "corrupt" / "part-0.parquet").write_text("junk")
     for name in ("missing", "empty", "corrupt"):
-        result = read_sheets(spark, str(tmp_path / name))
+        with pytest.raises(UnreadableTableError):
+            read_sheets(spark, str(tmp_path / name))
+        result = read_sheets(spark, str(tmp_path / name), tolerant=True)
         assert (result.schema, result.count()) == (schemas.STORED_DAILY, 0)
     with pytest.raises(UnreadableTableError):
         read_or_empty(spark, str(tmp_path / "corrupt"), schemas.STORED_DAILY, [])
@@ -60,6 +63,23 @@ def test_landed_quotes_come_back_exactly_in_any_time_zone(spark, root, file_form
     assert "EqualTo(symbol,AU)" in plan_of(nothing)
 
 
+def test_a_scan_opens_only_the_months_of_its_range(spark, tmp_path):
+    landed = tmp_path / "landed"
+    land_quote_files(quotes(spark, [("2024-01-31", 1), ("2024-02-01", 2)]), str(landed), "parquet")
+    for path in landed.glob("month=202402/*.parquet"):
+        path.write_text("junk")
+    found = scan_quotes(spark, str(landed), "parquet", ["AU"], day("2024-01-01"), day("2024-02-01"))
+    assert rows_of(found, "close_usd") == [(1,)]
+
+
+def test_bare_json_numbers_keep_their_own_text(spark):
+    fields = ['"symbol":1.50,"volume":-0', '"symbol" : 1e3 ,"volume":10', r'"s\u0079mbol":2.0']
+    texts = [f'{{{some},"ts":"2024-01-02","close":5}}' for some in fields]
+    lines = table(spark, schemas.FEED_LINES, [(1, "drop", "json", 1, text) for text in texts])
+    expected = [("1.50", None), ("1e3", 10), ("2.0", None)]
+    assert rows_of(parse_lines(lines), "symbol", "volume") == expected
+
+
 def parsed(spark, file_format, texts):
     rows = [(number, "drop", file_format, number, text) for number, text in enumerate(texts)]
     result = parse_lines(table(spark, schemas.FEED_LINES, rows))
@@ -149,6 +169,18 @@ def test_overlapping_and_repeated_loads_leave_one_row_per_symbol_and_day(spark,
     assert rows_of(prices.read()) == rows_of(table(spark, schema, first[1:] + second))
 
 
+def test_long_symbols_survive_a_jdbc_load_that_is_merged_in_ranges(spark):
+    address = f"jdbc:derby:memory:prices{uuid.uuid4().hex};create=true"
+    prices = replace(open_table(spark, address, connections=3), rows_per_merge=20)
+    short = [(f"S{number}", "2024-01-02", 1, 1, 1, 1) for number in range(100)]
+    both = [(symbol, "2024-01-02", 2, 2, 2, 2) for symbol in ("é" * 600, *(row[0] for row in short))]
+    schema = history(spark, []).schema
+    for load in (short, both):
+        prices.upsert(table(spark, schema, load))
+    assert prices.read().rdd.getNumPartitions() == 3
+    assert rows_of(prices.read()) == rows_of(table(spark, schema, both))
+
+
 def test_unknown_addresses_and_unsafe_table_names_are_refused(spark):
     with pytest.raises(ValueError, match="starts with"):
         open_table(spark, "prices.db")

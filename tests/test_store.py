@@ -3,6 +3,7 @@
 from pathlib import Path
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests.builders import closes, rows_of
 from troygram.runtime import CHECKPOINT_SETTING, materialize, run_together
@@ -63,9 +64,36 @@ def test_an_upsert_replaces_and_an_append_of_new_rows_keeps(spark, store, table)
     assert prices(store, table) == [1, 20, 30, 40]
 
 
+def test_a_merge_writes_only_its_own_rows(spark, store):
+    store.append(YEARS, closes(spark, {"AG": [3, 4]}))
+    before = set(store.folders(YEARS))
+    store.merge(YEARS, closes(spark, {"AU": [9]}), DAY, lambda rows: rows.where("close_usd > 5"))
+    assert prices(store, YEARS) == [1, 3, 4, 9]
+    assert spark.read.parquet(*set(store.folders(YEARS)) - before).count() == 1
+
+
+@pytest.mark.parametrize("table", [PLAIN, YEARS])
+def test_the_newest_patch_wins_and_compaction_changes_no_row(spark, root, store, table):
+    store.upsert(table, closes(spark, {"AU": [20, 30]}), DAY)
+    store.upsert(table, closes(spark, {"AU": [0, 0, 31]}, "2023-12-31"), DAY, F.expr("close_usd = 0"))
+    store.append(table, closes(spark, {"AU": [22]}))
+    store.publish()
+    reopened = Store(spark, root)
+    assert prices(reopened, table) == [22, 31]
+    assert reopened.compact(table) and not reopened.compact(table)
+    assert prices(reopened, table) == [22, 31]
+    assert spark.read.parquet(*reopened.folders(table)).count() == 2
+
+
+def test_the_newest_of_many_versions_is_found(spark, root):
+    for version in range(1, 19):
+        Store(spark, root).publish(last=version)
+        assert Store(spark, root).notes == {"last": version}
+
+
 def test_a_change_rewrites_only_the_partitions_that_it_touches(spark, store):
     untouched, touched = store.folders(YEARS, [2023]), store.folders(YEARS, [2024])
-    store.merge(YEARS, closes(spark, {"AU": [9]}), lambda rows: rows.where("close_usd > 5"))
+    store.replace_partitions(YEARS, closes(spark, {"AU": [9]}))
     assert prices(store, YEARS) == [1, 9]
     assert store.folders(YEARS, [2023]) == untouched
     assert store.unlisted_folders(YEARS) == touched

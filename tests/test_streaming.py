@@ -1,6 +1,7 @@
 """The streaming jobs under other cuts of the stream, under failures and as days pass."""
 
 import os
+import shutil
 from datetime import datetime, timedelta
 from functools import partial
 from random import Random
@@ -21,7 +22,7 @@ from troygram.queries.inputs import REPORT_DATE, read_usable
 from troygram.sources.store import Store
 from troygram.streaming import cursors, tables
 from troygram.streaming.refresh import keep_price_tables
-from troygram.streaming.runner import replay, watch_folder
+from troygram.streaming.runner import CheckpointMismatchError, replay, watch_folder
 
 AS_OF = day("2024-01-31")
 
@@ -116,6 +117,37 @@ def test_a_batch_that_fails_is_taken_in_exactly_once(
     assert store.version == 3
 
 
+@pytest.mark.parametrize("lost", ["_checkpoints", "_published"])
+def test_a_store_and_checkpoint_that_do_not_match_fail_the_run(spark, root, tmp_path, inbox, lost):
+    inbox.deliver(quote_rows([("2024-01-05", 1)]))
+    tables.dedupe_quotes(inbox.stream(), root, AS_OF)
+    restored = shutil.copytree(root, tmp_path / "restored", ignore=shutil.ignore_patterns(lost))
+    inbox.deliver(quote_rows([Quote("2024-01-06", 2, seq=2)]))
+    with pytest.raises(CheckpointMismatchError):
+        tables.dedupe_quotes(inbox.stream(), str(restored), AS_OF)
+
+
+def test_quotes_of_a_batch_out_of_order_are_listed_but_copies_are_not(spark, root, inbox, caplog):
+    listed = quote_rows([(f"2024-01-0{on}", 1) for on in (5, 4, 7)])
+    for delivery in (listed[::2], listed):
+        inbox.deliver(delivery)
+    cursors.emit_late_quotes(inbox.stream(), root, AS_OF)
+    store = Store(spark, root)
+    assert rows_of(store.read(store.tables()["late_quotes_out_of_order"]), "seq") == [(2,)]
+    assert "1 quotes out of order" in caplog.text
+
+
+def test_a_late_tick_writes_one_bar_and_only_its_seq_is_kept(spark, root, inbox, ticks):
+    inbox.deliver(ticks)
+    tables.keep_daily_bars(inbox.stream(), root, AS_OF)
+    before = set(Store(spark, root).folders(tables.DAILY_BARS))
+    inbox.deliver(quote_rows([Quote("2023-12-21", 9, "A", seq=999)]))
+    tables.keep_daily_bars(inbox.stream(), root, AS_OF)
+    store = Store(spark, root)
+    assert spark.read.parquet(*set(store.folders(tables.DAILY_BARS)) - before).count() == 1
+    assert store.read(tables.COUNTED_TICKS).columns == ["seq"]
+
+
 def test_streamed_price_tables_equal_a_backfill_as_days_pass(spark, root, tmp_path, inbox):
     early = [("2022-12-30", 1800), ("2023-03-01", 1850, "EXPIRED"), ("2024-01-20", 2100)]
     late = [("2023-06-01", 1900), ("2024-01-05", 2000, "NEW")]

@@ -10,8 +10,9 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from troygram import schemas
-from troygram.plans import dashboard, layers
+from troygram.plans import dashboard, exports, layers, restatement, takeover
 from troygram.plans import refresh as refresh_plans
+from troygram.plans.arrivals import RAW_QUOTES, raw_quotes
 from troygram.plans.price_tables import DAILY
 from troygram.queries.catalog import named_queries
 from troygram.session import build_session
@@ -35,12 +36,15 @@ _STREAM_JOBS = {
 }
 
 
-def _read_quotes(spark: SparkSession, path: str) -> DataFrame:
-    """The raw layer of the store at ``path`` if there is one, else the Parquet files there."""
+def _open_quotes(spark: SparkSession, path: str) -> DataFrame | Store:
+    """The store at ``path`` if it has a raw layer, else the Parquet files there."""
     store = Store(spark, path)
-    if store.has(layers.RAW_QUOTES):
-        return store.read(layers.RAW_QUOTES)
-    return spark.read.schema(schemas.QUOTES).parquet(path)
+    return store if store.has(RAW_QUOTES) else spark.read.schema(schemas.QUOTES).parquet(path)
+
+
+def _read_quotes(spark: SparkSession, path: str) -> DataFrame:
+    source = _open_quotes(spark, path)
+    return raw_quotes(source) if isinstance(source, Store) else source
 
 
 def backfill(spark: SparkSession, quotes: str, root: str, as_of: date | None = None) -> None:
@@ -56,15 +60,43 @@ def refresh(
     sheets: str | None = None,
     as_of: date | None = None,
     by_arrival: bool = False,
+    tolerant: bool = False,
 ) -> None:
     """Append the days that each series lacks, and update the monthly and yearly means."""
-    stored = read_sheets(spark, sheets) if sheets else None
+    stored = read_sheets(spark, sheets, tolerant=tolerant) if sheets else None
     result = refresh_plans.refresh(
-        _read_quotes(spark, quotes), root, as_of, sheets=stored, by_arrival=by_arrival
+        _open_quotes(spark, quotes), root, as_of, sheets=stored, by_arrival=by_arrival
     )
     print(f"{result.outcome}; {result.daily_rows} daily rows")
 
 
+def update(
+    spark: SparkSession, quotes: str, root: str, as_of: date | None = None, tails_only: bool = False
+) -> None:
+    """Bring gap-free price tables up to date, writing only the rows that the quotes change."""
+    source = _open_quotes(spark, quotes)
+    tables = restatement.update_price_tables(source, root, as_of, take_late=not tails_only)
+    print(f"{tables.count_days()} daily rows")
+
+
+def withdraw(spark: SparkSession, root: str, batch_id: int) -> None:
+    """Take a faulty load out of the price tables under a root that also holds the raw layer."""
+    print(f"{restatement.withdraw_load(spark, root, batch_id).count()} rows changed")
+
+
+def compact(spark: SparkSession, root: str) -> None:
+    """Fold the many small writes of each table into one."""
+    print(f"compacted: {', '.join(restatement.compact_store(spark, root)) or 'nothing'}")
+
+
+def import_sheet(
+    spark: SparkSession, sheet: str, frame: str, symbol: str, root: str, as_of: date | None = None
+) -> None:
+    """Take over one series from its CSV sheet and a vendor's CSV prices."""
+    tables = takeover.import_sheet(sheet, spark.read.csv(frame, header=True), symbol, root, as_of)
+    print(f"published; {tables.count_days()} daily rows")
+
+
 def land(spark: SparkSession, quotes: str, root: str) -> None:
     """Store whole loads of quotes in the raw layer."""
     layers.land_raw(_read_quotes(spark, quotes), root)
@@ -75,9 +107,11 @@ def rebuild_clean(spark: SparkSession, quotes: str, root: str, as_of: date | Non
     layers.rebuild_clean(_read_quotes(spark, quotes), root, as_of)
 
 
-def extend_clean(spark: SparkSession, quotes: str, root: str, as_of: date | None = None) -> None:
+def extend_clean(
+    spark: SparkSession, quotes: str, root: str, as_of: date | None = None, by_arrival: bool = False
+) -> None:
     """Bring the clean layer up to date, replacing its carried days with newer prices."""
-    layers.extend_clean(_read_quotes(spark, quotes), root, as_of)
+    layers.extend_clean(_open_quotes(spark, quotes), root, as_of, by_arrival=by_arrival)
 
 
 def ingest(spark: SparkSession, lines: str, root: str) -> None:
@@ -103,6 +137,7 @@ def stream(
     root: str,
     instruments: str | None = None,
     as_of: date | None = None,
+    files_per_batch: int = 1000,
 ) -> None:
     """Take in the files that arrived since the streaming job last ran, then stop."""
     run = _STREAM_JOBS[job]
@@ -111,19 +146,31 @@ def stream(
             raise SystemExit("latest-prices needs --instruments")
         run = partial(run, instruments=spark.read.schema(schemas.INSTRUMENTS).parquet(instruments))
     schema = schemas.FEED_LINES if job == "feed-prices" else schemas.QUOTES
-    run(watch_folder(spark, inbox, schema), root, as_of=as_of)
+    run(watch_folder(spark, inbox, schema, files_per_batch), root, as_of=as_of)
 
 
-def export(spark: SparkSession, root: str, output: str) -> None:
+def export(spark: SparkSession, root: str, output: str, mode: str = "errorifexists") -> None:
     """Write the published price tables as CSV sheets."""
-    for sheet, folder in dashboard.export_sheets(Store(spark, root).read(DAILY), output).items():
+    daily = Store(spark, root).read(DAILY)
+    for sheet, folder in exports.export_sheets(daily, output, mode=mode).items():
         print(f"{sheet}\t{folder}")
 
 
-def to_database(spark: SparkSession, root: str, address: str, since: date | None = None) -> None:
+def refresh_export(
+    spark: SparkSession, quotes: str, output: str, mode: str, as_of: date | None = None
+) -> None:
+    """Append the missing days to exported CSV sheets, which are the only state."""
+    has_news = exports.refresh_export(_read_quotes(spark, quotes), output, as_of, mode=mode)
+    print("exported" if has_news else "nothing to add")
+
+
+def to_database(
+    spark: SparkSession, root: str, address: str, since: date | None = None, connections: int = 4
+) -> None:
     """Upsert the published daily prices into a SQL database."""
     daily = Store(spark, root).read(DAILY)
-    open_table(spark, address).upsert(daily.where(daily.price_date >= since) if since else daily)
+    table = open_table(spark, address, connections=connections)
+    table.upsert(daily.where(daily.price_date >= since) if since else daily)
 
 
 def folders(spark: SparkSession, root: str) -> None:
@@ -153,6 +200,10 @@ def query(
 _COMMANDS = (
     backfill,
     refresh,
+    update,
+    withdraw,
+    compact,
+    import_sheet,
     land,
     rebuild_clean,
     extend_clean,
@@ -160,6 +211,7 @@ _COMMANDS = (
     load_downloads,
     stream,
     export,
+    refresh_export,
     to_database,
     folders,
     query,
@@ -180,6 +232,15 @@ _OPTIONS = {
     "as_of": {"help": "the day to treat as today, as yyyy-mm-dd", "type": date.fromisoformat},
     "since": {"help": "the first day to load, as yyyy-mm-dd", "type": date.fromisoformat},
     "by_arrival": {"help": "scan only what landed since the last such run", "action": "store_true"},
+    "tolerant": {"help": "backfill if the sheets are missing or corrupt", "action": "store_true"},
+    "tails_only": {"help": "ignore quotes older than a series' last one", "action": "store_true"},
+    "mode": {"help": "Spark's save mode for the sheets", "choices": ["errorifexists", "overwrite"]},
+    "sheet": {"help": "CSV file with the columns Date, SAR_24K, SAR_22K, SAR_21K and SAR_18K"},
+    "frame": {"help": "CSV file with the columns Date and Close"},
+    "symbol": {"help": "the name of the series"},
+    "batch_id": {"help": "the load to withdraw", "type": int},
+    "files_per_batch": {"help": "the most files that one batch takes in", "type": int},
+    "connections": {"help": "how many JDBC connections work side by side", "type": int},
     "job": {"choices": list(_STREAM_JOBS)},
     "name": {"help": "see the list command", "choices": list(named_queries()), "metavar": "NAME"},
 }
@@ -190,7 +251,8 @@ def _add_options(parser: argparse.ArgumentParser, command: Callable[..., None])
     for parameter in parameters:
         flag = f"--{parameter.name.replace('_', '-')}"
         is_required = parameter.default is parameter.empty
-        parser.add_argument(flag, required=is_required, **_OPTIONS[parameter.name])
+        options = {"required": True} if is_required else {"default": parameter.default}
+        parser.add_argument(flag, **options, **_OPTIONS[parameter.name])
     parser.set_defaults(command=command)
 
 

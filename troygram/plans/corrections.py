@@ -12,11 +12,12 @@ from troygram.operators.periods import period_means
 from troygram.operators.prices import build_daily_prices
 from troygram.operators.resume import Cursors
 from troygram.plans.reach import advance_reach, set_reach
+from troygram.runtime import materialize
 from troygram.settings import STANDARD_PRICING, Pricing, as_of_date
-from troygram.sources.store import BY_YEAR, Store, Table
+from troygram.sources.store import BY_YEAR, DAY_KEYS, Store, Table
 
 DAILY_CLOSES = Table("daily_closes", BY_YEAR)
-MONTHLY_MEANS = Table("monthly_means")
+MONTHLY_MEANS = Table("monthly_means", BY_YEAR)
 
 
 def merge_closes(quotes: DataFrame, root: str, as_of: date | None = None) -> DataFrame:
@@ -30,7 +31,7 @@ def merge_closes(quotes: DataFrame, root: str, as_of: date | None = None) -> Dat
     arrivals = usable_quotes(quotes, as_of_date(as_of)).selectExpr(
         *CLOSE_COLUMNS, "double(NULL) AS replaced_close", f"{merge_no} AS merge_no"
     )
-    store.merge(DAILY_CLOSES, arrivals, lambda rows: _pick_winners(rows, merge_no))
+    store.merge(DAILY_CLOSES, arrivals, DAY_KEYS, lambda rows: _pick_winners(rows, merge_no))
     store.publish()
 
     is_kept, replaced = F.col("merge_no") < merge_no, F.col("replaced_close")
@@ -85,13 +86,14 @@ def restate_months(
     """
     as_of = as_of_date(as_of)
     store = Store(quotes.sparkSession, root)
-    before = store.read(MONTHLY_MEANS)
-    stored_through = advance_reach(store, MONTHLY_MEANS, as_of)
+    if not (stored_through := advance_reach(store, MONTHLY_MEANS, as_of)):
+        raise LookupError(f"{root} has no monthly means to restate")
 
     touched = Cursors(first_valid_date(usable_quotes(arrivals, as_of)))
     since = F.trunc(F.least("first_date", F.lit(stored_through + timedelta(days=1))), "month")
     (earliest,) = touched.rows.agg(F.min("first_date").alias("first_date")).select(since).first()
     recent = touched.closes_from(usable_quotes(quotes, as_of, start=earliest), since)
+    before = store.read(MONTHLY_MEANS, range((earliest - timedelta(days=1)).year, as_of.year + 1))
     carried_in = before.join(touched.rows, "symbol", "left").where(
         F.col("price_date") == day_before(since)
     )
@@ -99,15 +101,17 @@ def restate_months(
     closes = closes.unionByName(carried_in.select(*closes.columns))
 
     restated = _monthly_rows(build_daily_prices(closes, as_of, pricing, since=since), pricing)
-    after = store.upsert(MONTHLY_MEANS, restated, ["symbol", "price_date"])
+    restated = materialize(restated, "restated")
+    rivals = store.read_matching(MONTHLY_MEANS, restated, DAY_KEYS)
+    changed = store.upsert(MONTHLY_MEANS, restated.subtract(rivals), DAY_KEYS)
     store.publish()
-    return _changed_months(before, after, pricing.columns)
+    return _changed_months(rivals, changed, pricing.columns)
 
 
 def _monthly_rows(daily: DataFrame, pricing: Pricing) -> DataFrame:
     """Monthly means, each with the ``close_usd`` that its month hands on to the next."""
     handed_on = F.max_by("close_usd", "price_date").alias("close_usd")
-    return period_means(daily, "month", pricing, also=[handed_on])
+    return period_means(daily, "month", pricing, also=[handed_on], rounded=True)
 
 
 def _changed_months(before: DataFrame, after: DataFrame, prices: Sequence[str]) -> DataFrame:

@@ -1,30 +1,38 @@
 """The raw layer, which keeps deliveries as they came, and the clean layer derived from it."""
 
-from datetime import date
+from datetime import date, timedelta
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from troygram.functions.dates import day_after
-from troygram.operators.closes import close_series, daily_closes, usable_quotes
+from troygram.functions.dates import to_day
+from troygram.operators.closes import CLOSE_COLUMNS, daily_closes, latest_quotes, usable_quotes
 from troygram.operators.prices import build_daily_prices, project_clean
 from troygram.operators.resume import Cursors
+from troygram.plans.arrivals import RAW_QUOTES, Arrivals, forget_mark
 from troygram.plans.reach import advance_reach, set_reach
 from troygram.runtime import cached, materialize, run_together
 from troygram.settings import HISTORY_START, STANDARD_PRICING, Pricing, as_of_date
 from troygram.sources.feed_lines import accepted_quotes, parse_lines, rejected_lines
-from troygram.sources.store import BY_YEAR, Store, Table
+from troygram.sources.store import BY_YEAR, DAY_KEYS, Store, Table
 
-RAW_QUOTES = Table("raw_quotes", "batch_id")
 FEED_QUOTES = Table("feed_quotes")
 REJECTED_LINES = Table("rejected_lines")
 CLEAN_PRICES = Table("clean_prices", BY_YEAR)
+# Each series' latest quote, from which the clean layer is extended without being read.
+CLEAN_CURSORS = Table("clean_cursors")
 
+_EXTEND = "extend"
 
-def land_raw(quotes: DataFrame, root: str) -> DataFrame:
-    """Store whole loads unchanged and return the raw layer. A load landed again replaces itself."""
+
+def land_raw(quotes: DataFrame, root: str, *, whole_loads: bool = True) -> DataFrame:
+    """Store quotes unchanged and return the raw layer.
+
+    A whole load that lands again replaces itself. With ``whole_loads=False``, the quotes are added
+    to what their loads have brought so far.
+    """
     store = Store(quotes.sparkSession, root)
-    store.replace_partitions(RAW_QUOTES, quotes)
+    (store.replace_partitions if whole_loads else store.append)(RAW_QUOTES, quotes)
     store.publish()
     return store.read(RAW_QUOTES)
 
@@ -55,19 +63,20 @@ def rebuild_clean(
 ) -> DataFrame:
     """Replace the clean layer by one built from the raw quotes that are priced above zero."""
     as_of = as_of_date(as_of)
-    daily = build_daily_prices(close_series(raw, as_of, start=start, positive=True), as_of, pricing)
     store = Store(raw.sparkSession, root)
-    clean = store.replace(CLEAN_PRICES, project_clean(daily, pricing))
+    _build_clean(store, usable_quotes(raw, as_of, start=start, positive=True), as_of, pricing)
     set_reach(store, CLEAN_PRICES, as_of)
+    forget_mark(store, _EXTEND)
     store.publish()
-    return clean
+    return store.read(CLEAN_PRICES)
 
 
 def extend_clean(
-    quotes: DataFrame,
+    quotes: DataFrame | Store,
     root: str,
     as_of: date | None = None,
     *,
+    by_arrival: bool = False,
     start: date = HISTORY_START,
     positive: bool = True,
     pricing: Pricing = STANDARD_PRICING,
@@ -75,38 +84,53 @@ def extend_clean(
     """Bring the clean layer up to ``as_of`` without leaving holes, and return it.
 
     Each series resumes *at* its last day with a real quote, so newer prices replace the carried
-    tail. Earlier days stay as they are; :func:`rebuild_clean` takes in quotes that late. A run that
-    would change no row writes nothing. With ``positive=False``, zero and negative prices count.
+    tail. Earlier days stay as they are; :func:`rebuild_clean` takes in quotes that late. Only the
+    changed days are written. With ``positive=False``, zero and negative prices count. Of a store's
+    raw layer, or of a table ``by_arrival``, only what :class:`Arrivals` finds new is read.
     """
     as_of = as_of_date(as_of)
-    store = Store(quotes.sparkSession, root)
-    advance_reach(store, CLEAN_PRICES, as_of)
-    usable = usable_quotes(quotes, as_of, start=start, positive=positive)
-    if store.has(CLEAN_PRICES):
-        changes = _new_tails(usable, store.read(CLEAN_PRICES), as_of, pricing)
-        if changes.isEmpty():
-            return store.read(CLEAN_PRICES)
+    store = Store(quotes.spark if isinstance(quotes, Store) else quotes.sparkSession, root)
+    arrivals = Arrivals(quotes, store, _EXTEND, as_of, by_arrival)
+    usable = usable_quotes(arrivals.quotes, as_of, start=start, positive=positive)
+    has_changed = True
+    if stored_through := advance_reach(store, CLEAN_PRICES, as_of):
+        has_changed = _replace_tails(store, usable, stored_through, as_of, pricing)
+    elif store.has(CLEAN_PRICES):
+        raise ValueError(f"the clean layer under {root} was not built from quotes")
     else:
-        changes = project_clean(build_daily_prices(daily_closes(usable), as_of, pricing), pricing)
-    store.upsert(CLEAN_PRICES, changes, ["symbol", "price_date"])
-    store.publish()
+        _build_clean(store, usable, as_of, pricing)
+    if has_changed or arrivals.has_new_folders():
+        arrivals.mark_handled()
+        store.publish()
     return store.read(CLEAN_PRICES)
 
 
-def _new_tails(usable: DataFrame, stored: DataFrame, as_of: date, pricing: Pricing) -> DataFrame:
-    """The rows from each series' resume day on, except those that are stored just so already."""
-    quoted_day = F.when(~F.col("is_filled"), F.col("price_date"))
-    cursors = Cursors(
-        stored.groupBy("symbol").agg(
-            F.max(quoted_day).alias("resume_date"),
-            F.max_by("usd_ounce", quoted_day).alias("resume_close"),
-            F.max("price_date").alias("last_date"),
-        )
+def _build_clean(store: Store, usable: DataFrame, as_of: date, pricing: Pricing) -> None:
+    with cached(daily_closes(usable)) as closes:
+        store.replace(CLEAN_CURSORS, latest_quotes(closes))
+        daily = build_daily_prices(closes, as_of, pricing)
+        store.replace(CLEAN_PRICES, project_clean(daily, pricing))
+
+
+def _replace_tails(
+    store: Store, usable: DataFrame, stored_through: date, as_of: date, pricing: Pricing
+) -> bool:
+    """Write the days from each series' first new close on. Tells whether there were any."""
+    carried = store.read(CLEAN_CURSORS).withColumn("price_date", to_day("ts"))
+    cursors = Cursors(carried.select("symbol", F.struct("price_date", "ts", "seq").alias("last")))
+    is_new = F.struct("price_date", "ts", "seq") > F.col("last")
+    news = cursors.closes_from(usable, F.coalesce("last.price_date", "price_date"))
+    news = news.join(cursors.rows, "symbol", "left").where(is_new | F.isnull("last"))
+    news = materialize(news.select(*CLOSE_COLUMNS), "closes")
+    if as_of == stored_through and news.isEmpty():
+        return False
+
+    closes = daily_closes(carried.unionByName(news)).join(cursors.rows, "symbol", "left")
+    since = F.when(~is_new, F.lit(stored_through + timedelta(days=1)))
+    tails = project_clean(build_daily_prices(closes, as_of, pricing, since=since), pricing)
+    run_together(
+        store.spark,
+        lambda: store.upsert(CLEAN_PRICES, tails, DAY_KEYS),
+        lambda: store.replace(CLEAN_CURSORS, latest_quotes(carried.unionByName(news))),
     )
-    recent = cursors.closes_from(usable, F.coalesce("resume_date", "price_date"))
-    # Without this, a series that expired years ago would rewrite those years on every run.
-    is_stored = F.expr("price_date = resume_date AND close_usd = resume_close")
-    since = F.when(is_stored, day_after("last_date"))
-    closes = recent.join(cursors.rows, "symbol", "left")
-    daily = build_daily_prices(closes, as_of, pricing, since=since)
-    return materialize(project_clean(daily, pricing), "tails")
+    return True

@@ -20,6 +20,11 @@ def set_reach(store: Store, table: Table, as_of: date) -> None:
     store.notes[_note(table)] = as_of.isoformat()
 
 
+def forget_reach(store: Store, table: Table) -> None:
+    """Note that the table is being written in a way that no update can continue."""
+    store.notes.pop(_note(table), None)
+
+
 def advance_reach(store: Store, table: Table, as_of: date) -> date | None:
     """Note that the table is being updated through ``as_of``, and return its earlier reach.
 

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from troygram.measures.growth import period_change
 from troygram.operators.closes import close_series
-from troygram.plans.dashboard import land_downloads, rebuild_from_downloads
+from troygram.plans.dashboard import land_downloads, rebuild_from_downloads, report_rejected
 from troygram.plans.layers import ingest_lines
 from troygram.quality import deliveries as audits
 from troygram.queries import sql
@@ -121,11 +121,10 @@ DOWNLOAD_CLOSES_SQL = f"""
 
 
 def downloads_to_daily_prices(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each sound vendor response as gap-free daily prices per gram. Rejections are logged."""
-    responses = read_table(spark, data_dir, "downloads")
-    rejections = downloads.rejected_downloads(responses).groupBy("status").count()
-    for status, count in rejections.collect():
-        logger.warning("%d downloads rejected as %s", count, status)
+    """Each sound vendor response as gap-free daily prices per gram. Rejections go to a table."""
+    responses, root = read_table(spark, data_dir, "downloads"), scratch_folder(spark, "rejections")
+    report_rejected(responses, root)
+    logger.info("rejected downloads are listed under %s", root)
     return downloads.download_prices(responses)
 
 

@@ -1,6 +1,6 @@
 """Cleaning, repairing, averaging and exporting the stored daily sheets."""
 
-from datetime import date
+from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from troygram.operators import history
 from troygram.operators.periods import monthly_averages, yearly_averages
 from troygram.operators.prices import project_daily, with_prices
-from troygram.plans.dashboard import export_sheets, read_export
+from troygram.plans.exports import export_sheets, read_export, read_sheets_of, refresh_export
 from troygram.plans.histories import publish_merged_history
 from troygram.queries import sql
 from troygram.queries.inputs import REPORT_DATE, read_closes, read_history
@@ -122,16 +122,46 @@ def export_sheets_csv(spark: SparkSession, data_dir: str, as_of: date = REPORT_D
     return read_export(spark, root)
 
 
+_SHEET = """CASE grain WHEN 'day' THEN 'Daily_Prices' WHEN 'month' THEN 'Monthly_Averages'
+                       ELSE 'Yearly_Averages' END AS sheet"""
+
 EXPORT_SHEETS_CSV_SQL = f"""
     WITH {sql.HISTORY}
-    SELECT CASE grain WHEN 'day' THEN 'Daily_Prices' WHEN 'month' THEN 'Monthly_Averages'
-                      ELSE 'Yearly_Averages' END AS sheet,
-           symbol, strftime(price_date, '%Y-%m-%d') AS date_text,
+    SELECT {_SHEET}, symbol, strftime(price_date, '%Y-%m-%d') AS date_text,
            row_number() OVER (PARTITION BY grain, symbol ORDER BY price_date) AS row_no,
            {sql.PRICES}
     FROM ({sql.all_grains("history")})"""
 
 
+def refresh_from_export(spark: SparkSession, data_dir: str, as_of: date = REPORT_DATE) -> DataFrame:
+    """The CSV sheets after two runs, five days apart, that each resume from the last export."""
+    quotes, root = read_table(spark, data_dir, "quotes"), scratch_folder(spark, "export")
+    export_sheets(read_history(spark, data_dir, as_of), root)
+    for run_date in (as_of, as_of + timedelta(days=5)):
+        refresh_export(quotes, root, run_date, mode="overwrite")
+    return read_sheets_of(spark, root)
+
+
+def _continued(before: str, after: str, day: str) -> str:
+    pending = f"""
+        SELECT quotes.*, ts::DATE AS price_date FROM quotes
+        LEFT JOIN (SELECT symbol, max(price_date) AS last_date FROM {before} GROUP BY symbol)
+            USING (symbol)
+        WHERE isfinite(close_usd)
+          AND ts::DATE BETWEEN coalesce(last_date + 1, {sql.START}) AND {day}"""
+    return f"""
+        {after}_closes AS ({sql.last_of_day(pending)}),
+        {after} AS (SELECT symbol, price_date, {sql.PRICES} FROM {before} UNION ALL
+                    SELECT symbol, price_date, {sql.gram_prices()}
+                    FROM ({sql.carried(f"{after}_closes", day)}))"""
+
+
+REFRESH_FROM_EXPORT_SQL = f"""
+    WITH {sql.HISTORY}, {_continued("history", "sunday", sql.TODAY)},
+    {_continued("sunday", "friday", "DATE '2026-01-30'")}
+    SELECT {_SHEET}, symbol, price_date, {sql.PRICES} FROM ({sql.all_grains("friday")})"""
+
+
 def publish_to_database(
     spark: SparkSession, data_dir: str, as_of: date = REPORT_DATE, address: str | None = None
 ) -> DataFrame:

@@ -1,6 +1,6 @@
 """The raw and clean layers, and corrections after late quotes."""
 
-from datetime import date
+from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -8,9 +8,11 @@ from pyspark.sql import functions as F
 from troygram.operators.closes import landed_by
 from troygram.plans.corrections import merge_closes, publish_monthly_means, restate_months
 from troygram.plans.layers import land_raw, rebuild_clean
+from troygram.plans.restatement import compact_store, update_price_tables, withdraw_load
 from troygram.queries import sql
 from troygram.queries.inputs import ONLY_24K, REPORT_DATE
 from troygram.runtime import scratch_folder
+from troygram.sources.store import Store
 from troygram.sources.tables import read_table
 
 _LANDED_LAST_YEAR = "landed_at < TIMESTAMP '2026-01-01'"
@@ -80,3 +82,53 @@ RESTATE_TOUCHED_MONTHS_SQL = f"""
     FROM ({_monthly_24k("true", sql.TODAY)}) n
     LEFT JOIN ({_monthly_24k(_LANDED_LAST_YEAR, "DATE '2025-12-31'")}) o USING (symbol, month_end)
     WHERE n.mean IS DISTINCT FROM o.mean"""
+
+
+def compact_price_store(spark: SparkSession, data_dir: str, as_of: date = REPORT_DATE) -> DataFrame:
+    """The price tables after a first load and three weekly ones, compacted before the last."""
+    quotes, root = read_table(spark, data_dir, "quotes"), scratch_folder(spark, "compaction")
+    is_loaded = F.lit(False)
+    for weeks in (3, 2, 1):
+        has_landed = landed_by(as_of - timedelta(weeks=weeks))
+        update_price_tables(quotes.where(has_landed & ~is_loaded), root, as_of)
+        is_loaded = has_landed
+    compact_store(spark, root)
+    return update_price_tables(quotes.where(~is_loaded), root, as_of).stacked(also=["load_no"])
+
+
+def _price_tables(where: str) -> str:
+    closes = sql.last_of_day(sql.counted(where))
+    return f"(WITH closes AS ({closes}), {sql.DAILY} {sql.all_grains('daily')})"
+
+
+_AFTER_EACH_LOAD = " UNION ALL ".join(
+    f"SELECT *, {number} AS load_no FROM {_price_tables(f"landed_at < TIMESTAMP '{end}'")}"
+    for number, end in enumerate(("2026-01-05", "2026-01-12", "2026-01-19", "infinity"), start=1)
+)
+
+COMPACT_PRICE_STORE_SQL = f"""
+    SELECT * FROM (SELECT * FROM ({_AFTER_EACH_LOAD})
+                   QUALIFY [{sql.PRICES}] IS DISTINCT FROM lag([{sql.PRICES}])
+                       OVER (PARTITION BY grain, symbol, price_date ORDER BY load_no))
+    QUALIFY load_no = max(load_no) OVER (PARTITION BY grain, symbol, price_date)"""
+
+
+def withdraw_bad_load(spark: SparkSession, data_dir: str, as_of: date = REPORT_DATE) -> DataFrame:
+    """The published rows that change or vanish when last year's final load is withdrawn."""
+    quotes, root = read_table(spark, data_dir, "quotes"), scratch_folder(spark, "withdrawal")
+    land_raw(quotes, root)
+    update_price_tables(Store(spark, root), root, as_of)
+    last_year = quotes.where(landed_by(date(as_of.year - 1, 12, 31)))
+    return withdraw_load(spark, root, last_year.agg(F.max("batch_id")).first()[0])
+
+
+_FAULTY_LOAD = f"(SELECT max(batch_id) FROM quotes WHERE {_LANDED_LAST_YEAR})"
+
+WITHDRAW_BAD_LOAD_SQL = f"""
+    SELECT grain, symbol, price_date, if(n.sar_24k IS NULL, 'deleted', 'updated') AS outcome,
+           o.sar_24k AS old_sar_24k, {sql.per_karat(lambda karat: f"n.sar_{karat}k")}
+    FROM {_price_tables("true")} o
+    LEFT JOIN {_price_tables(f"batch_id IS DISTINCT FROM {_FAULTY_LOAD}")} n
+        USING (grain, symbol, price_date)
+    WHERE [{sql.per_karat(lambda karat: f"o.sar_{karat}k")}]
+        IS DISTINCT FROM [{sql.per_karat(lambda karat: f"n.sar_{karat}k")}]"""

@@ -11,9 +11,10 @@ from troygram.operators.closes import landed_by
 from troygram.operators.history import valid_rows
 from troygram.operators.periods import period_means
 from troygram.operators.prices import build_daily_prices
-from troygram.plans.layers import extend_clean
+from troygram.plans.layers import extend_clean, land_raw
 from troygram.plans.price_tables import PriceTables
 from troygram.plans.refresh import backfill, refresh, refresh_on_schedule
+from troygram.plans.restatement import update_price_tables
 from troygram.queries import sql
 from troygram.queries.inputs import REPORT_DATE, read_closes
 from troygram.runtime import scratch_folder
@@ -26,7 +27,7 @@ def monthly_karat_averages(
 ) -> DataFrame:
     """Each series' monthly mean price per gram at each karat, straight from the raw quotes."""
     daily = build_daily_prices(read_closes(spark, data_dir, as_of), as_of)
-    return period_means(daily, "month").withColumnRenamed("price_date", "month_end")
+    return period_means(daily, "month", rounded=True).withColumnRenamed("price_date", "month_end")
 
 
 MONTHLY_KARAT_AVERAGES_SQL = f"""
@@ -51,7 +52,7 @@ def refresh_price_tables(
 ) -> DataFrame:
     """The main job: clean the stored sheets, append the missing days and publish the tables."""
     quotes = read_table(spark, data_dir, "quotes")
-    sheets = read_sheets(spark, f"{data_dir}/stored_daily.parquet")
+    sheets = read_sheets(spark, f"{data_dir}/stored_daily.parquet", tolerant=True)
     return refresh(quotes, scratch_folder(spark, "refresh"), as_of, sheets=sheets).tables.stacked()
 
 
@@ -116,23 +117,28 @@ def scheduled_refresh_runs(
     return refresh_on_schedule(quotes, root, run_dates)[-1].tables.daily
 
 
-def _append_only_run(before: str, after: str, run_date: str) -> str:
+_NO_DAYS = """unfilled AS (
+    SELECT symbol, ts::DATE AS price_date, close_usd, ts::DATE AS run_date, seq, landed_at
+    FROM quotes WHERE false)"""
+
+
+def _append_only_run(before: str, after: str, run_date: str, landed: str | None = None) -> str:
     day = f"DATE '{run_date}'"
     unstored = f"""
-        SELECT * FROM ({sql.counted(f"landed_at::DATE <= {day}", day)})
+        SELECT * FROM ({sql.counted(f"landed_at::DATE <= DATE '{landed or run_date}'", day)})
         LEFT JOIN (SELECT symbol, max(price_date) AS last_date FROM {before} GROUP BY symbol)
             USING (symbol)
         WHERE last_date IS NULL OR price_date > last_date"""
     return f"""
         {after}_closes AS ({sql.last_of_day(unstored)}),
         {after} AS (FROM {before} UNION ALL
-                    SELECT symbol, price_date, close_usd, {day}
-                    FROM ({sql.carried(f"{after}_closes", day)}))"""
+                    SELECT d.symbol, d.price_date, d.close_usd, {day}, seq, landed_at
+                    FROM ({sql.carried(f"{after}_closes", day)}) d
+                    JOIN {after}_closes c ON c.symbol = d.symbol AND c.price_date = close_date)"""
 
 
 SCHEDULED_REFRESH_RUNS_SQL = f"""
-    WITH unfilled AS (SELECT symbol, ts::DATE AS price_date, close_usd, ts::DATE AS run_date
-                      FROM quotes WHERE false),
+    WITH {_NO_DAYS},
     {_append_only_run("unfilled", "thursday", "2026-01-22")},
     {_append_only_run("thursday", "friday", "2026-01-23")},
     {_append_only_run("friday", "saturday", "2026-01-24")},
@@ -140,6 +146,38 @@ SCHEDULED_REFRESH_RUNS_SQL = f"""
     SELECT symbol, price_date, {sql.gram_prices()}, run_date FROM monday"""
 
 
+def refresh_by_arrival(spark: SparkSession, data_dir: str, as_of: date = REPORT_DATE) -> DataFrame:
+    """The daily table after four runs over a growing raw layer, each reading what is new or due.
+
+    The second run already finds quotes of the days after it, which have to wait for later runs.
+    """
+    quotes, root = read_table(spark, data_dir, "quotes"), scratch_folder(spark, "arrivals")
+    first, second, third, week_ago = (as_of - timedelta(days=days) for days in (25, 16, 9, 7))
+    landings = {
+        first: landed_by(first),
+        second: landed_by(week_ago) & ~landed_by(first),
+        as_of: ~landed_by(week_ago),
+    }
+    for run_date in (first, second, third, as_of):
+        if run_date in landings:
+            land_raw(quotes.where(landings[run_date]), root, whole_loads=False)
+        result = refresh(Store(spark, root), root, run_date)
+    return result.tables.daily
+
+
+REFRESH_BY_ARRIVAL_SQL = f"""
+    WITH {_NO_DAYS},
+    {_append_only_run("unfilled", "run_1", "2025-12-31")},
+    {_append_only_run("run_1", "run_2", "2026-01-09", "2026-01-18")},
+    {_append_only_run("run_2", "run_3", "2026-01-16", "2026-01-18")},
+    {_append_only_run("run_3", "run_4", "2026-01-25", "infinity")}
+    SELECT symbol, price_date, {sql.gram_prices()}, run_date, seq,
+           CASE run_date WHEN DATE '2025-12-31' THEN false
+                         WHEN DATE '2026-01-09' THEN landed_at < TIMESTAMP '2026-01-01'
+                         ELSE landed_at < TIMESTAMP '2026-01-19' END AS waited
+    FROM run_4"""
+
+
 def refresh_continuous(spark: SparkSession, data_dir: str, as_of: date = REPORT_DATE) -> DataFrame:
     """The clean layer after two runs four weeks apart, the second replacing carried days."""
     quotes, root = read_table(spark, data_dir, "quotes"), scratch_folder(spark, "continuous")
@@ -163,6 +201,21 @@ REFRESH_CONTINUOUS_SQL = f"""
           UNION ALL {sql.carried()})"""
 
 
+def refresh_continuous_tables(
+    spark: SparkSession, data_dir: str, as_of: date = REPORT_DATE
+) -> DataFrame:
+    """The three gap-free price tables after two runs, the second restating tails and their means."""
+    quotes, root = read_table(spark, data_dir, "quotes"), scratch_folder(spark, "continuous")
+    for run_date in (as_of - timedelta(weeks=4), as_of):
+        seen = quotes.where(landed_by(run_date))
+        tables = update_price_tables(seen, root, run_date, take_late=False)
+    return tables.stacked()
+
+
+REFRESH_CONTINUOUS_TABLES_SQL = f"""
+    WITH daily AS ({REFRESH_CONTINUOUS_SQL}) {sql.all_grains("daily")}"""
+
+
 class _RunStopped(Exception):
     """Ends a run on purpose."""
 

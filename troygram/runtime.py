@@ -83,6 +83,6 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
 
 def run_together(spark: SparkSession, *actions: Callable[[], Result]) -> list[Result]:
     """Run independent actions side by side, so that a small one does not leave executors idle."""
-    with ThreadPoolExecutor(len(actions)) as pool:
+    with ThreadPoolExecutor(len(actions) or 1) as pool:
         futures = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
     return [future.result() for future in futures]

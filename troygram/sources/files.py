@@ -1,6 +1,7 @@
 """The few file operations that DataFrame readers and writers do not offer."""
 
 import uuid
+from urllib.parse import unquote
 
 from pyspark.sql import SparkSession
 
@@ -18,6 +19,11 @@ class FileSystem:
     def size(self, path: str) -> int:
         return self._hadoop.getFileStatus(self._path(path)).getLen()
 
+    def is_inside(self, uri: str, folder: str) -> bool:
+        """Whether a URI, as Spark lists its input files, is the folder or lies in it."""
+        outer = self._hadoop.makeQualified(self._path(folder)).toString()
+        return f"{self._path(unquote(uri)).toString()}/".startswith(f"{outer}/")
+
     def mounted_path(self, path: str) -> str | None:
         """The path as the operating system knows it; None on HDFS or an object store."""
         is_mounted = self._hadoop.getUri().getScheme() == "file"

@@ -5,43 +5,49 @@ folders make up each table from the newest small file in ``<root>/_published``,
 file last. So a stopped job shows nothing and can simply be run again, and a job can read the very
 table that it is replacing. Nothing is overwritten or deleted. One job writes to a root at a time;
 a job that finds that another has published since it started fails.
+
+A correction writes only the changed rows, as a *patch*. Readers get each key's newest row, and
+:meth:`Store.compact` folds the patches in.
 """
 
 import json
 import uuid
+from bisect import bisect_left
 from collections.abc import Callable, Collection, Sequence
-from dataclasses import asdict, dataclass
+from dataclasses import asdict, dataclass, field, replace
 from typing import Any
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from troygram.runtime import materialize
 from troygram.sources.files import FileSystem
-from troygram.sources.formats import READ_OPTIONS, WRITE_OPTIONS, FileFormat
 from troygram.sources.tables import empty_table
 
 BY_YEAR = "year(price_date)"
+DAY_KEYS = ("symbol", "price_date")
 
 _PUBLISHED = "_published"
 _PART = "part"
+_PATCH_FIELDS = StructType().add("_patch_no", "integer").add("_is_deleted", "boolean")
 
 # Folders relative to the root, each with its partition, which is None in an unpartitioned table.
 Folders = dict[str, int | None]
+Narrowing = Callable[[DataFrame], DataFrame]
 
 
 @dataclass(frozen=True)
 class Table:
-    """A table of a store.
+    """A Parquet table of a store.
 
     ``partition_by`` is a SQL expression with few, whole-number, non-null values, such as the year.
-    A change then rewrites only the partitions that it touches. A table that is only appended to or
-    replaced whole needs none, and has fewer and larger files without.
+    A change then reads only the partitions that it touches. In a table that takes patches, it must
+    follow from the keys. A table that is only appended to or replaced whole needs none.
     """
 
     name: str
     partition_by: str | None = None
-    file_format: FileFormat = "parquet"
 
     def partitions_of(self, rows: DataFrame) -> set[int] | None:
         """The partitions that the rows belong in; None, meaning all, for an unpartitioned table."""
@@ -56,15 +62,18 @@ class _Entry:
 
     table: Table
     schema: StructType
-    folders: Folders
+    folders: Folders = field(default_factory=dict)
+    patches: Folders = field(default_factory=dict)
+    keys: Sequence[str] = ()
+    n_patches: int = 0
 
     @classmethod
     def from_json(cls, entry: dict[str, Any]) -> "_Entry":
-        return cls(Table(**entry["table"]), StructType.fromJson(entry["schema"]), entry["folders"])
+        table = Table(entry["table"]["name"], entry["table"]["partition_by"])
+        return cls(**entry | {"table": table, "schema": StructType.fromJson(entry["schema"])})
 
     def to_json(self) -> dict[str, Any]:
-        schema = self.schema.jsonValue()
-        return {"table": asdict(self.table), "schema": schema, "folders": self.folders}
+        return asdict(self) | {"schema": self.schema.jsonValue()}
 
 
 class Store:
@@ -77,10 +86,10 @@ class Store:
         self.spark = spark
         self.root = str(root).rstrip("/")
         self._files = FileSystem(spark, self.root)
-        names = self._files.list_names(f"{self.root}/{_PUBLISHED}")
-        versions = [int(name.removesuffix(".json")) for name in names if name.endswith(".json")]
-        self.version = max(versions, default=0)
-        listing = json.loads(self._files.read_text(self._listing(self.version))) if versions else {}
+        self.version = self._newest_version()
+        listing = {}
+        if self.version:
+            listing = json.loads(self._files.read_text(self._listing(self.version)))
         self.notes: dict[str, Any] = listing.get("notes", {})
         entries = map(_Entry.from_json, listing.get("tables", []))
         self._entries = {entry.table.name: entry for entry in entries}
@@ -94,11 +103,8 @@ class Store:
 
     def folders(self, table: Table, partitions: Collection[int] | None = None) -> list[str]:
         """The folders that hold the table's files, or those of some of its partitions."""
-        return [
-            f"{self.root}/{folder}"
-            for folder, partition in self._entry(table).folders.items()
-            if partitions is None or partition in partitions
-        ]
+        entry = self._entry(table)
+        return self._paths(entry.folders | entry.patches, partitions)
 
     def unlisted_folders(self, table: Table) -> list[str]:
         """The table's folders that later or stopped runs left behind, for a clean-up to remove."""
@@ -110,13 +116,45 @@ class Store:
             unlisted += [folder for folder in candidates if folder not in listed]
         return unlisted
 
-    def read(self, table: Table, partitions: Collection[int] | None = None) -> DataFrame:
-        """The table, or some of its partitions, under the schema that it was written with."""
-        return self._load(table, self.folders(table, partitions), self._entry(table).schema)
+    def read(
+        self,
+        table: Table,
+        partitions: Collection[int] | None = None,
+        narrow: Narrowing = lambda rows: rows,
+    ) -> DataFrame:
+        """The table, or some of its partitions, under the schema that it was written with.
+
+        ``narrow`` picks rows by their keys, before patches are applied and anything is shuffled.
+        """
+        entry = self._entry(table)
+        rows = narrow(self._load(self._paths(entry.folders, partitions), entry.schema))
+        if paths := self._paths(entry.patches, partitions):
+            patches = narrow(self._load(paths, StructType([*entry.schema, *_PATCH_FIELDS])))
+            values = F.struct(*patches.drop(*entry.keys).columns)
+            newest = patches.groupBy(*entry.keys).agg(F.max_by(values, "_patch_no").alias("row"))
+            rows = rows.join(patches.select(*entry.keys), list(entry.keys), "left_anti").unionByName(
+                newest.where("NOT row._is_deleted").select(*entry.keys, "row.*"), True
+            )
+        return rows.select(*(f"`{name}`" for name in entry.schema.names))
+
+    def read_matching(self, table: Table, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+        """The stored rows with the keys of ``rows``, which should be read from files."""
+        wanted = rows.select(*keys)
+        return self.read(
+            table, table.partitions_of(rows), lambda stored: stored.join(wanted, list(keys), "semi")
+        )
+
+    def read_since(self, table: Table, version: int) -> DataFrame:
+        """The rows of an unpatched table that were written after ``version`` was published."""
+        entry = self._entry(table)
+        newer = {name: part for name, part in entry.folders.items() if _version_of(name) > version}
+        return self._load(self._paths(newer), entry.schema)
 
     def append(self, table: Table, rows: DataFrame) -> DataFrame:
         """Add rows. Columns that only the stored or only the new rows have read as null."""
-        return self._record(table, rows.schema, self._write(table, rows), replaced=())
+        if self.has(table) and self._entry(table).patches:
+            return self.upsert(table, rows, self._entry(table).keys)
+        return self.replace(table, rows, partitions=())
 
     def append_new(self, table: Table, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
         """Add the rows whose keys the table does not hold yet.
@@ -144,26 +182,45 @@ class Store:
         return self._record(table, rows.schema, written, replaced=set(written.values()))
 
     def merge(
-        self, table: Table, rows: DataFrame, reduce: Callable[[DataFrame], DataFrame]
+        self,
+        table: Table,
+        rows: DataFrame,
+        keys: Sequence[str],
+        reduce: Callable[[DataFrame], DataFrame],
     ) -> DataFrame:
-        """Rewrite the touched partitions as ``reduce`` of their stored rows and the new ones."""
+        """Upsert ``reduce`` of the new rows and the stored ones with their keys.
+
+        ``reduce`` leaves one row per key, and must take its own results as rows.
+        """
         if not self.has(table):
             return self.replace(table, reduce(rows))
-        touched = table.partitions_of(rows)
-        both = self.read(table, touched).unionByName(rows, allowMissingColumns=True)
-        return self.replace(table, reduce(both), touched)
+        news = materialize(reduce(rows), "merge")
+        both = self.read_matching(table, news, keys).unionByName(news)
+        return self.upsert(table, reduce(both), keys)
 
-    def upsert(self, table: Table, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
-        """Add rows, which must be unique on the keys, dropping stored rows with the same keys."""
+    def upsert(
+        self, table: Table, rows: DataFrame, keys: Sequence[str], deleted: Column | None = None
+    ) -> DataFrame:
+        """Write rows, unique on the keys, that hide stored ones; ``deleted`` marks those to go."""
         if not self.has(table):
-            return self.replace(table, rows)
-        # Writing the new rows first computes them once and shows which partitions they touch.
-        written = self._write(table, rows)
-        touched = set(written.values())
-        rivals = self.read(table, touched)
-        added = self._record(table, rows.schema, written, replaced=touched)
-        self.append(table, rivals.join(added, list(keys), "left_anti"))
-        return added
+            return self.replace(table, rows if deleted is None else rows.where(~deleted))
+        entry = self._widened(table, rows.schema)
+        marks = F.lit(entry.n_patches), F.lit(False) if deleted is None else deleted
+        written = self._write(table, rows.withColumns(dict(zip(_PATCH_FIELDS.names, marks))))
+        self._entries[table.name] = replace(
+            entry, patches=entry.patches | written, keys=keys, n_patches=entry.n_patches + 1
+        )
+        return self._load(self._paths(written), rows.schema)
+
+    def compact(self, table: Table) -> bool:
+        """Rewrite a table of several writes as one, in files of even size. Tells whether it did."""
+        entry = self._entry(table)
+        if not entry.patches and len(set(entry.folders.values())) == len(entry.folders):
+            return False
+        rows = self.read(table).withColumn(_PART, F.expr(table.partition_by or "0"))
+        even = rows.hint("rebalance", _PART) if table.partition_by else rows.hint("rebalance")
+        self.replace(table, even.drop(_PART))
+        return True
 
     def publish(self, **notes: Any) -> None:
         """Show all changes to readers at once. ``notes`` are kept for later runs to look at."""
@@ -176,29 +233,53 @@ class Store:
     def _listing(self, version: int) -> str:
         return f"{self.root}/{_PUBLISHED}/{version:010d}.json"
 
+    def _newest_version(self) -> int:
+        """Versions have no gaps, so a few probes find the last however many there are."""
+
+        def is_missing(version: int) -> bool:
+            return not self._files.exists(self._listing(version))
+
+        beyond = 1
+        while not is_missing(beyond):
+            beyond *= 2
+        return bisect_left(range(beyond), True, lo=beyond // 2 + 1, key=is_missing) - 1
+
     def _entry(self, table: Table) -> _Entry:
         if not self.has(table):
             raise LookupError(f"{self.root} has no table {table.name}")
         return self._entries[table.name]
 
+    def _widened(self, table: Table, schema: StructType) -> _Entry:
+        """The table's entry with any new columns."""
+        entry = self._entry(table)
+        if entry.table != table:
+            raise ValueError(f"{self.root} holds {entry.table}, not {table}")
+        fields = {column.name: column for column in [*entry.schema, *schema.toNullable()]}
+        return replace(entry, schema=StructType(list(fields.values())))
+
+    def _paths(self, folders: Folders, partitions: Collection[int] | None = None) -> list[str]:
+        return [
+            f"{self.root}/{folder}"
+            for folder, partition in folders.items()
+            if partitions is None or partition in partitions
+        ]
+
     def _partition_names(self, folder: str) -> list[str]:
         return [name for name in self._files.list_names(folder) if name.startswith(f"{_PART}=")]
 
-    def _load(self, table: Table, folders: list[str], schema: StructType) -> DataFrame:
-        if not folders:
+    def _load(self, paths: list[str], schema: StructType) -> DataFrame:
+        if not paths:
             return empty_table(self.spark, schema)
-        options = READ_OPTIONS[table.file_format]
-        return self.spark.read.load(folders, table.file_format, schema, **options)
+        return self.spark.read.load(paths, "parquet", schema)
 
     def _write(self, table: Table, rows: DataFrame) -> Folders:
         """Write the rows somewhere new."""
         folder = f"{table.name}/{self.version + 1}-{uuid.uuid4().hex[:12]}"
-        path, options = f"{self.root}/{folder}", WRITE_OPTIONS[table.file_format]
+        path = f"{self.root}/{folder}"
         if table.partition_by is None:
-            rows.write.save(path, table.file_format, **options)
+            rows.write.parquet(path)
             return {folder: None}
-        parted = rows.withColumn(_PART, F.expr(table.partition_by))
-        parted.write.save(path, table.file_format, partitionBy=_PART, **options)
+        rows.withColumn(_PART, F.expr(table.partition_by)).write.parquet(path, partitionBy=_PART)
         return {
             f"{folder}/{name}": int(name.removeprefix(f"{_PART}="))
             for name in self._partition_names(path)
@@ -212,13 +293,17 @@ class Store:
         replaced: Collection[int | None] | None,
     ) -> DataFrame:
         """List the written folders instead of the ``replaced`` partitions, or of all if None."""
-        folders, fields = written, schema.toNullable().fields
+
+        def kept(folders: Folders) -> Folders:
+            return {name: part for name, part in folders.items() if part not in replaced}
+
+        entry = _Entry(table, schema.toNullable(), written)
         if replaced is not None and self.has(table):
-            stored = self._entry(table)
-            if stored.table != table:
-                raise ValueError(f"{self.root} holds {stored.table}, not {table}")
-            kept = {name: part for name, part in stored.folders.items() if part not in replaced}
-            folders = kept | written
-            fields = list({field.name: field for field in [*stored.schema, *fields]}.values())
-        self._entries[table.name] = _Entry(table, StructType(fields), folders)
-        return self._load(table, [f"{self.root}/{folder}" for folder in written], schema)
+            entry = self._widened(table, schema)
+            entry = replace(entry, folders=kept(entry.folders) | written, patches=kept(entry.patches))
+        self._entries[table.name] = entry
+        return self._load(self._paths(written), schema)
+
+
+def _version_of(folder: str) -> int:
+    return int(folder.split("/")[1].partition("-")[0])

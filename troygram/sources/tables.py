@@ -69,7 +69,13 @@ def _stored_columns(spark: SparkSession, path: str) -> list[str]:
         raise
 
 
-def read_sheets(spark: SparkSession, path: str) -> DataFrame:
-    """The stored daily sheets. Missing or unopenable ones are empty, so a refresh backfills."""
+def read_sheets(spark: SparkSession, path: str, *, tolerant: bool = False) -> DataFrame:
+    """The stored daily sheets.
+
+    Missing or unopenable ones raise. With ``tolerant`` they are empty, so a refresh backfills.
+    """
+    if not (tolerant or FileSystem(spark, path).exists(path)):
+        raise UnreadableTableError(f"{path} does not exist")
     required = ["row_id", "symbol", "date_text", *PRICE_COLUMNS]
-    return read_or_empty(spark, path, schemas.STORED_DAILY, required, on_corrupt="empty")
+    on_corrupt = "empty" if tolerant else "raise"
+    return read_or_empty(spark, path, schemas.STORED_DAILY, required, on_corrupt)

@@ -2,9 +2,12 @@
 
 Batches must come in ``seq`` order; the order inside a batch does not matter. The state joins each
 batch as one more row per series that sorts before all its quotes, so where the stream is cut makes
-no difference, and a quote that is delivered again is recognised as old.
+no difference, and a quote that is delivered again is recognised as old. One that comes in a
+later batch than its successors cannot be judged in its place. It is listed in the table
+``<output>_out_of_order``, with a warning.
 """
 
+import logging
 from collections.abc import Callable, Mapping
 from datetime import date
 
@@ -18,7 +21,9 @@ from troygram.operators.sequences import Sequences
 from troygram.runtime import run_together
 from troygram.settings import JUMP_THRESHOLD, as_of_date
 from troygram.sources.store import Store, Table
-from troygram.streaming.runner import run_stream
+from troygram.streaming.runner import run_stream, unseen
+
+logger = logging.getLogger(__name__)
 
 FILLED_DAYS = Table("filled_days")
 JUMPS = Table("jumps")
@@ -50,12 +55,31 @@ def _follow(
             rows = rows.unionByName(store.read(state), allowMissingColumns=True)
         cursors = rows.groupBy("symbol").agg(*(F.max(name).alias(name) for name in marks))
         run_together(
-            store.spark, lambda: append_findings(rows, store), lambda: store.replace(state, cursors)
+            store.spark,
+            lambda: append_findings(rows, store),
+            lambda: store.replace(state, cursors),
+            lambda: _check_order(batch, store, output.name),
         )
 
     run_stream(usable.select(*CLOSE_COLUMNS), root, output.name, update)
 
 
+def _check_order(batch: DataFrame, store: Store, job: str) -> None:
+    """List the batch's quotes that are below an earlier batch's ``seq`` and yet new."""
+    seen, note = Table(f"{job}_seen"), f"{job}_highest_seq"
+    low, high = batch.agg(F.min("seq"), F.max("seq")).first()
+    if low is None:
+        return
+    mark = store.notes.get(note, low - 1)
+    if low <= mark:
+        behind = unseen(batch.where(F.col("seq") <= mark), store, seen).distinct()
+        if n_behind := behind.count():
+            logger.warning("%s got %d quotes out of order", job, n_behind)
+            store.append(Table(f"{job}_out_of_order"), behind)
+    store.append(seen, batch.select("seq"))
+    store.notes[note] = max(mark, high)
+
+
 def emit_filled_days(stream: DataFrame, root: str, as_of: date | None = None) -> None:
     """Append a gap-free daily series to ``FILLED_DAYS``.
 

@@ -1,30 +1,23 @@
 """Keeping the daily, monthly and yearly price tables current from a stream of quotes.
 
 Unlike the append-only refresh, this takes in late and revised quotes, so the tables always equal a
-backfill over everything received. To that end each daily row keeps the quote that it carries.
+backfill over everything received. A batch writes only the rows that it changes.
 """
 
-from dataclasses import replace
 from datetime import date
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from troygram.functions.dates import to_day
-from troygram.operators.closes import CLOSE_COLUMNS, daily_closes, quoted_by, usable_quotes
-from troygram.operators.periods import period_totals
-from troygram.operators.prices import build_daily_prices
-from troygram.plans.layers import RAW_QUOTES
-from troygram.plans.price_tables import DAILY, MONTHLY, write_averages
-from troygram.plans.reach import advance_reach, reach_of
+from troygram.operators.closes import quoted_by, usable_quotes
+from troygram.plans.arrivals import RAW_QUOTES, without_withdrawn
+from troygram.plans.reach import reach_of
+from troygram.plans.restatement import LIVE_DAILY, take_in
 from troygram.runtime import run_together
 from troygram.settings import HISTORY_START, STANDARD_PRICING, Pricing, as_of_date
-from troygram.sources.store import BY_YEAR, Store, Table
+from troygram.sources.store import Store, Table
 from troygram.sources.tables import empty_table
 from troygram.streaming.runner import run_stream
 
-# Corrections rewrite only the years that they reach back to.
-DAILY_BY_YEAR = replace(DAILY, partition_by=BY_YEAR)
 # Quotes dated after today wait here, so no run has to search the raw layer for those come due.
 FUTURE_QUOTES = Table("future_quotes")
 
@@ -43,58 +36,21 @@ def keep_price_tables(
     """
     as_of = as_of_date(as_of)
 
-    def take_in(quotes: DataFrame, store: Store) -> None:
+    def update(quotes: DataFrame, store: Store) -> None:
         if store.has(FUTURE_QUOTES):
             quotes = quotes.unionByName(store.read(FUTURE_QUOTES))
+        quotes = without_withdrawn(quotes, store)
         run_together(
             store.spark,
-            lambda: _update(store, usable_quotes(quotes, as_of, start=start), as_of, pricing),
+            lambda: take_in(store, usable_quotes(quotes, as_of, start=start), as_of, pricing),
             lambda: store.replace(FUTURE_QUOTES, quotes.where(~quoted_by(as_of))),
         )
 
     def take_batch(batch: DataFrame, store: Store) -> None:
-        take_in(store.append(RAW_QUOTES, batch), store)
+        update(store.append(RAW_QUOTES, batch), store)
 
     run_stream(stream, root, "price_tables", take_batch)
     store = Store(stream.sparkSession, root)
-    if (reach := reach_of(store, DAILY_BY_YEAR)) and reach < as_of:
-        take_in(empty_table(store.spark, stream.schema), store)
+    if (reach := reach_of(store, LIVE_DAILY)) and reach < as_of:
+        update(empty_table(store.spark, stream.schema), store)
         store.publish()
-
-
-def _update(store: Store, arrivals: DataFrame, as_of: date, pricing: Pricing) -> None:
-    if stored_through := advance_reach(store, DAILY_BY_YEAR, as_of):
-        months = _restate(store, arrivals, stored_through, as_of, pricing)
-    elif store.has(DAILY):
-        raise ValueError(f"the price tables under {store.root} belong to a batch job")
-    else:
-        daily = store.replace(DAILY_BY_YEAR, _daily_rows(arrivals, None, as_of, pricing))
-        months = period_totals(daily, "month", pricing)
-    write_averages(store, months, as_of, pricing)
-
-
-def _daily_rows(usable: DataFrame, first: date | None, last: date, pricing: Pricing) -> DataFrame:
-    daily = build_daily_prices(daily_closes(usable), last, pricing, since=F.lit(first))
-    return daily.select(*CLOSE_COLUMNS, *pricing.columns)
-
-
-def _restate(
-    store: Store, arrivals: DataFrame, stored_through: date, as_of: date, pricing: Pricing
-) -> DataFrame:
-    """Rewrite the daily table from the first year that the arrivals or the passing days affect.
-
-    Returns the totals of all months, rewritten or not.
-    """
-    first = date(min([stored_through.year, *DAILY_BY_YEAR.partitions_of(arrivals)]), 1, 1)
-    years = range(first.year, as_of.year + 1)
-    # The row of the first day brings in the close that is carried over from the years before.
-    stored_closes = (
-        store.read(DAILY_BY_YEAR, years)
-        .where((F.col("price_date") == to_day("ts")) | (F.col("price_date") == first))
-        .withColumn("price_date", to_day("ts"))
-    )
-    quotes = stored_closes.select(*CLOSE_COLUMNS).unionByName(arrivals.select(*CLOSE_COLUMNS))
-    daily = store.replace(DAILY_BY_YEAR, _daily_rows(quotes, first, as_of, pricing), years)
-    rewritten = period_totals(daily, "month", pricing)
-    earlier = store.read(MONTHLY).where(F.col("price_date") < first)
-    return rewritten.unionByName(earlier.select(*rewritten.columns))

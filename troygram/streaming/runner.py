@@ -5,15 +5,20 @@ year late, so no watermark could ever expire that state, and a stateful operator
 a busy symbol's ticks to one task. Inside ``foreachBatch`` the skew-proof batch operators apply.
 """
 
+import json
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from troygram.runtime import for_sketching, scratch_folder
+from troygram.runtime import for_sketching, materialize, scratch_folder
 from troygram.sources.files import FileSystem
-from troygram.sources.store import Store
+from troygram.sources.store import Store, Table
+
+
+class CheckpointMismatchError(Exception):
+    """A store and a stream's checkpoint do not belong together, so going on would lose rows."""
 
 
 def watch_folder(
@@ -31,18 +36,47 @@ def run_stream(
 
     A batch's number is published with its changes. So if Spark replays a batch after a failure,
     the batch has either left no trace or is recognised and skipped. ``name`` keeps the progress of
-    jobs apart that take turns on one root.
+    jobs apart that take turns on one root. The run fails if the checkpoint is not the one that
+    these numbers came from, or is ahead of the store.
     """
-    progress = f"{name}_batch_no"
+    spark, checkpoint = stream.sparkSession, f"{root}/_checkpoints/{name}"
+    progress, origin = f"{name}_batch_no", f"{name}_query_id"
+
+    def query_id() -> str | None:
+        files, path = FileSystem(spark, checkpoint), f"{checkpoint}/metadata"
+        return json.loads(files.read_text(path))["id"] if files.exists(path) else None
 
     def take_batch(batch: DataFrame, batch_no: int) -> None:
         store = Store(batch.sparkSession, root)
         if batch_no > store.notes.get(progress, -1):
             update(batch, store)
-            store.publish(**{progress: batch_no})
-
+            store.publish(**{progress: batch_no, origin: query_id()})
+
+    notes, files = Store(spark, root).notes, FileSystem(spark, checkpoint)
+    planned, committed = (
+        max(map(int, filter(str.isdigit, files.list_names(f"{checkpoint}/{log}"))), default=-1)
+        for log in ("offsets", "commits")
+    )
+    is_own = notes.get(origin) in (None, query_id())
+    if not (is_own and committed <= notes.get(progress, -1) <= planned):
+        raise CheckpointMismatchError(f"{checkpoint} does not match the tables under {root}")
     writer = stream.writeStream.foreachBatch(take_batch).trigger(availableNow=True)
-    writer.start(checkpointLocation=f"{root}/_checkpoints/{name}").awaitTermination()
+    writer.start(checkpointLocation=checkpoint).awaitTermination()
+
+
+def first_seen(batch: DataFrame, store: Store, seen: Table) -> DataFrame:
+    """The batch's quotes that no earlier one had, each once. ``seen`` keeps just their ``seq``."""
+    news = materialize(unseen(batch, store, seen).distinct(), "first-seen")
+    store.append(seen, news.select("seq"))
+    return news
+
+
+def unseen(quotes: DataFrame, store: Store, seen: Table) -> DataFrame:
+    """The quotes whose ``seq`` is not in ``seen``, of which only their own range is scanned."""
+    if not store.has(seen):
+        return quotes
+    low, high = quotes.agg(F.min("seq"), F.max("seq")).first()
+    return quotes.join(store.read(seen).where(F.col("seq").between(low, high)), "seq", "anti")
 
 
 def replay(

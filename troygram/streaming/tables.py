@@ -9,13 +9,13 @@ from troygram.functions.dates import to_day
 from troygram.operators.closes import CLOSE_COLUMNS, daily_closes, latest_quotes, usable_quotes
 from troygram.operators.prices import with_prices
 from troygram.plans.layers import REJECTED_LINES
-from troygram.runtime import cached, run_together
+from troygram.runtime import cached, materialize, run_together
 from troygram.settings import HISTORY_START, STANDARD_PRICING, Pricing, as_of_date
 from troygram.sources.feed_lines import parse_lines, rejected_lines
-from troygram.sources.store import BY_YEAR, Store, Table
-from troygram.streaming.runner import run_stream
+from troygram.sources.store import BY_YEAR, DAY_KEYS, Store, Table
+from troygram.streaming.runner import first_seen, run_stream
 
-UNIQUE_QUOTES = Table("unique_quotes")
+UNIQUE_QUOTES = Table("unique_quotes", BY_YEAR)
 COUNTED_TICKS = Table("counted_ticks")
 DAILY_BARS = Table("daily_bars", BY_YEAR)
 LATEST_PRICES = Table("latest_prices")
@@ -26,7 +26,14 @@ def dedupe_quotes(stream: DataFrame, root: str, as_of: date | None = None) -> No
     """Append one quote per series and day to ``UNIQUE_QUOTES``, however late the day turns up."""
 
     def update(batch: DataFrame, store: Store) -> None:
-        store.append_new(UNIQUE_QUOTES, daily_closes(batch), ["price_date", "symbol"])
+        closes = daily_closes(batch)
+        if store.has(UNIQUE_QUOTES):
+            # The calendar bounds this list, and the scan keeps only the rows of these days.
+            days = [day for (day,) in batch.select("price_date").distinct().collect()]
+            rivals = store.read(UNIQUE_QUOTES, {day.year for day in days})
+            listed = ", ".join(["NULL", *(f"DATE '{day}'" for day in days)])
+            closes = closes.join(rivals.where(f"price_date IN ({listed})"), list(DAY_KEYS), "anti")
+        store.append(UNIQUE_QUOTES, closes)
 
     usable = usable_quotes(stream, as_of_date(as_of))
     run_stream(usable.select(*CLOSE_COLUMNS), root, UNIQUE_QUOTES.name, update)
@@ -48,7 +55,7 @@ def keep_daily_bars(stream: DataFrame, root: str, as_of: date | None = None) ->
     """Keep open, high, low, close and volume per series and day current in ``DAILY_BARS``."""
 
     def update(batch: DataFrame, store: Store) -> None:
-        one_tick_bars = store.append_new(COUNTED_TICKS, batch.distinct(), ["seq"]).selectExpr(
+        one_tick_bars = first_seen(batch, store, COUNTED_TICKS).selectExpr(
             "symbol",
             "price_date",
             *(f"close_usd AS {field}_usd" for field in ("open", "high", "low", "close")),
@@ -57,7 +64,7 @@ def keep_daily_bars(stream: DataFrame, root: str, as_of: date | None = None) ->
             "struct(ts, seq) AS opened_by",
             "struct(ts, seq) AS closed_by",
         )
-        store.merge(DAILY_BARS, one_tick_bars, _combine_bars)
+        store.merge(DAILY_BARS, one_tick_bars, DAY_KEYS, _combine_bars)
 
     usable = usable_quotes(stream, as_of_date(as_of), positive=True)
     run_stream(usable.select(*CLOSE_COLUMNS, "volume"), root, DAILY_BARS.name, update)
@@ -90,7 +97,9 @@ def keep_latest_prices(
         return with_prices(titled.select("symbol", "title", "seq", "ts", "close_usd"), pricing)
 
     def update(batch: DataFrame, store: Store) -> None:
-        store.merge(LATEST_PRICES, batch, board)
+        if store.has(LATEST_PRICES):
+            batch = batch.unionByName(store.read(LATEST_PRICES).select(*batch.columns))
+        store.replace(LATEST_PRICES, board(batch))
 
     usable = usable_quotes(stream, as_of_date(as_of), positive=True)
     run_stream(usable.select("symbol", "seq", "ts", "close_usd"), root, LATEST_PRICES.name, update)
@@ -120,10 +129,11 @@ def keep_feed_prices(
 
     def update(batch: DataFrame, store: Store) -> None:
         with cached(batch):
+            accepted = batch.where("status = 'ok'")
             run_together(
                 store.spark,
                 lambda: store.append_new(REJECTED_LINES, rejected_lines(batch), ["line_id"]),
-                lambda: store.merge(FEED_PRICES, batch.where("status = 'ok'"), daily_prices),
+                lambda: store.merge(FEED_PRICES, accepted, DAY_KEYS, daily_prices),
             )
 
     parsed = parse_lines(stream).withColumn("price_date", to_day("ts")).withColumn("status", status)
