@@ -17,9 +17,14 @@ def balanced_centroids(points: np.ndarray, count: int, random: np.random.Generat
         return points.mean(axis=0, keepdims=True)
     n_parts = count if count <= _FAN_OUT else min(_FAN_OUT, -(-count // _FAN_OUT))
     labels = _balanced_split(points, min(n_parts, len(points)), random)
-    parts = [points[labels == label] for label in np.unique(labels)]
-    shares = [round(count * len(part) / len(points)) if parts[1:] else 1 for part in parts]
-    return np.vstack([balanced_centroids(part, n, random) for part, n in zip(parts, shares)])
+    sizes = np.bincount(labels)
+    if sizes.max() == len(points):
+        return balanced_centroids(points, 1, random)
+    # Each part gets centroids in proportion to its size; one too small for any joins its neighbours.
+    shares, remainders = np.divmod(count * sizes, len(points))
+    shares[np.argsort(-remainders)[: count - shares.sum()]] += 1
+    parts = ((points[labels == label], shares[label]) for label in np.flatnonzero(shares))
+    return np.vstack([balanced_centroids(*part, random) for part in parts])
 
 
 def _balanced_split(points: np.ndarray, n_parts: int, random: np.random.Generator) -> np.ndarray:
