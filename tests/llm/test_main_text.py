@@ -38,6 +38,15 @@ LAYOUTS = {
         <tr><td><a href="/">Home</a> 2026</table>""",
     "wrappers": f"""<form><div class="layout sidebar-left"><nav>{LINKS}</nav>
         <div class="post tag-cookies">{TITLE}{FIRST}<p hidden>No</p>{SECOND}</div></div></form>""",
+    "title in the first part": f"""{LINKS}<div class="part">{TITLE}{FIRST}<p>{BLOCKS[3]}</div>
+        <div class="part"><p>{BLOCKS[4]}</div><div>{prose(5, 14)}</div>""",
+    "lead": f"""{LINKS}<div id="c3ad1">{TITLE}<div class="lead">{BLOCKS[1]}</div>
+        <div class="text"><h2 id="cookies">{BLOCKS[2]}</h2>{SECOND}</div></div>""",
+    "blocks in divs": f"""{LINKS}<div>{prose(4, 20)}</div><div>{TITLE}
+        {"".join(f"<div><span>{block}</span></div>" for block in BLOCKS[1:])}</div>""",
+    "line breaks": f"""{LINKS}<div>{prose(4, 20)}</div>
+        <div>{TITLE}{"<br>".join(BLOCKS[1:])}</div><div>{prose(5, 12)}</div>""",
+    "longer comments": f"{LINKS}<div>{TITLE}{FIRST}{SECOND}<div>{REMARKS * 4}</div></div>",
     "bare": f"{LINKS}{TITLE}{FIRST}{SECOND}",
 }
 
@@ -49,6 +58,12 @@ def test_only_the_article_is_left(layout):
     assert main_text(page).split("\n") == BLOCKS
 
 
+def test_a_short_article_is_found_among_unlabelled_notices():
+    notice = f"<div>{prose(4, 14)}</div>"
+    page = f"{LINKS}{notice}<div>{TITLE}<p>{prose(5, 20)}</div>{notice}{notice}"
+    assert main_text(page).split("\n") == [BLOCKS[0], prose(5, 20)]
+
+
 def test_references_white_space_inline_markup_and_missing_end_tags():
     page = """<ARTICLE><p title="a > b"> Fish\n&amp;&nbsp; <b>chi</b>ps &#x20AC;5 &lt;p&gt; 1 < 2
         <p><i>See <a href=/x>this page</a> for more.<ul><li>One<li>Two</ul></ARTICLE>"""

@@ -1,4 +1,4 @@
-"""A forgiving reader of HTML into elements and runs of text, in linear time and without recursion."""
+"""A forgiving reader of HTML into elements and runs of text. It takes linear time at any depth."""
 
 import re
 from collections import Counter
@@ -47,11 +47,42 @@ class Element:
         self.block = index if tag in BLOCKS else parent.block
 
 
-def parse(html: str) -> tuple[list[Element], list[tuple[int, int, str]]]:
-    """The elements in page order, the body first, and each text run as (element, line, text).
+class Tree:
+    """A page's elements in order, the body first, and its text as runs of (element, line, text).
 
     A new line starts at every ``<br>`` and at both ends of a block.
     """
+
+    def __init__(self, elements: list[Element], runs: list[tuple[int, int, str]]):
+        self.elements, self.runs = elements, runs
+        self.own_chars = [0] * len(elements)
+        for element, _, text in runs:
+            self.own_chars[element] += len(text.strip())
+
+    def totals(self, values: list[int]) -> list[int]:
+        """Each element's value plus those of all within it."""
+        totals = list(values)
+        for node in self.elements[:0:-1]:
+            totals[node.parent.index] += totals[node.index]
+        return totals
+
+    def titles(self, ignored: list[bool]) -> list[int]:
+        """How many titles each element holds: main headings, or else the first of the next level."""
+        left = [node for node in self.elements if not ignored[node.index]]
+        found = {node for node in left if node.tag == "h1"}
+        found = found or {next((node for node in left if node.tag == "h2"), None)}
+        return self.totals([node in found for node in self.elements])
+
+    def inherited(self, flags: list[bool]) -> list[bool]:
+        """Whether each element or one around it has the flag."""
+        flags = list(flags)
+        for node in self.elements[1:]:
+            flags[node.index] |= flags[node.parent.index]
+        return flags
+
+
+def parse(html: str) -> Tree:
+    html = html.removeprefix("\N{BYTE ORDER MARK}")
     elements = [Element(0, "body", "", None)]
     stack, n_open, runs, line, position = elements[:], Counter(), [], 0, 0
 
@@ -90,4 +121,4 @@ def parse(html: str) -> tuple[list[Element], list[tuple[int, int, str]]]:
             if tag not in VOID and (tag in BLOCKS or tag == "a" or not attributes.endswith("/")):
                 stack.append(elements[-1])
                 n_open[tag] += 1
-    return elements, runs
+    return Tree(elements, runs)

@@ -2,43 +2,24 @@
 
 An article has many characters per tag and few in links. Every node gets a density from these
 counts, and the node whose children's densities have the largest sum is the article's core. The
-lowest density on the path from there to the body is the threshold that other parts must reach.
-
-Density cannot tell a long comment from a paragraph, so parts that the markup itself labels as page
-furniture are set aside first.
+lowest density on the path from there to the body is the threshold for other parts: below it, link
+lists inside the core go, and above it, parts beside the core join. Furniture is set aside first.
 """
 
 import math
-import re
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from troygram.llm.arrays import Ragged, objects
-from troygram.llm.html_tree import BLOCKS, HEADINGS, Element, parse
+from troygram.llm.html_furniture import LANDMARKS, find_furniture, kind_of
+from troygram.llm.html_tree import BLOCKS, HEADINGS, Element, Tree, parse
 from troygram.llm.steps import text_function
 
-_FURNITURE_TAGS = frozenset(
-    "aside audio button canvas dialog footer label menu nav object select svg template video".split()
-)
-# Words that commonly stand in the class, id or role of page furniture.
-_FURNITURE_WORDS = frozenset(
-    """ad ads adsense advert advertisement advertising adverts alert banner breadcrumb breadcrumbs
-    comment comments complementary consent contentinfo cookie cookies copyright dialog disqus foot
-    footer gdpr masthead menu modal nav navbar navigation newsletter notice pager pagination popup
-    promo recommended related replies reply share sharing sidebar signup social sponsor sponsored
-    subscribe toolbar topbar widget""".split()
-)
-# A name with one of these describes a layout or a topic, as in "has-sidebar" or "tag-cookies".
-_QUALIFIERS = frozenset("category has no tag with without".split())
-_PROSE_TAGS = HEADINGS | frozenset("blockquote dl figure ol p pre table ul".split())
-_CONTAINER_TAGS = frozenset("article body center details div form main section td".split())
-_LANDMARK_TAGS = frozenset(["article", "main"])
-
-_ATTRIBUTE = re.compile(r"""([^\s=/]++)(?:\s*+=\s*+("[^"]*+"|'[^']*+'|\S*+))?""")
-_NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
-_INVISIBLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
+_RUNNING_TEXT = HEADINGS | frozenset("blockquote dl figure ol p pre ul".split())
+_TABLE_FRAME = frozenset("table tbody tfoot thead tr".split())
+_PROSE = _RUNNING_TEXT | {"table"}
 
 
 def extract_main_text(pages: DataFrame) -> DataFrame:
@@ -46,6 +27,7 @@ def extract_main_text(pages: DataFrame) -> DataFrame:
 
     Blocks are joined by a newline in page order. Within one, character references are decoded and
     white space becomes single blanks. Null html, or html without main text, gives the empty text.
+    Rows do not affect each other, so null or repeated ids and URLs make no difference.
     """
 
     def main_texts(htmls: pa.Array) -> pa.Array:
@@ -58,75 +40,85 @@ def extract_main_text(pages: DataFrame) -> DataFrame:
 
 
 def main_text(html: str) -> str:
-    elements, runs = parse(html)
-    is_content = _Page(elements, runs).content()
-    lines = {}
-    for element, line, text in runs:
+    tree, lines = parse(html), {}
+    is_content = _Densities(tree).content()
+    for element, line, text in tree.runs:
         if is_content[element]:
             lines.setdefault(line, []).append(text)
     return "\n".join(filter(None, (" ".join("".join(parts).split()) for parts in lines.values())))
 
 
-class _Page:
-    """Counts and densities of a page's elements, as lists in page order."""
+class _Densities:
+    """Counts and densities of a page's elements, as lists in page order.
+
+    Only blocks and links count as tags, so emphasis does not thin a paragraph out. Text that stands
+    beside blocks is one more block.
+    """
 
-    def __init__(self, elements: list[Element], runs: list[tuple[int, int, str]]):
-        self.elements = elements
-        self.own_chars = [0] * len(elements)
-        for element, _, text in runs:
-            self.own_chars[element] += len(text.strip())
-        self.is_furniture = self._find_furniture()
+    def __init__(self, tree: Tree):
+        self.tree, self.is_furniture = tree, find_furniture(tree)
+        nodes = [node for node in tree.elements if not self.is_furniture[node.index]]
+        is_link = [node.tag == "a" and "href" in node.attributes.lower() for node in tree.elements]
+        in_link = tree.inherited(is_link)
 
-        stays = [not flag for flag in self.is_furniture]
-        is_link = [node.tag == "a" and "href" in node.attributes.lower() for node in elements]
-        in_link = self._inherited(is_link)
-        self.own_chars = [chars * flag for chars, flag in zip(self.own_chars, stays)]
-        self.chars = self._totals(self.own_chars)
-        self.link_chars = self._totals([n * flag for n, flag in zip(self.own_chars, in_link)])
-        self.titles = self._totals([node.tag == "h1" and stays[node.index] for node in elements])
+        chars, link_chars, links, blocks = ([0] * len(is_link) for _ in range(4))
+        for node in nodes:
+            at = node.index
+            chars[node.block] += tree.own_chars[at]
+            link_chars[node.block] += tree.own_chars[at] * in_link[at]
+            links[node.block] += is_link[at]
+            if node.parent and node.tag in BLOCKS:
+                blocks[node.parent.index] += 1
+        tags = [n + n_links + bool(n and text) for n, n_links, text in zip(blocks, links, chars)]
+
+        self.chars, self.link_chars = tree.totals(chars), tree.totals(link_chars)
+        self.titles = tree.titles(self.is_furniture)
         self.link_share = self.link_chars[0] / max(1, self.chars[0])
-        tags = self._totals(stays)
-        links = self._totals([link and flag for link, flag in zip(is_link, stays)])
-        self.density = list(map(self._composite_density, self.chars, self.link_chars, tags, links))
+        counts = self.chars, self.link_chars, tree.totals(tags), tree.totals(links)
+        self.density = list(map(self._composite, *counts))
+        self.sums = list(map(self._composite, chars, link_chars, links, links))
+        for node in nodes[1:]:
+            self.sums[node.parent.index] += self.density[node.index]
 
     def content(self) -> list[bool]:
         """Whether each element's own text belongs to the article."""
-        sums = self._density_sums()
-        path = [self._core(sums)]
+        path = [self._core()]
         while path[-1].parent:
             path.append(path[-1].parent)
         threshold = min(self.density[node.index] for node in path)
+        branch_of = {node.parent.index: node for node in path[:-1]}
+        whole = next((node for node in path if node.tag == "article"), path[0])
 
-        # The article reaches as far up as its own element or, without one, as its title.
-        articles = [node for node in path if node.tag == "article"]
-        titled = [node for node in path if self.titles[node.index] or node.tag == "main"]
-        scope = max(map(path.index, articles[:1] + titled[:1]), default=min(1, len(path) - 1))
-        branch_of = {node.parent.index: node for node in path[:scope]}
-        in_article = self._inherited([node in articles[:1] for node in self.elements])
-
-        marked = [False] * len(self.elements)
-        for node in self.elements:
-            at, branch = node.index, node.parent and branch_of.get(node.parent.index)
+        marked = [False] * len(self.chars)
+        for node in self.tree.elements:
+            at = node.index
             if node is path[0] or at in branch_of:
-                marked[at] = node is path[0] or in_article[at]
+                marked[at] = at >= whole.index
             elif self.is_furniture[at] or self._is_link_list(node, threshold):
                 continue
-            elif node.parent and marked[node.parent.index]:
+            elif marked[node.parent.index]:
                 marked[at] = True
-            elif branch:
-                marked[at] = self._continues(node, branch, threshold, bool(articles))
+            elif branch := branch_of.get(node.parent.index):
+                marked[at] = self._continues(node, branch, whole, threshold)
         return marked
 
-    def _continues(self, node: Element, branch: Element, threshold: float, is_sealed: bool) -> bool:
+    def _continues(self, node: Element, branch: Element, whole: Element, threshold: float) -> bool:
         """Whether a sibling of the ``branch`` that leads to the core is part of the same article."""
-        if self.titles[node.index]:
-            return node.index < branch.index
-        if is_sealed:
+        at, is_wrapped = node.index, node.parent.parent is not None
+        if self.titles[at] and not self.titles[branch.index]:
+            return at < branch.index and (is_wrapped or whole is branch)
+        if whole.tag == "article":
             return False
-        if node.tag in _PROSE_TAGS and node.parent.parent:
-            return True
-        is_alike = node.tag in _PROSE_TAGS or _kind(node) == _kind(branch)
-        return is_alike and self.density[node.index] >= threshold
+        is_dense, is_twin = self.density[at] >= threshold, kind_of(node) == kind_of(branch)
+        is_named_twin = is_twin and kind_of(node)[1] is not None
+        if self.titles[branch.index]:
+            return is_named_twin and whole is branch and at > branch.index
+        if is_wrapped and self.titles[node.parent.index]:
+            is_plain = is_twin or not self.link_chars[at]
+            return is_named_twin or node.tag in _PROSE or (is_dense and is_plain)
+        if is_named_twin:
+            return is_dense or is_wrapped
+        return is_dense and node.tag in _PROSE and whole is branch
 
     def _is_link_list(self, node: Element, threshold: float) -> bool:
         at = node.index
@@ -135,89 +127,29 @@ class _Page:
         most = 0.9 if node.tag in ("p", "li", "td") else 0.5
         return self.link_chars[at] > most * self.chars[at] and not self.titles[at]
 
-    def _composite_density(self, chars: int, link_chars: int, tags: int, links: int) -> float:
+    def _composite(self, chars: int, link_chars: int, tags: int, links: int) -> float:
+        """Characters per tag below a node, scaled down by the share of both that links make up."""
         if not chars:
             return 0.0
-        tags = max(1, tags - 1)
+        tags = max(1, tags)
         noise = chars * link_chars / max(1, chars - link_chars) + self.link_share * chars
         base = math.log(max(noise, 1) + math.e)
         return chars / tags * math.log(chars / max(1, link_chars) * tags / max(1, links), base)
 
-    def _density_sums(self) -> list[float]:
-        """Text that stands directly in an element counts as one more child."""
-        sums = [
-            0.0 if linked == total else self._composite_density(own, 0, 1, 0)
-            for own, linked, total in zip(self.own_chars, self.link_chars, self.chars)
-        ]
-        for node in self.elements[1:]:
-            sums[node.parent.index] += self.density[node.index]
-        return sums
-
-    def _core(self, sums: list[float]) -> Element:
-        """The container with the largest sum, within a titled landmark if the page has one."""
-        inside = self._inherited(
-            [node.tag in _LANDMARK_TAGS and self.titles[node.index] > 0 for node in self.elements]
+    def _core(self) -> Element:
+        """The element with the largest sum, within a titled landmark if the page has one.
+
+        Notices beside a short article can lift their common wrapper to the top. If the part with the
+        title has more text than any other in it, that part is the core.
+        """
+        elements, titles = self.tree.elements, self.titles
+        inside = self.tree.inherited([e.tag in LANDMARKS and titles[e.index] > 0 for e in elements])
+        in_prose = self.tree.inherited([node.tag in _RUNNING_TEXT for node in elements])
+        core = max(
+            (node for node in elements if not (in_prose[node.index] or node.tag in _TABLE_FRAME)),
+            key=lambda node: (inside[node.index], self.sums[node.index], node.index),
         )
-        containers = (node for node in self.elements if node.tag in _CONTAINER_TAGS)
-        return max(containers, key=lambda node: (inside[node.index], sums[node.index], node.index))
-
-    def _find_furniture(self) -> list[bool]:
-        """Labelled elements and all within them, but no wrapper around the page's content."""
-        chars = self._totals(self.own_chars)
-        mains = self._totals([node.tag == "main" for node in self.elements])
-        titles = self._totals([node.tag == "h1" for node in self.elements])
-        in_landmark = self._inherited([node.tag in _LANDMARK_TAGS for node in self.elements])
-
-        def is_labelled(node: Element) -> bool:
-            at = node.index
-            if node.tag in _FURNITURE_TAGS:
-                return not mains[at]
-            if not node.attributes and node.tag not in ("header", "form"):
-                return False
-            is_most = 2 * chars[at] > chars[0]
-            if mains[at] or is_most and titles[at] or node.tag == "form" and chars[at] == chars[0]:
-                return False
-            words, is_hidden = _labels(node.attributes)
-            is_header = node.tag == "header" or "header" in words
-            heads_article = in_landmark[at] or titles[at] and words & {"article", "entry", "post"}
-            return bool(
-                is_hidden
-                or node.tag == "form"
-                or is_header and not heads_article
-                or words & _FURNITURE_WORDS and self.elements[node.block].tag != "pre"
-            )
-
-        return self._inherited(list(map(is_labelled, self.elements)))
-
-    def _totals(self, values: list[int]) -> list[int]:
-        """Each element's value plus those of all within it."""
-        totals = list(values)
-        for node in self.elements[:0:-1]:
-            totals[node.parent.index] += totals[node.index]
-        return totals
-
-    def _inherited(self, flags: list[bool]) -> list[bool]:
-        """Whether each element or one around it has the flag."""
-        flags = list(flags)
-        for node in self.elements[1:]:
-            flags[node.index] |= flags[node.parent.index]
-        return flags
-
-
-def _attributes(text: str) -> dict[str, str]:
-    return {name.lower(): value.strip("\"'") for name, value in _ATTRIBUTE.findall(text)}
-
-
-def _kind(node: Element) -> tuple[str, str | None]:
-    return node.tag, _attributes(node.attributes).get("class")
-
-
-def _labels(text: str) -> tuple[set[str], bool]:
-    """The words in an element's class, id and role, and whether it is hidden."""
-    attributes, words = _attributes(text), set()
-    for name in " ".join(attributes.get(key, "") for key in ("class", "id", "role")).split():
-        parts = {word.lower() for word in _NAME_WORD.findall(name)}
-        if not parts & _QUALIFIERS:
-            words |= parts
-    is_hidden = "hidden" in attributes or attributes.get("aria-hidden") == "true"
-    return words, is_hidden or bool(_INVISIBLE.search(attributes.get("style", "")))
+        parts = [node for node in elements if node.parent is core]
+        largest = max(parts, key=lambda node: self.sums[node.index], default=core)
+        is_article = titles[largest.index] and largest.tag not in _PROSE
+        return largest if is_article else core
