@@ -97,7 +97,8 @@ def test_many_sheets_are_checked_and_rejected_downloads_listed(spark, root, tmp_
         ]
     ]
     sheets = read_sheet_folders(spark, str(tmp_path / "sheets"), symbols)
-    tables = import_sheets(sheets, table(spark, schemas.DOWNLOADS, responses), root, day("2024-01-02"))
+    downloads = table(spark, schemas.DOWNLOADS, responses)
+    tables = import_sheets(sheets, downloads, root, day("2024-01-02"))
     assert rows_of(tables.daily, "sar_24k", "sar_18k") == [(1, 4), (241.13, 180.85)]
     rejected = Store(spark, root).read(REJECTED_DOWNLOADS)
     assert rows_of(rejected, "download_id", "status") == [(3, "bad_time")]

@@ -132,7 +132,8 @@ def test_means_equal_those_of_exact_fractions(spark, decimals):
     groups += [[f"{random.uniform(4e10, 9e10):.4f}" for _ in range(2000)] for _ in range(9)]
     groups += [["30.005000000000003"], ["30.014999999999997"], ["1e307"], ["1.7e308"] * 2]
     groups += [["0.01", "1e-40"], ["0.03", "-1e-300"], ["1e307", "-1e307", "240.1"]]
-    ties = [(2 * random.randrange(10 ** random.randint(1, 6)) + 1) / (2 * 10**decimals) for _ in range(600)]
+    cents = [random.randrange(10 ** random.randint(1, 6)) for _ in range(600)]
+    ties = [(2 * whole + 1) / (2 * 10**decimals) for whole in cents]
     nearly = [repr(math.nextafter(tie, random.choice([0, math.inf]))) for tie in ties]
     groups += [nearly[start : start + size] for start in range(0, 590) for size in (1, 3)]
     rows = [(number, float(cell)) for number, cells in enumerate(groups) for cell in cells]

@@ -173,7 +173,7 @@ def test_long_symbols_survive_a_jdbc_load_that_is_merged_in_ranges(spark):
     address = f"jdbc:derby:memory:prices{uuid.uuid4().hex};create=true"
     prices = replace(open_table(spark, address, connections=3), rows_per_merge=20)
     short = [(f"S{number}", "2024-01-02", 1, 1, 1, 1) for number in range(100)]
-    both = [(symbol, "2024-01-02", 2, 2, 2, 2) for symbol in ("é" * 600, *(row[0] for row in short))]
+    both = [(symbol, "2024-01-02", 2, 2, 2, 2) for symbol, *_ in [*short, ["é" * 600]]]
     schema = history(spark, []).schema
     for load in (short, both):
         prices.upsert(table(spark, schema, load))

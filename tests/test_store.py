@@ -75,7 +75,8 @@ def test_a_merge_writes_only_its_own_rows(spark, store):
 @pytest.mark.parametrize("table", [PLAIN, YEARS])
 def test_the_newest_patch_wins_and_compaction_changes_no_row(spark, root, store, table):
     store.upsert(table, closes(spark, {"AU": [20, 30]}), DAY)
-    store.upsert(table, closes(spark, {"AU": [0, 0, 31]}, "2023-12-31"), DAY, F.expr("close_usd = 0"))
+    changes = closes(spark, {"AU": [0, 0, 31]}, first="2023-12-31")
+    store.upsert(table, changes, DAY, deleted=F.expr("close_usd = 0"))
     store.append(table, closes(spark, {"AU": [22]}))
     store.publish()
     reopened = Store(spark, root)

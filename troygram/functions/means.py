@@ -12,7 +12,7 @@ split into parts that doubles add up without error:
 * ``specks``: all digits below those, in trillionths of the dust.
 
 A *total* is the struct of the parts' sums. Totals can be added, so years follow from months exactly
-as they would from the days. A mean too large for a double to hold its cents is as exact as a double.
+as they would from the days. A mean too large to have cents is exact to a double's precision.
 
 The functions take column names, and ``decimals`` sets what a "cent" is.
 """

@@ -24,7 +24,7 @@ class Backtest(NamedTuple):
 
 
 def trust(value: Column, outlier_scale: float) -> Column:
-    """Nearly 1 for a small value, a half at ``outlier_scale`` from zero, and soon nearly nothing."""
+    """Nearly 1 for a small value, a half at ``outlier_scale`` from zero, and soon nearly 0."""
     return 1 / (1 + F.pow(value / outlier_scale, 6))
 
 

@@ -56,7 +56,9 @@ def export_sheets(
     return folders
 
 
-def read_sheets_of(spark: SparkSession, root: str, pricing: Pricing = STANDARD_PRICING) -> DataFrame:
+def read_sheets_of(
+    spark: SparkSession, root: str, pricing: Pricing = STANDARD_PRICING
+) -> DataFrame:
     """Every row of an export, with its ``sheet``."""
     schema = "symbol string, price_date date, " + ", ".join(f"{p} double" for p in pricing.columns)
 
@@ -102,7 +104,7 @@ def refresh_export(
         export_copy()
 
     sheet = read_exported_sheet(spark, f"{root}/{DAILY_SHEET}", pricing.columns)
-    history = materialize(project_daily(clean_daily(sheet, as_of, pricing.columns), pricing), "sheet")
+    history = materialize(clean_daily(sheet, as_of, pricing.columns).drop("row_id"), "sheet")
     closes = Cursors(last_stored_date(history)).pending_closes(quotes, as_of, start)
     added = materialize(project_daily(build_daily_prices(closes, as_of, pricing), pricing), "days")
     if added.isEmpty():
@@ -115,7 +117,8 @@ def refresh_export(
 
 def _require_replaceable(folder: str, source: DataFrame) -> None:
     files = FileSystem(source.sparkSession, folder)
-    if any(files.is_inside(path, folder) for path in {p.rpartition("/")[0] for p in source.inputFiles()}):
+    inputs = {path.rpartition("/")[0] for path in source.inputFiles()}
+    if any(files.is_inside(path, folder) for path in inputs):
         raise ValueError(f"{folder} holds the rows that are to be exported")
     if not all(name.lstrip(".").startswith(_WRITER_PREFIXES) for name in files.list_names(folder)):
         raise ValueError(f"{folder} holds files that no export wrote")

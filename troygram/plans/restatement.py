@@ -1,6 +1,6 @@
 """Gap-free price tables that take in late, revised and withdrawn quotes.
 
-Each daily row keeps the quote that it carries, so new quotes can be weighed against the table alone.
+Each daily row keeps the quote that it carries, so new quotes are weighed against the table alone.
 A load looks at each touched series from its own first changed day, and writes only the days, months
 and years that differ. ``load_no`` is the last load that added a row or changed one of its prices.
 """
@@ -44,8 +44,8 @@ def update_price_tables(
     """Take in a load, or what is new in a raw layer, and publish the tables through ``as_of``.
 
     They then equal a backfill over all quotes so far. With ``take_late=False``, the days before a
-    series' last real quote are settled, and only its carried tail is replaced. A run that changes no
-    row writes nothing.
+    series' last real quote are settled, and only its carried tail is replaced. A run that changes
+    no row writes nothing.
     """
     as_of = as_of_date(as_of)
     store = Store(quotes.spark if isinstance(quotes, Store) else quotes.sparkSession, root)
@@ -107,7 +107,8 @@ def withdraw_load(
         as_of = reach_of(store, LIVE_DAILY)
         faulty = usable_quotes(store.read(RAW_QUOTES, [batch_id]), as_of, start=start)
         # The day before a series' first faulty quote is sound, and brings in the close to carry.
-        touched = Cursors(first_valid_date(faulty.withColumn("price_date", day_before("price_date"))))
+        eves = faulty.withColumn("price_date", day_before("price_date"))
+        touched = Cursors(first_valid_date(eves))
         stored = _stored_from(store, touched, as_of)
         first_rows = stored.join(touched.rows.toDF(*DAY_KEYS), list(DAY_KEYS), "semi")
         others = usable_quotes(raw_quotes(store), as_of, start=start)
@@ -155,10 +156,11 @@ def _stored_from(store: Store, touched: Cursors, through: date) -> DataFrame:
     """The stored days of the touched series, each from its ``first_date`` on."""
 
     def narrow(rows: DataFrame) -> DataFrame:
-        return rows.join(touched.rows, "symbol").where("price_date >= first_date").drop("first_date")
+        return rows.join(touched.rows, "symbol").where("price_date >= first_date")
 
     earliest = touched.rows.agg(F.min("first_date")).first()[0] or through
-    return materialize(store.read(LIVE_DAILY, range(earliest.year, through.year + 1), narrow), "days")
+    years = range(earliest.year, through.year + 1)
+    return materialize(store.read(LIVE_DAILY, years, narrow), "days")
 
 
 def _build(store: Store, daily: DataFrame, pricing: Pricing) -> None:
@@ -227,7 +229,7 @@ def _changed_rows(before: PriceTables, after: PriceTables, pricing: Pricing) ->
         before.stacked(pricing)
         .alias("old")
         .join(after.stacked(pricing).alias("new"), keys, "left")
-        .where(" OR ".join(f"old.{price} IS DISTINCT FROM new.{price}" for price in pricing.columns))
+        .where(" OR ".join(f"NOT old.{price} <=> new.{price}" for price in pricing.columns))
         .selectExpr(
             *keys,
             f"IF(new.{first} IS NULL, 'deleted', 'updated') AS outcome",

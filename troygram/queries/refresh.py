@@ -204,7 +204,7 @@ REFRESH_CONTINUOUS_SQL = f"""
 def refresh_continuous_tables(
     spark: SparkSession, data_dir: str, as_of: date = REPORT_DATE
 ) -> DataFrame:
-    """The three gap-free price tables after two runs, the second restating tails and their means."""
+    """The three gap-free price tables after two runs, the second restating tails and means."""
     quotes, root = read_table(spark, data_dir, "quotes"), scratch_folder(spark, "continuous")
     for run_date in (as_of - timedelta(weeks=4), as_of):
         seen = quotes.where(landed_by(run_date))

@@ -132,9 +132,9 @@ class Store:
             patches = narrow(self._load(paths, StructType([*entry.schema, *_PATCH_FIELDS])))
             values = F.struct(*patches.drop(*entry.keys).columns)
             newest = patches.groupBy(*entry.keys).agg(F.max_by(values, "_patch_no").alias("row"))
-            rows = rows.join(patches.select(*entry.keys), list(entry.keys), "left_anti").unionByName(
-                newest.where("NOT row._is_deleted").select(*entry.keys, "row.*"), True
-            )
+            unpatched = rows.join(patches.select(*entry.keys), list(entry.keys), "left_anti")
+            patched = newest.where("NOT row._is_deleted").select(*entry.keys, "row.*")
+            rows = unpatched.unionByName(patched, allowMissingColumns=True)
         return rows.select(*(f"`{name}`" for name in entry.schema.names))
 
     def read_matching(self, table: Table, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -300,7 +300,8 @@ class Store:
         entry = _Entry(table, schema.toNullable(), written)
         if replaced is not None and self.has(table):
             entry = self._widened(table, schema)
-            entry = replace(entry, folders=kept(entry.folders) | written, patches=kept(entry.patches))
+            folders = kept(entry.folders) | written
+            entry = replace(entry, folders=folders, patches=kept(entry.patches))
         self._entries[table.name] = entry
         return self._load(self._paths(written), schema)
 
