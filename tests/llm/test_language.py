@@ -37,7 +37,8 @@ def test_awkward_rows_and_whole_texts(spark):
     docs = with_clashing_columns(documents(spark, rows + labelled(0, 10, 30)))
     found = identify_language(docs, fit_language_model(docs)).collect()
     assert len(found) == len(rows) + 60 and all(0 <= row.score <= 1 for row in found)
-    assert {row.doc_id for row in found if row.lang_pred == "und"} == {None, 901, 902, 903, 920, 922}
+    undetermined = {row.doc_id for row in found if row.lang_pred == "und"}
+    assert undetermined == {None, 901, 902, 903, 920, 922}
     assert [row.lang_pred for row in found if row.doc_id == 921] == ["sv"]
 
 

@@ -32,7 +32,8 @@ LAYOUTS = {
     "unlabelled comments": f"""{LINKS}<div class="w"><div class="x">{TITLE}{FIRST}{SECOND}</div>
         <div class="y"><h3>Replies</h3>{REMARKS}</div></div>""",
     "split article": f"""{LINKS}<div>{TITLE}<div class="part">{FIRST}</div>
-        <div class="z"><a href="/buy">{prose(7, 8)}</a></div><div class="part">{SECOND}</div></div>""",
+        <div class="z"><a href="/buy">{prose(7, 8)}</a></div>
+        <div class="part">{SECOND}</div></div>""",
     "sections": f"<article>{TITLE}<section>{FIRST}</section><section>{SECOND}</section></article>",
     "table": f"""<table><tr><td>{LINKS}<td>{TITLE}{"<br><br>".join(BLOCKS[1:])}
         <tr><td><a href="/">Home</a> 2026</table>""",

@@ -56,7 +56,8 @@ def test_clustered_vectors_need_few_lists(spark):
     assert len(replicas) == 5000 and min(replicas) == 1 and max(replicas) > 1
     pruning = calibrate(index, queries, 10, 0.97)
     assert pruning.beam <= len(index.list_sizes) / 3
-    assert recall(search(index, queries, 10, pruning, tile_rows=30).collect(), matrix, 10, 10) >= 0.9
+    found = search(index, queries, 10, pruning, tile_rows=30).collect()
+    assert recall(found, matrix, 10, 10) >= 0.9
 
 
 def test_unequal_norms_and_a_third_of_copies(spark):

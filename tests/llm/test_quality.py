@@ -19,7 +19,8 @@ def plain_statistics(doc_id: int | None, text: str | None) -> tuple:
     lines = [line for line in (text or "").split("\n") if plain.words(line)]
     windows = [tuple(words[start : start + 8]) for start in range(len(words) - 7)]
     times = Counter(windows)
-    repeated = {at + step for at, window in enumerate(windows) if times[window] > 1 for step in range(8)}
+    starts = [start for start, window in enumerate(windows) if times[window] > 1]
+    repeated = {start + step for start in starts for step in range(8)}
     return (
         doc_id,
         len(words),

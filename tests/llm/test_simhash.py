@@ -20,7 +20,7 @@ def plain_fingerprint(text: str | None) -> int:
 
 
 def close_groups(prints: set[int], distance: int) -> dict[int, frozenset]:
-    links = (pair for pair in combinations(prints, 2) if (pair[0] ^ pair[1]).bit_count() <= distance)
+    links = ((a, b) for a, b in combinations(prints, 2) if (a ^ b).bit_count() <= distance)
     return plain.components(prints, links)
 
 
@@ -63,7 +63,8 @@ def test_one_whole_row_of_each_group_stays(spark):
     docs = with_clashing_columns(documents(spark, rows))
     kept = drop_near_duplicates(docs)
     assert kept.columns == docs.columns
-    assert counted(kept, "doc_id", "text") == Counter([(2, one), (7, two), (None, three), (8, None)])
+    expected = [(2, one), (7, two), (None, three), (8, None)]
+    assert counted(kept, "doc_id", "text") == Counter(expected)
 
 
 def test_no_documents(spark):

@@ -30,18 +30,20 @@ def expected_records(rows: list[tuple]) -> Counter:
 
 def test_round_trip_of_awkward_pages(spark, tmp_path, either_join):
     tricky = "é\r\n\r\nWARC/1.1\r\nContent-Length: 3\r\n\r\n\x00" * 9
-    rows = [(n, f"https://example.org/{n}", "x" * size) for n, size in enumerate([99, 99, 100, 100])]
-    rows += [(9, None, tricky), (7, "", tricky), (7, "", tricky), (None, "https://é.example", tricky)]
+    rows = [(n, f"https://a.example/{n}", "x" * size) for n, size in enumerate([99, 99, 100, 100])]
+    rows += [(9, None, tricky), (7, "", tricky), (7, "", tricky), (None, "https://é.test", tricky)]
     rows += [(None, None, "y" * 200)] * 2 + [(20, None, None), (21, None, prose(1, 300_000))]
     folder = str(tmp_path / "with blank")
     write_archives(with_clashing_columns(spark.createDataFrame(rows, PAGES)), folder)
     assert counted(read_archives(spark, folder), *SUMMARY) == expected_records(rows)
-    assert counted(restore_pages(spark, folder)) == Counter((*row[:2], row[2] or "") for row in rows)
+    restored = counted(restore_pages(spark, folder))
+    assert restored == Counter((*row[:2], row[2] or "") for row in rows)
 
 
 def test_a_url_cannot_add_header_fields(spark, root):
     write_archives(spark.createDataFrame([(1, "a b\r\nPage-ID: 2", "")], PAGES), root)
-    assert counted(read_archives(spark, root), "page_id", "url") == {(1, "a%20b%0D%0APage-ID:%202"): 1}
+    records = counted(read_archives(spark, root), "page_id", "url")
+    assert records == {(1, "a%20b%0D%0APage-ID:%202"): 1}
 
 
 def test_files_start_with_the_dictionary_and_records_stand_alone(spark, sample_dir, tmp_path):

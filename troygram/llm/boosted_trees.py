@@ -68,8 +68,9 @@ class Boosting:
                 left, right = members[~goes_right], members[goes_right]
                 features[node] = feature
                 thresholds[node] = (rows[left, feature].max() + rows[right, feature].min()) / 2
-                halves = [(low, middle), (middle, high)]
-                bounds = halves[:: directions[feature]] if directions[feature] else [(low, high)] * 2
+                bounds = [(low, high)] * 2
+                if directions[feature]:
+                    bounds = [(low, middle), (middle, high)][:: directions[feature]]
                 nodes += [(left, *bounds[0]), (right, *bounds[1])]
             for leaf, (members, low, high) in enumerate(nodes[len(features) :]):
                 step, _ = self._newton_step(sums[:, members].sum(axis=1), low, high)

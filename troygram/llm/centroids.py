@@ -20,7 +20,7 @@ def balanced_centroids(points: np.ndarray, count: int, random: np.random.Generat
     sizes = np.bincount(labels)
     if sizes.max() == len(points):
         return balanced_centroids(points, 1, random)
-    # Each part gets centroids in proportion to its size; one too small for any joins its neighbours.
+    # Parts get centroids in proportion to their size. One too small for any joins its neighbours.
     shares, remainders = np.divmod(count * sizes, len(points))
     shares[np.argsort(-remainders)[: count - shares.sum()]] += 1
     parts = ((points[labels == label], shares[label]) for label in np.flatnonzero(shares))
@@ -63,7 +63,7 @@ class CentroidGraph:
         return cls(centroids, np.vstack(links))
 
     def search(self, points: np.ndarray, beam: int) -> tuple[np.ndarray, np.ndarray]:
-        """The ``beam`` nearest centroids found for each point, nearest first, and their distances."""
+        """The ``beam`` nearest centroids found for each point, in order, and their distances."""
         beam = min(beam, len(self.centroids))
         per_point = len(self.centroids) // 4 + 8 * beam + self.links.shape[1] * points.shape[1]
         parts = np.array_split(points, len(points) * per_point // _CELLS_AT_ONCE + 1)

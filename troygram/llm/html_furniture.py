@@ -64,7 +64,7 @@ def kind_of(node: Element) -> tuple[str, str | None]:
 
 
 def _threads(tree: Tree, chars: list[int], titles: list[int]) -> list[int]:
-    """Elements after the title that are mostly a series of like posts, each under a short byline."""
+    """Elements after the title that are mostly a series of like posts, each under a byline."""
     first_run, posts = {}, defaultdict(list)
     for element, _, text in tree.runs:
         node = opener = tree.elements[element]

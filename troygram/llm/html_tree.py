@@ -67,7 +67,7 @@ class Tree:
         return totals
 
     def titles(self, ignored: list[bool]) -> list[int]:
-        """How many titles each element holds: main headings, or else the first of the next level."""
+        """How many titles each element holds: every h1, or without any the first h2."""
         left = [node for node in self.elements if not ignored[node.index]]
         found = {node for node in left if node.tag == "h1"}
         found = found or {next((node for node in left if node.tag == "h2"), None)}

@@ -103,7 +103,7 @@ class _Densities:
         return marked
 
     def _continues(self, node: Element, branch: Element, whole: Element, threshold: float) -> bool:
-        """Whether a sibling of the ``branch`` that leads to the core is part of the same article."""
+        """Whether a sibling of the ``branch`` that leads to the core belongs to the article."""
         at, is_wrapped = node.index, node.parent.parent is not None
         if self.titles[at] and not self.titles[branch.index]:
             return at < branch.index and (is_wrapped or whole is branch)
@@ -139,8 +139,8 @@ class _Densities:
     def _core(self) -> Element:
         """The element with the largest sum, within a titled landmark if the page has one.
 
-        Notices beside a short article can lift their common wrapper to the top. If the part with the
-        title has more text than any other in it, that part is the core.
+        Notices beside a short article can lift their common wrapper to the top. If the part with
+        the title has the largest sum of the wrapper's parts, that part is the core.
         """
         elements, titles = self.tree.elements, self.titles
         inside = self.tree.inherited([e.tag in LANDMARKS and titles[e.index] > 0 for e in elements])

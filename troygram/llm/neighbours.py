@@ -1,8 +1,8 @@
 """Nearest neighbours by inner product, from balanced posting lists (Chen et al., 2021).
 
 Centroids of equally large clusters stay in memory and are searched through a graph. Every vector is
-posted to its nearest centroid's list, and one near a boundary to the neighbouring lists too. A query
-reads the lists whose centroids are within a ratio of its nearest one's distance.
+posted to its nearest centroid's list, and one near a boundary to the neighbouring lists too. A
+query reads the lists whose centroids are within a ratio of its nearest one's distance.
 
 An added coordinate makes all vectors equally long, so that the largest inner product is the least
 distance. That only chooses lists: scores come from the original vectors.
@@ -31,7 +31,7 @@ _LEAST_DISTANCE = 1e-3
 
 @dataclass(frozen=True)
 class Pruning:
-    """A query reads those of its ``beam`` nearest lists that are within ``ratio`` of the nearest."""
+    """A query reads those of its ``beam`` nearest lists that are within ``ratio`` of the best."""
 
     beam: int
     ratio: float
@@ -138,7 +138,8 @@ def build_index(
 
     postings = stored(_with_lists(vectors, post), "postings")
     list_sizes = np.zeros(len(built.centroids), np.int64)
-    for number, size in postings.groupBy(F.col("lists")[0]).agg(F.count_distinct("vec_id")).collect():
+    by_nearest_list = postings.groupBy(F.col("lists")[0])
+    for number, size in by_nearest_list.agg(F.count_distinct("vec_id")).collect():
         list_sizes[number] = size
     return VectorIndex(postings, space, graph, list_sizes)
 
@@ -218,7 +219,7 @@ def exact_neighbours(index: VectorIndex, queries: pa.Table, k: int) -> DataFrame
 
 def _blocks(batches: Iterable[pa.RecordBatch], per_row: int) -> Iterator[pa.RecordBatch]:
     step = _VALUES_AT_ONCE // per_row + 1
-    return (batch[start : start + step] for batch in batches for start in range(0, len(batch), step))
+    return (batch[at : at + step] for batch in batches for at in range(0, len(batch), step))
 
 
 def _with_lists(rows: DataFrame, assign: Callable) -> DataFrame:

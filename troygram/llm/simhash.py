@@ -92,7 +92,11 @@ def _grouped(docs: DataFrame, shingle_words: int, max_distance: int) -> DataFram
     components = connected_components(link_fingerprints(distinct, max_distance))
 
     members = components.withColumnRenamed("node", "fingerprint")
-    least = members.join(distinct, "fingerprint").groupBy("component").agg(F.min("first").alias("least"))
+    least = (
+        members.join(distinct, "fingerprint")
+        .groupBy("component")
+        .agg(F.min("first").alias("least"))
+    )
     linked = look_up(members, stored(least, "first-documents"), "component")
     firsts = distinct.join(linked, "fingerprint", "left").select(
         "fingerprint", F.coalesce("least", "first").alias("first")
@@ -149,7 +153,8 @@ def link_fingerprints(
         sides = (rows["fingerprint"].to_numpy().view(np.uint64) for rows in (probes, table))
         return _search_cell(*sides, segment, max_distance)
 
-    return in_tiles(sent_to_cells(True), sent_to_cells(False), tile_rows).applyInArrow(search, LINKS)
+    tiles = in_tiles(sent_to_cells(with_ball=True), sent_to_cells(with_ball=False), tile_rows)
+    return tiles.applyInArrow(search, LINKS)
 
 
 def _segments(n_segments: int, max_distance: int, cell_bits: int) -> list[_Segment]:
@@ -157,8 +162,8 @@ def _segments(n_segments: int, max_distance: int, cell_bits: int) -> list[_Segme
     segments = []
     for number in range(min(n_segments, max_distance + 1)):
         shift, end = 64 * number // n_segments, 64 * (number + 1) // n_segments
-        top = min(cell_bits, end - shift)
-        segments.append(_Segment(shift, end - shift - top, top, (max_distance - number) // n_segments))
+        top, radius = min(cell_bits, end - shift), (max_distance - number) // n_segments
+        segments.append(_Segment(shift, end - shift - top, top, radius))
     return segments
 
 
@@ -172,7 +177,8 @@ def _cells(segment: _Segment, number: int, n_segments: int, with_ball: bool) ->
     own = top.bitwiseAND(2**segment.cell_bits - 1)
     distances = range(segment.radius + 1 if with_ball else 1)
     flips = [flip for distance in distances for flip in _flips(segment.cell_bits, distance)]
-    reached = F.filter(F.transform(F.lit(flips), lambda flip: own.bitwiseXOR(flip)), lambda cell: cell <= own)
+    ball = F.transform(F.lit(flips), lambda flip: own.bitwiseXOR(flip))
+    reached = F.filter(ball, lambda cell: cell <= own)
     return F.transform(reached, lambda cell: cell * n_segments + number)
 
 

@@ -82,7 +82,7 @@ def unpacked(rows: DataFrame, *structs: str) -> DataFrame:
 
 
 def with_cut_texts(rows: DataFrame) -> DataFrame:
-    """The fields of ``doc`` with the shorter ``result.text``, less the documents left blank by it."""
+    """The fields of ``doc`` with the shorter ``result.text``, less the documents left blank."""
     text = F.col("result.text")
     changed = [text.alias("text")]
     if "n_chars" in rows.schema["doc"].dataType.names:

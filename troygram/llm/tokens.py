@@ -43,8 +43,8 @@ def ship_codec(spark: SparkSession, path: str) -> Callable[[], "Codec"]:
 class Codec:
     """Gives the ids that the tokenizer would, but merges once per distinct word of a batch.
 
-    Plain words, a blank and letters, are merged in NumPy; the tokenizer takes the others. This needs
-    a tokenizer that splits before blanks and punctuation, and one that fails a probe is refused.
+    Plain words, a blank and letters, are merged in NumPy; the tokenizer takes the others. It must
+    split before blanks and punctuation, and is refused if it fails a probe for that.
     """
 
     def __init__(self, definition: str):
@@ -128,13 +128,15 @@ class Codec:
         is_plain[codes.row_at(np.flatnonzero(is_odd))] = False
 
         symbols = Ragged.of_bytes(spelled, np.int32)
-        plain = Ragged(symbols.values, symbols.offsets[codes.offsets]).take(np.flatnonzero(is_plain))
-        plain, last = plain.astype(np.int32), plain.offsets[1:][plain.lengths > 0] - 1
+        by_word = Ragged(symbols.values, symbols.offsets[codes.offsets])
+        plain = by_word.take(np.flatnonzero(is_plain)).astype(np.int32)
+        last = plain.offsets[1:][plain.lengths > 0] - 1
         plain.values[last] = self._at_word_end[plain.values[last]]
         merged = self._merges.apply(plain).astype(self.narrow_type).to_binary()
 
         others = words.filter(~is_plain)
-        passed_on = [self._pass_on(others[part]) for part in text_slices(others, _PASSED_ON_AT_ONCE)]
+        parts = text_slices(others, _PASSED_ON_AT_ONCE)
+        passed_on = [self._pass_on(others[part]) for part in parts]
         order = np.where(is_plain, np.cumsum(is_plain), len(merged) + np.cumsum(~is_plain)) - 1
         return pa.concat_arrays([merged, *passed_on]).take(order)
 

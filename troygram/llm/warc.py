@@ -44,7 +44,9 @@ _RECORDS = pa.schema(
         "payload": pa.binary(),
     }
 )
-_HTTP_HEAD = b"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: %d\r\n\r\n"
+_HTTP_HEAD = (
+    b"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: %d\r\n\r\n"
+)
 _HTTP_LENGTH = re.compile(rb"\ncontent-length: *(\d+)", re.IGNORECASE)
 _REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 _UNKNOWN_URL = "about:invalid"
@@ -70,8 +72,8 @@ def write_archives(
     or more, only the rows with the least id are responses, and the others revisit it. Null ids come
     last and cannot be revisited. Blanks and control characters in a URL are percent-encoded.
 
-    The dictionary is trained on the first 16 KiB of at most ``dictionary_records`` records, drawn by
-    hash. ``<folder>/index`` lists each record's ``file``, ``offset`` and ``length``.
+    The dictionary is trained on the first 16 KiB of at most ``dictionary_records`` records, drawn
+    by hash. ``<folder>/index`` lists each record's ``file``, ``offset`` and ``length``.
     """
     date = f"{(captured_at or datetime.now(UTC)).astimezone(UTC):%Y-%m-%dT%H:%M:%SZ}"
     payloads = pages.select(
@@ -156,7 +158,7 @@ def read_archives(spark: SparkSession, folder: str, with_payloads: bool = True)
 
 
 def restore_pages(spark: SparkSession, folder: str) -> DataFrame:
-    """The archived ``page_id``, ``url`` and ``html``, with each revisit's taken from its original."""
+    """The archived ``page_id``, ``url`` and ``html``, which a revisit takes from its original."""
     records = stored(read_archives(spark, folder), "archived-records")
     responses, revisits = (records.where(test("refers_to")) for test in (F.isnull, F.isnotnull))
     originals = responses.join(
