@@ -10,7 +10,7 @@ from tests.llm.corpora import counted
 from troygram.llm.arrays import rolling_hashes
 from troygram.llm.components import LINKS, connected_components
 from troygram.llm.shared_keys import records, shared_keys
-from troygram.llm.steps import in_tiles
+from troygram.llm.steps import in_tiles, stored
 
 
 @pytest.mark.parametrize("width", [1, 3, 8, 16, 21, 100])
@@ -53,6 +53,13 @@ def test_shared_keys_get_one_leader_within_and_across_tasks(spark, either_join):
     assert set(counted(shared_keys(spark.range(0, 3000, 1, 5), emit, 3000))) == expected
 
 
+def test_a_stored_step_leaves_the_session_as_it_was(spark):
+    before = spark.conf.getAll
+    assert stored(spark.range(5).repartition(2), "numbers").count() == 5
+    changed = spark.conf.getAll.items() - before.items()
+    assert all(value == "false" for _, value in changed)
+
+
 def test_tiles_bound_both_sides_and_meet_every_pair_once(spark):
     left = spark.range(300).selectExpr("id", "if(id < 290, 0L, id) as cell")
     right = spark.range(400).selectExpr("id", "if(id < 295, 0L, id) as cell")

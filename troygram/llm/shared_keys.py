@@ -17,6 +17,13 @@ from troygram.llm.steps import cell_count, look_up, stored
 
 _RECORDS_AT_ONCE = 2**19
 
+# How records are packed follows the order of the rows. If that differs when a lost task runs again,
+# as it can after a shuffle, Spark must not combine blocks of both attempts.
+_COMPARE_ATTEMPTS = (
+    "spark.sql.shuffle.orderIndependentChecksum.enabled",
+    "spark.sql.shuffle.orderIndependentChecksum.enableFullRetryOnMismatch",
+)
+
 Records = Callable[[Iterable[pa.RecordBatch]], Iterable[np.ndarray]]
 
 
@@ -81,6 +88,7 @@ def shared_keys(
         .groupBy("bucket")
         .applyInArrow(collide, fields + "leader long, leads boolean"),
         "shared-keys",
+        _COMPARE_ATTEMPTS,
     )
     leaders = found.where("leads").select("key", "leader")
     told = look_up(found.where(F.isnull("leader")).drop("leader"), leaders, "key", "inner")

@@ -21,15 +21,20 @@ _CELLS_PER_PARTITION = 4
 Built = TypeVar("Built")
 
 
-def stored(rows: DataFrame, label: str) -> DataFrame:
-    """The rows written to the shared folder. The shuffles behind them are released at once."""
+def stored(rows: DataFrame, label: str, switches: Sequence[str] = ()) -> DataFrame:
+    """The rows written to the shared folder. The shuffles behind them are released at once.
+
+    ``switches`` are further settings that are turned on for just this job.
+    """
     settings = rows.sparkSession.conf
-    before = settings.get(_RELEASE_SHUFFLES)
-    settings.set(_RELEASE_SHUFFLES, "true")
+    before = {name: settings.get(name) for name in (_RELEASE_SHUFFLES, *switches)}
+    for name in before:
+        settings.set(name, "true")
     try:
         return materialize(rows, label)
     finally:
-        settings.set(_RELEASE_SHUFFLES, before)
+        for name, value in before.items():
+            settings.set(name, value)
 
 
 def look_up(
