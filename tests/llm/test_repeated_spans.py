@@ -83,6 +83,11 @@ def test_text_loses_whole_characters_and_emptied_documents_go(spark):
     )
 
 
+def test_a_very_long_text_with_thousands_of_repeats(spark):
+    text = "".join(f"{prose(0, 25)} {prose(number, 30)} " for number in range(1, 8000))
+    assert_like_brute_force(spark, [(1, text)], 100)
+
+
 def test_no_documents(spark):
     assert remove_repeated_spans(documents(spark, [])).collect() == []
 

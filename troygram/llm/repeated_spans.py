@@ -17,11 +17,13 @@ Hashes only decide where a window is sorted; bytes decide whether it repeats.
 
 from collections.abc import Iterable, Iterator
 from functools import reduce
+from itertools import batched, chain
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_type
 
 from troygram.llm.arrays import Ragged, ranges, rolling_hashes, run_offsets, text_blocks
 from troygram.llm.shared_keys import records, shared_keys
@@ -38,6 +40,13 @@ from troygram.llm.steps import (
 from troygram.llm.suffix_array import common_prefixes, sort_suffixes
 
 _STRETCH = "doc_rank long, doc_digest long, start long, bytes binary"
+_REMAINDER = pa.struct(
+    {
+        "removed": pa.list_(pa.struct({"start": pa.int64(), "end": pa.int64()})),
+        "kept_bytes": pa.binary(),
+        "text": pa.binary(),
+    }
+)
 _TASK_BYTES = 2**21
 _ANCHOR_BYTES = 32
 _HASHED_AT_ONCE = 2**15
@@ -70,25 +79,40 @@ def drop_repeated_spans(
 
 
 def _cut(docs: DataFrame, min_bytes: int, task_bytes: int) -> DataFrame:
+    @F.arrow_udf(from_arrow_type(_REMAINDER))
+    def cut(texts: pa.Array, starts: pa.Array, ends: pa.Array) -> pa.Array:
+        columns = Ragged.of_bytes(texts), Ragged.of_lists(starts), Ragged.of_lists(ends)
+        remainders = [_remainder(*row) if len(row[1]) else None for row in zip(*columns)]
+        return pa.array(remainders, _REMAINDER)
+
     spans = find_repeats(docs, min_bytes, task_bytes)
-    marked = with_findings(docs, spans, F.struct("start", "end")).select(
-        "doc",
-        F.coalesce(F.col("doc.text").cast("binary"), F.lit(b"")).alias("bytes"),
-        _merged(F.col("findings")).alias("removed"),
-    )
-    data, removed = F.col("bytes"), F.col("removed")
-    by_characters = F.transform(removed, lambda span: _whole_characters(data, span))
+    text, found = F.col("doc.text"), F.col("findings")
+    data = F.coalesce(text.cast("binary"), F.lit(b""))
+    left = cut(F.when(F.size(found) > 0, text), found["start"], found["end"])
     result = F.struct(
-        F.when(F.size(removed) == 0, F.col("doc.text"))
-        .otherwise(_without(data, by_characters))
-        .alias("text"),
+        F.coalesce(F.coalesce(left["text"], left["kept_bytes"]).cast("string"), text).alias("text"),
         F.length(data).cast("long").alias("n_bytes"),
-        removed,
-        _without(data, removed).cast("binary").alias("kept_bytes"),
+        F.coalesce(left["removed"], found).alias("removed"),
+        F.coalesce(left["kept_bytes"], data).alias("kept_bytes"),
     )
+    marked = with_findings(docs, spans, F.struct("start", "end"))
     return marked.select("doc", result.alias("result"))
 
 
+def _remainder(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> dict:
+    """What ranges sorted by start leave of a text. ``text`` is given only if it differs."""
+    text, removed = data.tobytes(), []
+    for start, end in zip(starts.tolist(), ends.tolist()):
+        if removed and start <= removed[-1][1]:
+            start, end = removed[-1][0], max(end, removed.pop()[1])
+        removed.append((start, end))
+    edges = [0, *chain.from_iterable(removed), len(text)]
+    parts = [text[start:end] for start, end in batched(edges, 2)]
+    kept = b"".join(parts)
+    readable = "".join(part.decode(errors="ignore") for part in parts).encode()
+    return {"removed": removed, "kept_bytes": kept, "text": None if readable == kept else readable}
+
+
 def find_repeats(docs: DataFrame, min_bytes: int, task_bytes: int) -> DataFrame:
     """Byte ranges (``start``, ``end``) of repeated windows by document identity; some overlap."""
     # So few windows that every shard of a crowded group has a repeat, which ends the loop below.
@@ -247,39 +271,3 @@ def _as_ranges(
         {name: rows[name].take(source) for name in IDENTITY}
         | {"start": first + shift, "bytes": data, "end": end + shift}
     )
-
-
-def _merged(spans: Column) -> Column:
-    """Sorted ranges with those joined that touch or overlap."""
-    starts, ends = spans["start"], F.sort_array(spans["end"])
-
-    def join(edges: Column) -> Column:
-        starts, ends = edges["starts"], edges["ends"]
-        opens = F.filter(starts, lambda start, i: (i == 0) | (start > F.get(ends, i - 1)))
-        closes = F.filter(ends, lambda end, i: F.coalesce(F.get(starts, i + 1) > end, F.lit(True)))
-        return F.zip_with(opens, closes, _span)
-
-    # Passing the edges through a lambda computes them once, not once per range.
-    return F.transform(F.array(F.struct(starts.alias("starts"), ends.alias("ends"))), join)[0]
-
-
-def _span(start: Column, end: Column) -> Column:
-    return F.struct(start.alias("start"), end.alias("end"))
-
-
-def _whole_characters(data: Column, span: Column) -> Column:
-    """The range widened to the characters that it touches."""
-
-    def boundary(position: Column, step: int) -> Column:
-        nearby = [position + step * distance for distance in range(4)]
-        inside = [F.substring(data, at + 1, 1).between(b"\x80", b"\xbf") for at in nearby]
-        return F.coalesce(*(F.when(~flag, at) for flag, at in zip(inside, nearby)), position)
-
-    return _span(boundary(span["start"], -1), boundary(span["end"], 1))
-
-
-def _without(data: Column, spans: Column) -> Column:
-    starts = F.array_prepend(spans["end"], 0)
-    ends = F.array_append(spans["start"], F.length(data))
-    parts = F.zip_with(starts, ends, lambda a, b: F.substring(data, a + 1, b - a).cast("string"))
-    return F.array_join(parts, "")
