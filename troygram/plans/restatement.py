@@ -38,6 +38,7 @@ def update_price_tables(
     as_of: date | None = None,
     *,
     take_late: bool = True,
+    load_no: int | None = None,
     start: date = HISTORY_START,
     pricing: Pricing = STANDARD_PRICING,
 ) -> PriceTables:
@@ -45,23 +46,30 @@ def update_price_tables(
 
     They then equal a backfill over all quotes so far. With ``take_late=False``, the days before a
     series' last real quote are settled, and only its carried tail is replaced. A run that changes
-    no row writes nothing.
+    no row writes nothing. Unless ``load_no`` is given, the runs that write are counted.
     """
     as_of = as_of_date(as_of)
     store = Store(quotes.spark if isinstance(quotes, Store) else quotes.sparkSession, root)
     arrivals = Arrivals(quotes, store, "update", as_of, by_arrival=False)
     usable = usable_quotes(arrivals.quotes, as_of, start=start)
-    if take_in(store, usable, as_of, pricing, take_late) or arrivals.has_new_folders():
+    has_changed = take_in(store, usable, as_of, pricing, take_late, load_no)
+    if has_changed or arrivals.has_new_folders():
         arrivals.mark_handled()
         store.publish()
     return PriceTables.read(store)
 
 
 def take_in(
-    store: Store, usable: DataFrame, as_of: date, pricing: Pricing, take_late: bool = True
+    store: Store,
+    usable: DataFrame,
+    as_of: date,
+    pricing: Pricing,
+    take_late: bool = True,
+    load_no: int | None = None,
 ) -> bool:
     """Write, without publishing, what usable quotes and passing days change. Tells if anything."""
     stored_through = advance_reach(store, LIVE_DAILY, as_of)
+    store.notes[_LOAD_NO] = load_no or store.notes.get(_LOAD_NO, 0) + 1
     if not store.has(DAILY):
         _build(store, _daily_rows(usable, as_of, pricing), pricing)
         return True
@@ -104,6 +112,7 @@ def withdraw_load(
     before, withdrawn = PriceTables.read(store), store.notes.get(WITHDRAWN_LOADS, [])
     if batch_id not in (None, *withdrawn):
         store.notes[WITHDRAWN_LOADS] = [*withdrawn, batch_id]
+        store.notes[_LOAD_NO] += 1
         as_of = reach_of(store, LIVE_DAILY)
         faulty = usable_quotes(store.read(RAW_QUOTES, [batch_id]), as_of, start=start)
         # The day before a series' first faulty quote is sound, and brings in the close to carry.
@@ -165,9 +174,8 @@ def _stored_from(store: Store, touched: Cursors, through: date) -> DataFrame:
 
 def _build(store: Store, daily: DataFrame, pricing: Pricing) -> None:
     def write(table: Table, rows: DataFrame) -> DataFrame:
-        return store.replace(table, rows.withColumn(_LOAD_NO, F.lit(1)))
+        return store.replace(table, rows.withColumn(_LOAD_NO, F.lit(store.notes[_LOAD_NO])))
 
-    store.notes[_LOAD_NO] = 1
     months = period_totals(write(LIVE_DAILY, daily), "month", pricing, rounded=True)
     years = roll_up(write(LIVE_MONTHLY, with_means(months, pricing)), "year", pricing)
     write(LIVE_YEARLY, with_means(years, pricing))
@@ -175,9 +183,8 @@ def _build(store: Store, daily: DataFrame, pricing: Pricing) -> None:
 
 def _restate(store: Store, stored: DataFrame, daily: DataFrame, pricing: Pricing) -> bool:
     """Put ``daily`` in place of the ``stored`` days, and bring their periods in line."""
-    load_no = store.notes[_LOAD_NO] + 1
+    load_no = store.notes[_LOAD_NO]
     changes = materialize(_differences(stored, daily, pricing.columns, load_no), "changes")
-    store.notes[_LOAD_NO] = load_no
     if changes.isEmpty():
         return False
     changed = store.upsert(LIVE_DAILY, changes, DAY_KEYS, deleted=F.isnull("seq"))

@@ -1,6 +1,7 @@
 """The raw and clean layers, and corrections after late quotes."""
 
 from datetime import date, timedelta
+from itertools import pairwise
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -87,13 +88,12 @@ RESTATE_TOUCHED_MONTHS_SQL = f"""
 def compact_price_store(spark: SparkSession, data_dir: str, as_of: date = REPORT_DATE) -> DataFrame:
     """The price tables after a first load and three weekly ones, compacted before the last."""
     quotes, root = read_table(spark, data_dir, "quotes"), scratch_folder(spark, "compaction")
-    is_loaded = F.lit(False)
-    for weeks in (3, 2, 1):
-        has_landed = landed_by(as_of - timedelta(weeks=weeks))
-        update_price_tables(quotes.where(has_landed & ~is_loaded), root, as_of)
-        is_loaded = has_landed
-    compact_store(spark, root)
-    return update_price_tables(quotes.where(~is_loaded), root, as_of).stacked(also=["load_no"])
+    landed = [landed_by(as_of - timedelta(weeks=weeks)) for weeks in (3, 2, 1)]
+    for load_no, (before, now) in enumerate(pairwise([F.lit(False), *landed, F.lit(True)]), 1):
+        if load_no > len(landed):
+            compact_store(spark, root)
+        tables = update_price_tables(quotes.where(now & ~before), root, as_of, load_no=load_no)
+    return tables.stacked(also=["load_no"])
 
 
 def _price_tables(where: str) -> str:
