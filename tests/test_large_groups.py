@@ -58,6 +58,15 @@ def test_a_salted_join_spreads_the_hot_key(spark, ticks):
     assert max(sizes)[0] < len(ticks) / 4
 
 
+def test_a_salted_join_spreads_a_flood_of_exact_copies(spark):
+    copies = spark.range(0, 4000, 1, 40).select(F.lit("hot").alias("key"))
+    labels = table(spark, "key string, label int", [("hot", 1)])
+    with settings_changed(spark, NO_BROADCAST | {"spark.sql.adaptive.enabled": "false"}):
+        joined = salted_join(copies, labels, ["key"])
+        sizes = rows_of(joined.groupBy(F.spark_partition_id()).count(), "count")
+    assert max(sizes)[0] < 2000
+
+
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
 def test_a_lookup_join_equals_a_plain_one(spark, ticks, either_join, how):
     rows = table(spark, TICKS, [*ticks, (None, -1, 0)])

@@ -61,7 +61,9 @@ def salted_join(
 
     salts_by_hash = F.map_from_arrays(F.lit(list(salts)), F.lit(list(salts.values())))
     n_salts = F.when(key_hash.isin(*salts), salts_by_hash[key_hash]).otherwise(1)
-    # A salt that follows from the row itself is the same when a lost task is run again.
-    salted = rows.withColumn("_salt", F.pmod(F.hash(*rows.columns), n_salts))
+    # Unlike a random one, this salt is the same when a lost task is run again. The task's number
+    # spreads even exact copies of a row.
+    draw = F.hash(*rows.columns, F.spark_partition_id())
+    salted = rows.withColumn("_salt", F.pmod(draw, n_salts))
     copies = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), n_salts - 1)))
     return salted.join(copies, [*keys, "_salt"], how).drop("_salt")
