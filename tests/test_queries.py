@@ -15,24 +15,34 @@ QUERIES = named_queries()
 UNSCALABLE_STEPS = ("CartesianProduct", "NestedLoopJoin", "SinglePartition", "BatchEvalPython")
 
 
+def check_plan(rows):
+    plan = plan_of(rows)
+    assert [step for step in UNSCALABLE_STEPS if step in plan] == []
+    return rows
+
+
 def check_query(spark, data_dir, name):
     query = QUERIES[name]
-    result = query.run(spark, data_dir)
-    plan = plan_of(result)
-    assert [step for step in UNSCALABLE_STEPS if step in plan] == []
+    result = check_plan(query.run(spark, data_dir))
     if query.sql:
         assert_matches_sql(result, query.sql, data_dir)
 
 
 @pytest.fixture(scope="module")
 def checks(request, spark, odd_dir):
-    """The outcome of each selected query's check. On small tables several can run at a time."""
+    """The outcome of each selected query's check, which covers every table that it writes too.
+
+    On small tables several can run at a time.
+    """
     selected = [
         item.callspec.params["name"]
         for item in request.session.items
         if request.fixturename in item.fixturenames
     ]
-    with ThreadPoolExecutor(4) as pool:
+    frame = type(spark.range(0))
+    writer_of = frame.write.fget
+    with pytest.MonkeyPatch.context() as patch, ThreadPoolExecutor(4) as pool:
+        patch.setattr(frame, "write", property(lambda rows: writer_of(check_plan(rows))))
         return {name: pool.submit(check_query, spark, odd_dir, name) for name in selected}
 
 

@@ -3,7 +3,7 @@
 from tests.builders import Quote, closes, day, quotes, rows_of, table
 from troygram import schemas
 from troygram.operators.closes import usable_quotes
-from troygram.quality.quotes import batch_report, close_revisions, prices_known_at
+from troygram.quality.quotes import batch_report, close_revisions, prices_known_at, series_coverage
 from troygram.quality.spikes import consensus_outliers, flag_jumps, local_median_spikes
 
 
@@ -57,3 +57,12 @@ def test_a_refetch_counts_in_its_own_load_and_an_empty_load_is_reported(spark):
         (2, 2, 1, 1, 1),
         (3, 0, 0, 0, 0),
     ]
+
+
+def test_coverage_counts_priced_days_and_shows_unquoted_and_unlisted_series(spark):
+    ticks = [("1999-12-30", 1), ("2000-01-03", 1), ("2000-01-03", 2), ("2000-01-04", None)]
+    listed = table(spark, schemas.INSTRUMENTS, [("IDLE",)])
+    assert rows_of(series_coverage(quotes(spark, ticks), listed, day("2000-01-10"))) == [
+        ("AU", False, "1999-12-30", "2000-01-03", "2000-01-01", 7, 4, 2),
+        ("IDLE", True, None, None, None, None, 0, 0),
+    ]
