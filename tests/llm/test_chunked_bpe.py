@@ -49,6 +49,13 @@ def test_repaired_joins_equal_the_whole_encoding_wherever_the_cuts_are(name, cut
     assert objects(repaired.astype("<u4").to_binary()) == [round_trip(name, t)[0] for t in whole]
 
 
+@VOCABULARIES
+def test_every_common_character_is_encoded_as_the_tokenizer_does(name):
+    texts = [f" {c} a{c}b {c}{c}, x{c} {c}'s\n{c}" for c in map(chr, range(0x3100))]
+    ids = codec(name).encode(Ragged.of_bytes(pa.array(texts))).astype("<u4")
+    assert objects(ids.to_binary()) == [round_trip(name, text)[0] for text in texts]
+
+
 def test_a_passage_is_cut_alike_wherever_it_stands():
     passage = prose(0, 12_000)
     alone, shifted = (
