@@ -24,11 +24,14 @@ _HASHED_AT_ONCE = 2**15
 _ASSEMBLED_AT_ONCE = 2**21
 
 
-def encode_documents(docs: DataFrame, vocabulary: str, chunk_bytes: int = 512) -> DataFrame:
+def encode_documents(
+    docs: DataFrame, vocabulary: str, chunk_bytes: int = 512, round_trip: bool = False
+) -> DataFrame:
     """Per row ``doc_id``, ``ids`` (little-endian unsigned 32-bit), ``n_tokens``, ``reused_bytes``.
 
     The ids are those of the whole text, without added special tokens, whatever the mean chunk size
-    ``chunk_bytes`` is. A null text is empty. Rows with null or repeated ids are encoded like others.
+    ``chunk_bytes`` is. A null text is empty. A null or repeated id makes no difference.
+    ``round_trip`` adds the ``decoded`` ids, which spares :func:`decoded` a second Python worker.
     """
     codec = ship_codec(docs.sparkSession, vocabulary)
 
@@ -66,6 +69,7 @@ def encode_documents(docs: DataFrame, vocabulary: str, chunk_bytes: int = 512) -
                     "n_tokens": ids.lengths,
                     "reused_bytes": reused.astype(np.int64),
                 }
+                | ({"decoded": codec().decode(ids)} if round_trip else {})
             )
 
     held = docs.select(
@@ -96,9 +100,10 @@ def encode_documents(docs: DataFrame, vocabulary: str, chunk_bytes: int = 512) -
         .groupBy("holder")
         .agg(F.collect_list(F.struct("chunk", "ids")).alias("encoded"))
     )
+    columns = "doc_id long, ids binary, n_tokens long, reused_bytes long"
     return packed.join(
         stored(reusable, "reusable-chunks").hint("shuffle_hash"), "holder", "left"
-    ).mapInArrow(assemble, "doc_id long, ids binary, n_tokens long, reused_bytes long")
+    ).mapInArrow(assemble, f"{columns}, decoded string" if round_trip else columns)
 
 
 def decoded(spark: SparkSession, ids: Column | str, vocabulary: str) -> Column:
@@ -116,7 +121,8 @@ def cut_chunks(texts: Ragged, chunk_bytes: int) -> Ragged:
     limit, cuts = np.uint64((2**64 - 1) // chunk_bytes), [np.zeros(0, np.int64)]
     for start in range(0, len(texts.values), _HASHED_AT_ONCE):
         part = texts.values[:-1][start : start + _HASHED_AT_ONCE + _HASH_BYTES - 1]
-        cuts.append(np.flatnonzero(rolling_hashes(part, _HASH_BYTES) <= limit) + start + _HASH_BYTES)
+        is_low = rolling_hashes(part, _HASH_BYTES) <= limit
+        cuts.append(np.flatnonzero(is_low) + start + _HASH_BYTES)
     cuts = np.concatenate(cuts)
     cuts = cuts[cuts - texts.offsets[texts.row_at(cuts)] >= _HASH_BYTES]
     cuts = cuts[(np.diff(cuts, prepend=0) >= _HASH_BYTES) & (texts.values[cuts] >> 6 != 2)]

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from troygram.llm.chunked_bpe import decoded, encode_documents
+from troygram.llm.chunked_bpe import encode_documents
 from troygram.llm.language import fit_language_model, identify_language
 from troygram.llm.line_dedup import remove_duplicate_lines
 from troygram.llm.main_text import extract_main_text
@@ -48,12 +48,12 @@ def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def token_digests(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's number of tokens, with digests of its ids and of their decoded text."""
-    vocabulary = vocabulary_file(WORD_VOCABULARY)
-    return encode_documents(read_corpus_table(spark, data_dir, "documents"), vocabulary).select(
+    docs = read_corpus_table(spark, data_dir, "documents")
+    return encode_documents(docs, vocabulary_file(WORD_VOCABULARY), round_trip=True).select(
         "doc_id",
         "n_tokens",
         F.sha2("ids", 256).alias("ids_sha256"),
-        F.sha2(decoded(spark, "ids", vocabulary), 256).alias("decoded_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
         "reused_bytes",
     )
 
