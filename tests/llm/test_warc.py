@@ -4,12 +4,13 @@ import hashlib
 import struct
 from collections import Counter
 
+import duckdb
 import pytest
 import zstandard
 from pyspark.errors import AnalysisException, PythonException
 
 from tests.llm.corpora import counted, prose, with_clashing_columns
-from troygram.llm.queries import archived_pages, read_corpus_table
+from troygram.llm.queries import ARCHIVED_PAGES_SQL, archived_pages, read_corpus_table
 from troygram.llm.warc import read_archives, restore_pages, write_archives
 from troygram.llm.warc_format import read_records
 
@@ -84,6 +85,10 @@ def test_no_pages(spark, root):
     assert read_archives(spark, root).collect() == []
 
 
-def test_query_on_the_sample(spark, sample, sample_dir):
-    expected = expected_records(sample("pages", "page_id", "url", "html"))
-    assert counted(archived_pages(spark, sample_dir)) == expected
+def test_query_on_the_sample_with_copies_added(spark, sample, tmp_path):
+    rows = sample("pages", "page_id", "url", "html")
+    rows += [(-page_id - 1, url, html) for page_id, url, html in rows[::5]]
+    spark.createDataFrame(rows, PAGES).write.parquet(f"{tmp_path}/pages.parquet")
+    pages = duckdb.read_parquet(f"{tmp_path}/pages.parquet/*.parquet")
+    by_sql = Counter(pages.query("pages", ARCHIVED_PAGES_SQL).fetchall())
+    assert counted(archived_pages(spark, str(tmp_path))) == by_sql == expected_records(rows)

@@ -46,6 +46,15 @@ def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+ARCHIVED_PAGES_SQL = """
+    SELECT page_id, strlen(payload) AS payload_bytes, sha256(payload) AS payload_digest,
+           if(is_revisit, 'revisit', 'response') AS record_type,
+           if(is_revisit, first_id, NULL) AS refers_to
+    FROM (SELECT *, min(page_id) OVER (PARTITION BY payload) AS first_id,
+                 strlen(payload) >= 100 AND page_id IS DISTINCT FROM first_id AS is_revisit
+          FROM (SELECT page_id, coalesce(html, '') AS payload FROM pages))"""
+
+
 def token_digests(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's number of tokens, with digests of its ids and of their decoded text."""
     docs = read_corpus_table(spark, data_dir, "documents")
@@ -98,7 +107,8 @@ def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
 def deduplicated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's text without the lines that are like an earlier one in the corpus."""
     docs = read_corpus_table(spark, data_dir, "documents").select("doc_id", "text")
-    return remove_duplicate_lines(docs).withColumn("n_removed", F.size("removed_lines").cast("long"))
+    n_removed = F.size("removed_lines").cast("long")
+    return remove_duplicate_lines(docs).withColumn("n_removed", n_removed)
 
 
 def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
