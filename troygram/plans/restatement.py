@@ -15,22 +15,23 @@ from pyspark.sql import functions as F
 
 from troygram.functions.dates import day_before, period_end, to_day
 from troygram.operators.closes import CLOSE_COLUMNS, daily_closes, first_valid_date, usable_quotes
-from troygram.operators.periods import period_totals, roll_up, with_means
+from troygram.operators.periods import Period, period_totals, roll_up, with_means
 from troygram.operators.prices import build_daily_prices
 from troygram.operators.resume import Cursors
 from troygram.plans.arrivals import RAW_QUOTES, WITHDRAWN_LOADS, Arrivals, raw_quotes
 from troygram.plans.price_tables import DAILY, MONTHLY, YEARLY, PriceTables
 from troygram.plans.reach import advance_reach, reach_of
-from troygram.runtime import materialize, run_together
+from troygram.runtime import cached, materialize, run_together
 from troygram.settings import HISTORY_START, STANDARD_PRICING, Pricing, as_of_date
 from troygram.sources.store import BY_YEAR, DAY_KEYS, Store, Table
 
+_LOAD_NO = "load_no"
+_YEARS_OF_MONTHS = 5
+
 LIVE_DAILY = replace(DAILY, partition_by=BY_YEAR)
-LIVE_MONTHLY = replace(MONTHLY, partition_by="year(price_date) DIV 5")
+LIVE_MONTHLY = replace(MONTHLY, partition_by=f"{BY_YEAR} DIV {_YEARS_OF_MONTHS}")
 LIVE_YEARLY = replace(YEARLY, partition_by=None)
 
-_LOAD_NO = "load_no"
-
 
 def update_price_tables(
     quotes: DataFrame | Store,
@@ -184,31 +185,30 @@ def _build(store: Store, daily: DataFrame, pricing: Pricing) -> None:
 def _restate(store: Store, stored: DataFrame, daily: DataFrame, pricing: Pricing) -> bool:
     """Put ``daily`` in place of the ``stored`` days, and bring their periods in line."""
     load_no = store.notes[_LOAD_NO]
-    changes = materialize(_differences(stored, daily, pricing.columns, load_no), "changes")
-    if changes.isEmpty():
-        return False
-    changed = store.upsert(LIVE_DAILY, changes, DAY_KEYS, deleted=F.isnull("seq"))
-    for parts, table, grain, add_up in (
-        (LIVE_DAILY, LIVE_MONTHLY, "month", partial(period_totals, rounded=True)),
-        (LIVE_MONTHLY, LIVE_YEARLY, "year", roll_up),
-    ):
-        periods = changed.select("symbol", period_end("price_date", grain).alias("price_date"))
-        periods = materialize(periods.distinct(), "periods")
-        means = with_means(add_up(_parts_of(store, parts, periods, grain), grain, pricing), pricing)
-        old = store.read_matching(table, periods, DAY_KEYS)
-        patch = _differences(old, means, pricing.columns, load_no)
-        changed = store.upsert(table, patch, DAY_KEYS, deleted=F.isnull("n_days"))
-    return True
-
+    with cached(_differences(stored, daily, pricing.columns, load_no)) as changes:
+        if not (years := LIVE_DAILY.partitions_of(changes)):
+            return False
+        changed = store.upsert(LIVE_DAILY, changes, DAY_KEYS, deleted=F.isnull("seq"))
+    partitions = {LIVE_DAILY: years, LIVE_MONTHLY: {year // _YEARS_OF_MONTHS for year in years}}
+
+    def in_changed_periods(table: Table, grain: Period) -> DataFrame:
+        period = period_end("price_date", grain).alias("period")
+        periods = changed.select("symbol", period).distinct()
+        return store.read(
+            table,
+            partitions.get(table),
+            lambda rows: rows.select("*", period).join(periods, periods.columns, "semi"),
+        )
 
-def _parts_of(store: Store, table: Table, periods: DataFrame, grain: str) -> DataFrame:
-    """The table's rows that lie in the periods."""
+    def update(table: Table, grain: Period, totals: DataFrame) -> None:
+        old, new = in_changed_periods(table, grain), with_means(totals, pricing)
+        patch = _differences(old, new, pricing.columns, load_no)
+        store.upsert(table, patch, DAY_KEYS, deleted=F.isnull("n_days"))
 
-    def narrow(rows: DataFrame) -> DataFrame:
-        dated = rows.withColumn("period", period_end("price_date", grain))
-        return dated.join(periods.toDF("symbol", "period"), ["symbol", "period"], "semi")
-
-    return store.read(table, table.partitions_of(periods), narrow)
+    days = in_changed_periods(LIVE_DAILY, "month")
+    update(LIVE_MONTHLY, "month", period_totals(days, "month", pricing, rounded=True))
+    update(LIVE_YEARLY, "year", roll_up(in_changed_periods(LIVE_MONTHLY, "year"), "year", pricing))
+    return True
 
 
 def _differences(old: DataFrame, new: DataFrame, prices: Sequence[str], load_no: int) -> DataFrame:
