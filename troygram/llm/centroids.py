@@ -71,25 +71,37 @@ class CentroidGraph:
         return np.vstack(found), np.sqrt(np.vstack(squares))
 
     def _walk(self, points: np.ndarray, beam: int) -> tuple[np.ndarray, np.ndarray]:
-        """Best-first search from the first centroid's links, for all points in step."""
+        """Best-first search from the first centroid's links, for all points in step.
+
+        A wide beam follows several centroids' links before it is put in order again.
+        """
         seen = np.zeros((len(points), len(self.centroids)), bool)
         found = np.zeros((len(points), beam), np.int64)
         squares = np.full(found.shape, np.inf, np.float32)
         unexpanded = np.zeros(found.shape, bool)
-        active, at = np.arange(len(points)), np.zeros(len(points), np.int64)
+        active, fronts = np.arange(len(points)), np.zeros((len(points), 1), np.int64)
         while len(active):
-            reached = self.links[at]
-            fresh = ~seen[active[:, None], reached]
-            seen[active[:, None], reached] = True
-            gaps = points[active[fresh.nonzero()[0]]] - self.centroids[reached[fresh]]
-            offered = np.full(reached.shape, np.inf, np.float32)
-            offered[fresh] = np.einsum("ij,ij->i", gaps, gaps)
-
-            best = np.argsort(np.hstack([squares[active], offered]), kind="stable")[:, :beam]
-            for held, new in ((squares, offered), (found, reached), (unexpanded, fresh)):
-                held[active] = np.take_along_axis(np.hstack([held[active], new]), best, axis=1)
+            offers = zip(*(self._follow(points, active, at, seen) for at in fronts.T))
+            held = (squares, found, unexpanded)
+            pooled = [np.hstack([old[active], *new]) for old, new in zip(held, offers)]
+            best = np.argsort(pooled[0], kind="stable")[:, :beam]
+            for old, pool in zip(held, pooled):
+                old[active] = np.take_along_axis(pool, best, axis=1)
+
             active = active[unexpanded[active].any(axis=1)]
-            nearest = unexpanded[active].argmax(axis=1)
-            unexpanded[active, nearest] = False
-            at = found[active, nearest]
+            nearest = np.argsort(~unexpanded[active], kind="stable")[:, : -(-beam // 16)]
+            unexpanded[active[:, None], nearest] = False
+            fronts = found[active[:, None], nearest]
         return found, squares
+
+    def _follow(
+        self, points: np.ndarray, active: np.ndarray, at: np.ndarray, seen: np.ndarray
+    ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Squared distance, number and novelty of each link from the active points' centroids."""
+        reached = self.links[at]
+        fresh = ~seen[active[:, None], reached]
+        seen[active[:, None], reached] = True
+        gaps = points[active[fresh.nonzero()[0]]] - self.centroids[reached[fresh]]
+        squares = np.full(reached.shape, np.inf, np.float32)
+        squares[fresh] = np.einsum("ij,ij->i", gaps, gaps)
+        return squares, reached, fresh

@@ -23,6 +23,9 @@ from troygram.llm.steps import in_tiles, per_worker, stored
 _MATCHES = "query_id long, vec_ids array<long>, scores array<double>"
 _NEIGHBOURS = "query_id long, rank int, vec_id long, score double"
 _POSTING_BEAM = 16
+# Lists with adjacent numbers lie close together. They share a cell, so that a query travels to them
+# once, with a bit set for each that it reads.
+_LISTS_PER_CELL = 16
 _SAMPLED_PER_LIST = 16
 _VALUES_AT_ONCE = 2**20
 # Added to distances between unit vectors, so that a point on a centroid has finite ratios.
@@ -175,7 +178,7 @@ def calibrate(
 
 
 def search(
-    index: VectorIndex, queries: DataFrame, k: int, pruning: Pruning, tile_rows: int = 4096
+    index: VectorIndex, queries: DataFrame, k: int, pruning: Pruning, tile_rows: int = 8192
 ) -> DataFrame:
     """The best matches of usable queries. Long lists and crowds of queries are cut into tiles."""
     space, graph, list_sizes = index.space, index.graph, index.list_sizes
@@ -196,16 +199,14 @@ def search(
     def scan(asking: pa.Table, posted: pa.Table) -> pa.Table:
         return _top_matches(asking, posted, space, k)
 
-    probes, postings = (
-        rows.select("vec_id", "embedding", F.explode("lists").alias("cell"))
-        for rows in (stored(_with_lists(queries, probe), "probes"), index.postings)
-    )
-    return _ranked(in_tiles(probes, postings, tile_rows).applyInArrow(scan, _MATCHES), k)
+    probes = stored(_with_lists(queries, probe), "probes")
+    tiles = in_tiles(_by_cell(probes), _by_cell(index.postings), tile_rows)
+    return _ranked(tiles.applyInArrow(scan, _MATCHES), k)
 
 
 def exact_neighbours(index: VectorIndex, queries: pa.Table, k: int) -> DataFrame:
     """The true best matches of a few queries, from a pass over all vectors."""
-    space = index.space
+    space, queries = index.space, queries.append_column("list_bits", pa.repeat(1, len(queries)))
 
     def scan_all(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         best = []
@@ -214,7 +215,8 @@ def exact_neighbours(index: VectorIndex, queries: pa.Table, k: int) -> DataFrame
         for found in best:
             yield from found.to_batches()
 
-    return _ranked(index.postings.drop("lists").mapInArrow(scan_all, _MATCHES), k)
+    one_list = index.postings.select("vec_id", "embedding", F.lit(1).alias("list_bits"))
+    return _ranked(one_list.mapInArrow(scan_all, _MATCHES), k)
 
 
 def _blocks(batches: Iterable[pa.RecordBatch], per_row: int) -> Iterator[pa.RecordBatch]:
@@ -226,6 +228,13 @@ def _with_lists(rows: DataFrame, assign: Callable) -> DataFrame:
     return rows.mapInArrow(assign, f"{rows.schema.toDDL()}, lists array<long>")
 
 
+def _by_cell(rows: DataFrame) -> DataFrame:
+    cell, bit = f"list DIV {_LISTS_PER_CELL}", f"shiftleft(1, int(list % {_LISTS_PER_CELL}))"
+    cells = F.explode(F.expr(f"array_distinct(transform(lists, list -> {cell}))"))
+    bits = f"aggregate(lists, 0, (bits, list) -> IF({cell} = cell, bits | {bit}, bits))"
+    return rows.withColumn("cell", cells).withColumn("list_bits", F.expr(bits)).drop("lists")
+
+
 def _ratios(distances: np.ndarray) -> np.ndarray:
     return (distances + _LEAST_DISTANCE) / (distances[:, :1] + _LEAST_DISTANCE)
 
@@ -235,35 +244,42 @@ def _chosen(lists: np.ndarray, is_chosen: np.ndarray) -> pa.Array:
 
 
 def _top_matches(asking: pa.Table, posted: pa.Table, space: _Space, k: int) -> pa.Table:
-    """A matrix product shortlists; adding up in order then scores alike on every machine."""
-    query_ids, queries = asking["vec_id"].to_numpy(), space.matrix(asking["embedding"])
-    ids, vectors = _without_surplus_copies(
-        posted["vec_id"].to_numpy(), space.matrix(posted["embedding"]), k + 1
-    )
+    """Each query's best among the vectors with which it shares a list.
+
+    A matrix product per list shortlists. Adding up in order then scores alike on every machine.
+    """
+
+    def columns(rows: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        in_list = rows["list_bits"].to_numpy() >> np.arange(_LISTS_PER_CELL)[:, None] & 1
+        return rows["vec_id"].to_numpy(), space.matrix(rows["embedding"]), in_list.astype(bool)
+
+    query_ids, queries, reads = columns(asking)
+    ids, vectors, holds = columns(_without_surplus_copies(posted, k + 1))
     depth = min(len(ids), k + len(ids) - len(np.unique(ids)))
     rounding = 1e-12 * space.max_norm * np.linalg.norm(queries, axis=1, keepdims=True)
     parts = [_best(ids[:0], ids[:0], np.zeros(0), k)]
-    work = np.full(len(queries) if depth else 0, len(ids) + k * space.dimensions)
+    work = np.full(len(queries) if depth else 0, len(ids) + space.dimensions)
     for part in slices_up_to(work, _VALUES_AT_ONCE):
-        rough = queries[part] @ vectors.T
+        rough = np.full((len(queries[part]), len(ids)), -np.inf)
+        for readers, members in zip(reads[:, part], holds):
+            rough[np.ix_(readers, members)] = queries[part][readers] @ vectors[members].T
         rough[query_ids[part, None] == ids] = -np.inf
         floor = np.partition(rough, -depth, axis=1)[:, [-depth]] - rounding[part]
-        rows, columns = np.nonzero((rough >= floor) & (rough > -np.inf))
+        rows, found = np.nonzero(rough >= floor.clip(np.finfo(float).min))
         scores = np.zeros(len(rows))
         for query_values, values in zip(queries[part].T.copy(), vectors.T):
-            scores += query_values[rows] * values[columns]
-        parts.append(_best(query_ids[part][rows], ids[columns], scores, k))
+            scores += query_values[rows] * values[found]
+        parts.append(_best(query_ids[part][rows], ids[found], scores, k))
     return pa.concat_tables(parts)
 
 
-def _without_surplus_copies(ids: np.ndarray, vectors: np.ndarray, keep: int) -> tuple:
+def _without_surplus_copies(posted: pa.Table, keep: int) -> pa.Table:
     """Of equal vectors only those with the ``keep`` least ids, as no other can win a tie."""
-    as_bytes = np.ascontiguousarray(vectors).view(f"V{8 * vectors.shape[1]}").ravel()
-    kinds = np.unique(as_bytes, return_inverse=True)[1]
+    ids = posted["vec_id"].to_numpy()
+    kinds = Ragged.of_lists(posted["embedding"]).to_binary().dictionary_encode().indices.to_numpy()
     order = np.lexsort([ids, kinds])
     order = order[run_offsets(kinds[order], ids[order])[:-1]]
-    order = order[ranges(0, np.diff(run_offsets(kinds[order]))) < keep]
-    return ids[order], vectors[order]
+    return posted.take(order[ranges(0, np.diff(run_offsets(kinds[order]))) < keep])
 
 
 def _best(query_ids: np.ndarray, ids: np.ndarray, scores: np.ndarray, k: int) -> pa.Table:
