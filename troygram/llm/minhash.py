@@ -25,12 +25,12 @@ class LineSimilarity:
     """When two lines count as the same, and how the candidates are found.
 
     Lines agree in one of the ``bands`` with probability ``1 - (1 - J ** band_size) ** bands`` at a
-    Jaccard similarity of ``J``: by default 99.1% at 0.8 and over 99.95% from 0.85 on.
+    Jaccard similarity of ``J``: by default 99.8% at 0.8 and over 99.99% from 0.85 on.
     """
 
     threshold: float = 0.8
     shingle_chars: int = 5
-    bands: int = 20
+    bands: int = 26
     band_size: int = 7
 
     def shingles(self, lines: pa.Array) -> Ragged:
