@@ -1,6 +1,7 @@
 """Character shingles of many lines at once: MinHash bands and exact Jaccard similarity."""
 
 from dataclasses import dataclass
+from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
@@ -10,6 +11,7 @@ from troygram.llm.arrays import (
     chain,
     objects,
     rolling_hashes,
+    run_offsets,
     scramble,
     slices_up_to,
     text_slices,
@@ -49,38 +51,51 @@ class LineSimilarity:
 
     def band_keys(self, lines: pa.Array) -> np.ndarray:
         """A hash of each band of each line's signature."""
-        signatures = _signatures(self.shingles(lines), self.bands * self.band_size)
+        signatures = _signatures(self.shingles(lines), *self._donors)
         keys = np.tile(scramble(np.arange(self.bands)), (len(lines), 1))
         for values in np.split(signatures, self.band_size, axis=1):
             keys = chain(keys, values)
         return keys
 
+    @cached_property
+    def _donors(self) -> tuple[np.ndarray, np.ndarray]:
+        """Per bin, as a column: all bins in a fixed random order, itself first, and their turns."""
+        size = self.bands * self.band_size
+        draws = scramble(np.arange(size * size)).reshape(size, size)
+        np.fill_diagonal(draws, 0)
+        donors = np.argsort(draws, axis=0)
+        return donors, np.argsort(donors, axis=0).astype(np.min_scalar_type(size))
 
-def _signatures(shingles: Ragged, size: int) -> np.ndarray:
-    """One-permutation MinHash: the least hash in each of ``size`` bins.
 
-    An empty bin borrows from the first filled one in its own fixed random order (Shrivastava,
-    2017), so that two lines agree in any bin with their Jaccard similarity as the probability.
+def _signatures(shingles: Ragged, donors: np.ndarray, turns: np.ndarray) -> np.ndarray:
+    """One-permutation MinHash: the least hash in each bin.
+
+    An empty bin borrows from the first filled one of its ``donors`` (Shrivastava, 2017), so that
+    two lines agree in any bin with their Jaccard similarity as the probability.
     """
-    halves = shingles.values.view(np.uint32)
+    size, halves = len(donors), shingles.values.view(np.uint32)
     slots = np.repeat(np.arange(len(shingles)) * size, shingles.lengths)
     slots += (halves[1::2] >> 16) * np.uint32(size) >> 16
-    least = np.full(len(shingles) * size, _EMPTY)
-    np.minimum.at(least, slots, halves[::2] >> 1)
-
-    signatures, waiting = least.copy(), np.flatnonzero(least == _EMPTY)
-    bins, attempt, width = waiting % size, 0, 1
-    while len(waiting):
-        draws = scramble(np.arange(attempt * size, (attempt + width) * size))
-        donors = (draws % np.uint64(size)).astype(np.int64).reshape(width, size) - np.arange(size)
-        offered = least[waiting + donors[:, bins]]
-        first = (offered != _EMPTY).argmax(axis=0) if width > 1 else 0
-        borrowed = offered[first, np.arange(len(waiting))] if width > 1 else offered[0]
-        signatures[waiting] = borrowed
+    least = np.full((len(shingles), size), _EMPTY)
+    np.minimum.at(least.ravel(), slots, halves[::2] >> 1)
+    signatures = least.copy()
+
+    # With few filled bins it is quicker to compare their turns than to try the donors one by one.
+    short = np.flatnonzero(shingles.lengths < size // 6)
+    rows, filled = np.nonzero(least[short] != _EMPTY)
+    first = np.minimum.reduceat(turns[filled], run_offsets(rows)[:-1])
+    signatures[short] = least[short[:, None], donors[first, np.arange(size)]]
+
+    waiting = np.flatnonzero(signatures == _EMPTY)
+    bins = waiting % size
+    for donor in donors[1:]:
+        if not len(waiting):
+            break
+        borrowed = least.take(waiting + (donor - donors[0]).take(bins))
+        signatures.ravel()[waiting] = borrowed
         unfilled = np.flatnonzero(borrowed == _EMPTY)
-        waiting, bins, attempt = waiting[unfilled], bins[unfilled], attempt + width
-        width = min(32, max(1, attempt - 3))
-    return signatures.reshape(-1, size)
+        waiting, bins = waiting.take(unfilled), bins.take(unfilled)
+    return signatures
 
 
 class ShingleSets:
