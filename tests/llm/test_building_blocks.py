@@ -36,7 +36,8 @@ def test_components_of_chains_stars_and_random_links(spark, links_per_task):
     assert set(map(frozenset, found.values())) == set(expected.values())
 
 
-def test_shared_keys_get_one_leader_within_and_across_tasks(spark, either_join):
+@pytest.mark.parametrize("fan_out", [4, 1000])
+def test_shared_keys_get_one_leader_within_and_across_tasks(spark, either_join, fan_out):
     def key_of(owners):
         return np.where(owners % 3 == 1, -1, owners % 2500)
 
@@ -50,7 +51,8 @@ def test_shared_keys_get_one_leader_within_and_across_tasks(spark, either_join):
     for owner, key in enumerate(key_of(np.arange(3000))):
         owners_of[key].append(owner)
     expected = {(owner, group[0]) for group in owners_of.values() if group[1:] for owner in group}
-    assert set(counted(shared_keys(spark.range(0, 3000, 1, 5), emit, 3000))) == expected
+    found = shared_keys(spark.range(0, 3000, 1, 5), emit, 3000, fan_out=fan_out)
+    assert set(counted(found)) == expected
 
 
 def test_a_stored_step_leaves_the_session_as_it_was(spark):

@@ -3,18 +3,23 @@
 Nearly all keys are unique, so records cross the shuffle packed into blocks, and only those that
 collide become rows. A task sends one record per key to the key's bucket. It spreads the others
 over all buckets, and a salted join tells them the outcome, so a hot key crowds no task.
+
+With very many buckets, blocks would shrink to single records. These then go to coarse buckets
+first, where they are packed anew for finer ones.
 """
 
 from collections.abc import Callable, Iterable, Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from troygram.llm.arrays import Ragged, run_offsets, scramble
 from troygram.llm.steps import cell_count, look_up, stored
 
+_BLOCKS = "bucket long, is_first boolean, records binary"
 _RECORDS_AT_ONCE = 2**19
 
 # How records are packed follows the order of the rows. If that differs when a lost task runs again,
@@ -38,7 +43,11 @@ def records(key: np.ndarray, owner: np.ndarray, **details: np.ndarray) -> np.nda
 
 
 def shared_keys(
-    rows: DataFrame, emit: Records, expected: int, details: Sequence[tuple[str, str]] = ()
+    rows: DataFrame,
+    emit: Records,
+    expected: int,
+    details: Sequence[tuple[str, str]] = (),
+    fan_out: int = 2**13,
 ) -> DataFrame:
     """The records that ``emit`` makes of the rows and whose key a different record has too.
 
@@ -54,12 +63,8 @@ def shared_keys(
             differs = held != held[heads][runs]
             firsts = held[heads]
             firsts["key"][runs[differs]] |= np.uint64(1)
-            yield _blocks(firsts, firsts["key"], n_buckets, True)
-            others = held[differs]
-            draws = scramble(others["key"] + others["owner"].astype(np.uint64))
-            order = np.argsort(draws)
-            order = order[run_offsets(others[order])[:-1]]
-            yield _blocks(others[order], draws[order], n_buckets, False)
+            yield _blocks(firsts, min(n_buckets, fan_out), is_first=True)
+            yield _blocks(held[differs], min(n_buckets, fan_out), is_first=False)
 
     def collide(blocks: pa.Table) -> pa.Table:
         packed = Ragged.of_bytes(blocks["records"], layout)
@@ -83,18 +88,30 @@ def shared_keys(
         )
 
     fields = "".join(f"{name} long, " for name in layout.names)
-    found = stored(
-        rows.mapInArrow(pack, "bucket long, is_first boolean, records binary")
-        .groupBy("bucket")
-        .applyInArrow(collide, fields + "leader long, leads boolean"),
-        "shared-keys",
-        _COMPARE_ATTEMPTS,
-    )
+    blocks, n_coarse = rows.mapInArrow(pack, _BLOCKS), fan_out
+    while n_coarse < n_buckets:
+        n_fine = min(n_buckets, n_coarse * fan_out)
+        blocks, n_coarse = _repacked(blocks, layout, n_buckets // n_coarse, n_fine), n_fine
+    collided = blocks.groupBy("bucket").applyInArrow(collide, fields + "leader long, leads boolean")
+    found = stored(collided, "shared-keys", _COMPARE_ATTEMPTS)
     leaders = found.where("leads").select("key", "leader")
     told = look_up(found.where(F.isnull("leader")).drop("leader"), leaders, "key", "inner")
     return found.where(F.isnotnull("leader")).unionByName(told).drop("key", "leads")
 
 
+def _repacked(blocks: DataFrame, layout: np.dtype, n_salts: int, n_buckets: int) -> DataFrame:
+    """The same records in ``n_buckets`` finer buckets. ``n_salts`` tasks share each coarse one."""
+
+    def repack(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for is_first in (True, False):
+                some = batch["records"].filter(pc.equal(batch["is_first"], is_first))
+                yield _blocks(Ragged.of_bytes(some, layout).values, n_buckets, is_first)
+
+    together = blocks.repartition("bucket", F.pmod(F.xxhash64("records"), n_salts))
+    return together.sortWithinPartitions("bucket", "is_first").mapInArrow(repack, _BLOCKS)
+
+
 def _gathered(parts: Iterable[np.ndarray]) -> Iterator[np.ndarray]:
     held, size = [], 0
     for part in parts:
@@ -118,14 +135,18 @@ def _by_key(held: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     return held, least[run_offsets(runs[least])[:-1]], runs
 
 
-def _blocks(held: np.ndarray, draws: np.ndarray, n_buckets: int, is_first: bool) -> pa.RecordBatch:
-    """One row per bucket, of records in the order of their evenly spread ``draws``."""
-    buckets = ((draws >> 32) * np.uint64(n_buckets) >> 32).astype(np.int64)
+def _blocks(held: np.ndarray, n_buckets: int, is_first: bool) -> pa.RecordBatch:
+    """One row per bucket. A key's first record goes by the key, any other by its owner as well."""
+    draws = held["key"] if is_first else scramble(held["key"] + held["owner"].astype(np.uint64))
+    order = np.argsort(draws, kind="stable")
+    if not is_first:
+        order = order[run_offsets(held[order])[:-1]]
+    buckets = ((draws[order] >> 32) * np.uint64(n_buckets) >> 32).astype(np.int64)
     offsets = run_offsets(buckets)
     return pa.record_batch(
         {
             "bucket": buckets[offsets[:-1]],
             "is_first": np.full(len(offsets) - 1, is_first),
-            "records": Ragged(held, offsets).to_binary(),
+            "records": Ragged(held.take(order), offsets).to_binary(),
         }
     )
