@@ -138,13 +138,18 @@ def _draw_examples(docs: DataFrame, per_language: int) -> DataFrame:
     labelled = docs.where(F.isnotnull("lang") & F.col("text").rlike(r"\p{L}")).select(
         F.col("lang").cast("string"), F.xxhash64("text").alias("draw"), "text"
     )
+    draws = stored(labelled.select("lang", "draw").distinct(), "language-draws")
+    sizes = stored(draws.groupBy("lang").count(), "language-sizes")
+    # Hashes are spread evenly, so only the lowest few of a large language need to be ranked.
+    expected_rank = (F.col("draw") / 2.0**64 + 0.5) * F.col("count")
     drawn = (
-        labelled.select("lang", "draw")
-        .distinct()
+        look_up(draws, sizes, "lang")
+        .where(expected_rank <= 2 * per_language + 50)
+        .drop("count")
         .withColumn("rank", F.row_number().over(Window.partitionBy("lang").orderBy("draw")))
         .where(F.col("rank") <= per_language)
     )
-    return look_up(labelled, stored(drawn, "language-draws"), ["lang", "draw"], "inner").distinct()
+    return look_up(labelled, stored(drawn, "drawn-texts"), ["lang", "draw"], "inner").distinct()
 
 
 def _ngram_features(texts: Sequence[bytes]) -> np.ndarray:
