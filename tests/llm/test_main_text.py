@@ -48,6 +48,11 @@ LAYOUTS = {
     "line breaks": f"""{LINKS}<div>{prose(4, 20)}</div>
         <div>{TITLE}{"<br>".join(BLOCKS[1:])}</div><div>{prose(5, 12)}</div>""",
     "longer comments": f"{LINKS}<div>{TITLE}{FIRST}{SECOND}<div>{REMARKS * 4}</div></div>",
+    "wrapper without a title": f"""<div class="page sidebar-right"><script src=/js/>no</script>
+        <article><h3>{BLOCKS[0]}</h3>{FIRST}{SECOND}</article><aside>{LINKS}</aside></div>""",
+    "short sections": f"""{LINKS}<main>{TITLE}
+        {"".join(f"<section><p>{block}</p></section>" for block in BLOCKS[1:3])}
+        <section>{SECOND}</section></main><p>{prose(5, 14)}""",
     "bare": f"{LINKS}{TITLE}{FIRST}{SECOND}",
 }
 
@@ -84,6 +89,7 @@ def test_awkward_pages(spark):
         (None, ""),
         ("", ""),
         ("<script>never closed", ""),
+        ("<nav><a href=/>Home</a></nav><footer>Legal</footer>", ""),
         ("plain text", "plain text"),
         ("plain text", "plain text"),
         ("<div>" * 30_000 + "deep", "deep"),

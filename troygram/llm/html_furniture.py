@@ -36,8 +36,10 @@ _INVISIBLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORE
 def find_furniture(tree: Tree) -> list[bool]:
     """Marks labelled elements and comment threads, but no wrapper around the page's content."""
     chars = tree.totals(tree.own_chars)
-    mains = tree.totals([node.tag == "main" for node in tree.elements])
-    titles = tree.totals([node.tag == "h1" for node in tree.elements])
+    mains, articles, titles = (
+        tree.totals([node.tag == tag for node in tree.elements])
+        for tag in ("main", "article", "h1")
+    )
     in_landmark = tree.inherited([node.tag in LANDMARKS for node in tree.elements])
 
     def is_labelled(node: Element) -> bool:
@@ -46,7 +48,8 @@ def find_furniture(tree: Tree) -> list[bool]:
             return node.tag in _TAGS and not mains[at]
         words, is_hidden = _labels(node)
         share = chars[at] / max(1, chars[0])
-        if mains[at] or (titles[at] and share > 0.5) or (node.tag == "form" and share > 0.9):
+        wraps_article = titles[at] or (articles[at] == articles[0] == 1 and not titles[0])
+        if mains[at] or (wraps_article and share > 0.5) or (node.tag == "form" and share > 0.9):
             return is_hidden
         if node.tag == "header" or "header" in words:
             is_hidden |= not (in_landmark[at] or words & _ARTICLE_WORDS)

@@ -103,12 +103,13 @@ def parse(html: str) -> Tree:
         position, (is_end, tag, attributes) = found.end(), found.groups()
         if not tag or (tag := tag.lower()) in _FRAME:
             continue
+        is_empty = attributes.endswith(('"/', "'/", " /")) or attributes == "/"
         line += tag in BLOCKS or tag == "br"
         if is_end:
             if n_open[tag]:
                 close(tag)
         elif tag in RAW_TEXT:
-            if not attributes.endswith("/"):
+            if not is_empty:
                 position = _RAW_TEXT_ENDS[tag].search(html, position).start()
         else:
             if tag in BLOCKS:
@@ -118,7 +119,7 @@ def parse(html: str) -> Tree:
             elif tag == "a" and n_open[tag]:
                 close(tag)
             elements.append(Element(len(elements), tag, attributes, stack[-1]))
-            if tag not in VOID and (tag in BLOCKS or tag == "a" or not attributes.endswith("/")):
+            if tag not in VOID and (tag in BLOCKS or tag == "a" or not is_empty):
                 stack.append(elements[-1])
                 n_open[tag] += 1
     return Tree(elements, runs)

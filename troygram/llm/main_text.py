@@ -87,7 +87,7 @@ class _Densities:
             path.append(path[-1].parent)
         threshold = min(self.density[node.index] for node in path)
         branch_of = {node.parent.index: node for node in path[:-1]}
-        whole = next((node for node in path if node.tag == "article"), path[0])
+        whole = next((node for node in path if node.tag in LANDMARKS), path[0])
 
         marked = [False] * len(self.chars)
         for node in self.tree.elements:
@@ -103,11 +103,15 @@ class _Densities:
         return marked
 
     def _continues(self, node: Element, branch: Element, whole: Element, threshold: float) -> bool:
-        """Whether a sibling of the ``branch`` that leads to the core belongs to the article."""
+        """Whether a sibling of the ``branch`` that leads to the core belongs to the article.
+
+        The title does. Beyond that, a landmark is the ``whole`` article. Otherwise twins of the
+        branch and running text join, on easier terms if a wrapper holds them with the title.
+        """
         at, is_wrapped = node.index, node.parent.parent is not None
         if self.titles[at] and not self.titles[branch.index]:
             return at < branch.index and (is_wrapped or whole is branch)
-        if whole.tag == "article":
+        if whole.tag in LANDMARKS:
             return False
         is_dense, is_twin = self.density[at] >= threshold, kind_of(node) == kind_of(branch)
         is_named_twin = is_twin and kind_of(node)[1] is not None
@@ -118,7 +122,8 @@ class _Densities:
             return is_named_twin or node.tag in _PROSE or (is_dense and is_plain)
         if is_named_twin:
             return is_dense or is_wrapped
-        return is_dense and node.tag in _PROSE and whole is branch
+        is_peer = is_twin and 2 * self.sums[at] >= self.sums[branch.index]
+        return is_dense and whole is branch and (is_peer or node.tag in _PROSE)
 
     def _is_link_list(self, node: Element, threshold: float) -> bool:
         at = node.index
@@ -144,9 +149,11 @@ class _Densities:
         """
         elements, titles = self.tree.elements, self.titles
         inside = self.tree.inherited([e.tag in LANDMARKS and titles[e.index] > 0 for e in elements])
-        in_prose = self.tree.inherited([node.tag in _RUNNING_TEXT for node in elements])
+        unfit = self.tree.inherited(
+            [node.tag in _RUNNING_TEXT or self.is_furniture[node.index] for node in elements]
+        )
         core = max(
-            (node for node in elements if not (in_prose[node.index] or node.tag in _TABLE_FRAME)),
+            (node for node in elements if not (unfit[node.index] or node.tag in _TABLE_FRAME)),
             key=lambda node: (inside[node.index], self.sums[node.index], node.index),
         )
         parts = [node for node in elements if node.parent is core]
