@@ -53,6 +53,8 @@ LAYOUTS = {
     "short sections": f"""{LINKS}<main>{TITLE}
         {"".join(f"<section><p>{block}</p></section>" for block in BLOCKS[1:3])}
         <section>{SECOND}</section></main><p>{prose(5, 14)}""",
+    "headed comments": f"""{LINKS}<div>{TITLE}{FIRST}{SECOND}</div>
+        <div><h3>Comments (1)</h3><p>{prose(6, 400)}</div>""",
     "bare": f"{LINKS}{TITLE}{FIRST}{SECOND}",
 }
 

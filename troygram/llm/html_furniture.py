@@ -26,6 +26,11 @@ _WORDS = frozenset(
 _QUALIFIERS = frozenset("category has no tag with without".split())
 _ARTICLE_WORDS = frozenset(["article", "entry", "post", "story"])
 _LONGEST_BYLINE = 60
+# What a thread of reader comments is commonly headed, in English, German, French and Spanish.
+_THREAD_HEADING = re.compile(
+    r"[\W\d]*+(reader )?(comments?|replies|responses|kommentare|commentaires|comentarios)[\W\d]*+",
+    re.IGNORECASE,
+)
 
 _ATTRIBUTE = re.compile(r"""([^\s=/]++)(?:\s*+=\s*+("[^"]*+"|'[^']*+'|\S*+))?""")
 _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
@@ -67,25 +72,29 @@ def kind_of(node: Element) -> tuple[str, str | None]:
 
 
 def _threads(tree: Tree, chars: list[int], titles: list[int]) -> list[int]:
-    """Elements after the title that are mostly a series of like posts, each under a byline."""
-    first_run, posts = {}, defaultdict(list)
+    """Elements after the title that are headed as comments, or are like posts under bylines."""
+    openers, threads = {}, []
     for element, _, text in tree.runs:
         node = opener = tree.elements[element]
-        while node and node.index not in first_run and not text.isspace():
-            first_run[node.index], node = opener, node.parent
-    title = max((at for at, count in enumerate(titles) if count), default=len(titles))
-    for at, opener in first_run.items():
-        node, byline = tree.elements[at], chars[opener.index]
+        if opener.tag in HEADINGS and opener.parent not in openers:
+            if _THREAD_HEADING.fullmatch(text):
+                threads.append(opener.parent.index)
+        while node and node not in openers and not text.isspace():
+            openers[node], node = opener, node.parent
+
+    posts = defaultdict(list)
+    for node, opener in openers.items():
+        size, byline = chars[node.index], chars[opener.index]
         is_prose = tree.elements[opener.block].tag in {"p", "td", "th", *HEADINGS}
-        is_signed = opener is not node and byline < min(_LONGEST_BYLINE, chars[at] / 2)
+        is_signed = opener is not node and byline < min(_LONGEST_BYLINE, size / 2)
         if node.tag in ("article", "div") and is_signed and (opener.attributes or not is_prose):
-            posts[node.parent.index, kind_of(node), kind_of(opener)].append(chars[at])
-    return [
-        parent
-        for (parent, *_), sizes in posts.items()
-        if len(sizes) > 1 and sum(sizes) > 0.9 * chars[parent]
-        if parent > title and not titles[parent]
-    ]
+            posts[node.parent.index, kind_of(node), kind_of(opener)].append(size)
+    for (parent, *_), sizes in posts.items():
+        if len(sizes) > 1 and sum(sizes) > 0.9 * chars[parent]:
+            threads.append(parent)
+
+    title = max((at for at, count in enumerate(titles) if count), default=len(titles))
+    return [thread for thread in threads if thread > title]
 
 
 def _attributes(node: Element) -> dict[str, str]:
