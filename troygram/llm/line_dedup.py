@@ -20,6 +20,7 @@ from troygram.llm.shared_keys import records, shared_keys
 from troygram.llm.steps import (
     IDENTITY,
     cell_count,
+    group_limit,
     identity,
     in_tiles,
     look_up,
@@ -143,13 +144,7 @@ def _compare_with_leaders(
             yield block.select(["node", "leader", "line"]).append_column("is_similar", is_similar)
 
     wanted = candidates.select(F.explode(F.array("node", "leader")).alias("node")).distinct()
-    found = look_up(
-        lines.select("node", "line", *IDENTITY, "line_no"),
-        stored(wanted, "wanted-lines"),
-        "node",
-        "inner",
-        like=places,
-    )
+    found = look_up(lines, stored(wanted, "wanted-lines"), "node", "inner", like=places)
     texts = stored(found.select("node", "line").distinct(), "line-texts")
     leading = texts.toDF("leader", "leading_line")
     return (
@@ -163,13 +158,11 @@ def _link_strays(compared: DataFrame, similarity: LineSimilarity, tile_bytes: in
     """Links from the lines that are unlike their leader to the other lines of that leader."""
 
     def link(strays: pa.Table, members: pa.Table) -> pa.Table:
-        leaders, counts = np.unique(members["leader"], return_counts=True)
-        alone = np.isin(members["leader"], leaders[counts == 1]) & np.isin(
-            members["pair"], strays["pair"]
-        )
-        members = members.filter(np.isin(members["leader"], strays["leader"]) & ~alone)
-        members = members.sort_by("leader")
-        strays = strays.filter(np.isin(strays["leader"], members["leader"]))
+        both = pa.concat_tables([strays, members]).group_by("leader", use_threads=False)
+        leaders, n_lines = map(np.asarray, both.aggregate([("node", "count_distinct")]))
+        with_pairs = np.intersect1d(leaders[n_lines > 1], strays["leader"])
+        strays = strays.filter(np.isin(strays["leader"], with_pairs))
+        members = members.filter(np.isin(members["leader"], with_pairs)).sort_by("leader")
         nodes, sets, stray_lines, member_lines = _distinct_lines(
             strays["node"], strays["line"], members["node"], members["line"], similarity
         )
@@ -186,11 +179,10 @@ def _link_strays(compared: DataFrame, similarity: LineSimilarity, tile_bytes: in
     size = F.octet_length("line") + 64
     n_bytes = compared.agg(F.sum(size)).first()[0] or 0
     n_cells = cell_count(compared.sparkSession, n_bytes, tile_bytes // 4 + 1)
-    members = compared.withColumns(
-        {"cell": F.pmod("leader", n_cells), "pair": F.xxhash64("node", "leader")}
-    )
+    members = compared.withColumn("cell", F.pmod("leader", n_cells))
     strays = members.where(~F.col("is_similar"))
-    return in_tiles(strays, members, tile_bytes, size).applyInArrow(link, LINKS)
+    limit = group_limit(compared.sparkSession, n_bytes, tile_bytes)
+    return in_tiles(strays, members, limit, size).applyInArrow(link, LINKS)
 
 
 def _distinct_lines(

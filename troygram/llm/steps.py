@@ -17,6 +17,7 @@ LAST_RANK = 2**63 - 1
 
 _RELEASE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 _CELLS_PER_PARTITION = 4
+_FINEST_SPLIT = 32
 
 Built = TypeVar("Built")
 
@@ -128,6 +129,11 @@ def cell_count(spark: SparkSession, total: int, per_cell: int) -> int:
     return max(_CELLS_PER_PARTITION * shuffle_partitions(spark), total // per_cell + 1)
 
 
+def group_limit(spark: SparkSession, total: int, most: int) -> int:
+    """The size from which to split a group: ``most``, or less if that evens out many partitions."""
+    return min(most, max(most // _FINEST_SPLIT, total // shuffle_partitions(spark), 1))
+
+
 def in_tiles(
     left: DataFrame, right: DataFrame, max_size: int, size: Column | None = None
 ) -> PandasCogroupedOps:
