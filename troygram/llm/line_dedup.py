@@ -6,6 +6,7 @@ compared with all other lines of that leader, so no candidate pair is lost. Unio
 links into groups.
 """
 
+import string
 from collections.abc import Iterable, Iterator
 
 import numpy as np
@@ -31,7 +32,7 @@ from troygram.llm.steps import (
 )
 
 _TILE_BYTES = 2**22
-_HASHED_AT_ONCE = 2**17
+_HASHED_AT_ONCE = 2**18
 _PAIRS_AT_ONCE = 2**12
 
 
@@ -94,23 +95,24 @@ def find_duplicate_lines(docs: DataFrame, similarity: LineSimilarity, tile_bytes
         F.col("leader").alias("left"), F.col("node").alias("right")
     )
     components = connected_components(links.union(_link_strays(compared, similarity, tile_bytes)))
+    return _all_but_first(places, components)
 
-    place = F.struct(*IDENTITY, "line_no")
-    grouped = look_up(places, components, "node").select(
-        F.coalesce("component", "node").alias("component"), *IDENTITY, "line_no"
-    )
-    grouped = stored(grouped, "line-groups")
-    firsts = (
-        grouped.groupBy("component")
-        .agg(F.min(place).alias("first"), F.count("*").alias("n_lines"))
-        .where(F.col("n_lines") > 1)
+
+def _all_but_first(places: DataFrame, components: DataFrame) -> DataFrame:
+    """Most lines have no copy and no link, and drop out before anything is put in order."""
+    copied = places.groupBy("node").count().where(F.col("count") > 1)
+    groups = copied.join(components, "node", "full").select(
+        "node", F.coalesce("component", "node").alias("component")
     )
-    repeated = look_up(grouped, stored(firsts, "first-lines"), "component", "inner")
-    return repeated.where(place != F.col("first")).select(*IDENTITY, "line_no")
+    members = look_up(places, stored(groups, "line-groups"), "node", "inner")
+    members, place = stored(members.drop("node"), "grouped-lines"), F.struct(*IDENTITY, "line_no")
+    firsts = stored(members.groupBy("component").agg(F.min(place).alias("first")), "first-lines")
+    repeated = look_up(members, firsts, "component", "inner").where(place != F.col("first"))
+    return repeated.select(*IDENTITY, "line_no")
 
 
 def _has_content(line: Column) -> Column:
-    return line.rlike(r"\S")
+    return F.ltrim(line, F.lit(string.whitespace)) != ""
 
 
 def _candidates(lines: DataFrame, n_lines: int, similarity: LineSimilarity) -> DataFrame:
