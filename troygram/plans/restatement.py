@@ -1,21 +1,21 @@
 """Gap-free price tables that take in late, revised and withdrawn quotes.
 
 Each daily row keeps the quote that it carries, so new quotes are weighed against the table alone.
-A load looks at each touched series from its own first changed day, and writes only the days, months
-and years that differ. ``load_no`` is the last load that added a row or changed one of its prices.
+A load looks at each touched series from its own first changed month, and writes only the days,
+months and years that differ. ``load_no`` is the last load that added a row or changed its prices.
 """
 
-from collections.abc import Sequence
+from collections.abc import Collection, Sequence
 from dataclasses import replace
 from datetime import date
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from troygram.functions.dates import day_before, period_end, to_day
+from troygram.functions.dates import day_before, to_day
 from troygram.operators.closes import CLOSE_COLUMNS, daily_closes, first_valid_date, usable_quotes
-from troygram.operators.periods import Period, period_totals, roll_up, with_means
+from troygram.operators.periods import period_totals, roll_up, with_means
 from troygram.operators.prices import build_daily_prices
 from troygram.operators.resume import Cursors
 from troygram.plans.arrivals import RAW_QUOTES, WITHDRAWN_LOADS, Arrivals, raw_quotes
@@ -72,7 +72,7 @@ def take_in(
     stored_through = advance_reach(store, LIVE_DAILY, as_of)
     store.notes[_LOAD_NO] = load_no or store.notes.get(_LOAD_NO, 0) + 1
     if not store.has(DAILY):
-        _build(store, _daily_rows(usable, as_of, pricing), pricing)
+        _build(store, _daily_rows(daily_closes(usable), as_of, pricing), pricing)
         return True
     _require_live(store)
 
@@ -88,10 +88,8 @@ def take_in(
     days = closes.select(*DAY_KEYS)
     if as_of > stored_through:
         days = days.union(last_rows.select(*DAY_KEYS))
-    touched = Cursors(first_valid_date(days))
-    stored = _stored_from(store, touched, stored_through)
-    quotes = _carried_quotes(stored).unionByName(closes)
-    return _restate(store, stored, _daily_rows(quotes, as_of, pricing, touched), pricing)
+    tails = _Tails(store, days, as_of)
+    return tails.restate(_carried_quotes(tails.days).unionByName(closes), pricing)
 
 
 def withdraw_load(
@@ -117,15 +115,11 @@ def withdraw_load(
         as_of = reach_of(store, LIVE_DAILY)
         faulty = usable_quotes(store.read(RAW_QUOTES, [batch_id]), as_of, start=start)
         # The day before a series' first faulty quote is sound, and brings in the close to carry.
-        eves = faulty.withColumn("price_date", day_before("price_date"))
-        touched = Cursors(first_valid_date(eves))
-        stored = _stored_from(store, touched, as_of)
-        first_rows = stored.join(touched.rows.toDF(*DAY_KEYS), list(DAY_KEYS), "semi")
+        tails = _Tails(store, faulty.withColumn("price_date", day_before("price_date")), as_of)
+        first_rows = tails.days.join(tails.starts.rows.toDF(*DAY_KEYS), list(DAY_KEYS), "semi")
         others = usable_quotes(raw_quotes(store), as_of, start=start)
-        quotes = _carried_quotes(first_rows).unionByName(
-            touched.closes_from(others, F.col("first_date"))
-        )
-        _restate(store, stored, _daily_rows(quotes, as_of, pricing, touched), pricing)
+        closes = tails.starts.closes_from(others, F.col("first_date"))
+        tails.restate(_carried_quotes(first_rows).unionByName(closes), pricing)
         store.publish()
     return _changed_rows(before, PriceTables.read(store), pricing)
 
@@ -148,12 +142,57 @@ def _require_live(store: Store) -> None:
         raise ValueError(f"{store.root} has no price tables that take corrections")
 
 
+class _Tails:
+    """The stored rows that a change can reach: each touched series from its first touched month."""
+
+    def __init__(self, store: Store, touched_days: DataFrame, as_of: date):
+        self._store, self._as_of = store, as_of
+        months = touched_days.withColumn("price_date", F.trunc("price_date", "month"))
+        self.starts = Cursors(first_valid_date(months))
+        earliest = self.starts.rows.agg(F.min("first_date")).first()[0] or as_of
+        self._years = range(earliest.year, as_of.year + 1)
+        self.days = materialize(self._read(LIVE_DAILY, self._years, "first_date"), "days")
+
+    def restate(self, quotes: DataFrame, pricing: Pricing) -> bool:
+        """Write the rows that differ if the tails are built from these quotes. Tells if any do."""
+        store, starts = self._store, self.starts.rows
+
+        def differences(old: DataFrame, new: DataFrame) -> DataFrame:
+            return _differences(old, new, pricing.columns, store.notes[_LOAD_NO])
+
+        def patch(table: Table, old: DataFrame, totals: DataFrame) -> None:
+            changed = differences(old, with_means(totals, pricing))
+            store.upsert(table, changed, DAY_KEYS, deleted=F.isnull("n_days"))
+
+        closes = daily_closes(quotes).join(starts, "symbol")
+        daily = _daily_rows(closes, self._as_of, pricing, since=F.col("first_date"))
+        with cached(daily), cached(differences(self.days, daily)) as changes:
+            if not changes.count():
+                return False
+            parts = {year // _YEARS_OF_MONTHS for year in self._years}
+            old_months = self._read(LIVE_MONTHLY, parts, "trunc(first_date, 'year')")
+            old_years = self._read(LIVE_YEARLY, None, "first_date")
+            months = period_totals(daily, "month", pricing, rounded=True)
+            earlier = old_months.join(starts, "symbol").where("price_date < first_date")
+            months = months.unionByName(earlier.select(*months.columns))
+            run_together(
+                store.spark,
+                lambda: store.upsert(LIVE_DAILY, changes, DAY_KEYS, deleted=F.isnull("seq")),
+                lambda: patch(LIVE_MONTHLY, old_months, months),
+                lambda: patch(LIVE_YEARLY, old_years, roll_up(months, "year", pricing)),
+            )
+        return True
+
+    def _read(self, table: Table, partitions: Collection[int] | None, since: str) -> DataFrame:
+        def narrow(rows: DataFrame) -> DataFrame:
+            return rows.join(self.starts.rows, "symbol").where(f"price_date >= {since}")
+
+        return self._store.read(table, partitions, narrow)
+
+
 def _daily_rows(
-    usable: DataFrame, as_of: date, pricing: Pricing, touched: Cursors | None = None
+    closes: DataFrame, as_of: date, pricing: Pricing, since: Column | None = None
 ) -> DataFrame:
-    closes, since = daily_closes(usable), None
-    if touched:
-        closes, since = closes.join(touched.rows, "symbol"), F.col("first_date")
     daily = build_daily_prices(closes, as_of, pricing, since=since)
     return daily.select(*CLOSE_COLUMNS, *pricing.columns)
 
@@ -162,17 +201,6 @@ def _carried_quotes(daily: DataFrame) -> DataFrame:
     return daily.withColumn("price_date", to_day("ts")).select(*CLOSE_COLUMNS)
 
 
-def _stored_from(store: Store, touched: Cursors, through: date) -> DataFrame:
-    """The stored days of the touched series, each from its ``first_date`` on."""
-
-    def narrow(rows: DataFrame) -> DataFrame:
-        return rows.join(touched.rows, "symbol").where("price_date >= first_date")
-
-    earliest = touched.rows.agg(F.min("first_date")).first()[0] or through
-    years = range(earliest.year, through.year + 1)
-    return materialize(store.read(LIVE_DAILY, years, narrow), "days")
-
-
 def _build(store: Store, daily: DataFrame, pricing: Pricing) -> None:
     def write(table: Table, rows: DataFrame) -> DataFrame:
         return store.replace(table, rows.withColumn(_LOAD_NO, F.lit(store.notes[_LOAD_NO])))
@@ -182,35 +210,6 @@ def _build(store: Store, daily: DataFrame, pricing: Pricing) -> None:
     write(LIVE_YEARLY, with_means(years, pricing))
 
 
-def _restate(store: Store, stored: DataFrame, daily: DataFrame, pricing: Pricing) -> bool:
-    """Put ``daily`` in place of the ``stored`` days, and bring their periods in line."""
-    load_no = store.notes[_LOAD_NO]
-    with cached(_differences(stored, daily, pricing.columns, load_no)) as changes:
-        if not (years := LIVE_DAILY.partitions_of(changes)):
-            return False
-        changed = store.upsert(LIVE_DAILY, changes, DAY_KEYS, deleted=F.isnull("seq"))
-    partitions = {LIVE_DAILY: years, LIVE_MONTHLY: {year // _YEARS_OF_MONTHS for year in years}}
-
-    def in_changed_periods(table: Table, grain: Period) -> DataFrame:
-        period = period_end("price_date", grain).alias("period")
-        periods = changed.select("symbol", period).distinct()
-        return store.read(
-            table,
-            partitions.get(table),
-            lambda rows: rows.select("*", period).join(periods, periods.columns, "semi"),
-        )
-
-    def update(table: Table, grain: Period, totals: DataFrame) -> None:
-        old, new = in_changed_periods(table, grain), with_means(totals, pricing)
-        patch = _differences(old, new, pricing.columns, load_no)
-        store.upsert(table, patch, DAY_KEYS, deleted=F.isnull("n_days"))
-
-    days = in_changed_periods(LIVE_DAILY, "month")
-    update(LIVE_MONTHLY, "month", period_totals(days, "month", pricing, rounded=True))
-    update(LIVE_YEARLY, "year", roll_up(in_changed_periods(LIVE_MONTHLY, "year"), "year", pricing))
-    return True
-
-
 def _differences(old: DataFrame, new: DataFrame, prices: Sequence[str], load_no: int) -> DataFrame:
     """The new rows that are not stored just so, and a row of nulls for each that has vanished."""
 
