@@ -6,7 +6,7 @@ from pathlib import Path
 import numpy as np
 import pyarrow as pa
 import pytest
-from hypothesis import given, settings
+from hypothesis import example, given, settings
 from hypothesis import strategies as st
 from tokenizers import Tokenizer, models
 
@@ -39,6 +39,7 @@ def round_trip(name: str, text: str | None) -> tuple[bytes, str]:
 
 @VOCABULARIES
 @settings(max_examples=400, deadline=None)
+@example([["a\n\n"], ["b\n\n", "c"]])
 @given(st.lists(st.lists(CHUNK, max_size=8), min_size=1, max_size=3))
 def test_repaired_joins_equal_the_whole_encoding_wherever_the_cuts_are(name, cut_texts):
     whole = ["".join(parts) for parts in cut_texts]

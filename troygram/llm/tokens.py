@@ -76,12 +76,14 @@ class Codec:
     def word_bounds(self, texts: Ragged) -> np.ndarray:
         """Places that no token crosses: text ends, the blank before a word, the mark after one."""
         values = texts.values
-        is_letter = (values | 32) - np.uint8(ord("a")) < 26
         is_bound = np.zeros(len(values) + 1, bool)
-        after_letter = np.flatnonzero(is_letter[:-1] & ~is_letter[1:] & (values[1:] != 32)) + 1
-        is_bound[after_letter] = self._is_mark.take(values.take(after_letter))
         blanks = np.flatnonzero((values[:-1] == 32) | (values[:-1] == 10))
         is_bound[blanks] = self._starts_word.take(values[1:].take(blanks))
+        # The word after a text's last byte belongs to the next text.
+        is_bound[texts.offsets - 1] = False
+        is_letter = (values | 32) - np.uint8(ord("a")) < 26
+        after_letter = np.flatnonzero(is_letter[:-1] & ~is_letter[1:] & (values[1:] > 32)) + 1
+        is_bound[after_letter] = self._is_mark.take(values.take(after_letter))
         is_bound[texts.offsets] = True
         return np.flatnonzero(is_bound)
 
