@@ -8,7 +8,7 @@ import pytest
 from tests.llm import plain
 from tests.llm.corpora import counted
 from troygram.llm.arrays import rolling_hashes
-from troygram.llm.components import LINKS, connected_components
+from troygram.llm.components import LINKS, UnionFind, connected_components
 from troygram.llm.shared_keys import records, shared_keys
 from troygram.llm.steps import in_tiles, stored
 
@@ -36,6 +36,36 @@ def test_components_of_chains_stars_and_random_links(spark, links_per_task):
     assert set(map(frozenset, found.values())) == set(expected.values())
 
 
+def united_where_close(points, keys, members, probes, reach) -> tuple[UnionFind, int]:
+    """The sets that close points of one key form, and how many pairs were looked at."""
+    sets, n_pairs = UnionFind(len(points)), 0
+    for a, b in sets.unlinked_matches(keys[members], members, keys[probes], probes, 5000):
+        close = abs(points[a] - points[b]) <= reach
+        sets.unite(a[close], b[close])
+        n_pairs += len(a)
+    return sets, n_pairs
+
+
+@pytest.mark.parametrize("reach", [0, 0.002, 0.01, 0.03, 1])
+@pytest.mark.parametrize("step", [1, 2])
+def test_stepping_over_connected_matches_loses_no_link(reach, step):
+    points = np.random.default_rng(step).random(1200)
+    keys = np.repeat([-3, 0, 5, 9], [1, 700, 9, 490])
+    members, probes = np.arange(0, 1200, step), np.arange(step - 1, 1200, step)
+    sets, _ = united_where_close(points, keys, members, probes, reach)
+
+    is_link = (abs(points[:, None] - points) <= reach) & (keys[:, None] == keys)
+    left, right = np.nonzero(is_link[np.ix_(probes, members)])
+    expected = plain.components(range(1200), zip(probes[left], members[right], strict=True))
+    assert sets.roots.tolist() == [min(expected[node]) for node in range(1200)]
+
+
+def test_a_large_connected_group_costs_few_pairs_per_member():
+    points, everyone = np.random.default_rng(0).random(50_000), np.arange(50_000)
+    sets, n_pairs = united_where_close(points, np.zeros(50_000, int), everyone, everyone, 0.05)
+    assert not sets.roots.any() and n_pairs < 500 * len(points)
+
+
 @pytest.mark.parametrize("fan_out", [4, 1000])
 def test_shared_keys_get_one_leader_within_and_across_tasks(spark, either_join, fan_out):
     def key_of(owners):

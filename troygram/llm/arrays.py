@@ -141,6 +141,11 @@ def matches(
         yield np.repeat(some, counts[some]), ranges(first[some], counts[some])
 
 
+def key_bounds(sorted_keys: np.ndarray, probes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Where the keys that equal each probe start and end."""
+    return np.searchsorted(sorted_keys, probes), np.searchsorted(sorted_keys, probes, "right")
+
+
 def scramble(values: np.ndarray) -> np.ndarray:
     """A one-to-one hash of 64-bit integers."""
     mixed = values.astype(np.uint64) + _GOLDEN

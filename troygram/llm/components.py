@@ -7,11 +7,14 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from troygram.llm.arrays import scramble
+from troygram.llm.arrays import key_bounds, ranges, scramble, slices_up_to
 from troygram.llm.steps import look_up, stored
 
 LINKS = "left long, right long"
 
+_FIRST_SAMPLE = 8
+_SAMPLE_GROWTH = 4
+
 
 class UnionFind:
     """Disjoint sets of the numbers below ``size``. ``roots`` has the least member of each one's."""
@@ -29,6 +32,45 @@ class UnionFind:
             while not np.array_equal(jumped := self.roots[self.roots], self.roots):
                 self.roots = jumped
 
+    def unlinked_matches(
+        self,
+        keys: np.ndarray,
+        members: np.ndarray,
+        probe_keys: np.ndarray,
+        probes: np.ndarray,
+        at_once: int,
+    ) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """Batches of probes and members with equal keys, for the caller to verify and unite.
+
+        ``keys`` are sorted. A pair is left out only if it is in one set already. A probe with many
+        matches gets ever larger samples of them until the rest is few, and its own set is stepped
+        over as a whole. So a large group of near copies does not cost all of its pairs.
+        """
+        low, high = key_bounds(keys, probe_keys)
+        hits = np.flatnonzero(high > low)
+        probes, low, high = probes[hits], low[hits], high[hits]
+        own_low, own_high, sample = high, high, _FIRST_SAMPLE
+        while True:
+            n_own = own_high - own_low
+            n_open = high - low - n_own
+            goes_on = n_open > sample * _SAMPLE_GROWTH
+            counts = np.where(goes_on, sample, n_open)
+            draws = (scramble(np.arange(len(probes)) + sample) >> 1).astype(np.int64)
+            first = low + draws % (n_open - counts + 1)
+            n_before_own = np.clip(own_low - first, 0, counts)
+            starts = np.column_stack([first, first + n_before_own + n_own])
+            lengths = np.column_stack([n_before_own, counts - n_before_own])
+            for part in slices_up_to(counts, at_once):
+                places = ranges(starts[part].ravel(), lengths[part].ravel())
+                yield np.repeat(probes[part], counts[part]), members[places]
+            if not goes_on.any():
+                return
+            probes, low, high = probes[goes_on], low[goes_on], high[goes_on]
+            sets = np.searchsorted(keys, keys) << 32 | self.roots[members]
+            order = np.argsort(sets)
+            own_low, own_high = key_bounds(sets[order], low << 32 | self.roots[probes])
+            members, sample = members[order], sample * _SAMPLE_GROWTH
+
     def links(self, nodes: np.ndarray) -> pa.Table:
         """The fewest links between the members' ``nodes`` that give the same sets."""
         joined = nodes[self.roots] != nodes

@@ -4,7 +4,8 @@ Fingerprints are cut into segments. Two that differ in few bits differ in very f
 segments, so searching a small Hamming ball in each segment's table finds every close pair.
 
 A table is spread over cells by its segment's top bits. Spark sends each fingerprint to the cells
-that its ball reaches, and a task enumerates the rest of the ball within its cell.
+that its ball reaches, and a task enumerates the rest of the ball within its cell. Matches that
+earlier links have connected are not fetched again, which keeps large groups of near copies cheap.
 """
 
 from dataclasses import dataclass
@@ -16,7 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
-from troygram.llm.arrays import Ragged, matches, offsets_of, ranges, split_words
+from troygram.llm.arrays import Ragged, offsets_of, ranges, split_words
 from troygram.llm.components import LINKS, UnionFind, connected_components
 from troygram.llm.steps import (
     IDENTITY,
@@ -30,7 +31,7 @@ from troygram.llm.steps import (
 
 _SEED = 42
 _SHINGLES_AT_ONCE = 2**16
-_PAIRS_AT_ONCE = 2**18
+_PAIRS_AT_ONCE = 2**17
 
 # Beyond so many fingerprints, the chance matches in three short segments cost more than the
 # larger balls of two long ones. Both find the same links.
@@ -192,16 +193,16 @@ def _search_cell(
     groups = UnionFind(len(nodes))
     if not len(table):
         return groups.links(nodes.view(np.int64))
-    table = table[np.argsort(inner(table))]
-    keys = inner(table)
+    table, probes = table[np.argsort(inner(table))], probes[np.argsort(inner(probes))]
+    keys, entries = inner(table), np.searchsorted(nodes, table)
     cell_flips = (probes ^ table[0]) >> (segment.shift + segment.inner_bits)
     spent = np.bitwise_count(cell_flips & np.uint64(2**segment.cell_bits - 1))
     for distance in range(segment.radius + 1):
         able = probes[spent + distance <= segment.radius]
-        able = able[np.argsort(inner(able))]
+        centres, askers = inner(able), np.searchsorted(nodes, able)
         for flip in _flips(segment.inner_bits, distance):
-            for probe, entry in matches(keys, inner(able) ^ np.uint64(flip), _PAIRS_AT_ONCE):
-                left, right = able[probe], table[entry]
-                close = (np.bitwise_count(left ^ right) <= max_distance) & (left != right)
-                groups.unite(*np.searchsorted(nodes, [left[close], right[close]]))
+            asked = centres ^ np.uint64(flip)
+            for a, b in groups.unlinked_matches(keys, entries, asked, askers, _PAIRS_AT_ONCE):
+                close = np.bitwise_count(nodes[a] ^ nodes[b]) <= max_distance
+                groups.unite(a[close], b[close])
     return groups.links(nodes.view(np.int64))
