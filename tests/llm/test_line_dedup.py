@@ -82,6 +82,27 @@ def test_a_large_group_of_near_copies_loses_no_link(spark, tile_bytes):
     assert counted(result, "doc_id", "text") == brute_force(rows)
 
 
+@pytest.mark.parametrize("threshold", [0.5, 0.8, 1.0])
+def test_similar_lines_share_one_of_their_rarest_shingles(threshold):
+    draw, line = random.Random(3), prose(3, 20)
+    lines = [mutated(line[: draw.randint(1, 90)], draw, draw.randint(0, 2)) for _ in range(500)]
+    sets = ShingleSets(pa.array(lines), LineSimilarity(threshold))
+    short, long = (list(map(set, keys)) for keys in sets.rarest_shingles())
+    exact = list(map(shingles, lines))
+    by_size = combinations(sorted(range(len(lines)), key=lambda number: len(exact[number])), 2)
+    pairs = [(a, b) for a, b in by_size if jaccard(exact[a], exact[b]) >= threshold]
+    assert pairs and all(short[smaller] & long[larger] for smaller, larger in pairs)
+
+
+def test_lines_from_one_template_keep_their_few_links(spark):
+    draw, template = random.Random(4), prose(4, 20)
+    lines = [f"{template} {draw.getrandbits(128):032x}" for _ in range(1500)]
+    lines += [mutated(line, draw, 2) for line in lines[:100]] + [line[:-22] for line in lines[:9]]
+    rows = list(enumerate(lines))
+    result = remove_duplicate_lines(documents(spark, rows), LineSimilarity(bands=32, band_size=4))
+    assert counted(result, "doc_id", "text") == brute_force(rows)
+
+
 def test_emptied_documents_go_and_lengths_follow(spark):
     rows = [(1, "one\n\ntwo"), (2, "two\n\none"), (3, "two\nthree"), (4, " "), (5, None)]
     result = drop_duplicate_lines(documents(spark, rows))

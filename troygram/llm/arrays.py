@@ -129,18 +129,6 @@ def text_blocks(
             yield batch[part]
 
 
-def matches(
-    sorted_keys: np.ndarray, probes: np.ndarray, limit: int
-) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """Positions (probe, key) of all equal pairs, about ``limit`` pairs at a time."""
-    first = np.searchsorted(sorted_keys, probes)
-    counts = np.searchsorted(sorted_keys, probes, "right") - first
-    hits = np.flatnonzero(counts)
-    for part in slices_up_to(counts[hits], limit):
-        some = hits[part]
-        yield np.repeat(some, counts[some]), ranges(first[some], counts[some])
-
-
 def key_bounds(sorted_keys: np.ndarray, probes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Where the keys that equal each probe start and end."""
     return np.searchsorted(sorted_keys, probes), np.searchsorted(sorted_keys, probes, "right")

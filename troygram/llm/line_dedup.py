@@ -2,8 +2,8 @@
 
 MinHash bands put similar lines into buckets. Each line is compared exactly with its buckets'
 leaders, which settles a group of near copies in linear time. A line that is unlike a leader is then
-compared with all other lines of that leader, so no candidate pair is lost. Union-find turns the
-links into groups.
+compared with that leader's other lines, leaving out only those that it is connected with already
+or provably unlike, so no candidate pair is lost. Union-find turns the links into groups.
 """
 
 import string
@@ -14,7 +14,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from troygram.llm.arrays import matches, text_blocks, whole
+from troygram.llm.arrays import Ragged, key_bounds, scramble, text_blocks, whole
 from troygram.llm.components import LINKS, UnionFind, connected_components
 from troygram.llm.minhash import LineSimilarity, ShingleSets
 from troygram.llm.shared_keys import records, shared_keys
@@ -34,6 +34,7 @@ from troygram.llm.steps import (
 _TILE_BYTES = 2**22
 _HASHED_AT_ONCE = 2**18
 _PAIRS_AT_ONCE = 2**12
+_FEW_LINES = 256
 
 
 def remove_duplicate_lines(
@@ -160,23 +161,7 @@ def _link_strays(compared: DataFrame, similarity: LineSimilarity, tile_bytes: in
     """Links from the lines that are unlike their leader to the other lines of that leader."""
 
     def link(strays: pa.Table, members: pa.Table) -> pa.Table:
-        both = pa.concat_tables([strays, members]).group_by("leader", use_threads=False)
-        leaders, n_lines = map(np.asarray, both.aggregate([("node", "count_distinct")]))
-        with_pairs = np.intersect1d(leaders[n_lines > 1], strays["leader"])
-        strays = strays.filter(np.isin(strays["leader"], with_pairs))
-        members = members.filter(np.isin(members["leader"], with_pairs)).sort_by("leader")
-        nodes, sets, stray_lines, member_lines = _distinct_lines(
-            strays["node"], strays["line"], members["node"], members["line"], similarity
-        )
-        groups = UnionFind(len(nodes))
-        pairs = matches(members["leader"].to_numpy(), strays["leader"].to_numpy(), _PAIRS_AT_ONCE)
-        for stray, member in pairs:
-            left, right = stray_lines[stray], member_lines[member]
-            apart = groups.apart(left, right)
-            left, right = left[apart], right[apart]
-            is_similar = sets.similar(left, right)
-            groups.unite(left[is_similar], right[is_similar])
-        return groups.links(nodes)
+        return _link_tile(strays, members, similarity)
 
     size = F.octet_length("line") + 64
     n_bytes = compared.agg(F.sum(size)).first()[0] or 0
@@ -187,6 +172,74 @@ def _link_strays(compared: DataFrame, similarity: LineSimilarity, tile_bytes: in
     return in_tiles(strays, members, limit, size).applyInArrow(link, LINKS)
 
 
+def _link_tile(strays: pa.Table, members: pa.Table, similarity: LineSimilarity) -> pa.Table:
+    both = pa.concat_tables([strays, members]).group_by("leader", use_threads=False)
+    leaders, n_lines = map(np.asarray, both.aggregate([("node", "count_distinct")]))
+    with_pairs = np.intersect1d(leaders[n_lines > 1], strays["leader"])
+    strays = strays.filter(np.isin(strays["leader"], with_pairs))
+    members = members.filter(np.isin(members["leader"], with_pairs)).sort_by("leader")
+    nodes, sets, stray_lines, lines = _distinct_lines(
+        strays["node"], strays["line"], members["node"], members["line"], similarity
+    )
+
+    # The lines that are like their leader are connected through it, and need no further links.
+    groups, leaders = UnionFind(len(nodes)), members["leader"].to_numpy()
+    alike = np.flatnonzero(members["is_similar"].to_numpy())
+    groups.unite(lines[alike], lines[alike[np.searchsorted(leaders[alike], leaders[alike])]])
+    unconnected = nodes[np.unique(groups.roots)]
+
+    for keys, rows, asked, askers in _searches(
+        sets, leaders, lines, strays["leader"].to_numpy(), stray_lines
+    ):
+        probes = stray_lines[askers]
+        for a, b in groups.unlinked_matches(keys, lines[rows], asked, probes, _PAIRS_AT_ONCE):
+            apart = groups.apart(a, b)
+            left, right = a[apart], b[apart]
+            is_similar = sets.similar(left, right)
+            groups.unite(left[is_similar], right[is_similar])
+    links = groups.links(nodes)
+    return links.filter(np.isin(links["right"], unconnected))
+
+
+def _searches(
+    sets: ShingleSets,
+    leaders: np.ndarray,
+    lines: np.ndarray,
+    stray_leaders: np.ndarray,
+    stray_lines: np.ndarray,
+) -> Iterator[tuple[np.ndarray, ...]]:
+    """Keys and rows of members, then of strays, such that all similar lines of a leader match.
+
+    A stray asks for all lines of its leader or, if that gives fewer matches, for those that share
+    one of its rarest shingles. Lines filled in from one template then hardly meet at all.
+    """
+
+    def by_shingle(rarest: Ragged, of_leaders: np.ndarray, of_lines: np.ndarray) -> tuple:
+        shingles = rarest.take(of_lines)
+        rows = shingles.rows()
+        keys = shingles.values ^ scramble(of_leaders)[rows]
+        order = np.argsort(keys)
+        return keys[order], rows[order]
+
+    def n_matches(keys: np.ndarray, asked: np.ndarray, askers: np.ndarray) -> np.ndarray:
+        low, high = key_bounds(keys, asked)
+        return np.bincount(askers, high - low, len(stray_lines))
+
+    waiting = np.arange(len(stray_lines))
+    n_members = n_matches(leaders, stray_leaders, waiting)
+    if n_members.sum() > _FEW_LINES * (len(lines) + len(stray_lines)):
+        lists = sets.rarest_shingles()
+        searches = [
+            (*by_shingle(held, leaders, lines), *by_shingle(wanted, stray_leaders, stray_lines))
+            for held, wanted in (lists, lists[::-1])
+        ]
+        is_rare = sum(n_matches(keys, *asking) for keys, _, *asking in searches) < n_members
+        for keys, rows, asked, askers in searches:
+            yield keys, rows, asked[is_rare[askers]], askers[is_rare[askers]]
+        waiting = waiting[~is_rare]
+    yield leaders, np.arange(len(lines)), stray_leaders[waiting], waiting
+
+
 def _distinct_lines(
     left_nodes: pa.Array,
     left_lines: pa.Array,

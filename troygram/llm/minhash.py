@@ -19,6 +19,7 @@ from troygram.llm.arrays import (
 
 _EMPTY = np.uint32(2**32 - 1)
 _SKETCH_BITS = 1024
+_COUNTER_BITS = 20
 _SHINGLES_AT_ONCE = 2**17
 
 
@@ -118,6 +119,25 @@ class ShingleSets:
             bits[sets.rows(), (sets.values >> 32).astype(np.int64) % _SKETCH_BITS] = True
             self._sketches[part] = np.packbits(bits, axis=1).view(np.uint64)
 
+    def rarest_shingles(self) -> tuple[Ragged, Ragged]:
+        """Keys of each line's rarest shingles, as a short and as a long list.
+
+        Of two similar lines, the smaller one's short list shares a key with the other's long list
+        (Xiao et al., 2008). That holds for any one order of the shingles, so rough counts will do.
+        """
+        counts, shift = np.zeros(2**_COUNTER_BITS, np.uint64), 64 - _COUNTER_BITS
+        for shingles in self._sets:
+            counts[shingles >> shift] += np.uint64(1)
+        n_short, n_long = (
+            np.minimum(self._sizes, self._sizes - (self._sizes * shared).astype(np.int64) + 1)
+            for shared in (2 * self._threshold / (1 + self._threshold), self._threshold)
+        )
+        long = Ragged.of_lengths(np.empty(n_long.sum(), np.uint64), n_long)
+        for keys, shingles in zip(long, self._sets):
+            keys[:] = np.sort(counts[shingles >> shift] << 40 | shingles >> 24)[: len(keys)]
+        starts = long.offsets[:-1]
+        return long.cut(starts, starts + n_short), long
+
     def may_be_similar(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
         """A quick test that loses no pair: each differing sketch bit is a differing shingle."""
         differing = np.bitwise_count(self._sketches[left] ^ self._sketches[right])
