@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from troygram.functions.dates import is_weekday
 from troygram.operators.calendar import align_to_calendar, calendar_spine, forward_fill
-from troygram.runtime import shuffle_partitions
+from troygram.runtime import materialize, shuffle_partitions
 
 
 def with_venue(rows: DataFrame, instruments: DataFrame) -> DataFrame:
@@ -26,6 +26,8 @@ def on_market_days(closes: DataFrame, instruments: DataFrame, holidays: DataFram
     Closes of other days are dropped. A day without one ``is_filled`` from the market day before,
     and stays null until there has been a close on a market day.
     """
+    # The closes are used twice, and are far fewer than the quotes that they come from.
+    closes = materialize(closes, "closes")
     spans = closes.groupBy("symbol").agg(
         F.min("price_date").alias("first_date"), F.max("price_date").alias("last_date")
     )
