@@ -53,6 +53,8 @@ def test_live_tables_are_updated_corrected_and_compacted(run, drop, root):
     run("land", quotes=drop, root=root)
     assert run("update", quotes=root, root=root, as_of="2024-01-30") == "5 daily rows"
     assert run("withdraw", root=root, batch_id=1) == "7 rows changed"
+    assert run("restore", root=root, batch_id=1) == "7 rows changed"
+    assert run("withdraw", root=root, batch_id=1) == "7 rows changed"
     assert run("compact", root=root).startswith("compacted: daily_prices")
     assert run("backfill", quotes=root, root=root) == "published; 0 daily rows"
 

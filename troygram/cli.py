@@ -84,6 +84,11 @@ def withdraw(spark: SparkSession, root: str, batch_id: int) -> None:
     print(f"{restatement.withdraw_load(spark, root, batch_id).count()} rows changed")
 
 
+def restore(spark: SparkSession, root: str, batch_id: int) -> None:
+    """Put a withdrawn load back into the price tables, as it now lies in the raw layer."""
+    print(f"{restatement.restore_load(spark, root, batch_id).count()} rows changed")
+
+
 def compact(spark: SparkSession, root: str) -> None:
     """Fold the many small writes of each table into one."""
     print(f"compacted: {', '.join(restatement.compact_store(spark, root)) or 'nothing'}")
@@ -202,6 +207,7 @@ _COMMANDS = (
     refresh,
     update,
     withdraw,
+    restore,
     compact,
     import_sheet,
     land,
@@ -238,7 +244,7 @@ _OPTIONS = {
     "sheet": {"help": "CSV file with the columns Date, SAR_24K, SAR_22K, SAR_21K and SAR_18K"},
     "frame": {"help": "CSV file with the columns Date and Close"},
     "symbol": {"help": "the name of the series"},
-    "batch_id": {"help": "the load to withdraw", "type": int},
+    "batch_id": {"help": "the load to withdraw or restore", "type": int},
     "files_per_batch": {"help": "the most files that one batch takes in", "type": int},
     "connections": {"help": "how many JDBC connections work side by side", "type": int},
     "job": {"choices": list(_STREAM_JOBS)},

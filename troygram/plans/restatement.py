@@ -124,6 +124,32 @@ def withdraw_load(
     return _changed_rows(before, PriceTables.read(store), pricing)
 
 
+def restore_load(
+    spark: SparkSession,
+    root: str,
+    batch_id: int | None,
+    *,
+    start: date = HISTORY_START,
+    pricing: Pricing = STANDARD_PRICING,
+) -> DataFrame:
+    """Put a withdrawn load back, or the corrected copy that has since landed under its id.
+
+    Returns the changed rows as :func:`withdraw_load` does, with the outcome 'updated' or
+    'inserted'. A load that is not withdrawn changes nothing.
+    """
+    store = Store(spark, root)
+    _require_live(store)
+    before, withdrawn = PriceTables.read(store), store.notes.get(WITHDRAWN_LOADS, [])
+    if batch_id in withdrawn:
+        store.notes[WITHDRAWN_LOADS] = [other for other in withdrawn if other != batch_id]
+        # Landed anew, the load also reaches the jobs that passed over it while it was withdrawn.
+        load = store.replace_partitions(RAW_QUOTES, store.read(RAW_QUOTES, [batch_id]))
+        as_of = reach_of(store, LIVE_DAILY)
+        take_in(store, usable_quotes(load, as_of, start=start), as_of, pricing)
+        store.publish()
+    return _changed_rows(before, PriceTables.read(store), pricing)
+
+
 def compact_store(spark: SparkSession, root: str) -> list[str]:
     """Fold each table of many writes into one, and return their names. Readers see no change.
 
@@ -234,11 +260,12 @@ def _changed_rows(before: PriceTables, after: PriceTables, pricing: Pricing) ->
     return (
         before.stacked(pricing)
         .alias("old")
-        .join(after.stacked(pricing).alias("new"), keys, "left")
+        .join(after.stacked(pricing).alias("new"), keys, "full")
         .where(" OR ".join(f"NOT old.{price} <=> new.{price}" for price in pricing.columns))
         .selectExpr(
             *keys,
-            f"IF(new.{first} IS NULL, 'deleted', 'updated') AS outcome",
+            f"CASE WHEN new.{first} IS NULL THEN 'deleted' "
+            f"WHEN old.{first} IS NULL THEN 'inserted' ELSE 'updated' END AS outcome",
             f"old.{first} AS old_{first}",
             *(f"new.{price}" for price in pricing.columns),
         )

@@ -9,7 +9,12 @@ from pyspark.sql import functions as F
 from troygram.operators.closes import landed_by
 from troygram.plans.corrections import merge_closes, publish_monthly_means, restate_months
 from troygram.plans.layers import land_raw, rebuild_clean
-from troygram.plans.restatement import compact_store, update_price_tables, withdraw_load
+from troygram.plans.restatement import (
+    compact_store,
+    restore_load,
+    update_price_tables,
+    withdraw_load,
+)
 from troygram.queries import sql
 from troygram.queries.inputs import ONLY_24K, REPORT_DATE
 from troygram.runtime import scratch_folder
@@ -113,13 +118,20 @@ COMPACT_PRICE_STORE_SQL = f"""
     QUALIFY load_no = max(load_no) OVER (PARTITION BY grain, symbol, price_date)"""
 
 
-def withdraw_bad_load(spark: SparkSession, data_dir: str, as_of: date = REPORT_DATE) -> DataFrame:
-    """The published rows that change or vanish when last year's final load is withdrawn."""
+def _published_with_last_years_load(
+    spark: SparkSession, data_dir: str, as_of: date
+) -> tuple[str, int | None]:
+    """A new root with the raw layer and its price tables, and the id of last year's final load."""
     quotes, root = read_table(spark, data_dir, "quotes"), scratch_folder(spark, "withdrawal")
     land_raw(quotes, root)
     update_price_tables(Store(spark, root), root, as_of)
     last_year = quotes.where(landed_by(date(as_of.year - 1, 12, 31)))
-    return withdraw_load(spark, root, last_year.agg(F.max("batch_id")).first()[0])
+    return root, last_year.agg(F.max("batch_id")).first()[0]
+
+
+def withdraw_bad_load(spark: SparkSession, data_dir: str, as_of: date = REPORT_DATE) -> DataFrame:
+    """The published rows that change or vanish when last year's final load is withdrawn."""
+    return withdraw_load(spark, *_published_with_last_years_load(spark, data_dir, as_of))
 
 
 _FAULTY_LOAD = f"(SELECT max(batch_id) FROM quotes WHERE {_LANDED_LAST_YEAR})"
@@ -132,3 +144,19 @@ WITHDRAW_BAD_LOAD_SQL = f"""
         USING (grain, symbol, price_date)
     WHERE [{sql.per_karat(lambda karat: f"o.sar_{karat}k")}]
         IS DISTINCT FROM [{sql.per_karat(lambda karat: f"n.sar_{karat}k")}]"""
+
+
+def restore_withdrawn_load(
+    spark: SparkSession, data_dir: str, as_of: date = REPORT_DATE
+) -> DataFrame:
+    """The published rows that change or return when last year's withdrawn load is put back."""
+    root, batch_id = _published_with_last_years_load(spark, data_dir, as_of)
+    withdraw_load(spark, root, batch_id)
+    return restore_load(spark, root, batch_id)
+
+
+RESTORE_WITHDRAWN_LOAD_SQL = f"""
+    SELECT grain, symbol, price_date, if(w.outcome = 'deleted', 'inserted', 'updated') AS outcome,
+           w.sar_24k AS old_sar_24k, {sql.per_karat(lambda karat: f"p.sar_{karat}k")}
+    FROM ({WITHDRAW_BAD_LOAD_SQL}) w
+    JOIN {_price_tables("true")} p USING (grain, symbol, price_date)"""
