@@ -55,6 +55,14 @@ LAYOUTS = {
         <section>{SECOND}</section></main><p>{prose(5, 14)}""",
     "headed comments": f"""{LINKS}<div>{TITLE}{FIRST}{SECOND}</div>
         <div><h3>Comments (1)</h3><p>{prose(6, 400)}</div>""",
+    "wrapper named for its sidebar": f"""<div class="content-sidebar-wrap"><div class="content">
+        <h2>{BLOCKS[0]}</h2>{FIRST}{SECOND}</div><div class="sidebar">{LINKS}</div></div>""",
+    "post open for comments": f"""<article class="post comments-open">{TITLE}{FIRST}{SECOND}
+        </article><div class="post-comments">{REMARKS * 4}</div><div>{prose(5, 14)}</div>""",
+    "form around the page": f"""<form>{LINKS}<div><h2>{BLOCKS[0]}</h2>{FIRST}{SECOND}</div></form>
+        <footer>{prose(5, 60)}</footer>""",
+    "logo and search box": f"""<div><h1><a href="/">Site</a></h1>{LINKS}</div>
+        <div><div role="search">Search this site</div><h2>{BLOCKS[0]}</h2>{FIRST}{SECOND}</div>""",
     "bare": f"{LINKS}{TITLE}{FIRST}{SECOND}",
 }
 
@@ -72,6 +80,16 @@ def test_a_short_article_is_found_among_unlabelled_notices():
     assert main_text(page).split("\n") == [BLOCKS[0], prose(5, 20)]
 
 
+@pytest.mark.parametrize("name", ["sidebar", "page-footer", "post-comments-list", "cookie-content"])
+def test_furniture_alone_is_no_article(name):
+    assert main_text(f'<nav>{LINKS}</nav><div class="{name}">{FIRST}{SECOND}</div>') == ""
+
+
+def test_a_phrase_stays_unless_it_is_named_as_nothing_but_furniture():
+    page = '<p>It closed at <span class="share-price">12.40</span>.<span class="ad">Buy</span></p>'
+    assert main_text(page) == "It closed at 12.40."
+
+
 def test_references_white_space_inline_markup_and_missing_end_tags():
     page = """<ARTICLE><p title="a > b"> Fish\n&amp;&nbsp; <b>chi</b>ps &#x20AC;5 &lt;p&gt; 1 < 2
         <p><i>See <a href=/x>this page</a> for more.<ul><li>One<li>Two</ul></ARTICLE>"""

@@ -19,12 +19,13 @@ _WORDS = frozenset(
     """ad ads adsense advert advertisement advertising adverts alert banner breadcrumb breadcrumbs
     comment comments complementary consent contentinfo cookie cookies copyright dialog disqus foot
     footer gdpr masthead menu modal nav navbar navigation newsletter notice pager pagination popup
-    promo recommended related replies reply share sharing side sidebar signup social sponsor
+    promo recommended related replies reply search share sharing side sidebar signup social sponsor
     sponsored subscribe toolbar topbar widget""".split()
 )
 # A name with one of these describes a layout or a topic, as in "has-sidebar" or "tag-cookies".
 _QUALIFIERS = frozenset("category has no tag with without".split())
 _ARTICLE_WORDS = frozenset(["article", "entry", "post", "story"])
+_CONTENT_WORDS = _ARTICLE_WORDS | {"content", "layout", "main", "page"}
 _LONGEST_BYLINE = 60
 # What a thread of reader comments is commonly headed, in English, German, French and Spanish.
 _THREAD_HEADING = re.compile(
@@ -58,10 +59,17 @@ def find_furniture(tree: Tree) -> list[bool]:
             return is_hidden
         if node.tag == "header" or "header" in words:
             is_hidden |= not (in_landmark[at] or words & _ARTICLE_WORDS)
-        is_code = tree.elements[node.block].tag == "pre"
-        return is_hidden or node.tag == "form" or bool(words & _WORDS and not is_code)
-
-    marks = tree.inherited(list(map(is_labelled, tree.elements)))
+        block = tree.elements[node.block]
+        is_phrase = block.tag == "p" and block is not node and not words <= _WORDS
+        is_text = is_phrase or block.tag == "pre"
+        return is_hidden or node.tag == "form" or bool(words & _WORDS and not is_text)
+
+    labelled = list(map(is_labelled, tree.elements))
+    for logo in _logos(tree, chars):
+        labelled[logo] = True
+    for wrapper in _content_wrappers(tree, chars, labelled):
+        labelled[wrapper] = False
+    marks = tree.inherited(labelled)
     for thread in _threads(tree, chars, tree.titles(marks)):
         marks[thread] = True
     return tree.inherited(marks)
@@ -71,6 +79,56 @@ def kind_of(node: Element) -> tuple[str, str | None]:
     return node.tag, _attributes(node).get("class")
 
 
+def _logos(tree: Tree, chars: list[int]) -> list[int]:
+    """Headings that are nothing but a link to the site's front page."""
+    return [
+        node.block
+        for node in tree.elements
+        if node.tag == "a"
+        and tree.elements[node.block].tag in HEADINGS
+        and chars[node.index] == chars[node.block]
+        and _attributes(node).get("href") == "/"
+    ]
+
+
+def _content_wrappers(tree: Tree, chars: list[int], labelled: list[bool]) -> list[int]:
+    """Labelled elements, such as "post comments-open", without which the page has no article.
+
+    They are named as content too, or are a form around most of the page, and are mostly paragraphs.
+    """
+
+    def may_wrap(node: Element) -> bool:
+        is_page_form = node.tag == "form" and 2 * chars[node.index] > chars[0]
+        is_content = node.tag in ("article", "div", "section") and _has_content_name(node)
+        return (is_page_form or is_content) and not _labels(node)[1]
+
+    wrappers = [node.index for node in tree.elements if labelled[node.index] and may_wrap(node)]
+    if not wrappers:
+        return []
+    nodes = list(zip(tree.elements, tree.own_chars))
+    prose = tree.totals([size * (node.tag == "p") for node, size in nodes])
+    no_text = tree.inherited([labelled[e.index] or e.tag in {"a", *HEADINGS} for e, _ in nodes])
+    left = sum(size for node, size in nodes if not no_text[node.index])
+    titles = tree.titles([False] * len(nodes))
+    return [
+        at
+        for at in wrappers
+        if prose[at] > max(chars[at] / 2, left, 2 * _LONGEST_BYLINE)
+        and (left < _LONGEST_BYLINE or titles[at] == titles[0] > 0)
+    ]
+
+
+def _has_content_name(node: Element) -> bool:
+    """Whether a class or id is like "page" or "content-sidebar-wrap", and unlike "page-footer"."""
+    attributes = _attributes(node)
+    for name in f"{attributes.get('class', '')} {attributes.get('id', '')}".split():
+        words = [word.lower() for word in _NAME_WORD.findall(name)]
+        is_frame = _QUALIFIERS.intersection(words) or words[:2] == ["content", "sidebar"]
+        if words and words[0] in _CONTENT_WORDS and (is_frame or _WORDS.isdisjoint(words)):
+            return True
+    return False
+
+
 def _threads(tree: Tree, chars: list[int], titles: list[int]) -> list[int]:
     """Elements after the title that are headed as comments, or are like posts under bylines."""
     openers, threads = {}, []
