@@ -1,11 +1,20 @@
 """How much the price jobs shuffle and write, and that larger inputs get more tasks."""
 
+import re
+
 import pytest
 
-from tests.builders import rows_of, table
+from tests.builders import Quote, closes, day, quotes, rows_of, table
 from tests.sessions import NO_BROADCAST, plan_of, settings_changed
-from troygram.runtime import TASK_INPUT_SETTING, shuffle_partitions
+from troygram.plans.price_tables import DAILY
+from troygram.plans.restatement import compact_store, update_price_tables
+from troygram.runtime import BROADCAST_SETTING, TASK_INPUT_SETTING, shuffle_partitions
 from troygram.sources.imports import read_sheet_folders
+from troygram.sources.store import Store
+
+AS_OF = day("2024-02-04")
+FIRST_LOAD = [("2022-12-01", 1800), ("2023-06-05", 1850), ("2022-06-01", 25, "AG")]
+LATE = Quote("2023-06-03", 1900, seq=9, batch=2)
 
 
 @pytest.fixture
@@ -20,6 +29,12 @@ def has_extra_tasks(rows):
     return rows.rdd.getNumPartitions() > shuffle_partitions(rows.sparkSession)
 
 
+def shuffled_rows(rows):
+    rows.collect()
+    counts = re.findall(r"ShuffleQueryStage \(\d+\), .*rowCount=([\d.E+]+)", plan_of(rows))
+    return sum(map(float, counts))
+
+
 def test_many_sheets_get_their_symbols_without_being_sorted(spark, tmp_path, small_tasks):
     (tmp_path / "sheet=a").mkdir()
     lines = ["Date,SAR_24K,SAR_22K,SAR_21K,SAR_18K", *["2024-01-02,4,3,2,1"] * 50]
@@ -29,3 +44,24 @@ def test_many_sheets_get_their_symbols_without_being_sorted(spark, tmp_path, sma
         cells = read_sheet_folders(spark, str(tmp_path), symbols)
         assert "Sort" not in plan_of(cells) and has_extra_tasks(cells)
         assert rows_of(cells, "symbol") == [("AU",)] * 50
+
+
+def test_compaction_leaves_the_years_without_corrections_in_place(spark, root):
+    for load in (FIRST_LOAD, [LATE]):
+        update_price_tables(quotes(spark, load), root, AS_OF)
+    before = Store(spark, root)
+    compact_store(spark, root)
+    after = Store(spark, root)
+    assert after.folders(DAILY, [2022, 2024]) == before.folders(DAILY, [2022, 2024])
+    assert len(after.folders(DAILY, [2023])) == 1
+    assert rows_of(after.read(DAILY)) == rows_of(before.read(DAILY))
+
+
+def test_a_patch_too_large_to_broadcast_shuffles_only_the_days_in_its_span(spark, root):
+    store, revised = Store(spark, root), [number / 7 for number in range(900)]
+    store.replace(DAILY, closes(spark, {"AU": [1] * 3000, "AG": [2] * 3000}))
+    store.upsert(DAILY, closes(spark, {"AU": [*revised, None, 5]}), ["symbol", "price_date"])
+    expected = closes(spark, {"AU": [*revised, 1, 5, *[1] * 2098], "AG": [2] * 3000})
+    with settings_changed(spark, {BROADCAST_SETTING: "3k"}):
+        assert 0 < shuffled_rows(store.read(DAILY)) < 2000
+        assert rows_of(store.read(DAILY)) == rows_of(expected)

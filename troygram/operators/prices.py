@@ -10,6 +10,7 @@ from troygram.functions.columns import finite_or_null
 from troygram.functions.dates import to_day
 from troygram.functions.pricing import karat_prices
 from troygram.operators.calendar import fill_calendar, is_carried
+from troygram.runtime import spread
 from troygram.settings import KARATS, STANDARD_PRICING, Pricing, price_column
 
 
@@ -51,7 +52,8 @@ def build_daily_prices(
 
     With ``since``, earlier days are left out although their closes still carry over.
     """
-    return fill_calendar(with_prices(closes, pricing), as_of, since=since)
+    # Converting after the shuffle keeps the prices out of it.
+    return fill_calendar(with_prices(spread(closes, "symbol"), pricing), as_of, since=since)
 
 
 def project_clean(daily: DataFrame, pricing: Pricing = STANDARD_PRICING) -> DataFrame:

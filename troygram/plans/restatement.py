@@ -14,14 +14,16 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from troygram.functions.dates import day_before, to_day
+from troygram.functions.pricing import karat_prices
+from troygram.operators.calendar import fill_calendar, is_carried, so_far
 from troygram.operators.closes import CLOSE_COLUMNS, daily_closes, first_valid_date, usable_quotes
 from troygram.operators.periods import period_totals, roll_up, with_means
-from troygram.operators.prices import build_daily_prices
+from troygram.operators.prices import build_daily_prices, with_prices
 from troygram.operators.resume import Cursors
 from troygram.plans.arrivals import RAW_QUOTES, WITHDRAWN_LOADS, Arrivals, raw_quotes
 from troygram.plans.price_tables import DAILY, MONTHLY, YEARLY, PriceTables
 from troygram.plans.reach import advance_reach, reach_of
-from troygram.runtime import cached, materialize, run_together
+from troygram.runtime import cached, materialize, run_together, spread
 from troygram.settings import HISTORY_START, STANDARD_PRICING, Pricing, as_of_date
 from troygram.sources.store import BY_YEAR, DAY_KEYS, Store, Table
 
@@ -88,8 +90,7 @@ def take_in(
     days = closes.select(*DAY_KEYS)
     if as_of > stored_through:
         days = days.union(last_rows.select(*DAY_KEYS))
-    tails = _Tails(store, days, as_of)
-    return tails.restate(_carried_quotes(tails.days).unionByName(closes), pricing)
+    return _Tails(store, days, as_of).restate(closes, pricing)
 
 
 def withdraw_load(
@@ -116,10 +117,9 @@ def withdraw_load(
         faulty = usable_quotes(store.read(RAW_QUOTES, [batch_id]), as_of, start=start)
         # The day before a series' first faulty quote is sound, and brings in the close to carry.
         tails = _Tails(store, faulty.withColumn("price_date", day_before("price_date")), as_of)
-        first_rows = tails.days.join(tails.starts.rows.toDF(*DAY_KEYS), list(DAY_KEYS), "semi")
         others = usable_quotes(raw_quotes(store), as_of, start=start)
         closes = tails.starts.closes_from(others, F.col("first_date"))
-        tails.restate(_carried_quotes(first_rows).unionByName(closes), pricing)
+        tails.restate(closes, pricing, trust_stored=False)
         store.publish()
     return _changed_rows(before, PriceTables.read(store), pricing)
 
@@ -177,22 +177,28 @@ class _Tails:
         self.starts = Cursors(first_valid_date(months))
         earliest = self.starts.rows.agg(F.min("first_date")).first()[0] or as_of
         self._years = range(earliest.year, as_of.year + 1)
-        self.days = materialize(self._read(LIVE_DAILY, self._years, "first_date"), "days")
 
-    def restate(self, quotes: DataFrame, pricing: Pricing) -> bool:
-        """Write the rows that differ if the tails are built from these quotes. Tells if any do."""
-        store, starts = self._store, self.starts.rows
+    def restate(self, closes: DataFrame, pricing: Pricing, *, trust_stored: bool = True) -> bool:
+        """Write the rows that differ if the tails are built anew. Tells if any do.
 
-        def differences(old: DataFrame, new: DataFrame) -> DataFrame:
-            return _differences(old, new, pricing.columns, store.notes[_LOAD_NO])
+        They are built from the closes and from the quotes that their stored days carry. Without
+        ``trust_stored``, only the quote of each tail's first day counts among those.
+        """
+        store, starts, load_no = self._store, self.starts.rows, self._store.notes[_LOAD_NO]
 
         def patch(table: Table, old: DataFrame, totals: DataFrame) -> None:
-            changed = differences(old, with_means(totals, pricing))
+            changed = _differences(old, with_means(totals, pricing), pricing.columns, load_no)
             store.upsert(table, changed, DAY_KEYS, deleted=F.isnull("n_days"))
 
-        closes = daily_closes(quotes).join(starts, "symbol")
-        daily = _daily_rows(closes, self._as_of, pricing, since=F.col("first_date"))
-        with cached(daily), cached(differences(self.days, daily)) as changes:
+        stored = self._read(LIVE_DAILY, self._years, "first_date")
+        if trust_stored:
+            stored = stored.withColumn("is_sound", F.lit(True))
+        else:
+            is_first = F.expr("price_date = first_date")
+            stored = stored.join(starts, "symbol").withColumn("is_sound", is_first)
+        with cached(_restated_days(stored, closes, self._as_of, pricing, load_no)) as days:
+            daily = days.where(F.isnotnull("seq"))
+            changes = days.where("has_changed").drop("has_changed")
             if not changes.count():
                 return False
             parts = {year // _YEARS_OF_MONTHS for year in self._years}
@@ -216,15 +222,46 @@ class _Tails:
         return self._store.read(table, partitions, narrow)
 
 
-def _daily_rows(
-    closes: DataFrame, as_of: date, pricing: Pricing, since: Column | None = None
+def _daily_rows(closes: DataFrame, as_of: date, pricing: Pricing) -> DataFrame:
+    return build_daily_prices(closes, as_of, pricing).select(*CLOSE_COLUMNS, *pricing.columns)
+
+
+def _restated_days(
+    stored: DataFrame, closes: DataFrame, as_of: date, pricing: Pricing, load_no: int
 ) -> DataFrame:
-    daily = build_daily_prices(closes, as_of, pricing, since=since)
-    return daily.select(*CLOSE_COLUMNS, *pricing.columns)
+    """Every day of the tails as it should be, null if it vanishes, and whether it ``has_changed``.
 
+    Stored days and new closes meet in one shuffle by series, so old and new days need no join.
+    """
 
-def _carried_quotes(daily: DataFrame) -> DataFrame:
-    return daily.withColumn("price_date", to_day("ts")).select(*CLOSE_COLUMNS)
+    def prices_of(close: str) -> Column:
+        return F.array(*karat_prices(close, pricing).values())
+
+    prices, quote = F.array(*pricing.columns), F.struct("ts", "seq", "close_usd")
+    # Stored prices are shuffled only if they do not follow from their close.
+    odd_prices = F.when(~prices.eqNullSafe(prices_of("close_usd")), prices).alias("odd_prices")
+    both = stored.select(*CLOSE_COLUMNS, "is_sound", _LOAD_NO, odd_prices).unionByName(
+        closes.select(*CLOSE_COLUMNS, F.lit(True).alias("is_sound")), allowMissingColumns=True
+    )
+    old = F.when(F.isnotnull(_LOAD_NO), F.struct(quote.alias("quote"), _LOAD_NO, "odd_prices"))
+    timeline = (
+        spread(both, "symbol")
+        .groupBy(*DAY_KEYS)
+        .agg(F.max(F.when(F.col("is_sound"), quote)).alias("quote"), F.max(old).alias("old"))
+        .withColumn("quote", F.max("quote").over(so_far()))
+        .select("*", "quote.*")
+    )
+    same_prices = prices.eqNullSafe(F.coalesce("old.odd_prices", prices_of("old.quote.close_usd")))
+    return (
+        fill_calendar(with_prices(timeline, pricing), as_of)
+        .withColumn("old", F.when(~is_carried(), F.col("old")))
+        .select(
+            *CLOSE_COLUMNS,
+            *pricing.columns,
+            F.when(same_prices, F.col(f"old.{_LOAD_NO}")).otherwise(load_no).alias(_LOAD_NO),
+            (~(same_prices & F.expr("quote <=> old.quote"))).alias("has_changed"),
+        )
+    )
 
 
 def _build(store: Store, daily: DataFrame, pricing: Pricing) -> None:

@@ -13,6 +13,7 @@ A correction writes only the changed rows, as a *patch*. Readers get each key's
 import json
 import uuid
 from bisect import bisect_left
+from collections import Counter
 from collections.abc import Callable, Collection, Sequence
 from dataclasses import asdict, dataclass, field, replace
 from typing import Any
@@ -21,8 +22,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from troygram.runtime import materialize
+from troygram.runtime import fits_broadcast, materialize
 from troygram.sources.files import FileSystem
+from troygram.sources.patches import PATCH_FIELDS, apply_patches
 from troygram.sources.tables import empty_table
 
 BY_YEAR = "year(price_date)"
@@ -30,7 +32,6 @@ DAY_KEYS = ("symbol", "price_date")
 
 _PUBLISHED = "_published"
 _PART = "part"
-_PATCH_FIELDS = StructType().add("_patch_no", "integer").add("_is_deleted", "boolean")
 
 # Folders relative to the root, each with its partition, which is None in an unpartitioned table.
 Folders = dict[str, int | None]
@@ -127,14 +128,16 @@ class Store:
         ``narrow`` picks rows by their keys, before patches are applied and anything is shuffled.
         """
         entry = self._entry(table)
-        rows = narrow(self._load(self._paths(entry.folders, partitions), entry.schema))
-        if paths := self._paths(entry.patches, partitions):
-            patches = narrow(self._load(paths, StructType([*entry.schema, *_PATCH_FIELDS])))
-            values = F.struct(*patches.drop(*entry.keys).columns)
-            newest = patches.groupBy(*entry.keys).agg(F.max_by(values, "_patch_no").alias("row"))
-            unpatched = rows.join(patches.select(*entry.keys), list(entry.keys), "left_anti")
-            patched = newest.where("NOT row._is_deleted").select(*entry.keys, "row.*")
-            rows = unpatched.unionByName(patched, allowMissingColumns=True)
+        patched = {part for part in entry.patches.values() if _is_among(part, partitions)}
+        intact = {name: part for name, part in entry.folders.items() if part not in patched}
+        rows = narrow(self._load(self._paths(intact, partitions), entry.schema))
+        if patched:
+            stored = narrow(self._load(self._paths(entry.folders, patched), entry.schema))
+            paths = self._paths(entry.patches, patched)
+            patches = self._load(paths, StructType([*entry.schema, *PATCH_FIELDS]))
+            rows = rows.unionByName(
+                apply_patches(stored, narrow(patches), entry.keys, are_few=fits_broadcast(patches))
+            )
         return rows.select(*(f"`{name}`" for name in entry.schema.names))
 
     def read_matching(self, table: Table, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -206,20 +209,22 @@ class Store:
             return self.replace(table, rows if deleted is None else rows.where(~deleted))
         entry = self._widened(table, rows.schema)
         marks = F.lit(entry.n_patches), F.lit(False) if deleted is None else deleted
-        written = self._write(table, rows.withColumns(dict(zip(_PATCH_FIELDS.names, marks))))
+        written = self._write(table, rows.withColumns(dict(zip(PATCH_FIELDS.names, marks))))
         self._entries[table.name] = replace(
             entry, patches=entry.patches | written, keys=keys, n_patches=entry.n_patches + 1
         )
         return self._load(self._paths(written), rows.schema)
 
     def compact(self, table: Table) -> bool:
-        """Rewrite a table of several writes as one, in files of even size. Tells whether it did."""
+        """Rewrite each partition of several writes as one, in even files. Tells if any was."""
         entry = self._entry(table)
-        if not entry.patches and len(set(entry.folders.values())) == len(entry.folders):
+        n_writes = Counter(entry.folders.values())
+        scattered = {part for part, n in n_writes.items() if n > 1}.union(entry.patches.values())
+        if not scattered:
             return False
-        rows = self.read(table).withColumn(_PART, F.expr(table.partition_by or "0"))
+        rows = self.read(table, scattered).withColumn(_PART, F.expr(table.partition_by or "0"))
         even = rows.hint("rebalance", _PART) if table.partition_by else rows.hint("rebalance")
-        self.replace(table, even.drop(_PART))
+        self.replace(table, even.drop(_PART), scattered)
         return True
 
     def publish(self, **notes: Any) -> None:
@@ -261,7 +266,7 @@ class Store:
         return [
             f"{self.root}/{folder}"
             for folder, partition in folders.items()
-            if partitions is None or partition in partitions
+            if _is_among(partition, partitions)
         ]
 
     def _partition_names(self, folder: str) -> list[str]:
@@ -306,5 +311,9 @@ class Store:
         return self._load(self._paths(written), schema)
 
 
+def _is_among(partition: int | None, partitions: Collection[int | None] | None) -> bool:
+    return partitions is None or partition in partitions
+
+
 def _version_of(folder: str) -> int:
     return int(folder.split("/")[1].partition("-")[0])
