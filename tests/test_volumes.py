@@ -6,8 +6,14 @@ import pytest
 
 from tests.builders import Quote, closes, day, quotes, rows_of, table
 from tests.sessions import NO_BROADCAST, plan_of, settings_changed
+from troygram.plans.layers import land_raw
 from troygram.plans.price_tables import DAILY
-from troygram.plans.restatement import compact_store, update_price_tables
+from troygram.plans.restatement import (
+    compact_store,
+    restore_load,
+    update_price_tables,
+    withdraw_load,
+)
 from troygram.runtime import BROADCAST_SETTING, TASK_INPUT_SETTING, shuffle_partitions
 from troygram.sources.imports import read_sheet_folders
 from troygram.sources.store import Store
@@ -65,3 +71,16 @@ def test_a_patch_too_large_to_broadcast_shuffles_only_the_days_in_its_span(spark
     with settings_changed(spark, {BROADCAST_SETTING: "3k"}):
         assert 0 < shuffled_rows(store.read(DAILY)) < 2000
         assert rows_of(store.read(DAILY)) == rows_of(expected)
+
+
+def publish_with_late_load(spark, root):
+    land_raw(quotes(spark, [*FIRST_LOAD, LATE]), root)
+    update_price_tables(Store(spark, root), root, AS_OF)
+
+
+def test_restoring_a_load_compares_only_the_rows_that_it_reaches(spark, root):
+    publish_with_late_load(spark, root)
+    withdraw_load(spark, root, 2)
+    changes = restore_load(spark, root, 2)
+    assert 0 < shuffled_rows(changes) < 30
+    assert rows_of(changes, "grain") == [("day",), ("day",), ("month",), ("year",)]

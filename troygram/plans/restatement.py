@@ -25,6 +25,7 @@ from troygram.plans.price_tables import DAILY, MONTHLY, YEARLY, PriceTables
 from troygram.plans.reach import advance_reach, reach_of
 from troygram.runtime import cached, materialize, run_together, spread
 from troygram.settings import HISTORY_START, STANDARD_PRICING, Pricing, as_of_date
+from troygram.sources.patches import split_by_reach
 from troygram.sources.store import BY_YEAR, DAY_KEYS, Store, Table
 
 _LOAD_NO = "load_no"
@@ -109,7 +110,7 @@ def withdraw_load(
     """
     store = Store(spark, root)
     _require_live(store)
-    before, withdrawn = PriceTables.read(store), store.notes.get(WITHDRAWN_LOADS, [])
+    before, withdrawn = Store(spark, root), store.notes.get(WITHDRAWN_LOADS, [])
     if batch_id not in (None, *withdrawn):
         store.notes[WITHDRAWN_LOADS] = [*withdrawn, batch_id]
         store.notes[_LOAD_NO] += 1
@@ -121,7 +122,7 @@ def withdraw_load(
         closes = tails.starts.closes_from(others, F.col("first_date"))
         tails.restate(closes, pricing, trust_stored=False)
         store.publish()
-    return _changed_rows(before, PriceTables.read(store), pricing)
+    return _changed_rows(before, store, pricing)
 
 
 def restore_load(
@@ -139,7 +140,7 @@ def restore_load(
     """
     store = Store(spark, root)
     _require_live(store)
-    before, withdrawn = PriceTables.read(store), store.notes.get(WITHDRAWN_LOADS, [])
+    before, withdrawn = Store(spark, root), store.notes.get(WITHDRAWN_LOADS, [])
     if batch_id in withdrawn:
         store.notes[WITHDRAWN_LOADS] = [other for other in withdrawn if other != batch_id]
         # Landed anew, the load also reaches the jobs that passed over it while it was withdrawn.
@@ -147,7 +148,7 @@ def restore_load(
         as_of = reach_of(store, LIVE_DAILY)
         take_in(store, usable_quotes(load, as_of, start=start), as_of, pricing)
         store.publish()
-    return _changed_rows(before, PriceTables.read(store), pricing)
+    return _changed_rows(before, store, pricing)
 
 
 def compact_store(spark: SparkSession, root: str) -> list[str]:
@@ -292,12 +293,24 @@ def _differences(old: DataFrame, new: DataFrame, prices: Sequence[str], load_no:
     )
 
 
-def _changed_rows(before: PriceTables, after: PriceTables, pricing: Pricing) -> DataFrame:
+def _changed_rows(before: Store, after: Store, pricing: Pricing) -> DataFrame:
+    """Compare two publications, of which only the rows near the later one's patches can differ."""
+
+    def versions(table: Table) -> list[DataFrame]:
+        patches = after.patched_since(table, before.version)
+        split, partitions = split_by_reach(patches, DAY_KEYS), table.partitions_of(patches)
+        return [
+            store.read(table, partitions, lambda rows: split(rows)[0]) for store in (before, after)
+        ]
+
+    reads = (partial(versions, table) for table in (LIVE_DAILY, LIVE_MONTHLY, LIVE_YEARLY))
+    old, new = (
+        PriceTables(*tables).stacked(pricing) for tables in zip(*run_together(after.spark, *reads))
+    )
     first, keys = pricing.columns[0], ["grain", *DAY_KEYS]
     return (
-        before.stacked(pricing)
-        .alias("old")
-        .join(after.stacked(pricing).alias("new"), keys, "full")
+        old.alias("old")
+        .join(new.alias("new"), keys, "full")
         .where(" OR ".join(f"NOT old.{price} <=> new.{price}" for price in pricing.columns))
         .selectExpr(
             *keys,

@@ -3,7 +3,7 @@
 A *series* here is the rows that agree in all keys but a date, so the calendar bounds its size.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -13,30 +13,34 @@ from troygram.runtime import fits_broadcast, materialize, spread
 
 PATCH_FIELDS = StructType().add("_patch_no", "integer").add("_is_deleted", "boolean")
 
+Split = Callable[[DataFrame], tuple[DataFrame, DataFrame]]
+
 
 def by_series(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The rows shuffled so that equal keys meet. Days stay in runs, which compress far better."""
     return spread(rows, *_series_and_day(rows, keys)[0])
 
 
-def split_by_reach(
-    stored: DataFrame, changes: DataFrame, keys: Sequence[str]
-) -> tuple[DataFrame, DataFrame]:
-    """The stored rows that may share their keys with a change, and those that cannot.
+def split_by_reach(changes: DataFrame, keys: Sequence[str]) -> Split:
+    """How to part stored rows into those that may share their keys with a change, and the rest.
 
-    The latter lie outside the span of their series' changed days. If the spans are too many to
+    The rest lie outside the span of their series' changed days. If the spans are too many to
     broadcast, no row is ruled out.
     """
-    series, day = _series_and_day(stored, keys)
+    series, day = _series_and_day(changes, keys)
+
+    def split(stored: DataFrame) -> tuple[DataFrame, DataFrame]:
+        marked = stored.join(F.broadcast(spans), series, "left")
+        inside = F.col(day).between(F.col("_first"), F.col("_last")).eqNullSafe(True)
+        near, far = (marked.where(side).drop("_first", "_last") for side in (inside, ~inside))
+        return near, far
+
     if day:
         ends = F.min(day).alias("_first"), F.max(day).alias("_last")
         spans = materialize(changes.groupBy(*series).agg(*ends), "spans")
         if fits_broadcast(spans):
-            marked = stored.join(F.broadcast(spans), series, "left")
-            inside = F.col(day).between(F.col("_first"), F.col("_last")).eqNullSafe(True)
-            near, far = (marked.where(side).drop("_first", "_last") for side in (inside, ~inside))
-            return near, far
-    return stored, stored.limit(0)
+            return split
+    return lambda stored: (stored, stored.limit(0))
 
 
 def apply_patches(
@@ -50,7 +54,7 @@ def apply_patches(
         near = stored.limit(0)
         far = stored.join(F.broadcast(patches.select(*keys)), list(keys), "left_anti")
     else:
-        near, far = split_by_reach(stored, patches, keys)
+        near, far = split_by_reach(patches, keys)(stored)
     versions = by_series(near.unionByName(patches, allowMissingColumns=True), keys)
     # As in a join, a null key matches no other.
     is_unmatched = " OR ".join(f"`{name}` IS NULL" for name in ("_newest", *keys))

@@ -24,7 +24,7 @@ from pyspark.sql.types import StructType
 
 from troygram.runtime import fits_broadcast, materialize
 from troygram.sources.files import FileSystem
-from troygram.sources.patches import PATCH_FIELDS, apply_patches
+from troygram.sources.patches import PATCH_FIELDS, apply_patches, split_by_reach
 from troygram.sources.tables import empty_table
 
 BY_YEAR = "year(price_date)"
@@ -142,10 +142,20 @@ class Store:
 
     def read_matching(self, table: Table, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
         """The stored rows with the keys of ``rows``, which should be read from files."""
-        wanted = rows.select(*keys)
-        return self.read(
-            table, table.partitions_of(rows), lambda stored: stored.join(wanted, list(keys), "semi")
-        )
+        near = self.read_near(table, rows, keys)
+        matching = near.join(rows.select(*keys), list(keys), "semi")
+        return matching.select(*(f"`{name}`" for name in near.columns))
+
+    def read_near(self, table: Table, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+        """As :meth:`read_matching`, but with the further rows that only a shuffle can rule out."""
+        split = split_by_reach(rows, keys)
+        return self.read(table, table.partitions_of(rows), lambda stored: split(stored)[0])
+
+    def patched_since(self, table: Table, version: int) -> DataFrame:
+        """The rows of the patches written after ``version`` was published, deletions included."""
+        entry = self._entry(table)
+        newer = {name: part for name, part in entry.patches.items() if _version_of(name) > version}
+        return self._load(self._paths(newer), entry.schema)
 
     def read_since(self, table: Table, version: int) -> DataFrame:
         """The rows of an unpatched table that were written after ``version`` was published."""
