@@ -4,8 +4,9 @@ import re
 
 import pytest
 
-from tests.builders import Quote, closes, day, quotes, rows_of, table
+from tests.builders import Quote, closes, day, history, quotes, rows_of, table
 from tests.sessions import NO_BROADCAST, plan_of, settings_changed
+from troygram.plans.exports import export_sheets, refresh_export
 from troygram.plans.layers import land_raw
 from troygram.plans.price_tables import DAILY
 from troygram.plans.restatement import (
@@ -31,6 +32,20 @@ def small_tasks(spark):
     spark.conf.unset(TASK_INPUT_SETTING)
 
 
+@pytest.fixture
+def written_plans(spark, monkeypatch):
+    """The plan of everything that is written during the test."""
+    frame, plans = type(spark.range(0)), []
+    writer_of = frame.write.fget
+
+    def write(rows):
+        plans.append(plan_of(rows, "simple"))
+        return writer_of(rows)
+
+    monkeypatch.setattr(frame, "write", property(write))
+    return plans
+
+
 def has_extra_tasks(rows):
     return rows.rdd.getNumPartitions() > shuffle_partitions(rows.sparkSession)
 
@@ -84,3 +99,10 @@ def test_restoring_a_load_compares_only_the_rows_that_it_reaches(spark, root):
     changes = restore_load(spark, root, 2)
     assert 0 < shuffled_rows(changes) < 30
     assert rows_of(changes, "grain") == [("day",), ("day",), ("month",), ("year",)]
+
+
+def test_an_exported_sheet_is_cleaned_in_one_shuffle_by_series(spark, root, written_plans):
+    export_sheets(history(spark, [("2024-02-04", 4, 3, 2, 1)]), root)
+    assert not refresh_export(quotes(spark, []), root, AS_OF, mode="overwrite")
+    (plan,) = (plan for plan in written_plans if "FileScan csv" in plan)
+    assert plan.count("Exchange ") == 1 and re.search(r"hashpartitioning\(symbol#\d+, \d", plan)

@@ -15,6 +15,7 @@ from troygram.functions.columns import ColumnOrName, any_of
 from troygram.functions.parsing import coerce_date, coerce_numeric, spreadsheet_date
 from troygram.functions.pricing import round_price
 from troygram.operators.calendar import fill_calendar, forward_fill, is_carried
+from troygram.runtime import spread
 from troygram.settings import PRICE_COLUMNS, SERIES_KEYS
 
 # Date layouts that turn up in hand-edited sheets, besides ISO dates and spreadsheet day numbers.
@@ -73,16 +74,26 @@ def valid_rows(sheets: DataFrame, as_of: date, prices: Sequence[str] = PRICE_COL
     return drop_priceless_rows(type_prices(dated, prices), prices)
 
 
-def clean_daily(sheets: DataFrame, as_of: date, prices: Sequence[str] = PRICE_COLUMNS) -> DataFrame:
+def clean_daily(
+    sheets: DataFrame,
+    as_of: date,
+    prices: Sequence[str] = PRICE_COLUMNS,
+    *,
+    few_repeats: bool = False,
+) -> DataFrame:
     """The history in the sheets: the first valid row of each series and day.
 
-    Prices are not rounded or checked for sign, gaps stay and extra columns are kept.
+    Prices are not rounded or checked for sign, gaps stay and extra columns are kept. Where days
+    have ``few_repeats``, as in an export, collapsing them before the shuffle saves nothing. Whole
+    series are then shuffled instead, which compress better.
     """
     # Spark would push a filter below the parsing and so read the cells twice. Instead an invalid
     # row loses its `row_id`, without which it cannot win its day.
     typed = {name: coerce_numeric(name) for name in prices}
     is_valid = F.coalesce(*typed.values()).isNotNull() & (F.col("price_date") <= as_of)
     ranked = type_dates(sheets).withColumns({"row_id": F.when(is_valid, F.col("row_id")), **typed})
+    if few_repeats:
+        ranked = spread(ranked, "symbol")
     return dedupe_by_date(ranked, "row_id").where(F.isnotnull("row_id"))
 
 

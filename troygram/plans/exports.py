@@ -16,7 +16,7 @@ from troygram.operators.history import clean_daily
 from troygram.operators.periods import complete_periods, period_means
 from troygram.operators.prices import build_daily_prices, project_daily
 from troygram.operators.resume import Cursors, last_stored_date
-from troygram.runtime import cached, materialize, run_together
+from troygram.runtime import cached, materialize, run_together, spread
 from troygram.settings import HISTORY_START, STANDARD_PRICING, Pricing, as_of_date
 from troygram.sources.files import FileSystem
 from troygram.sources.formats import READ_OPTIONS, WRITE_OPTIONS
@@ -46,7 +46,7 @@ def export_sheets(
         in_order.write.save(folders[sheet], "csv", mode, **WRITE_OPTIONS["csv"])
 
     # All three sheets follow from this one shuffle by series.
-    with cached(project_daily(history, pricing).repartition("symbol")) as daily:
+    with cached(spread(project_daily(history, pricing), "symbol")) as daily:
         means = (
             partial(write, sheet, complete_periods(period_means(daily, grain, pricing), grain))
             for sheet, grain in ((MONTHLY_SHEET, "month"), (YEARLY_SHEET, "year"))
@@ -104,13 +104,14 @@ def refresh_export(
         export_copy()
 
     sheet = read_exported_sheet(spark, f"{root}/{DAILY_SHEET}", pricing.columns)
-    history = materialize(clean_daily(sheet, as_of, pricing.columns).drop("row_id"), "sheet")
+    cleaned = clean_daily(sheet, as_of, pricing.columns, few_repeats=True)
+    history = materialize(cleaned.drop("row_id"), "sheet")
     closes = Cursors(last_stored_date(history)).pending_closes(quotes, as_of, start)
     added = materialize(project_daily(build_daily_prices(closes, as_of, pricing), pricing), "days")
     if added.isEmpty():
         return False
     _require_replaceable(f"{copy}/rows", quotes)
-    history.unionByName(added).write.parquet(f"{copy}/rows", mode)
+    history.unionByName(added).write.parquet(f"{copy}/rows", mode, **WRITE_OPTIONS["parquet"])
     export_copy()
     return True
 
