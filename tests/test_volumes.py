@@ -18,6 +18,8 @@ from troygram.plans.restatement import (
 from troygram.runtime import BROADCAST_SETTING, TASK_INPUT_SETTING, shuffle_partitions
 from troygram.sources.imports import read_sheet_folders
 from troygram.sources.store import Store
+from troygram.streaming.refresh import keep_price_tables
+from troygram.streaming.runner import replay
 
 AS_OF = day("2024-02-04")
 FIRST_LOAD = [("2022-12-01", 1800), ("2023-06-05", 1850), ("2022-06-01", 25, "AG")]
@@ -106,3 +108,12 @@ def test_an_exported_sheet_is_cleaned_in_one_shuffle_by_series(spark, root, writ
     assert not refresh_export(quotes(spark, []), root, AS_OF, mode="overwrite")
     (plan,) = (plan for plan in written_plans if "FileScan csv" in plan)
     assert plan.count("Exchange ") == 1 and re.search(r"hashpartitioning\(symbol#\d+, \d", plan)
+
+
+def test_a_stream_writes_its_raw_layer_and_price_tables_tightly_packed(spark):
+    def job(stream, root):
+        keep_price_tables(stream, root, AS_OF)
+
+    store = replay(quotes(spark, FIRST_LOAD), "seq", job, n_deliveries=1)
+    files = [path for stored in store.tables().values() for path in store.read(stored).inputFiles()]
+    assert files and all(path.endswith(".zstd.parquet") for path in files)

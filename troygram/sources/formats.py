@@ -15,7 +15,7 @@ _CSV = {
 }
 
 WRITE_OPTIONS: dict[FileFormat, dict[str, str]] = {
-    "parquet": {},
+    "parquet": {"compression": "zstd"},
     # A CSV file whose fields may hold line breaks is read by one task, so none may be huge.
     "csv": {**_CSV, "timestampNTZFormat": _MICROSECONDS, "maxRecordsPerFile": "2000000"},
     "json": {"timestampNTZFormat": _MICROSECONDS},

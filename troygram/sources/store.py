@@ -24,6 +24,7 @@ from pyspark.sql.types import StructType
 
 from troygram.runtime import fits_broadcast, materialize
 from troygram.sources.files import FileSystem
+from troygram.sources.formats import WRITE_OPTIONS
 from troygram.sources.patches import PATCH_FIELDS, apply_patches, split_by_reach
 from troygram.sources.tables import empty_table
 
@@ -292,9 +293,10 @@ class Store:
         folder = f"{table.name}/{self.version + 1}-{uuid.uuid4().hex[:12]}"
         path = f"{self.root}/{folder}"
         if table.partition_by is None:
-            rows.write.parquet(path)
+            rows.write.parquet(path, **WRITE_OPTIONS["parquet"])
             return {folder: None}
-        rows.withColumn(_PART, F.expr(table.partition_by)).write.parquet(path, partitionBy=_PART)
+        parted = rows.withColumn(_PART, F.expr(table.partition_by))
+        parted.write.parquet(path, partitionBy=_PART, **WRITE_OPTIONS["parquet"])
         return {
             f"{folder}/{name}": int(name.removeprefix(f"{_PART}="))
             for name in self._partition_names(path)
