@@ -103,6 +103,16 @@ def test_restoring_a_load_compares_only_the_rows_that_it_reaches(spark, root):
     assert rows_of(changes, "grain") == [("day",), ("day",), ("month",), ("year",)]
 
 
+def test_withdrawing_a_load_compares_only_the_rows_that_it_reaches(spark, root):
+    publish_with_late_load(spark, root)
+    changes = withdraw_load(spark, root, 2)
+    assert 0 < shuffled_rows(changes) < 30
+    assert rows_of(changes.where("grain = 'day'"), "price_date", "old_sar_24k", "sar_24k") == [
+        ("2023-06-03", 229.07, 217.02),
+        ("2023-06-04", 229.07, 217.02),
+    ]
+
+
 def test_an_exported_sheet_is_cleaned_in_one_shuffle_by_series(spark, root, written_plans):
     export_sheets(history(spark, [("2024-02-04", 4, 3, 2, 1)]), root)
     assert not refresh_export(quotes(spark, []), root, AS_OF, mode="overwrite")
