@@ -7,7 +7,7 @@ import pytest
 from tests.builders import Quote, closes, day, history, quotes, rows_of, table
 from tests.sessions import NO_BROADCAST, plan_of, settings_changed
 from troygram.plans.exports import export_sheets, refresh_export
-from troygram.plans.layers import land_raw
+from troygram.plans.layers import extend_clean, land_raw
 from troygram.plans.price_tables import DAILY
 from troygram.plans.restatement import (
     compact_store,
@@ -127,3 +127,9 @@ def test_a_stream_writes_its_raw_layer_and_price_tables_tightly_packed(spark):
     store = replay(quotes(spark, FIRST_LOAD), "seq", job, n_deliveries=1)
     files = [path for stored in store.tables().values() for path in store.read(stored).inputFiles()]
     assert files and all(path.endswith(".zstd.parquet") for path in files)
+
+
+def test_the_clean_layer_is_priced_after_its_shuffles_and_not_cached(spark, root, written_plans):
+    extend_clean(quotes(spark, FIRST_LOAD), root, AS_OF)
+    (plan,) = (plan for plan in written_plans if "sar_24k" in plan)
+    assert "sar_24k" not in plan.partition("Exchange ")[2] and "InMemory" not in plan

@@ -106,10 +106,9 @@ def extend_clean(
 
 
 def _build_clean(store: Store, usable: DataFrame, as_of: date, pricing: Pricing) -> None:
-    with cached(daily_closes(usable)) as closes:
-        store.replace(CLEAN_CURSORS, latest_quotes(closes))
-        daily = build_daily_prices(closes, as_of, pricing)
-        store.replace(CLEAN_PRICES, project_clean(daily, pricing))
+    store.replace(CLEAN_CURSORS, latest_quotes(usable))
+    daily = build_daily_prices(daily_closes(usable), as_of, pricing)
+    store.replace(CLEAN_PRICES, project_clean(daily, pricing))
 
 
 def _replace_tails(
