@@ -15,6 +15,7 @@ from troygram.plans.restatement import (
     update_price_tables,
     withdraw_load,
 )
+from troygram.quality.history import reconcile
 from troygram.runtime import BROADCAST_SETTING, TASK_INPUT_SETTING, shuffle_partitions
 from troygram.sources.imports import read_sheet_folders
 from troygram.sources.store import Store
@@ -58,6 +59,11 @@ def shuffled_rows(rows):
     return sum(map(float, counts))
 
 
+def from_file(rows, path):
+    rows.coalesce(1).write.parquet(path)
+    return rows.sparkSession.read.parquet(path)
+
+
 def test_many_sheets_get_their_symbols_without_being_sorted(spark, tmp_path, small_tasks):
     (tmp_path / "sheet=a").mkdir()
     lines = ["Date,SAR_24K,SAR_22K,SAR_21K,SAR_18K", *["2024-01-02,4,3,2,1"] * 50]
@@ -133,3 +139,9 @@ def test_the_clean_layer_is_priced_after_its_shuffles_and_not_cached(spark, root
     extend_clean(quotes(spark, FIRST_LOAD), root, AS_OF)
     (plan,) = (plan for plan in written_plans if "sar_24k" in plan)
     assert "sar_24k" not in plan.partition("Exchange ")[2] and "InMemory" not in plan
+
+
+def test_a_larger_history_is_reconciled_in_more_tasks(spark, root, small_tasks):
+    stored = from_file(history(spark, [("2024-01-01", 241.13)]), root)
+    audit = reconcile(stored, closes(spark, {"AU": [2000]}))
+    assert has_extra_tasks(audit) and rows_of(audit, "status") == [("agrees",)]

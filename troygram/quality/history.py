@@ -10,6 +10,7 @@ from troygram.functions.columns import any_of, is_positive
 from troygram.functions.pricing import price_per_gram, round_price
 from troygram.operators.calendar import fill_calendar, forward_fill, is_carried
 from troygram.operators.history import append_history, type_dates, type_prices
+from troygram.runtime import spread
 from troygram.settings import PRICE_COLUMNS
 
 
@@ -93,8 +94,7 @@ def reconcile(history: DataFrame, closes: DataFrame, tolerance: float = 0.01) ->
     )
     series = Window.partitionBy("symbol")
     timeline = (
-        append_history(stored, rebuilt)
-        .repartition("symbol")
+        spread(append_history(stored, rebuilt), "symbol")
         .groupBy("symbol", "price_date")
         .agg(*(F.max(name).alias(name) for name in ("stored_date", "stored_24k", "rebuilt_24k")))
         .transform(forward_fill, ["rebuilt_24k"])
