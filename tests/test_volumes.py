@@ -1,6 +1,7 @@
 """How much the price jobs shuffle and write, and that larger inputs get more tasks."""
 
 import re
+from pathlib import Path
 
 import pytest
 
@@ -18,6 +19,7 @@ from troygram.plans.restatement import (
 from troygram.quality.history import reconcile
 from troygram.runtime import BROADCAST_SETTING, TASK_INPUT_SETTING, shuffle_partitions
 from troygram.sources.imports import read_sheet_folders
+from troygram.sources.quote_files import land_quote_files, read_quote_files
 from troygram.sources.store import Store
 from troygram.streaming.refresh import keep_price_tables
 from troygram.streaming.runner import replay
@@ -141,6 +143,14 @@ def test_the_clean_layer_is_priced_after_its_shuffles_and_not_cached(spark, root
     assert "sar_24k" not in plan.partition("Exchange ")[2] and "InMemory" not in plan
 
 
+@pytest.mark.parametrize("file_format", ["csv", "json"])
+def test_quotes_landed_as_text_are_compressed(spark, root, file_format):
+    ticks = quotes(spark, [("2024-01-02", number) for number in range(2000)])
+    land_quote_files(ticks, root, file_format)
+    assert sum(path.stat().st_size for path in Path(root).rglob("part-*")) < 2000 * 20
+    assert rows_of(read_quote_files(spark, root, file_format).drop("month")) == rows_of(ticks)
+
+
 def test_a_larger_history_is_reconciled_in_more_tasks(spark, root, small_tasks):
     stored = from_file(history(spark, [("2024-01-01", 241.13)]), root)
     audit = reconcile(stored, closes(spark, {"AU": [2000]}))

@@ -15,12 +15,24 @@ from troygram.sources.formats import READ_OPTIONS, WRITE_OPTIONS, FileFormat
 # Spark skips no Parquet data by a time without a zone, and no text by anything. Folders it does.
 _MONTH = "month"
 
+# Plain text takes up to ten times the room of Parquet. One task reads a whole gzip file, so none
+# may be huge.
+_PACKED_TEXT = {
+    "compression": "gzip",
+    "zlib.compress.level": "BEST_SPEED",
+    "maxRecordsPerFile": WRITE_OPTIONS["csv"]["maxRecordsPerFile"],
+}
+
 
 def land_quote_files(quotes: DataFrame, path: str, file_format: FileFormat) -> None:
-    """Write the quotes unchanged into a new folder, with a subfolder per month, as yyyyMM."""
+    """Write the quotes unchanged into a new folder, with a subfolder per month, as yyyyMM.
+
+    CSV and JSON files are gzipped.
+    """
     months = quotes.select(*schemas.QUOTES.names, _month_of(F.col("ts")).alias(_MONTH))
     writer = months.hint("rebalance", _MONTH).write
-    writer.save(path, file_format, partitionBy=_MONTH, **WRITE_OPTIONS[file_format])
+    options = WRITE_OPTIONS[file_format] | ({} if file_format == "parquet" else _PACKED_TEXT)
+    writer.save(path, file_format, partitionBy=_MONTH, **options)
 
 
 def read_quote_files(
