@@ -18,6 +18,7 @@ from troygram.plans.restatement import (
 )
 from troygram.quality.history import reconcile
 from troygram.runtime import BROADCAST_SETTING, TASK_INPUT_SETTING, shuffle_partitions
+from troygram.settings import Pricing
 from troygram.sources.imports import read_sheet_folders
 from troygram.sources.quote_files import land_quote_files, read_quote_files
 from troygram.sources.store import Store
@@ -143,6 +144,16 @@ def test_the_clean_layer_is_priced_after_its_shuffles_and_not_cached(spark, root
     assert "sar_24k" not in plan.partition("Exchange ")[2] and "InMemory" not in plan
 
 
+def test_tails_are_replaced_without_joining_old_and_new_days(spark, root, written_plans):
+    update_price_tables(quotes(spark, FIRST_LOAD), root, day("2024-02-02"), take_late=False)
+    written_plans.clear()
+    repegged = Pricing(sar_per_usd=7.5)
+    tables = update_price_tables(quotes(spark, []), root, AS_OF, take_late=False, pricing=repegged)
+    assert not any("FullOuter" in plan for plan in written_plans if "n_days" not in plan)
+    tail = tables.daily.where("symbol = 'AU' AND price_date >= '2024-01-31'")
+    assert rows_of(tail, "sar_24k", "load_no") == [(223.05, 1), *[(446.09, 2)] * 4]
+
+
 @pytest.mark.parametrize("file_format", ["csv", "json"])
 def test_quotes_landed_as_text_are_compressed(spark, root, file_format):
     ticks = quotes(spark, [("2024-01-02", number) for number in range(2000)])
