@@ -24,6 +24,7 @@ from troygram.sources.quote_files import land_quote_files, read_quote_files
 from troygram.sources.store import Store
 from troygram.streaming.refresh import keep_price_tables
 from troygram.streaming.runner import replay
+from troygram.streaming.tables import DAILY_BARS, keep_daily_bars
 
 AS_OF = day("2024-02-04")
 FIRST_LOAD = [("2022-12-01", 1800), ("2023-06-05", 1850), ("2022-06-01", 25, "AG")]
@@ -154,6 +155,18 @@ def test_tails_are_replaced_without_joining_old_and_new_days(spark, root, writte
     assert rows_of(tail, "sar_24k", "load_no") == [(223.05, 1), *[(446.09, 2)] * 4]
 
 
+def test_new_bars_meet_the_stored_ones_in_one_shuffle(spark, written_plans):
+    def job(stream, root):
+        keep_daily_bars(stream, root, AS_OF)
+
+    ticks = quotes(spark, [("2024-01-02", 5), ("2024-01-03", 6), ("2024-01-02", 7)])
+    with settings_changed(spark, NO_BROADCAST):
+        bars = replay(ticks, "seq", job, n_deliveries=2)
+    (plan,) = (plan for plan in written_plans if "Union" in plan)
+    assert plan.count("Exchange ") == 1
+    assert rows_of(bars.read(DAILY_BARS), "open_usd", "close_usd") == [(5, 7), (6, 6)]
+
+
 @pytest.mark.parametrize("file_format", ["csv", "json"])
 def test_quotes_landed_as_text_are_compressed(spark, root, file_format):
     ticks = quotes(spark, [("2024-01-02", number) for number in range(2000)])

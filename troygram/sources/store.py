@@ -18,14 +18,14 @@ from collections.abc import Callable, Collection, Sequence
 from dataclasses import asdict, dataclass, field, replace
 from typing import Any
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from troygram.runtime import fits_broadcast, materialize
 from troygram.sources.files import FileSystem
 from troygram.sources.formats import WRITE_OPTIONS
-from troygram.sources.patches import PATCH_FIELDS, apply_patches, split_by_reach
+from troygram.sources.patches import PATCH_FIELDS, apply_patches, by_series, split_by_reach
 from troygram.sources.tables import empty_table
 
 BY_YEAR = "year(price_date)"
@@ -209,8 +209,11 @@ class Store:
         if not self.has(table):
             return self.replace(table, reduce(rows))
         news = materialize(reduce(rows), "merge")
-        both = self.read_matching(table, news, keys).unionByName(news)
-        return self.upsert(table, reduce(both), keys)
+        near = self.read_near(table, news, keys).withColumn("_is_new", F.lit(False))
+        # One shuffle serves both the search for stored rows with these keys and the reduction.
+        both = by_series(near.unionByName(news.withColumn("_is_new", F.lit(True))), keys)
+        both = both.withColumn("_is_new", F.max("_is_new").over(Window.partitionBy(*keys)))
+        return self.upsert(table, reduce(both.where("_is_new").drop("_is_new")), keys)
 
     def upsert(
         self, table: Table, rows: DataFrame, keys: Sequence[str], deleted: Column | None = None
