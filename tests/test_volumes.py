@@ -8,7 +8,7 @@ import pytest
 from tests.builders import Quote, closes, day, history, quotes, rows_of, table
 from tests.sessions import NO_BROADCAST, plan_of, settings_changed
 from troygram.plans.exports import export_sheets, refresh_export
-from troygram.plans.layers import extend_clean, land_raw
+from troygram.plans.layers import extend_clean, land_raw, rebuild_clean
 from troygram.plans.price_tables import DAILY
 from troygram.plans.restatement import (
     compact_store,
@@ -145,6 +145,12 @@ def test_the_clean_layer_is_priced_after_its_shuffles_and_not_cached(spark, root
     assert "sar_24k" not in plan.partition("Exchange ")[2] and "InMemory" not in plan
 
 
+def test_a_larger_raw_layer_is_rebuilt_in_more_tasks(spark, root, small_tasks, written_plans):
+    rebuild_clean(from_file(quotes(spark, FIRST_LOAD), f"{root}-raw"), root, AS_OF)
+    (n_tasks,) = re.findall(r"hashpartitioning\(symbol#\d+, (\d+)", written_plans[-1])
+    assert int(n_tasks) > shuffle_partitions(spark)
+
+
 def test_tails_are_replaced_without_joining_old_and_new_days(spark, root, written_plans):
     update_price_tables(quotes(spark, FIRST_LOAD), root, day("2024-02-02"), take_late=False)
     written_plans.clear()
