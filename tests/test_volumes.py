@@ -7,6 +7,7 @@ import pytest
 
 from tests.builders import Quote, closes, day, history, quotes, rows_of, table
 from tests.sessions import NO_BROADCAST, plan_of, settings_changed
+from troygram.models.anomalies import quote_signals
 from troygram.plans.exports import export_sheets, refresh_export
 from troygram.plans.layers import extend_clean, land_raw, rebuild_clean
 from troygram.plans.price_tables import DAILY
@@ -181,6 +182,14 @@ def test_quotes_landed_as_text_are_compressed(spark, root, file_format):
     assert rows_of(read_quote_files(spark, root, file_format).drop("month")) == rows_of(ticks)
 
 
+def test_copies_of_a_quote_collapse_in_the_shuffle_that_joins_its_context(spark):
+    listed = [Quote("2024-01-02", 1800, f"S{seq}", seq) for seq in range(1, 400)]
+    instruments = table(spark, "symbol string, kind string", [("S1", "spot")])
+    signals = quote_signals(quotes(spark, listed * 2), instruments)
+    assert not re.search(r"hashpartitioning\([^)]*seq#", plan_of(signals, "simple"))
+    assert signals.count() == len(listed)
+
+
 def test_a_larger_history_is_reconciled_in_more_tasks(spark, root, small_tasks):
     stored = from_file(history(spark, [("2024-01-01", 241.13)]), root)
     audit = reconcile(stored, closes(spark, {"AU": [2000]}))

@@ -73,8 +73,8 @@ def quote_signals(quotes: DataFrame, instruments: DataFrame) -> DataFrame:
         F.expr("asinh(bigint(landed_at - ts) / 3600) AS lateness"),
     )
     # The context has a row for nearly every quote, so it must not be broadcast.
-    distinct, day = dated.drop("batch_id").distinct(), ["symbol", "price_date"]
-    return salted_join(distinct, context.hint("merge"), day, like=dated).select(
+    ticks, day = dated.drop("batch_id"), ["symbol", "price_date"]
+    return salted_join(ticks, context.hint("merge"), day, distinct=True).select(
         "seq", "symbol", "kind", "ts", "close_usd", signals.alias("signals")
     )
 

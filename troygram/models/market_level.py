@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from troygram.functions.windows import median_of, neighbours
 from troygram.operators.calendar import by_date
 from troygram.operators.medians import ranked_values
+from troygram.runtime import spread
 
 # Log prices are counted in steps of half a basis point, far finer than series differ.
 _STEPS_PER_UNIT = 20_000
@@ -49,7 +50,7 @@ def with_premium(closes: DataFrame) -> DataFrame:
     """
     recent = neighbours("premium", by_date(), range(-_PREMIUM_CLOSES, 0))
     return (
-        with_market_level(closes)
+        spread(with_market_level(closes), "symbol")
         .withColumn("premium", F.log("close_usd") - F.col("market_level"))
         .withColumn("_recent", recent)
         .withColumn("usual_premium", median_of("_recent"))

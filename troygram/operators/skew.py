@@ -10,7 +10,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from troygram.runtime import for_sketching, shuffle_partitions
+from troygram.runtime import for_sketching, shuffle_partitions, spread
 
 _SLICES_PER_PARTITION = 4
 _MAX_SLICES = 20_000
@@ -47,15 +47,20 @@ def salted_join(
     how: str = "left",
     *,
     like: DataFrame | None = None,
+    distinct: bool = False,
 ) -> DataFrame:
     """An inner, left, semi or anti join in which a hot key's rows are spread over many tasks.
 
     Only the lookup rows of hot keys are repeated. The sketch reads ``like`` if it is given: a table
-    with about the same keys as ``rows`` that is cheaper to compute.
+    with about the same keys as ``rows`` that is cheaper to compute. With ``distinct``, copies of a
+    row count once.
     """
     key_hash = F.hash(*keys)
     (cuts,) = even_cuts(rows if like is None else like, key_hash)
     salts = {int(value): hits for value, hits in hot_values(cuts).items()}
+    if distinct:
+        # Without a hot key no row has many copies, so they can meet in the join's own shuffle.
+        rows = (rows if salts else spread(rows, *keys)).distinct()
     if not salts:
         return rows.join(lookup, list(keys), how)
 
