@@ -7,6 +7,7 @@ import pytest
 
 from tests.builders import Quote, closes, day, history, quotes, rows_of, table
 from tests.sessions import NO_BROADCAST, plan_of, settings_changed
+from troygram.measures.trends import price_streaks
 from troygram.models.anomalies import quote_signals
 from troygram.plans.exports import export_sheets, refresh_export
 from troygram.plans.layers import extend_clean, land_raw, rebuild_clean
@@ -194,3 +195,8 @@ def test_a_larger_history_is_reconciled_in_more_tasks(spark, root, small_tasks):
     stored = from_file(history(spark, [("2024-01-01", 241.13)]), root)
     audit = reconcile(stored, closes(spark, {"AU": [2000]}))
     assert has_extra_tasks(audit) and rows_of(audit, "status") == [("agrees",)]
+
+
+def test_more_closes_are_searched_for_streaks_in_more_tasks(spark, root, small_tasks):
+    streaks = price_streaks(from_file(closes(spark, {"AU": [1, 2, 3, 4]}), root))
+    assert has_extra_tasks(streaks) and rows_of(streaks, "direction", "n_steps") == [("up", 3)]

@@ -15,6 +15,7 @@ from pyspark.sql.types import ArrayType, StructType
 from troygram.functions.columns import is_finite, is_positive
 from troygram.functions.dates import midnight, to_day
 from troygram.operators.calendar import by_date
+from troygram.runtime import spread
 from troygram.settings import HISTORY_START, SERIES_KEYS
 
 CLOSE_COLUMNS = ("symbol", "price_date", "seq", "ts", "close_usd")
@@ -106,7 +107,7 @@ def closes_with_counts(usable: DataFrame) -> DataFrame:
 def with_previous_close(closes: DataFrame) -> DataFrame:
     """Add ``prev_date`` and ``prev_close``: the series' preceding close, however old."""
     series = by_date()
-    return closes.withColumns(
+    return spread(closes, "symbol").withColumns(
         {
             "prev_date": F.lag("price_date").over(series),
             "prev_close": F.lag("close_usd").over(series),
