@@ -7,6 +7,7 @@ import pytest
 
 from tests.builders import Quote, closes, day, history, quotes, rows_of, table
 from tests.sessions import NO_BROADCAST, plan_of, settings_changed
+from troygram.measures.time_intelligence import period_to_date
 from troygram.measures.trends import price_streaks
 from troygram.models.anomalies import quote_signals
 from troygram.plans.exports import export_sheets, refresh_export
@@ -200,3 +201,8 @@ def test_a_larger_history_is_reconciled_in_more_tasks(spark, root, small_tasks):
 def test_more_closes_are_searched_for_streaks_in_more_tasks(spark, root, small_tasks):
     streaks = price_streaks(from_file(closes(spark, {"AU": [1, 2, 3, 4]}), root))
     assert has_extra_tasks(streaks) and rows_of(streaks, "direction", "n_steps") == [("up", 3)]
+
+
+def test_a_larger_history_gets_its_running_means_in_more_tasks(spark, root, small_tasks):
+    means = period_to_date(from_file(history(spark, [("2024-01-31", 1), ("2024-02-01", 3)]), root))
+    assert has_extra_tasks(means) and rows_of(means, "mtd_mean", "ytd_mean") == [(1, 1), (3, 2)]

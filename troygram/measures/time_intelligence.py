@@ -9,11 +9,12 @@ from troygram.functions.dates import period_end
 from troygram.functions.means import count_of, mean_of, price_total_over, with_trailing_totals
 from troygram.functions.pricing import percent_change
 from troygram.operators.calendar import so_far
+from troygram.runtime import spread
 
 
 def _with_calendar(history: DataFrame) -> DataFrame:
-    """Add the keys that the windows below share, so that they also share one shuffle."""
-    return history.withColumns(
+    """Add the keys of the windows below, after the one shuffle by series that they share."""
+    return spread(history, "symbol").withColumns(
         {
             "day_no": F.unix_date("price_date"),
             "month_end": period_end("price_date", "month"),
