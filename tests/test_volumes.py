@@ -1,6 +1,7 @@
 """How much the price jobs shuffle and write, and that larger inputs get more tasks."""
 
 import re
+from datetime import timedelta
 from pathlib import Path
 
 import pytest
@@ -32,6 +33,8 @@ from troygram.streaming.tables import DAILY_BARS, keep_daily_bars
 AS_OF = day("2024-02-04")
 FIRST_LOAD = [("2022-12-01", 1800), ("2023-06-05", 1850), ("2022-06-01", 25, "AG")]
 LATE = Quote("2023-06-03", 1900, seq=9, batch=2)
+YEAR_END = day("2023-12-31")
+MOST_OF_A_YEAR = [(day("2023-01-01") + timedelta(number), 1800 + number) for number in range(350)]
 
 
 @pytest.fixture
@@ -42,6 +45,29 @@ def small_tasks(spark):
     spark.conf.unset(TASK_INPUT_SETTING)
 
 
+@pytest.fixture
+def many_series(spark):
+    """As if there were too many series to broadcast, and too many days for one task."""
+    spark.conf.set(TASK_INPUT_SETTING, "2k")
+    with settings_changed(spark, {BROADCAST_SETTING: "1b"}):
+        yield
+    spark.conf.unset(TASK_INPUT_SETTING)
+
+
+@pytest.fixture
+def written_shuffles(spark, monkeypatch):
+    """The number of rows in each shuffle behind everything that is written during the test."""
+    frame, sizes = type(spark.range(0)), []
+    writer_of = frame.write.fget
+
+    def write(rows):
+        sizes.extend(shuffle_sizes(rows))
+        return writer_of(rows)
+
+    monkeypatch.setattr(frame, "write", property(write))
+    return sizes
+
+
 @pytest.fixture
 def written_plans(spark, monkeypatch):
     """The plan of everything that is written during the test."""
@@ -60,10 +86,14 @@ def has_extra_tasks(rows):
     return rows.rdd.getNumPartitions() > shuffle_partitions(rows.sparkSession)
 
 
-def shuffled_rows(rows):
+def shuffle_sizes(rows):
     rows.collect()
     counts = re.findall(r"ShuffleQueryStage \(\d+\), .*rowCount=([\d.E+]+)", plan_of(rows))
-    return sum(map(float, counts))
+    return list(map(float, counts))
+
+
+def shuffled_rows(rows):
+    return sum(shuffle_sizes(rows))
 
 
 def from_file(rows, path):
@@ -126,6 +156,20 @@ def test_withdrawing_a_load_compares_only_the_rows_that_it_reaches(spark, root):
     ]
 
 
+def test_a_withdrawal_from_many_series_leaves_earlier_days_unshuffled(
+    spark, root, many_series, written_shuffles
+):
+    land_raw(quotes(spark, [*MOST_OF_A_YEAR, Quote("2023-12-05", 1900, batch=2)]), root)
+    update_price_tables(Store(spark, root), root, YEAR_END)
+    written_shuffles.clear()
+    changes = withdraw_load(spark, root, 2)
+    assert 0 < max(written_shuffles) < 100
+    assert 0 < shuffled_rows(changes) < 30
+    assert rows_of(changes.where("grain = 'day'"), "price_date", "old_sar_24k", "sar_24k") == [
+        ("2023-12-05", 229.07, 257.77)
+    ]
+
+
 def test_an_exported_sheet_is_cleaned_in_one_shuffle_by_series(spark, root, written_plans):
     export_sheets(history(spark, [("2024-02-04", 4, 3, 2, 1)]), root)
     assert not refresh_export(quotes(spark, []), root, AS_OF, mode="overwrite")

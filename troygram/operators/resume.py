@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from troygram.functions.dates import day_after, format_iso_date
 from troygram.operators.closes import daily_closes, first_valid_date, usable_quotes
 from troygram.operators.history import clean_daily
+from troygram.operators.spans import drop_earlier
 from troygram.runtime import fits_broadcast, materialize
 from troygram.settings import HISTORY_START
 
@@ -39,8 +40,9 @@ class Cursors:
         """Each series' daily closes from ``first_day`` on, an expression over its cursor.
 
         Cursors that are small enough to broadcast drop the older ticks right in the scan, so a
-        daily run shuffles only the new ones. Otherwise the ticks become closes before the join,
-        because joining ticks by symbol would send all those of a busy one to the same task.
+        daily run shuffles only the new ones. Otherwise the scan drops most of them, and the rest
+        become closes before the join, because joining ticks by symbol would send all those of a
+        busy one to the same task. ``first_day`` may fall back on ``price_date`` to keep every day.
         """
 
         def keep_due(rows: DataFrame, cursors: DataFrame) -> DataFrame:
@@ -49,7 +51,11 @@ class Cursors:
 
         if fits_broadcast(self.rows):
             return daily_closes(keep_due(usable, F.broadcast(self.rows)))
-        return materialize(keep_due(daily_closes(usable), self.rows), "closes")
+        # Series without a cursor need a start too, so the starts are listed from the quotes.
+        quoted = usable.groupBy("symbol").agg(F.min("price_date").alias("price_date"))
+        starts = quoted.join(self.rows, "symbol", "left").withColumn("price_date", first_day)
+        closes = daily_closes(drop_earlier(usable, starts))
+        return materialize(keep_due(closes, self.rows), "closes")
 
     def pending_closes(
         self, quotes: DataFrame, as_of: date, start: date = HISTORY_START

@@ -20,10 +20,11 @@ from troygram.operators.closes import CLOSE_COLUMNS, daily_closes, first_valid_d
 from troygram.operators.periods import period_totals, roll_up, with_means
 from troygram.operators.prices import build_daily_prices, with_prices
 from troygram.operators.resume import Cursors
+from troygram.operators.spans import drop_earlier
 from troygram.plans.arrivals import RAW_QUOTES, WITHDRAWN_LOADS, Arrivals, raw_quotes
 from troygram.plans.price_tables import DAILY, MONTHLY, YEARLY, PriceTables
 from troygram.plans.reach import advance_reach, reach_of
-from troygram.runtime import cached, materialize, run_together, spread
+from troygram.runtime import cached, fits_broadcast, materialize, run_together, spread
 from troygram.settings import HISTORY_START, STANDARD_PRICING, Pricing, as_of_date
 from troygram.sources.patches import split_by_reach
 from troygram.sources.store import BY_YEAR, DAY_KEYS, Store, Table
@@ -217,8 +218,12 @@ class _Tails:
         return True
 
     def _read(self, table: Table, partitions: Collection[int] | None, since: str) -> DataFrame:
+        starts = self.starts.rows
+
         def narrow(rows: DataFrame) -> DataFrame:
-            return rows.join(self.starts.rows, "symbol").where(f"price_date >= {since}")
+            if not fits_broadcast(starts):
+                rows = drop_earlier(rows, starts.selectExpr("symbol", f"{since} AS price_date"))
+            return rows.join(starts, "symbol").where(f"price_date >= {since}")
 
         return self._store.read(table, partitions, narrow)
 

@@ -64,14 +64,18 @@ def spread(rows: DataFrame, *keys: str) -> DataFrame:
     Spark would size the tasks by their compressed shuffle input, which says little about the memory
     that sorting or expanding the rows takes. Rows from few or no files are still left to it.
     """
-    spark = rows.sparkSession
-    per_task = _in_bytes(spark.conf.get(TASK_INPUT_SETTING, _TASK_INPUT))
-    n_tasks = math.ceil(_input_bytes(rows) / per_task)
+    spark, n_tasks = rows.sparkSession, tasks_for(rows)
     if n_tasks <= min(spark.sparkContext.defaultParallelism, shuffle_partitions(spark)):
         return rows.repartition(*keys)
     return rows.repartition(n_tasks, *keys)
 
 
+def tasks_for(rows: DataFrame) -> int:
+    """How many tasks of bounded size it takes to work through the files behind the rows."""
+    per_task = _in_bytes(rows.sparkSession.conf.get(TASK_INPUT_SETTING, _TASK_INPUT))
+    return math.ceil(_input_bytes(rows) / per_task)
+
+
 def _input_bytes(rows: DataFrame) -> float:
     """The size of the files behind the rows, estimated from some of them if there are very many."""
     paths = sorted(map(unquote, rows.inputFiles()))

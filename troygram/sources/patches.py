@@ -3,18 +3,17 @@
 A *series* here is the rows that agree in all keys but a date, so the calendar bounds its size.
 """
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, StructType
 
-from troygram.runtime import fits_broadcast, materialize, spread
+from troygram.operators.spans import Split, split_by_spans
+from troygram.runtime import spread
 
 PATCH_FIELDS = StructType().add("_patch_no", "integer").add("_is_deleted", "boolean")
 
-Split = Callable[[DataFrame], tuple[DataFrame, DataFrame]]
-
 
 def by_series(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The rows shuffled so that equal keys meet. Days stay in runs, which compress far better."""
@@ -24,22 +23,11 @@ def by_series(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
 def split_by_reach(changes: DataFrame, keys: Sequence[str]) -> Split:
     """How to part stored rows into those that may share their keys with a change, and the rest.
 
-    The rest lie outside the span of their series' changed days. If the spans are too many to
-    broadcast, no row is ruled out.
+    The rest lie outside the span of their series' changed days.
     """
     series, day = _series_and_day(changes, keys)
-
-    def split(stored: DataFrame) -> tuple[DataFrame, DataFrame]:
-        marked = stored.join(F.broadcast(spans), series, "left")
-        inside = F.col(day).between(F.col("_first"), F.col("_last")).eqNullSafe(True)
-        near, far = (marked.where(side).drop("_first", "_last") for side in (inside, ~inside))
-        return near, far
-
     if day:
-        ends = F.min(day).alias("_first"), F.max(day).alias("_last")
-        spans = materialize(changes.groupBy(*series).agg(*ends), "spans")
-        if fits_broadcast(spans):
-            return split
+        return split_by_spans(changes, series, day)
     return lambda stored: (stored, stored.limit(0))
 
 
