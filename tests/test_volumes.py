@@ -11,6 +11,7 @@ from tests.sessions import NO_BROADCAST, plan_of, settings_changed
 from troygram.measures.time_intelligence import period_to_date
 from troygram.measures.trends import price_streaks
 from troygram.models.anomalies import quote_signals
+from troygram.operators import spans
 from troygram.plans.exports import export_sheets, refresh_export
 from troygram.plans.layers import extend_clean, land_raw, rebuild_clean
 from troygram.plans.price_tables import DAILY
@@ -208,6 +209,23 @@ def test_tails_are_replaced_without_joining_old_and_new_days(spark, root, writte
     assert rows_of(tail, "sar_24k", "load_no") == [(223.05, 1), *[(446.09, 2)] * 4]
 
 
+@pytest.mark.parametrize("n_slots", [spans.N_SLOTS, 1])
+def test_a_refresh_of_many_series_leaves_settled_days_unshuffled(
+    spark, root, many_series, written_shuffles, monkeypatch, n_slots
+):
+    monkeypatch.setattr(spans, "N_SLOTS", n_slots)
+    update_price_tables(quotes(spark, MOST_OF_A_YEAR), root, day("2023-12-17"), take_late=False)
+    arrived = [("2023-12-10", 1), ("2023-12-17", 2000), ("2023-12-02", 25, "NEW")]
+    seen = from_file(quotes(spark, MOST_OF_A_YEAR + arrived), f"{root}-raw")
+    written_shuffles.clear()
+    daily = update_price_tables(seen, root, YEAR_END, take_late=False).daily
+    assert 0 < max(written_shuffles) < 100
+    assert 0 < shuffled_rows(daily) < 100
+    settled = [("AU", close) for _, close in MOST_OF_A_YEAR]
+    expected = sorted(settled + [("AU", 2000)] * 15 + [("NEW", 25)] * 30)
+    assert rows_of(daily, "symbol", "close_usd") == expected
+
+
 def test_new_bars_meet_the_stored_ones_in_one_shuffle(spark, written_plans):
     def job(stream, root):
         keep_daily_bars(stream, root, AS_OF)

@@ -80,11 +80,12 @@ def take_in(
         return True
     _require_live(store)
 
-    closes = daily_closes(usable)
     last_rows = store.read(LIVE_DAILY, [stored_through.year]).where(
         F.col("price_date") == stored_through
     )
-    if not take_late:
+    if take_late:
+        closes = daily_closes(usable)
+    else:
         settled = Cursors(last_rows.select("symbol", to_day("ts").alias("resume_date")))
         closes = settled.closes_from(usable, F.coalesce("resume_date", "price_date"))
     closes = materialize(closes, "closes")
