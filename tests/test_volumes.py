@@ -13,7 +13,7 @@ from troygram.measures.trends import price_streaks
 from troygram.models.anomalies import quote_signals
 from troygram.operators import spans
 from troygram.plans.exports import export_sheets, refresh_export
-from troygram.plans.layers import extend_clean, land_raw, rebuild_clean
+from troygram.plans.layers import CLEAN_CURSORS, extend_clean, land_raw, rebuild_clean
 from troygram.plans.price_tables import DAILY
 from troygram.plans.restatement import (
     compact_store,
@@ -34,6 +34,7 @@ from troygram.streaming.tables import DAILY_BARS, keep_daily_bars
 AS_OF = day("2024-02-04")
 FIRST_LOAD = [("2022-12-01", 1800), ("2023-06-05", 1850), ("2022-06-01", 25, "AG")]
 LATE = Quote("2023-06-03", 1900, seq=9, batch=2)
+RISING = [(f"2024-02-0{n}", n, f"S{series}") for series in range(500) for n in range(1, 5)]
 YEAR_END = day("2023-12-31")
 MOST_OF_A_YEAR = [(day("2023-01-01") + timedelta(number), 1800 + number) for number in range(350)]
 
@@ -55,6 +56,14 @@ def many_series(spark):
     spark.conf.unset(TASK_INPUT_SETTING)
 
 
+@pytest.fixture
+def many_quotes(spark):
+    """Makes a few thousand quotes count as too many for the session's number of tasks."""
+    spark.conf.set(TASK_INPUT_SETTING, "600")
+    yield
+    spark.conf.unset(TASK_INPUT_SETTING)
+
+
 @pytest.fixture
 def written_shuffles(spark, monkeypatch):
     """The number of rows in each shuffle behind everything that is written during the test."""
@@ -97,6 +106,30 @@ def shuffled_rows(rows):
     return sum(shuffle_sizes(rows))
 
 
+def sorted_rows_per_step(rows):
+    """The mean number of rows that a task is handed, for each sort that runs to compute these."""
+    rows.collect()
+
+    def inputs(step):
+        if step.nodeName().endswith("QueryStage"):
+            return [step.plan()]
+        return [step.children().apply(index) for index in range(step.children().size())]
+
+    def n_rows(step):
+        for name in ("numOutputRows", "shuffleRecordsWritten"):
+            if step.metrics().contains(name):
+                return step.metrics().apply(name).value()
+        return sum(map(n_rows, inputs(step)))
+
+    def sorts(step):
+        if step.nodeName() == "Sort":
+            yield n_rows(step) / max(step.execute().getNumPartitions(), 1)
+        for below in inputs(step):
+            yield from sorts(below)
+
+    return list(sorts(rows._jdf.queryExecution().executedPlan().executedPlan()))
+
+
 def from_file(rows, path):
     rows.coalesce(1).write.parquet(path)
     return rows.sparkSession.read.parquet(path)
@@ -199,6 +232,20 @@ def test_a_larger_raw_layer_is_rebuilt_in_more_tasks(spark, root, small_tasks, w
     assert int(n_tasks) > shuffle_partitions(spark)
 
 
+def test_no_task_of_a_rebuild_sorts_a_whole_file_of_quotes(spark, root, many_quotes, monkeypatch):
+    raw, sorts, write = from_file(quotes(spark, RISING), f"{root}-raw"), [], Store.replace
+
+    def replace(store, stored, rows):
+        sorts.extend(sorted_rows_per_step(rows))
+        return write(store, stored, rows)
+
+    monkeypatch.setattr(Store, "replace", replace)
+    clean = rebuild_clean(raw, root, AS_OF)
+    assert 0 < max(sorts) <= len(RISING) / 4
+    assert rows_of(clean, "price_date", "usd_ounce", "symbol") == sorted(RISING)
+    assert rows_of(Store(spark, root).read(CLEAN_CURSORS), "close_usd") == [(4,)] * 500
+
+
 def test_tails_are_replaced_without_joining_old_and_new_days(spark, root, written_plans):
     update_price_tables(quotes(spark, FIRST_LOAD), root, day("2024-02-02"), take_late=False)
     written_plans.clear()

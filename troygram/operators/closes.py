@@ -1,8 +1,8 @@
 """From raw quotes to one close per series and day.
 
-This reduction comes before anything that looks along a series. It combines rows inside each task
-and shuffles by series *and* day, so a busy symbol spreads over the cluster. What is left of a
-series is bounded by the calendar, and windows over it are safe at any scale.
+This reduction comes before anything that looks along a series. It combines a busy symbol's rows
+inside each task and shuffles them by series *and* day, so they spread over the cluster. What is
+left of a series is bounded by the calendar, and windows over it are safe at any scale.
 """
 
 from collections.abc import Sequence
@@ -15,7 +15,9 @@ from pyspark.sql.types import ArrayType, StructType
 from troygram.functions.columns import is_finite, is_positive
 from troygram.functions.dates import midnight, to_day
 from troygram.operators.calendar import by_date
-from troygram.runtime import spread
+from troygram.operators.skew import has_hot_key
+from troygram.operators.spans import drop_earlier
+from troygram.runtime import spread, tasks_for, usual_tasks
 from troygram.settings import HISTORY_START, SERIES_KEYS
 
 CLOSE_COLUMNS = ("symbol", "price_date", "seq", "ts", "close_usd")
@@ -76,13 +78,30 @@ def latest_quote() -> Column:
 
 def latest_quotes(quotes: DataFrame, keys: Sequence[str] = SERIES_KEYS) -> DataFrame:
     """The keys with ``seq``, ``ts`` and ``close_usd`` of each group's latest quote."""
-    latest = quotes.groupBy(*keys).agg(latest_quote().alias("latest"))
-    return latest.selectExpr(*keys, "latest.seq", "latest.ts", "latest.close_usd")
+    if tasks_for(quotes) > usual_tasks(quotes.sparkSession):
+        # Unlike the latest quote, the latest time is found without sorting.
+        last_times = quotes.groupBy(*keys).agg(F.max("ts").alias("ts"))
+        quotes = drop_earlier(quotes, last_times, keys, "ts")
+    return _latest_by(quotes, keys)
 
 
 def daily_closes(usable: DataFrame) -> DataFrame:
-    """The latest of the usable quotes of each series and day."""
-    return latest_quotes(usable, ("symbol", "price_date"))
+    """The latest of the usable quotes of each series and day.
+
+    Finding them takes a sort. A large input is first dealt out by series to tasks of bounded size,
+    where later steps along the series can stay. Only busy symbols are reduced before that.
+    """
+    keys, n_tasks = ("symbol", "price_date"), tasks_for(usable)
+    if n_tasks > usual_tasks(usable.sparkSession):
+        is_busy = has_hot_key(usable, SERIES_KEYS, n_tasks)
+        quiet = usable.where(~is_busy).select(*CLOSE_COLUMNS)
+        usable = spread(quiet.unionByName(_latest_by(usable.where(is_busy), keys)), "symbol")
+    return _latest_by(usable, keys)
+
+
+def _latest_by(quotes: DataFrame, keys: Sequence[str]) -> DataFrame:
+    latest = quotes.groupBy(*keys).agg(latest_quote().alias("latest"))
+    return latest.selectExpr(*keys, "latest.seq", "latest.ts", "latest.close_usd")
 
 
 def close_series(

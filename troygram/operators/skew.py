@@ -21,9 +21,10 @@ _SAMPLED_PER_SLICE = 100
 _SAMPLE_TASKS = 16
 
 
-def even_cuts(rows: DataFrame, *values: Column) -> list[list[float]]:
+def even_cuts(rows: DataFrame, *values: Column, n_tasks: int | None = None) -> list[list[float]]:
     """For each numeric value, the quantiles that cut the rows into slices smaller than a task."""
-    n_slices = min(_SLICES_PER_PARTITION * shuffle_partitions(rows.sparkSession), _MAX_SLICES)
+    n_tasks = n_tasks or shuffle_partitions(rows.sparkSession)
+    n_slices = min(_SLICES_PER_PARTITION * n_tasks, _MAX_SLICES)
     named = rows.select(*(value.alias(f"value_{index}") for index, value in enumerate(values)))
     if n_slices <= _MAX_SLICES_FROM_ALL_ROWS:
         sketched = for_sketching(named)
@@ -40,6 +41,13 @@ def hot_values(cuts: Sequence[float]) -> dict[float, int]:
     return {value: hits for value, hits in Counter(cuts).most_common() if hits > 1}
 
 
+def has_hot_key(rows: DataFrame, keys: Sequence[str], n_tasks: int) -> Column:
+    """True for the rows whose key would crowd one of so many tasks; never null."""
+    key_hash = F.hash(*keys)
+    (cuts,) = even_cuts(rows, key_hash, n_tasks=n_tasks)
+    return key_hash.isin([int(value) for value in hot_values(cuts)])
+
+
 def salted_join(
     rows: DataFrame,
     lookup: DataFrame,

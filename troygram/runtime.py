@@ -58,14 +58,19 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
+def usual_tasks(spark: SparkSession) -> int:
+    """How many tasks a scan or a shuffle can count on when Spark is left to choose."""
+    return min(spark.sparkContext.defaultParallelism, shuffle_partitions(spark))
+
+
 def spread(rows: DataFrame, *keys: str) -> DataFrame:
     """The rows shuffled by the keys, over more tasks the larger the files that they come from.
 
     Spark would size the tasks by their compressed shuffle input, which says little about the memory
     that sorting or expanding the rows takes. Rows from few or no files are still left to it.
     """
-    spark, n_tasks = rows.sparkSession, tasks_for(rows)
-    if n_tasks <= min(spark.sparkContext.defaultParallelism, shuffle_partitions(spark)):
+    n_tasks = tasks_for(rows)
+    if n_tasks <= usual_tasks(rows.sparkSession):
         return rows.repartition(*keys)
     return rows.repartition(n_tasks, *keys)
 
