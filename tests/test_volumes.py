@@ -12,6 +12,7 @@ from troygram.measures.time_intelligence import period_to_date
 from troygram.measures.trends import price_streaks
 from troygram.models.anomalies import quote_signals
 from troygram.operators import spans
+from troygram.operators.closes import close_series
 from troygram.plans.exports import export_sheets, refresh_export
 from troygram.plans.layers import CLEAN_CURSORS, extend_clean, land_raw, rebuild_clean
 from troygram.plans.price_tables import DAILY
@@ -312,6 +313,25 @@ def test_more_closes_are_searched_for_streaks_in_more_tasks(spark, root, small_t
     assert has_extra_tasks(streaks) and rows_of(streaks, "direction", "n_steps") == [("up", 3)]
 
 
+def test_no_task_of_a_search_for_streaks_sorts_a_whole_file_of_quotes(spark, root, many_quotes):
+    streaks = price_streaks(close_series(from_file(quotes(spark, RISING), root), AS_OF))
+    assert 0 < max(sorted_rows_per_step(streaks)) < len(RISING) / 10
+    assert shuffled_rows(streaks) == len(RISING)
+    assert rows_of(streaks, "direction", "n_steps", "end_close") == [("up", 3, 4)] * 500
+
+
+def test_a_busy_symbol_is_reduced_to_closes_before_it_goes_to_one_task(spark, root, many_quotes):
+    ticks = [(f"2024-02-0{n}", close / n, "BUSY") for n in range(1, 5) for close in range(1, 601)]
+    copies = [Quote("2024-02-04", 7, "BUSY", seq=9999)] * 2000
+    raw = from_file(quotes(spark, RISING + ticks + copies), root)
+    streaks = price_streaks(close_series(raw, AS_OF))
+    assert max(shuffle_sizes(streaks)) < len(RISING) + 100
+    assert rows_of(streaks, "direction", "start_close", "end_close") == [
+        ("down", 600, 7),
+        *[("up", 1, 4)] * 500,
+    ]
+
+
 def test_a_larger_history_gets_its_running_means_in_more_tasks(spark, root, small_tasks):
     means = period_to_date(from_file(history(spark, [("2024-01-31", 1), ("2024-02-01", 3)]), root))
     assert has_extra_tasks(means) and rows_of(means, "mtd_mean", "ytd_mean") == [(1, 1), (3, 2)]
