@@ -3,6 +3,7 @@
 import re
 from datetime import timedelta
 from pathlib import Path
+from random import Random
 
 import pytest
 
@@ -12,7 +13,7 @@ from troygram.measures.time_intelligence import period_to_date
 from troygram.measures.trends import price_streaks
 from troygram.models.anomalies import quote_signals
 from troygram.operators import spans
-from troygram.operators.closes import close_series
+from troygram.operators.closes import close_series, daily_closes, usable_quotes
 from troygram.plans.exports import export_sheets, refresh_export
 from troygram.plans.layers import CLEAN_CURSORS, extend_clean, land_raw, rebuild_clean
 from troygram.plans.price_tables import DAILY
@@ -332,6 +333,51 @@ def test_a_busy_symbol_is_reduced_to_closes_before_it_goes_to_one_task(spark, ro
     ]
 
 
+@pytest.mark.parametrize("n_times", [1, 2500], ids=["stamped at midnight", "timed to the second"])
+def test_no_task_sorts_all_ticks_of_a_busy_symbol(spark, root, many_quotes, n_times):
+    times = [f"00:{tick % n_times // 60:02}:{tick % n_times % 60:02}" for tick in range(2500)]
+    ticks = [
+        (f"2024-02-0{n} {time}", n * close)
+        for n in range(1, 5)
+        for close, time in enumerate(times, start=1)
+    ]
+    streaks = price_streaks(close_series(from_file(quotes(spark, ticks), root), AS_OF))
+    assert 0 < max(sorted_rows_per_step(streaks)) <= 4
+    assert rows_of(streaks, "direction", "start_close", "end_close") == [("up", 2500, 10_000)]
+
+
+@pytest.mark.parametrize("n_slots", [spans.N_SLOTS, 1])
+def test_a_busy_symbol_keeps_its_closes_among_late_tied_and_unnumbered_ticks(
+    spark, root, small_tasks, monkeypatch, n_slots
+):
+    monkeypatch.setattr(spans, "N_SLOTS", n_slots)
+    random, ticks, expected = Random(3), [], []
+    for symbol in (None, "AU"):
+        for when in (f"2024-01-{n:02}" for n in range(1, 32)):
+            seqs = random.choice([[None], [None, 1, 2], range(1, 99)])
+            drawn = [
+                (f"{when} 0{random.randrange(4)}:00:00", random.choice(seqs), random.randrange(99))
+                for _ in range(20)
+            ]
+            ticks += [(symbol, *tick) for tick in drawn]
+            expected.append((symbol, *max(drawn, key=lambda tick: [part or 0 for part in tick])))
+    raw = table(spark, "symbol string, ts timestamp_ntz, seq bigint, close_usd double", ticks)
+    found = daily_closes(usable_quotes(from_file(raw, root), AS_OF))
+    assert has_extra_tasks(found)
+    assert rows_of(found, "symbol", "ts", "seq", "close_usd") == expected
+
+
+def test_streaks_are_read_off_the_sorted_closes_without_keeping_every_run(spark):
+    streaks = price_streaks(closes(spark, {"AU": [1, 2, 1, 1, 3, 4]}), min_steps=1)
+    plan = plan_of(streaks, "simple")
+    assert "Aggregate" not in plan and plan.count("Sort ") == 1
+    assert rows_of(streaks.drop("symbol")) == [
+        ("2024-01-01", "2024-01-02", "up", 1, 1, 2),
+        ("2024-01-02", "2024-01-03", "down", 1, 2, 1),
+        ("2024-01-04", "2024-01-06", "up", 2, 1, 4),
+    ]
+
+
 def test_a_larger_history_gets_its_running_means_in_more_tasks(spark, root, small_tasks):
     means = period_to_date(from_file(history(spark, [("2024-01-31", 1), ("2024-02-01", 3)]), root))
     assert has_extra_tasks(means) and rows_of(means, "mtd_mean", "ytd_mean") == [(1, 1), (3, 2)]

@@ -83,21 +83,32 @@ def yearly_volatility(closes: DataFrame) -> DataFrame:
 
 
 def price_streaks(closes: DataFrame, min_steps: int = 3) -> DataFrame:
-    """The runs of at least ``min_steps`` successive rises or successive falls."""
-    turns = ~F.col("sign").eqNullSafe(F.lag("sign").over(by_date()))
+    """The runs of at least ``min_steps`` successive rises or successive falls.
+
+    A run's first step is carried along to its last, so a task keeps no table of all its runs.
+    """
+    series, sign = by_date(), F.col("sign")
+    opening = F.when(F.col("opens"), F.struct("step_no", "prev_date", "prev_close"))
     return (
         close_steps(closes)
         .withColumn("sign", F.expr("int(signum(close_usd - prev_close))"))
-        .withColumn("turned_on", F.when(turns, F.col("prev_date")))
-        .withColumn("start_date", F.max("turned_on").over(so_far()))
-        .where("sign != 0")
-        .groupBy("symbol", "start_date")
-        .agg(
-            F.max("price_date").alias("end_date"),
-            F.expr("IF(max(sign) > 0, 'up', 'down') AS direction"),
-            F.count("*").cast("int").alias("n_steps"),
-            F.min_by("prev_close", "price_date").alias("start_close"),
-            F.max_by("close_usd", "price_date").alias("end_close"),
+        .withColumns(
+            {
+                "step_no": F.row_number().over(series),
+                "opens": ~sign.eqNullSafe(F.lag(sign).over(series)),
+                "ends": ~sign.eqNullSafe(F.lead(sign).over(series)),
+            }
+        )
+        .withColumn("opening", F.last(opening, ignorenulls=True).over(so_far()))
+        .where("ends AND sign != 0")
+        .selectExpr(
+            "symbol",
+            "opening.prev_date AS start_date",
+            "price_date AS end_date",
+            "IF(sign > 0, 'up', 'down') AS direction",
+            "step_no - opening.step_no + 1 AS n_steps",
+            "opening.prev_close AS start_close",
+            "close_usd AS end_close",
         )
         .where(F.col("n_steps") >= min_steps)
     )

@@ -95,10 +95,24 @@ def daily_closes(usable: DataFrame) -> DataFrame:
     if n_tasks > usual_tasks(usable.sparkSession):
         is_busy = has_hot_key(usable, SERIES_KEYS, n_tasks)
         quiet = usable.where(~is_busy).select(*CLOSE_COLUMNS)
-        usable = spread(quiet.unionByName(_latest_by(usable.where(is_busy), keys)), "symbol")
+        busy = _drop_superseded(usable.where(is_busy), keys)
+        usable = spread(quiet.unionByName(_latest_by(busy, keys)), "symbol")
     return _latest_by(usable, keys)
 
 
+def _drop_superseded(quotes: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Thin out the quotes that cannot be their group's latest, so that no scan sorts them all.
+
+    A quote with the last time and the quote delivered last are found without sorting. Whatever
+    comes before either is superseded. The second settles feeds that stamp a whole day alike.
+    """
+    last_timed = F.expr("struct(max(ts) AS ts, max_by(seq, ts) AS seq)")
+    last_delivered = F.expr("struct(max_by(ts, seq) AS ts, max(seq) AS seq)")
+    reached = quotes.groupBy(*keys).agg(F.greatest(last_timed, last_delivered).alias("_order"))
+    ordered = quotes.withColumn("_order", F.struct("ts", "seq"))
+    return drop_earlier(ordered, reached, keys, "_order").drop("_order")
+
+
 def _latest_by(quotes: DataFrame, keys: Sequence[str]) -> DataFrame:
     latest = quotes.groupBy(*keys).agg(latest_quote().alias("latest"))
     return latest.selectExpr(*keys, "latest.seq", "latest.ts", "latest.close_usd")
